@@ -18,6 +18,11 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sort_rows(tuple(row.values()) for row in rows_of(frame.select(*columns) if columns else frame))
 
 
+def data_files(folder: str) -> set[Path]:
+    """The data files under a folder. Every write uses new names, so equal sets mean that nothing was rewritten."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def run_duckdb(text: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of SQL over an archive's tables."""
     connection = duckdb.connect()

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.archives import write_empty_archive, write_odd_archive
 from tickloom.plans.lake import Lake
 from tickloom.session import build_session
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
+            "spark.tickloom.archive.filesPerBatch": "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -36,6 +38,21 @@ def data_dir(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_archive(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_empty_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

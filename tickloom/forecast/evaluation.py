@@ -20,8 +20,9 @@ _ROUNDING_NOISE = 1e-12
 def repeat_last_errors(features: DataFrame) -> DataFrame:
     """Each name's errors when every hour is forecast to equal the hour before: the mark that a model has to beat."""
     mean, last, error = F.col(LABEL), F.col("lag_1"), F.col("error")
+    has_moved = F.abs(mean - last) > _ROUNDING_NOISE * F.abs(last)
     return (
-        features.withColumn("error", F.when(F.abs(mean - last) > _ROUNDING_NOISE * F.abs(last), mean - last).otherwise(0.0))
+        features.withColumn("error", F.when(has_moved, mean - last).otherwise(0.0))
         .groupBy("name")
         .agg(
             F.count("*").alias("hour_count"),

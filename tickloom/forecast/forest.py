@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tickloom.forecast.features import HOUR_KEY, LABEL, LAGS
 from tickloom.sources.scratch import cached
 
-_ROWS_PER_TASK = 5_000
-_MOST_TASKS = 4_096
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -75,13 +72,14 @@ def training_set(rows: DataFrame, inputs: Sequence[str] = LAGS, label: str = LAB
     """Prepares feature rows for fitting, or gives none if there are no rows. The rows are read twice.
 
     MLlib draws its samples partition by partition, so a seed repeats a model only on the same layout of rows. The
-    layout chosen here depends on the rows alone, not on the cluster or on how they were stored.
+    layout chosen here depends on the rows alone, not on the cluster or on how they were stored. Every task sends
+    histograms of a fixed size, so the number of tasks grows only with the root of the number of rows.
     """
     count, low, mean, high = rows.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first()
     if not count:
         yield None
         return
-    tasks = min(ceil(count / _ROWS_PER_TASK), _MOST_TASKS)
+    tasks = ceil(sqrt(count / 1_000))
     laid_out = rows.repartition(tasks, *HOUR_KEY).sortWithinPartitions(*HOUR_KEY)
     with cached(laid_out.select(*inputs, F.col(label).alias("label"))) as prepared:
         yield TrainingSet(prepared, inputs, low, mean, high)

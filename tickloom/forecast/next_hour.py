@@ -18,7 +18,9 @@ def asset_features(gold: DataFrame, name: str) -> DataFrame:
     return materialize(feature_rows(means_of_gold(select_assets(gold, "name", [name]))))
 
 
-def forecast(gold: DataFrame, name: str, settings: ForestSettings = DEFAULT_FOREST, exact_shift: bool = False) -> DataFrame:
+def forecast(
+    gold: DataFrame, name: str, settings: ForestSettings = DEFAULT_FOREST, exact_shift: bool = False
+) -> DataFrame:
     """The report on the asset's next hour, from a forest fitted on all its hours. Too little history gives no row.
 
     The current price is the newest hourly mean, even if that hour is not over.

@@ -29,7 +29,9 @@ def forest_per_asset(features: DataFrame, settings: ForestSettings = DEFAULT_FOR
         (prediction,) = forest_predictions(rows[list(LAGS)].to_numpy(), rows[LABEL].to_numpy(), query, **options)
         return pd.DataFrame([(newest["name"], newest["date_hour_ref"], len(rows), newest[LABEL], prediction)])
 
-    schema = "name string, ultima_referencia_s3 string, train_rows long, preco_atual double, previsao_proxima_hora double"
+    schema = (
+        "name string, ultima_referencia_s3 string, train_rows long, preco_atual double, previsao_proxima_hora double"
+    )
     return with_trend(_fit_each(features, ["name"], forecast, schema))
 
 
@@ -44,7 +46,8 @@ def linear_per_asset(features: DataFrame, min_rows: int = 24) -> DataFrame:
         intercept, weights = least_squares(inputs, labels)
         rmse = np.sqrt(np.mean((intercept + inputs @ weights - labels) ** 2))
         prediction = intercept + weights @ [newest[LABEL], newest["lag_1"], newest["lag_2"]]
-        return pd.DataFrame([(newest["name"], len(rows), newest["date_hour_ref"], intercept, *weights, rmse, prediction)])
+        model = (intercept, *weights, rmse)
+        return pd.DataFrame([(newest["name"], len(rows), newest["date_hour_ref"], *model, prediction)])
 
     schema = (
         "name string, train_rows long, date_hour_ref string, intercept double, "
@@ -81,10 +84,12 @@ def walk_forward(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST,
     return _fit_each(copies, ["name", "fit_day"], predict_day, schema)
 
 
-def _fit_each(rows: DataFrame, keys: Sequence[str], fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def _fit_each(
+    rows: DataFrame, keys: Sequence[str], fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
     """Calls ``fit`` with each group's rows in time order.
 
-    The number of tasks is fixed, because Spark would judge by the few bytes involved and merge them into one.
+    The number of tasks is fixed, because Spark would go by the few bytes involved and merge them into one.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,7 +1,12 @@
 """The forecast as it is reported.
 
-The column names are Portuguese: ``ultima_referencia_s3`` is the last observed hour, ``preco_atual`` its mean price,
-``previsao_proxima_hora`` the forecast for the next hour, ``variacao_percentual`` the change and ``tendencia`` the trend.
+The column names are Portuguese:
+
+- ``ultima_referencia_s3``: the last observed hour
+- ``preco_atual``: its mean price
+- ``previsao_proxima_hora``: the forecast for the next hour
+- ``variacao_percentual``: the change in percent
+- ``tendencia``: the trend
 """
 
 from pyspark.sql import DataFrame

@@ -32,7 +32,8 @@ def forest_predictions(
     for level in range(depth):
         count = trees << level
         point_bins = binned[random.integers(len(binned), size=count)[nodes], np.arange(len(points))]
-        left_weight, left_sum = (t.reshape(count, bins).cumsum(axis=1) for t in totals(nodes * bins + point_bins, count * bins))
+        histograms = totals(nodes * bins + point_bins, count * bins)
+        left_weight, left_sum = (histogram.reshape(count, bins).cumsum(axis=1) for histogram in histograms)
         right_weight, right_sum = left_weight[:, -1:] - left_weight, left_sum[:, -1:] - left_sum
         divides = (left_weight > 0) & (right_weight > 0)
         explained = left_sum**2 / np.maximum(left_weight, 1) + right_sum**2 / np.maximum(right_weight, 1)

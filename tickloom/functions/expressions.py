@@ -1,6 +1,6 @@
 """Small general helpers for writing expressions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under the names that they have in the mapping."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """Exact integer division towards minus infinity; ``floor(a / b)`` would go through a double."""
     return F.call_function("div", column(value) - F.pmod(value, F.lit(divisor)), F.lit(divisor))
@@ -36,3 +41,10 @@ def nulls_last(columns: Iterable[ColumnOrName]) -> Column:
     """One value that compares as ``columns`` do in ascending order with nulls last."""
     parts = [part for value in columns for part in (F.isnull(value), column(value))]
     return F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])
+
+
+def is_among(value: ColumnOrName, options: Collection) -> Column:
+    """Whether the value is one of ``options``, which may include ``None``. The answer is never null."""
+    value = column(value)
+    listed = value.isNotNull() & value.isin([option for option in options if option is not None])
+    return listed | value.isNull() if None in options else listed

@@ -1,14 +1,18 @@
 """Strict JSON parsing and writing for message values and raw lines."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tickloom.functions.expressions import ColumnOrName, bind, column
 from tickloom.schemas import TEXT, TICK
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
+_CLOSING_NULLS = 7
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
@@ -25,9 +29,15 @@ def json_bytes(value: ColumnOrName) -> Column:
 def parse_json(text: ColumnOrName, schema: DataType) -> Column:
     """The value of one complete JSON text; null if it is anything more or less, or has another shape.
 
-    Inside an object, a field of the wrong type becomes null and the other fields survive.
+    Inside an object, a field of the wrong type becomes null and the other fields survive. Spark passes over a syntax
+    error inside a field in the same way, so the few values that come out with a null field have their syntax checked.
     """
-    return bind(_parse_to_end(text, schema), lambda parsed: F.when(_reached_end(parsed), F.get(parsed, 0)))
+
+    def checked(parsed: Column) -> Column:
+        value = F.get(parsed, 0)
+        return F.when(_reached_end(parsed) & (~_has_null_field(value, schema) | is_json(text)), value)
+
+    return bind(_parse_to_end(text, schema), checked)
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -46,46 +56,55 @@ def snapshot_elements(text: ColumnOrName, element: DataType = TICK) -> Column:
     return bind(column(text), elements)
 
 
-def untyped_elements(text: ColumnOrName) -> Column:
-    """The elements of a snapshot with whatever fields they have, in the form that :func:`field_types` takes.
+def element_outlines(text: ColumnOrName) -> Column:
+    """For each element of a snapshot, the ``names`` of whatever fields it has and the ``initials`` of their values.
 
-    Values are read as text. Every JSON string is first given a leading apostrophe, so that ``"1.5"`` can still be
-    told from ``1.5``. (The variant type could tell them apart too, but it rejects objects that repeat a name.)
+    Values are read as text. Every JSON string, names included, is first given a leading apostrophe, so that ``"1.5"``
+    can still be told from ``1.5``. (The variant type could tell them apart too, but rejects repeated names.)
     """
-    return snapshot_elements(F.regexp_replace(text, _JSON_STRING, "\"'$1"), MapType(TEXT, TEXT))
 
+    def outline(element: Column) -> Column:
+        initials = F.transform(F.map_values(element), lambda value: F.substring(value, 1, 1))
+        return F.struct(F.map_keys(element).alias("names"), F.array_join(initials, "", "n").alias("initials"))
 
-def field_types(element: ColumnOrName) -> Column:
-    """The ``(field_name, json_type)`` pairs of one of :func:`untyped_elements`. A repeated name counts as its last."""
+    return F.transform(snapshot_elements(F.regexp_replace(text, _JSON_STRING, "\"'$1"), MapType(TEXT, TEXT)), outline)
 
-    def last_of_each_name(entries: Column) -> Column:
-        names = entries["key"]
-        last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]))
-        return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(last)
 
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
+def field_types(names: ColumnOrName, initials: ColumnOrName) -> Column:
+    """The ``(field_name, json_type)`` pairs of an outline. Of a repeated name, the last value counts."""
+
+    def describe(name: Column, place: Column) -> Column:
+        initial = F.substr(initials, place + 1, F.lit(1))
         json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "'", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
+            F.when(initial == "'", "string")
+            .when(initial == "{", "object")
+            .when(initial == "[", "array")
+            .when(initial == "n", "null")
+            .when(initial.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+        is_last = ~F.array_contains(F.slice(names, place + 2, F.size(names)), name)
+        return F.when(is_last, F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.alias("json_type")))
 
-    return F.transform(bind(F.map_entries(element), last_of_each_name), describe)
+    return F.filter(F.transform(names, describe), lambda field: field.isNotNull())
 
 
 def _parse_to_end(text: ColumnOrName, schema: DataType) -> Column:
-    """Parses ``[text,null]``.
+    """Parses the text as the first element of an array that ends in a run of nulls.
 
-    On its own, ``from_json`` stops after the first value and ignores what follows. Here it arrives at the closing
-    null as the second element only if the text held one value and nothing else.
+    On its own, ``from_json`` stops after the first value and ignores what follows. Here it finds the run of nulls
+    in its place only if the text held one value and nothing else.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STANDARD_JSON)
+    framed = F.concat(F.lit("["), text, F.lit(",null" * _CLOSING_NULLS + "]"))
+    return F.from_json(framed, ArrayType(schema), _STANDARD_JSON)
 
 
 def _reached_end(parsed: Column) -> Column:
-    return (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
+    return (F.size(parsed) == 1 + _CLOSING_NULLS) & F.get(parsed, 1).isNull() & F.get(parsed, _CLOSING_NULLS).isNull()
+
+
+def _has_null_field(value: Column, schema: DataType) -> Column:
+    if isinstance(schema, ArrayType):
+        return F.exists(value, lambda element: _has_null_field(element, schema.elementType))
+    names = schema.names if isinstance(schema, StructType) else []
+    return reduce(or_, (value[name].isNull() for name in names), F.lit(False))

@@ -57,6 +57,11 @@ def utc_time(instant: ColumnOrName) -> Column:
     return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
 
 
+def calendar_columns(instant: str) -> dict[str, Column]:
+    """The UTC date and time of day of a column, named after it."""
+    return {f"{instant}_date": utc_date(instant), f"{instant}_time": utc_time(instant)}
+
+
 def after_midnight(date: ColumnOrName, micros: int) -> Column:
     """The instant ``micros`` after the start of the UTC date."""
     return F.timestamp_micros(F.unix_date(date).cast("long") * DAY + micros)

@@ -1,12 +1,11 @@
 """Checks on the way in: whether what was sent is readable, and whether all of it was landed once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import bind, evaluate_once
-from tickloom.functions.payloads import field_types, is_json, snapshot_elements, untyped_elements, utf8_text
+from tickloom.functions.expressions import bind, evaluate_once, named
+from tickloom.functions.payloads import element_outlines, field_types, is_json, snapshot_elements, utf8_text
 from tickloom.operators.layers import parse_lines, raw_rows
-from tickloom.operators.series import Series
 from tickloom.schemas import MESSAGE_KEY, TEXT, TICK, record
 from tickloom.sources.scratch import materialize
 
@@ -33,14 +32,27 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Which top-level fields the snapshots' objects carry, with which JSON types, how often and when."""
-    return (
-        messages.select("timestamp", F.explode(untyped_elements(utf8_text("value"))).alias("element"))
-        .select("timestamp", F.inline(field_types("element")))
-        .groupBy("field_name", "json_type")
-        .agg(F.count("*").alias("occurrences"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-        .withColumn("declared", F.col("field_name").isin(TICK.names))
+    """Which top-level fields the snapshots' objects carry, with which JSON types, how often and when.
+
+    Most objects have one of a few outlines, so objects are counted by outline before those are taken apart.
+    """
+
+    def totals(groups: GroupedData) -> DataFrame:
+        return groups.agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+
+    objects = messages.select(
+        F.inline(element_outlines(utf8_text("value"))),
+        F.lit(1).alias("occurrences"),
+        F.col("timestamp").alias("first_seen"),
+        F.col("timestamp").alias("last_seen"),
     )
+    fields = totals(objects.groupBy("names", "initials")).select("*", F.inline(field_types("names", "initials")))
+    is_declared = F.col("field_name").isin(TICK.names)
+    return totals(fields.groupBy("field_name", "json_type")).withColumn("declared", is_declared)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -65,7 +77,7 @@ def file_states(lines: DataFrame, commits: DataFrame) -> DataFrame:
     counts = {f"{name}_lines": F.count_if(kind == name) for name in ("blank", "malformed", "keyed")}
     files = classify_lines(lines).groupBy("file_name").agg(
         F.count("*").alias("line_count"),
-        *[count.alias(name) for name, count in counts.items()],
+        *named(counts),
         F.max_by(kind == "malformed", "line_no").alias("ends_broken"),
     )
     state = F.when(F.isnull("batch_id"), "orphan").when(F.isnull("line_count"), "no_lines").otherwise("committed")
@@ -82,8 +94,8 @@ def landing_mismatches(messages: DataFrame, committed_lines: DataFrame) -> DataF
 
     Only messages within the offsets landed from their partition are due, and only those are decoded.
     """
-    landed = raw_rows(committed_lines, MESSAGE_KEY).dropna().groupBy(*MESSAGE_KEY).agg(F.count("*").alias("landed_rows"))
-    landed = materialize(landed)
+    rows = raw_rows(committed_lines, MESSAGE_KEY).dropna()
+    landed = materialize(rows.groupBy(*MESSAGE_KEY).agg(F.count("*").alias("landed_rows")))
     due = landed.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     ticks = F.coalesce(F.array_size(snapshot_elements(utf8_text("value"), _ID_ONLY)), F.lit(0))
     expected, found = F.col("expected_rows"), F.col("landed_rows")
@@ -96,21 +108,3 @@ def landing_mismatches(messages: DataFrame, committed_lines: DataFrame) -> DataF
         .where(expected != found)
         .withColumn("problem", F.when(found == 0, "lost").when(found < expected, "short").otherwise("excess"))
     )
-
-
-def missing_offsets(bronze: DataFrame, span: int = 2**16) -> DataFrame:
-    """The runs of offsets, between each partition's least and greatest, that left no row in bronze."""
-    offsets = bronze.select(*MESSAGE_KEY).dropna().distinct()
-    offset, previous = F.col("offset"), F.col("previous")
-    return (
-        Series(("topic", "partition"), offset, span)
-        .with_neighbours(offsets, "offset", "previous")
-        .where(offset - previous > 1)
-        .select(
-            "topic",
-            "partition",
-            (previous + 1).alias("gap_start"),
-            (offset - 1).alias("gap_end"),
-            (offset - previous - 1).alias("missing_offsets"),
-        )
-    )

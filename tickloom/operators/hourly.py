@@ -87,12 +87,12 @@ def time_weighted_means(silver: DataFrame) -> DataFrame:
     An hour starts with the price of the tick before it, however old. An id's first hour starts at its first tick.
     """
     series = Series.of_asset(span=HOUR)
-    time, hour_start = series.position, F.col(SEGMENT) * HOUR
-    stood = F.coalesce(F.lead(time).over(series.within), hour_start + HOUR) - time
+    time, hour_end = F.col("last_updated"), (F.col(SEGMENT) + 1) * HOUR
+    stood = F.coalesce(F.unix_micros(F.lead(time).over(series.within)), hour_end) - F.unix_micros(time)
     hours = (
         series.split(priced(silver))
         .withColumn("stood", stood)
-        .groupBy("id", SEGMENT)
+        .groupBy(series.segment_key)
         .agg(
             F.sum(F.col("current_price") * F.col("stood")).alias("area"),
             F.sum("stood").alias("own_time"),

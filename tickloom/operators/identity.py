@@ -18,14 +18,19 @@ def name_periods(silver: DataFrame) -> DataFrame:
     series = Series.of_asset()
     ticks = timed(silver).where(F.col("name").isNotNull()).select("id", "last_updated", "name", "symbol")
     label, time = F.struct("name", "symbol"), F.col("last_updated")
-    runs = (
+    runs = materialize(
         series.split(ticks)
-        .withColumns({"renamed": label != F.lag(label).over(series.within), "next_tick": F.lead(time).over(series.within)})
+        .withColumn("renamed", label != F.lag(label).over(series.within))
+        .withColumn("next_tick", F.lead(time).over(series.within))
         .withColumn("run", F.count_if("renamed").over(series.within))
-        .groupBy("id", SEGMENT, "run", "name", "symbol")
-        .agg(F.min(time).alias("valid_from"), F.max_by("next_tick", time).alias("next_tick"), F.count("*").alias("ticks"))
+        .groupBy(*series.segment_key, "run", "name", "symbol")
+        .agg(
+            F.min(time).alias("valid_from"),
+            F.max_by("next_tick", time).alias("next_tick"),
+            F.count("*").alias("ticks"),
+        )
     )
-    segments = runs.groupBy("id", SEGMENT).agg(
+    segments = runs.groupBy(series.segment_key).agg(
         F.max("run").alias("renames"),
         F.min_by(label, "run").alias("opens_as"),
         F.max_by(label, "run").alias("closes_as"),
@@ -39,7 +44,7 @@ def name_periods(silver: DataFrame) -> DataFrame:
         F.lead("opens_at").over(series.across).alias("next_segment_at"),
     )
     return (
-        runs.join(context, ["id", SEGMENT])
+        runs.join(context, series.segment_key)
         .groupBy("id", (F.col("first_version") + F.col("run")).alias("version"), "name", "symbol")
         .agg(
             F.min("valid_from").alias("valid_from"),
@@ -106,7 +111,8 @@ def connected_roots(links: DataFrame) -> DataFrame:
     links = materialize(ordered(links))
     while True:
         parents = materialize(links.groupBy("high").agg(F.min("low")))
-        ends = links.join(parents.toDF("high", "high_parent"), "high").join(parents.toDF("low", "low_parent"), "low", "left")
+        ends = links.join(parents.toDF("high", "high_parent"), "high")
+        ends = ends.join(parents.toDF("low", "low_parent"), "low", "left")
         to_parent = F.col("low") == F.col("high_parent")
         if ends.where(~to_parent | F.col("low_parent").isNotNull()).isEmpty():
             return links

@@ -23,7 +23,7 @@ def rolling_change(silver: DataFrame, look_back: int = DAY) -> DataFrame:
     prices = ticks.select("id", time.alias("at"), F.col("last_updated").alias("base_time"), price.alias("base_price"))
     questions = ticks.select("id", (time - look_back).alias("at"), "current_price")
     line = prices.unionByName(questions, allowMissingColumns=True)
-    answered = Series(("id",), F.col("at"), HOUR).fill_forward(line, ["base_time", "base_price"])
+    answered = Series.along(["id"], "at", HOUR).fill_forward(line, ["base_time", "base_price"])
     return answered.where(price.isNotNull()).select(
         "id",
         F.timestamp_micros(F.col("at") + look_back).alias("last_updated"),
@@ -68,7 +68,7 @@ def in_units_of(silver: DataFrame, lead_id: str, max_age: int = HOUR, span: int
 def deepest_falls(silver: DataFrame) -> DataFrame:
     """Each asset's greatest relative fall from an earlier peak. Of equal falls, and of equal peaks, the earliest."""
     series, price = Series.of_asset(), F.col("current_price")
-    candidate = F.struct(price.alias("price"), (-series.position).alias("earliness"))
+    candidate = F.struct(price.alias("price"), (-F.unix_micros("last_updated")).alias("earliness"))
     ticks = series.with_running_max(positively_priced(silver).select(*_TICK), candidate, "peak")
     fall = F.struct(
         (price / F.col("peak.price")).alias("ratio"),
@@ -95,7 +95,7 @@ def realised_volatility(silver: DataFrame) -> DataFrame:
     hours = (
         series.split(positively_priced(silver))
         .withColumn("squared", _squared_return(F.lag(price).over(series.within), price))
-        .groupBy("id", SEGMENT)
+        .groupBy(series.segment_key)
         .agg(
             utc_date(F.min("last_updated")).alias("day"),
             F.count("*").alias("ticks"),

@@ -9,12 +9,17 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.expressions import evaluate_once
 from tickloom.functions.payloads import parse_json
-from tickloom.functions.times import epoch_hour, hour_label, parse_instant, utc_date, utc_time
-from tickloom.operators.selection import first_per_key, join_on_keys, ranked_head
+from tickloom.functions.times import calendar_columns, epoch_hour, hour_label, parse_instant
+from tickloom.operators.selection import first_per_key, ranked_head
 from tickloom.schemas import BRONZE, PRECEDENCE, RAW, SILVER, TICK_KEY
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# A tick's identity in a form without nulls. The time comes first because Spark sorts fastest on a leading number
+# that rarely ties.
+_IDENTITY = ["time_key", "id"]
+_NO_TIME = -(2**63)
+
 
 def stamp(rows: DataFrame, name: str, clock: datetime | None = None) -> DataFrame:
     """Adds a load time: ``clock``, or else the one start time of the query or micro-batch."""
@@ -48,11 +53,6 @@ def with_instant(rows: DataFrame, column: str = "last_updated") -> DataFrame:
     return rows.withColumn(column, evaluate_once(parse_instant(column)))
 
 
-def with_calendar(ticks: DataFrame) -> DataFrame:
-    """Adds the UTC date and time of day of ``last_updated``."""
-    return ticks.withColumns({"last_updated_date": utc_date("last_updated"), "last_updated_time": utc_time("last_updated")})
-
-
 def distinct_ticks(reports: DataFrame) -> DataFrame:
     """One typed tick for each id and instant in bronze rows or decoded messages.
 
@@ -60,21 +60,34 @@ def distinct_ticks(reports: DataFrame) -> DataFrame:
     the one sent first wins, with ties broken on the values, so that the result never depends on the order of rows.
     """
     typed = with_instant(reports).withColumn("current_price", F.col("current_price").try_cast("double"))
-    return first_per_key(typed, TICK_KEY, [F.asc_nulls_last(name) for name in PRECEDENCE])
+    return first_per_key(_with_time_key(typed), _IDENTITY, [F.asc_nulls_last(name) for name in PRECEDENCE])
 
 
 def to_silver(bronze: DataFrame, clock: datetime | None = None) -> DataFrame:
     """The distinct ticks with their date, time and load time. No value is cleaned."""
-    return stamp(with_calendar(distinct_ticks(bronze)), "processed_to_silver", clock).select(SILVER.names)
+    return with_silver_columns(distinct_ticks(bronze), clock).select(SILVER.names)
 
 
-def unseen_ticks(incoming: DataFrame, silver: DataFrame) -> DataFrame:
-    """The incoming ticks whose id and instant are not in silver."""
-    return join_on_keys(incoming, silver.select(*TICK_KEY), TICK_KEY, "left_anti")
+def with_silver_columns(ticks: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """Adds what silver stores besides the tick itself: its UTC date and time of day, and the load time."""
+    return stamp(ticks.withColumns(calendar_columns("last_updated")), "processed_to_silver", clock)
 
 
-def silver_changes(incoming: DataFrame, silver: DataFrame) -> DataFrame:
-    """The rows by which incoming silver rows change the stored ones, each with its ``action``.
+def match_ticks(ticks: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Joins on id and instant, null instants matching each other.
+
+    The keys are those of :func:`distinct_ticks`, whose output is therefore not shuffled or sorted again.
+    """
+    return _with_time_key(ticks).join(_with_time_key(others).drop("last_updated"), _IDENTITY, how).drop("time_key")
+
+
+def unseen_ticks(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The distinct ticks of bronze that are not in silver."""
+    return match_ticks(distinct_ticks(bronze), silver, "left_anti")
+
+
+def silver_changes(bronze: DataFrame, silver: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """The silver rows that bronze adds or changes, each with its ``action``.
 
     A stored tick came first and stays, except that it takes the incoming price if it has none.
     """
@@ -82,12 +95,9 @@ def silver_changes(incoming: DataFrame, silver: DataFrame) -> DataFrame:
     is_new = F.col("stored").isNull()
     gains_price = F.col("stored.current_price").isNull() & F.col("current_price").isNotNull()
     kept = {name: F.when(is_new, F.col(name)).otherwise(F.col(f"stored.{name}")) for name in ("name", "symbol")}
-    return (
-        join_on_keys(incoming, stored, TICK_KEY, "left")
-        .where(is_new | gains_price)
-        .withColumns({**kept, "action": F.when(is_new, INSERTED).otherwise(UPDATED)})
-        .drop("stored")
-    )
+    changes = match_ticks(distinct_ticks(bronze), stored, "left").where(is_new | gains_price).withColumns(kept)
+    action = F.when(is_new, INSERTED).otherwise(UPDATED)
+    return with_silver_columns(changes, clock).select(*SILVER.names, action.alias("action"))
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
@@ -104,3 +114,9 @@ def preview_gold(gold: DataFrame, count: int = 10) -> DataFrame:
     """The first rows of the newest hours, ranked by hour, then name and price."""
     order = [F.desc_nulls_last("date_hour_ref"), F.asc_nulls_last("name"), F.asc_nulls_last("current_price")]
     return ranked_head(gold, order, count)
+
+
+def _with_time_key(ticks: DataFrame) -> DataFrame:
+    if "time_key" in ticks.columns:
+        return ticks
+    return ticks.withColumn("time_key", F.coalesce(F.unix_micros("last_updated"), F.lit(_NO_TIME)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import evaluate_once, nulls_last
-from tickloom.functions.times import parse_instant, seconds_between, utc_date
+from tickloom.functions.times import HOUR, parse_instant, seconds_between, utc_date
 from tickloom.operators.layers import with_instant
 from tickloom.operators.selection import positively_priced, timed
 from tickloom.operators.series import Series
@@ -58,10 +58,10 @@ def lateness(bronze: DataFrame) -> DataFrame:
     reports = (
         with_instant(timed(with_instant(bronze)), "kafka_timestamp")
         .where(F.col("kafka_timestamp").isNotNull())
-        .groupBy("id", "kafka_timestamp", "last_updated")
+        .groupBy("id", F.unix_micros("kafka_timestamp").alias("sent"), "last_updated")
         .agg(F.count("*").alias("copies"))
     )
-    marked = Series.of_asset("kafka_timestamp").with_running_max(reports, time, "mark", strictly_before=True)
+    marked = Series.along(["id"], "sent", HOUR).with_running_max(reports, time, "mark", strictly_before=True)
     return marked.groupBy("id").agg(
         F.sum(copies).alias("row_count"),
         F.sum(F.when(time < mark, copies).otherwise(0)).alias("late_rows"),
@@ -71,9 +71,10 @@ def lateness(bronze: DataFrame) -> DataFrame:
 
 
 def spikes(silver: DataFrame, factor: float = 2.0) -> DataFrame:
-    """The ticks priced more than ``factor`` times above, or below, both of their neighbours. End ticks have only one."""
+    """The ticks that have two neighbours and are priced more than ``factor`` times above, or below, both."""
     ticks = positively_priced(silver).select("id", "last_updated", "current_price")
     ticks = Series.of_asset().with_neighbours(ticks, "current_price", "previous_price", "next_price")
     price, neighbours = F.col("current_price"), ("previous_price", "next_price")
-    direction = F.when(price > F.greatest(*neighbours) * factor, "high").when(price < F.least(*neighbours) / factor, "low")
+    is_high, is_low = price > F.greatest(*neighbours) * factor, price < F.least(*neighbours) / factor
+    direction = F.when(is_high, "high").when(is_low, "low")
     return ticks.select("id", "last_updated", price, *neighbours, direction.alias("direction")).dropna()

@@ -43,10 +43,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def ranked_head(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows, numbered from 1 as ``row_rank``. No task passes on more rows than that."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_rank"), "*")
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A join that keeps the left side's keys and in which null keys match each other."""
-    renamed = {key: f"other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

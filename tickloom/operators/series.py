@@ -8,12 +8,11 @@ so the ticks themselves are shuffled once.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import floor_div
+from tickloom.functions.expressions import floor_div, named
 from tickloom.functions.times import HOUR
 
 SEGMENT = "segment"
@@ -21,24 +20,34 @@ SEGMENT = "segment"
 
 @dataclass(frozen=True)
 class Series:
-    """One series for each value of ``keys``, ordered by the integer ``position`` and cut every ``span`` positions.
+    """One series for each value of ``keys``, ordered by ``position`` and cut into runs of equal ``segment``.
 
     Keys and positions must not be null. The methods add the column :data:`SEGMENT` besides those they are asked for.
     """
 
     keys: tuple[str, ...]
     position: Column
-    span: int
+    segment: Column
 
     @classmethod
-    def of_asset(cls, time: str = "last_updated", span: int = HOUR) -> "Series":
-        """Each id's rows in the order of the timestamp column ``time``."""
-        return cls(("id",), F.unix_micros(time), span)
+    def of_asset(cls, span: int = HOUR) -> "Series":
+        """Each id's ticks in time order, cut every ``span`` microseconds."""
+        return cls(("id",), F.col("last_updated"), floor_div(F.unix_micros("last_updated"), span))
+
+    @classmethod
+    def along(cls, keys: Sequence[str], position: str, span: int) -> "Series":
+        """Each key's rows in the order of an integer column, cut every ``span`` positions."""
+        return cls(tuple(keys), F.col(position), floor_div(position, span))
+
+    @property
+    def segment_key(self) -> list[str]:
+        """The columns that identify a segment. The number comes first, because Spark sorts fastest on that."""
+        return [SEGMENT, *self.keys]
 
     @property
     def within(self) -> WindowSpec:
         """The rows of one segment, in order."""
-        return Window.partitionBy(*self.keys, SEGMENT).orderBy(self.position)
+        return Window.partitionBy(self.segment_key).orderBy(self.position)
 
     @property
     def across(self) -> WindowSpec:
@@ -51,14 +60,14 @@ class Series:
         return self.across.rowsBetween(Window.unboundedPreceding, -1)
 
     def split(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SEGMENT, floor_div(self.position, self.span))
+        """Adds the segment. It is made non-null so that a join adds no filter, which would keep shuffles apart."""
+        return rows.withColumn(SEGMENT, F.coalesce(self.segment, F.lit(0)))
 
     def with_context(self, rows: DataFrame, summary: Mapping[str, Column], context: Mapping[str, Column]) -> DataFrame:
         """Adds the ``context`` columns, which are window expressions over each segment's ``summary`` aggregates."""
         rows = self.split(rows)
-        segment = [*self.keys, SEGMENT]
-        summaries = rows.groupBy(segment).agg(*_named(summary))
-        return rows.join(summaries.select(*segment, *_named(context)), segment)
+        summaries = rows.groupBy(self.segment_key).agg(*named(summary))
+        return rows.join(summaries.select(*self.segment_key, *named(context)), self.segment_key)
 
     def with_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Numbers each series' rows from 1."""
@@ -78,7 +87,7 @@ class Series:
         return rows.withColumns({name: F.coalesce(found, name) for name, found in inside.items()})
 
     def with_running_max(self, rows: DataFrame, value: Column, name: str, strictly_before: bool = False) -> DataFrame:
-        """Adds the greatest ``value`` up to the row's position, with or without the rows at that position."""
+        """Adds the greatest ``value`` up to the row's position or, for integer positions, strictly before it."""
         rows = self.with_context(rows, {"greatest": F.max(value)}, {name: F.max("greatest").over(self.earlier)})
         so_far = self.within.rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
         return rows.withColumn(name, F.greatest(F.col(name), F.max(value).over(so_far)))
@@ -87,27 +96,7 @@ class Series:
         """Fills nulls with the latest value at or before the row's position. A position may have one value at most."""
         summary = {name: F.max_by(name, F.when(F.col(name).isNotNull(), self.position)) for name in columns}
         carried = {f"carried_{name}": F.last(name, ignorenulls=True).over(self.earlier) for name in columns}
-        filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(self.within), f"carried_{name}") for name in columns}
+        filled = {
+            name: F.coalesce(F.last(name, ignorenulls=True).over(self.within), f"carried_{name}") for name in columns
+        }
         return self.with_context(rows, summary, carried).withColumns(filled).drop(*carried)
-
-
-def decayed_sum(rows: DataFrame, keys: Sequence[str], step: str, value: Column, decay: float, name: str) -> DataFrame:
-    """Adds the running sum of ``value`` in which every term shrinks by ``decay`` with each unit of ``step``.
-
-    The recurrence is a plain running sum once each term is divided by ``decay ** step``. That factor would overflow,
-    so it starts again in blocks over which it grows to 1e100 at most. Terms more than three whole blocks back have
-    shrunk below anything that a double can add to them.
-    """
-    length = max(1, int(log(1e-100) / log(decay)))
-    scale = F.pow(F.lit(decay), F.pmod(step, F.lit(length)))
-    rows = rows.withColumns({"block": floor_div(step, length), "term": value / scale})
-    blocks = Window.partitionBy(*keys).orderBy("block")
-    total = F.sum("term").over(Window.partitionBy(*keys, "block").orderBy(step))
-    for back in (1, 2, 3):
-        earlier_block = F.sum("term").over(blocks.rangeBetween(-back, -back))
-        total += F.coalesce(earlier_block, F.lit(0.0)) * decay ** (back * length)
-    return rows.withColumn(name, total * scale).drop("block", "term")
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [value.alias(name) for name, value in columns.items()]

@@ -29,7 +29,11 @@ def join_spans(spans: DataFrame, keys: Sequence[str] = ("id",), silence: int = H
         spans.withColumn("after_silence", F.unix_micros("first_tick") - F.unix_micros(reached) > silence)
         .withColumn("session", F.count_if("after_silence").over(in_order))
         .groupBy(*keys, "session")
-        .agg(F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"), F.sum("ticks").alias("ticks"))
+        .agg(
+            F.min("first_tick").alias("first_tick"),
+            F.max("last_tick").alias("last_tick"),
+            F.sum("ticks").alias("ticks"),
+        )
         .drop("session")
     )
 

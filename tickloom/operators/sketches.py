@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.expressions import named
 from tickloom.functions.times import parse_instant, seconds_between, utc_date
 from tickloom.operators.layers import with_instant
 from tickloom.operators.selection import priced, timed
@@ -13,7 +14,8 @@ from tickloom.operators.selection import priced, timed
 def price_bands(silver: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """The 5th, 50th and 95th percentile of each id's prices on each day, off by at most 1/``accuracy`` in rank."""
     quantiles = _quantiles("current_price", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, accuracy)
-    return priced(silver).groupBy("id", utc_date("last_updated").alias("day")).agg(F.count("*").alias("ticks"), *quantiles)
+    days = priced(silver).groupBy("id", utc_date("last_updated").alias("day"))
+    return days.agg(F.count("*").alias("ticks"), *quantiles)
 
 
 def delay_percentiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -42,7 +44,7 @@ def distinct_estimates(bronze: DataFrame, precision: int = 14) -> DataFrame:
     counted = {"assets": F.xxhash64("id"), "distinct_ticks": F.xxhash64("id", "last_updated")}
     days = (
         timed(with_instant(bronze))
-        .select(utc_date("last_updated").alias("day"), *[value.alias(name) for name, value in counted.items()])
+        .select(utc_date("last_updated").alias("day"), *named(counted))
         .groupBy("day")
         .agg(F.count("*").alias("row_count"), *[F.hll_sketch_agg(name, precision).alias(name) for name in counted])
     )

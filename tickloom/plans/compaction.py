@@ -7,33 +7,38 @@ from tickloom.functions.times import parse_instant, utc_date
 from tickloom.operators.layers import raw_rows
 from tickloom.plans.rebuild import RowCountError
 from tickloom.schemas import DATE, RAW, record
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import cached, materialize
 
+# About half a gigabyte of JSON lines.
+ROWS_PER_FILE = 2_000_000
 
-def compact(lines: DataFrame, target: str, rows_per_file: int = 2_000_000) -> DataFrame:
+
+def compact(lines: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Copies the raw lines that are JSON objects to ``target``, as JSON lines in one folder for each ingestion day.
 
     The raw files are left alone and ``target`` is replaced. Returns the figures of each day, or raises
     :class:`RowCountError` if a day has not as many rows in ``target`` as were read for it.
     """
     ingest_date = utc_date(parse_instant("ingested_at"))
-    rows = raw_rows(lines).withColumn("ingest_date", ingest_date)
-    writer = rows.hint("rebalance", "ingest_date").write.mode("overwrite").partitionBy("ingest_date")
-    writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").json(target)
-
-    read = (
-        raw_rows(lines, ["ingested_at"], keep=["file_name"])
-        .groupBy(ingest_date.alias("ingest_date"))
-        .agg(F.count_distinct("file_name").alias("source_files"), F.count("*").alias("rows_read"))
-    )
-    written = (
-        lines.sparkSession.read.json(target, record(RAW, ingest_date=DATE))
-        .groupBy("ingest_date")
-        .agg(F.count("*").alias("row_count"), F.count("id").alias("keyed_rows"), F.count("current_price").alias("priced_rows"))
-    )
-    sides = read.unionByName(written, allowMissingColumns=True)
-    days = materialize(sides.groupBy("ingest_date").agg(*[F.sum(name).alias(name) for name in sides.columns[1:]]))
+    with cached(raw_rows(lines, keep=["file_name"]).withColumn("ingest_date", ingest_date)) as rows:
+        writer = rows.drop("file_name").hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
+        writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").json(target, mode="overwrite")
+        days = materialize(_figures(rows, lines.sparkSession.read.json(target, record(RAW, ingest_date=DATE))))
     wrong = days.where(~F.col("rows_read").eqNullSafe(F.col("row_count"))).first()
     if wrong:
-        raise RowCountError(f"read {wrong.rows_read} rows for {wrong.ingest_date}, but {target} holds {wrong.row_count}")
+        raise RowCountError(f"read {wrong.rows_read} rows for {wrong.ingest_date}, but wrote {wrong.row_count}")
     return days.drop("rows_read")
+
+
+def _figures(read: DataFrame, written: DataFrame) -> DataFrame:
+    """Each day's counts from both sides, null where a side lacks the day."""
+    before = read.groupBy("ingest_date").agg(
+        F.count_distinct("file_name").alias("source_files"), F.count("*").alias("rows_read")
+    )
+    after = written.groupBy("ingest_date").agg(
+        F.count("*").alias("row_count"),
+        F.count("id").alias("keyed_rows"),
+        F.count("current_price").alias("priced_rows"),
+    )
+    both = before.unionByName(after, allowMissingColumns=True)
+    return both.groupBy("ingest_date").agg(*[F.sum(name).alias(name) for name in both.columns[1:]])

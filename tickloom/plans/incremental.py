@@ -1,60 +1,65 @@
 """Bringing stored tables up to date with new data, at a cost set by the new data and the days it touches."""
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import label_date
+from tickloom.functions.expressions import is_among
+from tickloom.functions.times import label_date, parse_instant, utc_date
 from tickloom.operators.hourly import means_of_silver, refreshed_means
-from tickloom.operators.layers import UPDATED, distinct_ticks, silver_changes, to_bronze, to_gold, to_silver, unseen_ticks
-from tickloom.schemas import TICK_KEY
-from tickloom.sources.raw import RawFolder
+from tickloom.operators.layers import UPDATED, match_ticks, silver_changes, to_bronze, to_gold, unseen_ticks
+from tickloom.sources.raw import RawFolder, of_files
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, distinct_values
 
 log = logging.getLogger(__name__)
 
 
 def load_new_files(
-    raw: RawFolder, commits: DataFrame, bronze: Table, clock: datetime | None = None, files_per_load: int = 20_000
+    raw: RawFolder,
+    bronze: Table,
+    commits: DataFrame | None = None,
+    clock: datetime | None = None,
+    files_per_load: int = 20_000,
 ) -> None:
-    """Appends the files listed in ``commits`` that have left no row in bronze. No other file is opened.
+    """Appends the committed raw files that have left no row in bronze. No other file is opened.
 
-    Bronze's own lineage is the record of what is loaded, and each append is all or nothing, so a rerun after a stop
-    loads every file exactly once. The list of files is fetched, and loaded, ``files_per_load`` at a time.
+    The committed files are the ``file_name`` values of ``commits``, or by default the raw folder's own. Bronze's
+    lineage is the record of what is loaded, and each append is all or nothing, so a rerun after a stop loads every
+    file exactly once. The new names are fetched, and loaded, ``files_per_load`` at a time.
     """
-    loaded = bronze.read_for_update().select("origin_file").distinct()
-    loaded_names = loaded.select(F.substring_index("origin_file", "/", -1).alias("file_name"))
-    new_files = commits.select("file_name").join(loaded_names, "file_name", "left_anti")
+    loaded = bronze.read_for_update().select(F.substring_index("origin_file", "/", -1).alias("file_name")).distinct()
+    new_files = (raw.files() if commits is None else commits).select("file_name").join(loaded, "file_name", "left_anti")
     lines = raw.lines()
     for names in batched((row.file_name for row in new_files.toLocalIterator()), files_per_load):
-        bronze.append(to_bronze(lines.where(F.col("file_name").isin(*names)), clock))
+        bronze.append(to_bronze(of_files(lines, names), clock))
         log.info("loaded %d files into %s", len(names), bronze.path)
 
 
 def merge_into_silver(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> DataFrame:
     """Inserts the ticks that silver lacks and fills in its missing prices. Returns those rows with their ``action``."""
-    incoming = materialize(to_silver(bronze, clock))
-    changes = materialize(silver_changes(incoming, silver.read_for_update(like=incoming)))
-    apply_changes(silver, changes, TICK_KEY)
+    changes = materialize(silver_changes(bronze, _on_days_of(bronze, silver.read_for_update()), clock))
+    apply_changes(silver, changes)
     return changes
 
 
-def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Writes inserted and updated rows to a partitioned table, rewriting only the partitions that have an update."""
-    rewritten = table.partitions_of(changes.where(F.col("action") == UPDATED))
-    table.append(changes.where(~table.in_partitions(rewritten)))
-    if rewritten:
-        table.upsert(changes.where(table.in_partitions(rewritten)), keys)
+def apply_changes(silver: Table, changes: DataFrame) -> None:
+    """Writes stored inserts and updates to a silver table. Only the days that have an update are rewritten."""
+    days = distinct_values(changes.where(F.col("action") == UPDATED), "last_updated_date")
+    is_rewritten = is_among("last_updated_date", days)
+    silver.append(changes.where(~is_rewritten))
+    if days:
+        changed = changes.where(is_rewritten)
+        kept = match_ticks(silver.read().where(is_rewritten), changed.where(F.col("action") == UPDATED), "left_anti")
+        silver.replace(kept.unionByName(changed.drop("action")))
 
 
 def append_to_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> None:
     """Appends the ticks of bronze that are not in ``silver``, which must be the ticks that gold holds so far."""
-    gold.append(to_gold(unseen_ticks(distinct_ticks(bronze), silver)))
+    gold.append(to_gold(unseen_ticks(bronze, _on_days_of(bronze, silver))))
 
 
 def rebuild_hourly_means(silver: DataFrame, means: Table) -> None:
@@ -67,7 +72,8 @@ def refresh_hourly_means(bronze: DataFrame, silver: DataFrame, means: Table) ->
 
     The new means are worked out from ticks and not added to the stored ones, so a second run changes nothing.
     """
-    refreshed = materialize(refreshed_means(silver, unseen_ticks(distinct_ticks(bronze), silver)))
+    stored = _on_days_of(bronze, silver)
+    refreshed = materialize(refreshed_means(stored, unseen_ticks(bronze, stored)))
     means.upsert(with_day(refreshed), ["name", "date_hour_ref"])
     return refreshed
 
@@ -75,3 +81,9 @@ def refresh_hourly_means(bronze: DataFrame, silver: DataFrame, means: Table) ->
 def with_day(means: DataFrame) -> DataFrame:
     """Adds the column by which hourly means are partitioned."""
     return means.withColumn("day", label_date("date_hour_ref"))
+
+
+def _on_days_of(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The partitions of silver in which the ticks of bronze would lie."""
+    days = distinct_values(bronze, utc_date(parse_instant("last_updated")))
+    return silver.where(is_among("last_updated_date", days))

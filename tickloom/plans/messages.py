@@ -1,7 +1,9 @@
 """Batch jobs that write messages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickloom.functions.times import parse_instant
 from tickloom.operators.audits import faulty_messages
 from tickloom.operators.snapshots import encode_responses, regroup_snapshots
 from tickloom.sources.tables import Table
@@ -9,13 +11,17 @@ from tickloom.sources.topics import Topic
 
 
 def publish_responses(responses: DataFrame, topic: Topic) -> None:
-    """Publishes one snapshot for each successful poll. Failed polls are passed over."""
-    topic.publish(encode_responses(responses))
+    """Publishes one snapshot for each successful poll. Failed polls are passed over.
+
+    Kafka gives each message its place. In a folder, where nothing does, the poll's id serves as the offset.
+    """
+    place = {"topic": F.lit(topic.name), "partition": F.lit(0), "offset": F.col("poll_id")}
+    topic.publish(encode_responses(responses).withColumns(place))
 
 
 def republish_bronze(bronze: DataFrame, topic: Topic) -> None:
     """Publishes the snapshots that bronze came from, for consumers who need history that the topic has expired."""
-    topic.publish(regroup_snapshots(bronze))
+    topic.publish(regroup_snapshots(bronze).withColumn("timestamp", parse_instant("kafka_timestamp")))
 
 
 def quarantine(messages: DataFrame, table: Table) -> None:

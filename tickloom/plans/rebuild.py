@@ -30,26 +30,27 @@ class LayerCounts:
 
 
 def rebuild_bronze(lines: DataFrame, bronze: Table, clock: datetime | None = None) -> int:
-    """Overwrites bronze with the raw lines that hold an id. Returns the number of rows stored."""
-    return _rebuild(bronze, to_bronze(lines, clock))
+    """Overwrites bronze with the raw lines that hold an id. Reads it back and returns its number of rows."""
+    bronze.overwrite(to_bronze(lines, clock))
+    return stored_rows(bronze)
 
 
-def rebuild_silver(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> int:
-    """Overwrites silver with the distinct ticks of bronze. Returns the number of rows stored."""
-    return _rebuild(silver, to_silver(bronze, clock))
+def rebuild_silver(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> None:
+    """Overwrites silver with the distinct ticks of bronze."""
+    silver.overwrite(to_silver(bronze, clock))
 
 
-def rebuild_gold(silver: DataFrame, gold: Table) -> int:
-    """Overwrites gold with one row for each tick, newest first. Returns the number of rows stored."""
-    return _rebuild(gold, gold_newest_first(silver))
+def rebuild_gold(silver: DataFrame, gold: Table) -> None:
+    """Overwrites gold with one row for each tick, newest first."""
+    gold.overwrite(gold_newest_first(silver))
 
 
 def rebuild_layers(lake: Lake, lines: DataFrame | None = None) -> LayerCounts:
     """Rebuilds bronze, silver and gold from raw ``lines``, by default those that the lake's landing has committed."""
     bronze_rows = rebuild_bronze(lake.raw.lines() if lines is None else lines, lake.bronze)
-    silver_rows = rebuild_silver(lake.bronze.read(), lake.silver)
-    gold_rows = rebuild_gold(lake.silver.read(), lake.gold)
-    return LayerCounts(bronze_rows, silver_rows, gold_rows)
+    rebuild_silver(lake.bronze.read(), lake.silver)
+    rebuild_gold(lake.silver.read(), lake.gold)
+    return LayerCounts(bronze_rows, stored_rows(lake.silver), stored_rows(lake.gold))
 
 
 def rebuild_and_forecast(
@@ -72,8 +73,8 @@ def audited_rebuild(lake: Lake, lines: DataFrame | None = None) -> DataFrame:
     """
     lines = lake.raw.lines() if lines is None else lines
     stored = rebuild_layers(lake, lines)
-    kinds = ("blank", "malformed", "keyless", "keyed")
-    blank, malformed, keyless, keyed = classify_lines(lines).agg(*[F.count_if(F.col("kind") == k) for k in kinds]).first()
+    counts = [F.count_if(F.col("kind") == kind) for kind in ("blank", "malformed", "keyless", "keyed")]
+    blank, malformed, keyless, keyed = classify_lines(lines).agg(*counts).first()
     ticks = with_instant(lake.bronze.read()).select(*TICK_KEY).distinct().count()
     expected = LayerCounts(keyed, ticks, ticks)
     if stored != expected:
@@ -91,8 +92,8 @@ def audited_rebuild(lake: Lake, lines: DataFrame | None = None) -> DataFrame:
     return local_rows(lake.spark, [list(figures.values())], ", ".join(f"{name} long" for name in figures))
 
 
-def _rebuild(table: Table, rows: DataFrame) -> int:
-    table.overwrite(rows)
+def stored_rows(table: Table) -> int:
+    """Counts, and logs, the rows that the table holds."""
     count = table.read().count()
     log.info("%s now holds %d rows", table.path, count)
     return count

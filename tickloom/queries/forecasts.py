@@ -26,8 +26,8 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAG_FEATURES_SQL = f"""
     SELECT * FROM (
-        SELECT name, date_hour_ref, avg_price, lag(avg_price, 1) OVER asset AS lag_1, lag(avg_price, 2) OVER asset AS lag_2,
-               lag(avg_price, 3) OVER asset AS lag_3
+        SELECT name, date_hour_ref, avg_price, lag(avg_price, 1) OVER asset AS lag_1,
+               lag(avg_price, 2) OVER asset AS lag_2, lag(avg_price, 3) OVER asset AS lag_3
         FROM ({HOURLY_MEAN_SQL}) WINDOW asset AS (PARTITION BY name ORDER BY date_hour_ref NULLS FIRST)
     )
     WHERE COLUMNS(*) IS NOT NULL
@@ -54,7 +54,10 @@ def baseline_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 BASELINE_FORECAST_ERROR_SQL = f"""
     SELECT name, count(*) AS hour_count, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse,
            avg(abs(miss / nullif(avg_price, 0)) * 100) AS mape, count(*) FILTER (miss > 0) AS up_hours
-    FROM (SELECT *, if(abs(avg_price - lag_1) > 1e-12 * abs(lag_1), avg_price - lag_1, 0) AS miss FROM ({LAG_FEATURES_SQL}))
+    FROM (
+        SELECT *, if(abs(avg_price - lag_1) > 1e-12 * abs(lag_1), avg_price - lag_1, 0) AS miss
+        FROM ({LAG_FEATURES_SQL})
+    )
     GROUP BY name
 """
 
@@ -67,7 +70,7 @@ def forecast_next_hour(
 
 
 def raw_to_forecast(spark: SparkSession, data_dir: str, name: str = LEAD_NAME) -> DataFrame:
-    """Takes the raw ``.json`` files through bronze, silver and gold to the forecast. Returns it with the layers' sizes."""
+    """Takes the raw ``.json`` files through all layers to the forecast. Returns it with the layers' sizes."""
     return rebuild_and_forecast(Lake.scratch(spark), name, Archive(spark, data_dir).raw_folder("*.json").lines())
 
 

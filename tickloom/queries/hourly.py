@@ -31,7 +31,9 @@ def hourly_grid_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOURLY_GRID_FILLED_SQL = f"""
     WITH seen AS {_NAMED_HOURS},
-    grid AS (SELECT name, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS slot FROM seen GROUP BY name)
+    grid AS (
+        SELECT name, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS slot FROM seen GROUP BY name
+    )
     SELECT grid.name, strftime(slot, '%Y-%m-%d %H') AS date_hour_ref, avg_price, if(slot = hour, ticks, 0) AS ticks,
            date_diff('hour', hour, slot) AS hours_stale
     FROM grid ASOF JOIN seen ON grid.name = seen.name AND slot >= hour
@@ -59,16 +61,16 @@ def time_weighted_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 TIME_WEIGHTED_HOURLY_MEAN_SQL = f"""
     WITH standing AS (
         SELECT id, current_price, last_updated AS since, date_trunc('hour', last_updated) AS hour,
-               coalesce(lead(last_updated) OVER (PARTITION BY id ORDER BY last_updated), hour + INTERVAL 1 HOUR) AS until
-        FROM {sql.PRICED}
+               coalesce(lead(last_updated) OVER asset, hour + INTERVAL 1 HOUR) AS until
+        FROM {sql.PRICED} WINDOW asset AS (PARTITION BY id ORDER BY last_updated)
     ), parts AS (
         SELECT h.id, h.hour, current_price,
                epoch_us(least(until, h.hour + INTERVAL 1 HOUR)) - epoch_us(greatest(since, h.hour)) AS micros
         FROM (SELECT DISTINCT id, hour FROM standing) h
         JOIN standing s ON s.id = h.id AND since < h.hour + INTERVAL 1 HOUR AND until > h.hour
     )
-    SELECT id, strftime(hour, '%Y-%m-%d %H') AS date_hour_ref, sum(current_price * micros) / sum(micros) AS weighted_price,
-           sum(micros) / 1e6 AS covered_seconds
+    SELECT id, strftime(hour, '%Y-%m-%d %H') AS date_hour_ref,
+           sum(current_price * micros) / sum(micros) AS weighted_price, sum(micros) / 1e6 AS covered_seconds
     FROM parts GROUP BY ALL
 """
 
@@ -79,7 +81,8 @@ def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_CANDLES_SQL = f"""
-    SELECT id, grain, date_trunc(grain, last_updated) AS period_start, arg_min(current_price, last_updated) AS open_price,
+    SELECT id, grain, date_trunc(grain, last_updated) AS period_start,
+           arg_min(current_price, last_updated) AS open_price,
            max(current_price) AS high_price, min(current_price) AS low_price,
            arg_max(current_price, last_updated) AS close_price, avg(current_price) AS avg_price, count(*) AS ticks
     FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM {sql.PRICED}) GROUP BY ALL

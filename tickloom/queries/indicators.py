@@ -44,8 +44,9 @@ MAX_DRAWDOWN_SQL = f"""
     WITH peaks AS (
         SELECT *, max(current_price) OVER (PARTITION BY id ORDER BY last_updated) AS peak_price FROM {sql.POSITIVE}
     )
-    SELECT id, min(last_updated) OVER (PARTITION BY id, peak_price) AS peak_time, peak_price, last_updated AS trough_time,
-           current_price AS trough_price, (peak_price - current_price) / peak_price * 100 AS drawdown_pct
+    SELECT id, min(last_updated) OVER (PARTITION BY id, peak_price) AS peak_time, peak_price,
+           last_updated AS trough_time, current_price AS trough_price,
+           (peak_price - current_price) / peak_price * 100 AS drawdown_pct
     FROM peaks QUALIFY row_number() OVER (PARTITION BY id ORDER BY current_price / peak_price, last_updated) = 1
 """
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.audits import committed, file_states, landing_mismatches, missing_offsets
+from tickloom.operators.audits import committed, file_states, landing_mismatches
 from tickloom.operators.layers import raw_rows, with_instant
+from tickloom.operators.offsets import missing_offsets
 from tickloom.plans.compaction import compact
 from tickloom.plans.lake import Lake
 from tickloom.queries import sql_parts as sql
@@ -122,8 +123,10 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 LANDING_RECONCILIATION_SQL = f"""
     WITH landed AS (SELECT topic, "partition", "offset", count(*) AS lines FROM {sql.COMMITTED_RAW} GROUP BY ALL),
     due AS (SELECT topic, "partition", min("offset") AS low, max("offset") AS high FROM landed GROUP BY ALL)
-    SELECT topic, m."partition", "offset", coalesce(len(elements), 0) AS expected_rows, coalesce(lines, 0) AS landed_rows,
-           CASE WHEN landed_rows = 0 THEN 'lost' WHEN landed_rows < expected_rows THEN 'short' ELSE 'excess' END AS problem
+    SELECT topic, m."partition", "offset", coalesce(len(elements), 0) AS expected_rows,
+           coalesce(lines, 0) AS landed_rows,
+           CASE WHEN landed_rows = 0 THEN 'lost' WHEN landed_rows < expected_rows THEN 'short' ELSE 'excess'
+           END AS problem
     FROM {sql.MESSAGES} m JOIN due USING (topic, "partition") LEFT JOIN landed USING (topic, "partition", "offset")
     WHERE "offset" BETWEEN low AND high AND expected_rows <> landed_rows
 """

@@ -5,13 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.layers import INSERTED, KEPT, UPDATED, preview_gold, to_gold, with_calendar
-from tickloom.operators.selection import join_on_keys
+from tickloom.operators.layers import INSERTED, KEPT, UPDATED, match_ticks, preview_gold, to_gold
 from tickloom.plans import adhoc, incremental, rebuild
 from tickloom.plans.lake import Lake
 from tickloom.queries import sql_parts as sql
 from tickloom.schemas import RAW, TICK_KEY
 from tickloom.sources.archive import Archive
+from tickloom.sources.scratch import materialize
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ SILVER_TO_GOLD_SQL = f"SELECT name, current_price, {sql.HOUR_LABEL} AS date_hour
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds all layers from the raw ``.json`` files and accounts for every line. Fails if the counts disagree."""
-    return rebuild.audited_rebuild(Lake.scratch(spark), Archive(spark, data_dir).raw_folder("*.json").lines())
+    lines = Archive(spark, data_dir).landed_lines().where(F.col("file_name").endswith(".json"))
+    return rebuild.audited_rebuild(Lake.scratch(spark), lines.withColumnRenamed("file_name", "origin_file"))
 
 
 LAYER_ROW_COUNTS_SQL = rf"""
@@ -65,7 +66,7 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the committed raw files that bronze does not have yet, and returns the rows added."""
     archive, bronze, now = Archive(spark, data_dir), Lake.scratch(spark).bronze, datetime.now(UTC)
     bronze.overwrite(archive.bronze())
-    incremental.load_new_files(archive.raw_folder("*"), archive.landing_commits(), bronze, now)
+    incremental.load_new_files(archive.raw_folder("*"), bronze, archive.landing_commits(), now)
     return _with_bare_file_name(bronze.read().where(F.col("processed_to_bronze") == now))
 
 
@@ -78,11 +79,11 @@ BRONZE_INCREMENTAL_LOAD_SQL = f"""
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges bronze into the stored silver table. Returns that table, with what the merge did to each row."""
     archive, silver, now = Archive(spark, data_dir), Lake.scratch(spark).silver, datetime.now(UTC)
-    silver.overwrite(with_calendar(archive.silver()))
+    silver.overwrite(archive.silver())
     changes = incremental.merge_into_silver(archive.bronze(), silver, now)
-    updates = changes.where(F.col("action") == UPDATED).select(*TICK_KEY, "action")
+    updates = materialize(changes.where(F.col("action") == UPDATED).select(*TICK_KEY, "action"))
     action = F.coalesce("action", F.when(F.col("processed_to_silver") == now, INSERTED).otherwise(KEPT))
-    return join_on_keys(silver.read(), updates, TICK_KEY, "left").withColumn("action", action).drop("processed_to_silver")
+    return match_ticks(silver.read(), updates, "left").withColumn("action", action).drop("processed_to_silver")
 
 
 SILVER_MERGE_SQL = f"""
@@ -92,7 +93,8 @@ SILVER_MERGE_SQL = f"""
                if(s.id IS NULL, b.name, s.name) AS name, if(s.id IS NULL, b.symbol, s.symbol) AS symbol,
                coalesce(s.current_price, b.current_price) AS current_price,
                CASE WHEN s.id IS NULL THEN 'inserted'
-                    WHEN s.current_price IS NULL AND b.current_price IS NOT NULL THEN 'updated' ELSE 'kept' END AS action
+                    WHEN s.current_price IS NULL AND b.current_price IS NOT NULL THEN 'updated'
+                    ELSE 'kept' END AS action
         FROM {sql.SILVER} s FULL JOIN {sql.distinct_ticks("bronze_ticks")} b
           ON s.id = b.id AND s.last_updated IS NOT DISTINCT FROM b.last_updated
     )
@@ -157,7 +159,8 @@ def adhoc_layer_sql(spark: SparkSession, data_dir: str, text: str = adhoc.LAYER_
 
 ADHOC_LAYER_SQL_SQL = f"""
     SELECT id, count(*) FILTER (in_bronze) AS bronze_rows, max(ingested_at) AS last_ingested_at,
-           count(*) FILTER (NOT in_bronze) AS silver_rows, min(last_updated) AS first_tick, max(last_updated) AS last_tick
+           count(*) FILTER (NOT in_bronze) AS silver_rows,
+           min(last_updated) AS first_tick, max(last_updated) AS last_tick
     FROM (
         SELECT id, ingested_at, true AS in_bronze FROM bronze_ticks
         UNION ALL BY NAME SELECT id, last_updated, false AS in_bronze FROM {sql.SILVER}

@@ -12,12 +12,13 @@ from tickloom.streaming.daily import DailyChange, DailyClose
 from tickloom.streaming.latest_price import LatestPrices
 from tickloom.streaming.monitor import LiveMonitor
 from tickloom.streaming.ranges import SlidingRanges
-from tickloom.streaming.running import DRAIN
+from tickloom.streaming.running import DRAIN, StreamJob
 from tickloom.streaming.sessions import FeedSessions
 from tickloom.streaming.silver import LiveForecasts, LiveHourlyMeans, LiveSilver
 
 _MONITORED = f"""(
-    SELECT * FROM (FROM {sql.typed(sql.DECODED)} ORDER BY {sql.LAST_ARRIVAL_FIRST} LIMIT 1000) JOIN watch_list USING (id)
+    SELECT * FROM (FROM {sql.typed(sql.DECODED)} ORDER BY {sql.LAST_ARRIVAL_FIRST} LIMIT 1000)
+    JOIN watch_list USING (id)
 )"""
 
 
@@ -60,8 +61,7 @@ def stream_daily_close(spark: SparkSession, data_dir: str, slices: int = 2) -> D
     lake = Lake.scratch(spark)
     job = DailyClose(lake)
     for topic in replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices):
-        for stream in job.start(topic.stream(spark), DRAIN):
-            stream.awaitTermination()
+        job.run(topic.stream(spark), DRAIN)
     return job.closed_days.read_or_empty()
 
 
@@ -80,7 +80,8 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LATEST_PRICE_SQL = f"""
-    SELECT id, name, symbol, current_price, last_updated, kafka_timestamp FROM {sql.USABLE} WHERE current_price IS NOT NULL
+    SELECT id, name, symbol, current_price, last_updated, kafka_timestamp
+    FROM {sql.USABLE} WHERE current_price IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_updated DESC, {sql.ARRIVAL}) = 1
 """
 
@@ -136,7 +137,8 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_FEED_SESSIONS_SQL = f"""
     WITH marked AS (
-        SELECT *, last_updated > lag(last_updated) OVER (PARTITION BY id ORDER BY last_updated) + INTERVAL 1 HOUR AS starts
+        SELECT *,
+               last_updated > lag(last_updated) OVER (PARTITION BY id ORDER BY last_updated) + INTERVAL 1 HOUR AS starts
         FROM {sql.USABLE}
     )
     SELECT id, min(last_updated) AS first_tick, max(last_updated) AS last_tick, count(*) AS ticks
@@ -145,8 +147,8 @@ STREAM_FEED_SESSIONS_SQL = f"""
 """
 
 
-def _drained[Job](job: Job, data_dir: str) -> Job:
-    job.start(Archive(job.lake.spark, data_dir).message_stream(), DRAIN).awaitTermination()
+def _drained[Job: StreamJob](job: Job, data_dir: str) -> Job:
+    job.run(Archive(job.lake.spark, data_dir).message_stream(), DRAIN)
     return job
 
 

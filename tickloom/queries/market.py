@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import charts, daily, history
+from tickloom.operators import charts, daily, history, smoothing
 from tickloom.operators.selection import on_watch_list
 from tickloom.operators.snapshots import usable_ticks
 from tickloom.queries import sql_parts as sql
@@ -17,7 +17,9 @@ def watch_list_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return watched.select("id", "last_updated", "slot", "name", "current_price")
 
 
-WATCH_LIST_TICKS_SQL = f"SELECT id, last_updated, slot, name, current_price FROM {sql.SILVER} JOIN watch_list USING (id)"
+WATCH_LIST_TICKS_SQL = f"""
+    SELECT id, last_updated, slot, name, current_price FROM {sql.SILVER} JOIN watch_list USING (id)
+"""
 
 
 def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _QUOTES = """(
-    SELECT quote.* FROM (SELECT unnest(quotes) AS quote FROM api_responses WHERE status_code = 200) WHERE quote IS NOT NULL
+    SELECT quote.* FROM (SELECT unnest(quotes) AS quote FROM api_responses WHERE status_code = 200)
+    WHERE quote IS NOT NULL
 )"""
 EXTEND_HISTORY_SQL = f"""
     SELECT id, symbol, name, current_price, timezone('UTC', last_updated) AS last_updated,
@@ -117,7 +120,8 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHART_DOWNSAMPLE_SQL = f"""
     WITH placed AS (
-        SELECT id, last_updated, ((t - min(t) OVER asset) * 250 // (max(t) OVER asset - min(t) OVER asset + 1))::INT AS bucket,
+        SELECT id, last_updated,
+               ((t - min(t) OVER asset) * 250 // (max(t) OVER asset - min(t) OVER asset + 1))::INT AS bucket,
                current_price
         FROM (SELECT *, epoch_us(last_updated)::HUGEINT AS t FROM {sql.PRICED}) WINDOW asset AS (PARTITION BY id)
     )
@@ -132,10 +136,11 @@ CHART_DOWNSAMPLE_SQL = f"""
 
 def smoothed_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exponentially smoothed line through every asset's ticks."""
-    return charts.smooth(Archive(spark, data_dir).silver())
+    return smoothing.smooth(Archive(spark, data_dir).silver())
 
 
 SMOOTHED_PRICE_SQL = f"""
-    SELECT id, last_updated, current_price, list_reduce(so_far, lambda line, price: 0.1 * price + 0.9 * line) AS smoothed
+    SELECT id, last_updated, current_price,
+           list_reduce(so_far, lambda line, price: 0.1 * price + 0.9 * line) AS smoothed
     FROM (SELECT *, list(current_price) OVER (PARTITION BY id ORDER BY last_updated) AS so_far FROM {sql.PRICED})
 """

@@ -17,14 +17,14 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes every successful poll as one JSON message, and returns the published messages."""
     topic = FileTopic(scratch_folder(spark))
     publish_responses(Archive(spark, data_dir).responses(), topic)
-    return _published(spark, topic)
+    return _published(spark, topic).select("poll_id", "timestamp", "quote_count", "value")
 
 
 def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes bronze again as the messages it came from, and returns the published messages."""
     topic = FileTopic(scratch_folder(spark))
     republish_bronze(Archive(spark, data_dir).bronze(), topic)
-    return _published(spark, topic)
+    return _published(spark, topic).drop("timestamp")
 
 
 def decode_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def tick_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 TICK_QUALITY_SQL = f"""
     SELECT id, count(*) AS row_count, count(*) - count(current_price) AS null_prices,
            count(*) FILTER (current_price <= 0) AS nonpositive_prices, count(*) - count(last_updated) AS null_times,
-           count(last_updated) - count(instant) AS unreadable_times, count(*) - count(nullif(name, '')) AS missing_names,
+           count(last_updated) - count(instant) AS unreadable_times,
+           count(*) - count(nullif(name, '')) AS missing_names,
            count(*) - count(DISTINCT [instant]) AS repeated_rows
     FROM (SELECT *, {sql.instant("last_updated")} AS instant FROM bronze_ticks) GROUP BY id
 """
@@ -44,8 +45,9 @@ LATE_TICKS_SQL = f"""
     WITH reports AS (
         SELECT id, last_updated, epoch_us({sql.instant("kafka_timestamp")}) AS sent FROM {sql.typed("bronze_ticks")}
     ), marked AS (
-        SELECT *, max(last_updated) OVER (PARTITION BY id ORDER BY sent RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+        SELECT *, max(last_updated) OVER sent_before AS mark
         FROM reports WHERE sent IS NOT NULL AND last_updated IS NOT NULL
+        WINDOW sent_before AS (PARTITION BY id ORDER BY sent RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )
     SELECT id, count(*) AS row_count, count(*) FILTER (last_updated < mark) AS late_rows,
            count(*) FILTER (last_updated::DATE < mark::DATE) AS earlier_day_rows,
@@ -90,8 +92,8 @@ def asset_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ASSET_NAME_HISTORY_SQL = f"""
     WITH marked AS (
-        SELECT *, [name, symbol] IS DISTINCT FROM lag([name, symbol]) OVER (PARTITION BY id ORDER BY last_updated) AS starts
-        FROM {sql.TIMED} WHERE name IS NOT NULL
+        SELECT *, [name, symbol] IS DISTINCT FROM lag([name, symbol]) OVER asset AS starts
+        FROM {sql.TIMED} WHERE name IS NOT NULL WINDOW asset AS (PARTITION BY id ORDER BY last_updated)
     )
     SELECT id, version, name, symbol, min(last_updated) AS valid_from,
            lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS ticks
@@ -107,7 +109,8 @@ def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHARED_NAMES_SQL = f"""
     WITH named AS (
-        SELECT name, id, date_trunc('hour', last_updated) AS hour, count(DISTINCT id) OVER (PARTITION BY name, hour) > 1 AS mixed
+        SELECT name, id, date_trunc('hour', last_updated) AS hour,
+               count(DISTINCT id) OVER (PARTITION BY name, hour) > 1 AS mixed
         FROM {sql.PRICED} WHERE name IS NOT NULL
     )
     SELECT name, list(DISTINCT id ORDER BY id) AS ids, count(*) AS ticks, count(DISTINCT hour) AS hour_count,

@@ -73,7 +73,9 @@ MESSAGES = """(
 
 DECODED = f"""(
     SELECT topic, "partition", "offset", position, kafka_timestamp, {_tick_fields("element")}
-    FROM (SELECT *, unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INT AS position FROM {MESSAGES})
+    FROM (
+        SELECT *, unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INT AS position FROM {MESSAGES}
+    )
 )"""
 USABLE = f"(SELECT * FROM {typed(DECODED)} WHERE id IS NOT NULL AND last_updated IS NOT NULL)"
 
@@ -83,7 +85,8 @@ LINES = """(
     FROM landed_lines
 )"""
 RAW = f"""(
-    SELECT record ->> 'topic' AS topic, {_number("record", "partition", "BIGINT")}, {_number("record", "offset", "BIGINT")},
+    SELECT record ->> 'topic' AS topic,
+           {_number("record", "partition", "BIGINT")}, {_number("record", "offset", "BIGINT")},
            record ->> 'kafka_timestamp' AS kafka_timestamp, record ->> 'ingested_at' AS ingested_at,
            {_tick_fields("record")}, file_name AS origin_file
     FROM {LINES} WHERE record IS NOT NULL

@@ -68,9 +68,7 @@ LANDING_COMMIT = record(file_name=TEXT, topic=TEXT, batch_id=LONG, committed_at=
 WATCHED_ASSET = record(id=TEXT, slot=INT, color=TEXT)
 
 MESSAGE_KEY = ("topic", "partition", "offset")
-
-# The time comes first because Spark sorts fastest on a leading column that rarely ties.
-TICK_KEY = ("last_updated", "id")
+TICK_KEY = ("id", "last_updated")
 
 # A topic has no order across partitions. This total order of decoded ticks stands in for one.
 ARRIVAL_ORDER = ("kafka_timestamp", "topic", "partition", "offset", "position")

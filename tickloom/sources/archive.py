@@ -6,6 +6,7 @@ Jobs can be run from an archive without a broker or a live raw folder, for backf
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.expressions import floor_div
+from tickloom.functions.times import calendar_columns
 from tickloom.sources.raw import RawFolder, unquote
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topics import FileTopic
@@ -55,7 +57,9 @@ class Archive:
         return self._table("bronze_ticks", schemas.BRONZE)
 
     def silver(self) -> DataFrame:
-        return self._table("tick_history", schemas.SILVER)
+        """The tick history. Its date and time columns are derived afresh, as an archive need not have filled them."""
+        ticks = self._table("tick_history", schemas.SILVER)
+        return ticks.withColumns(calendar_columns("last_updated"))
 
     def watch_list(self) -> DataFrame:
         return self._table("watch_list", schemas.WATCHED_ASSET)
@@ -109,7 +113,7 @@ def replay_in_time_order(messages: DataFrame, path: str, slices: int) -> Iterato
     topic = FileTopic(path, options={"maxFilesPerTrigger": str(2**31 - 1)})
     sent = F.col("timestamp")
     first, last = messages.agg(F.unix_micros(F.min(sent)), F.unix_micros(F.max(sent))).fillna(0).first()
-    edges = [first + (last + 1 - first) * number // slices for number in range(slices + 1)]
-    for start, end in zip(edges, edges[1:]):
-        topic.publish(messages.where((sent >= F.timestamp_micros(F.lit(start))) & (sent < F.timestamp_micros(F.lit(end)))))
+    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * number // slices)) for number in range(slices + 1)]
+    for start, end in pairwise(edges):
+        topic.publish(messages.where((sent >= start) & (sent < end)))
         yield topic

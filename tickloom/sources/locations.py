@@ -33,10 +33,13 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it is missing."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match the glob ``pattern``; none if the folder is missing."""
         files, path = self._resolve()
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+        if not files.exists(path):
+            return []
+        entries = files.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def write_text(self, text: str = "") -> None:
         files, path = self._resolve()

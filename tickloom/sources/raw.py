@@ -1,11 +1,13 @@
 """The raw folder, in which the landing stream leaves ticks as JSON lines."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.expressions import named
 from tickloom.sources.locations import Location
 from tickloom.sources.tables import local_rows
 
@@ -22,6 +24,18 @@ class RawFolder:
     path: str
     pattern: str | None = None
 
+    def lines(self) -> DataFrame:
+        """Every ``line``, with the path and the name of its file as ``origin_file`` and ``file_name``."""
+        return self._lines_in(self._folders())
+
+    def lines_before(self, section: int) -> DataFrame:
+        """The lines that the landing committed before it began that section."""
+        return self._lines_in(self._sections_before(section))
+
+    def files(self) -> DataFrame:
+        """Every file's ``origin_file`` and ``file_name``. No file is opened."""
+        return self._scan(self._folders(), "binaryFile")
+
     def section(self, number: int) -> Location:
         folder = Location(self.spark, self.path)
         return folder / f"resumed-{number}" if number else folder
@@ -30,38 +44,48 @@ class RawFolder:
         return self.section(section) / "_spark_metadata"
 
     def last_section(self) -> int:
-        found = (re.fullmatch(r"resumed-(\d+)", name) for name in self.section(0).names())
+        found = (re.fullmatch(r"resumed-(\d+)", name) for name in self.section(0).names("resumed-*"))
         return max((int(match[1]) for match in found if match), default=0)
 
-    def lines(self) -> DataFrame:
-        """Every ``line``, with the path and the name of its file as ``origin_file`` and ``file_name``."""
-        if self.pattern:
-            return self._read(self.path, pathGlobFilter=self.pattern, recursiveFileLookup=True)
-        sections = self.last_section() + 1
-        if not any(self.commit_log(number).exists() for number in range(sections)):
+    def _folders(self) -> list[str]:
+        folders = [self.path] if self.pattern else self._sections_before(self.last_section() + 1)
+        if not folders:
             raise FileNotFoundError(f"no landing has written to {self.path}; give a pattern to read plain files")
-        return self.committed_lines(sections)
-
-    def committed_lines(self, sections: int) -> DataFrame:
-        """The lines that the first ``sections`` sections have committed."""
-        lines = local_rows(self.spark, [], "origin_file string, file_name string, line string")
-        for number in range(sections):
-            if self.commit_log(number).exists():
-                lines = lines.unionByName(self._read(self.section(number).path))
-        return lines
-
-    def _read(self, path: str, **options) -> DataFrame:
-        return self.spark.read.text(path, lineSep="\n", **options).select(
-            self._plain(F.col("_metadata.file_path")).alias("origin_file"),
-            self._plain(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("value").alias("line"),
-        )
+        return folders
+
+    def _sections_before(self, section: int) -> list[str]:
+        return [self.section(number).path for number in range(section) if self.commit_log(number).exists()]
+
+    def _lines_in(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders, "text", line=F.col("value"))
+
+    def _scan(self, folders: list[str], format: str, **content: Column) -> DataFrame:
+        columns = {
+            "origin_file": self._plain(F.col("_metadata.file_path")),
+            "file_name": self._plain(F.col("_metadata.file_name")),
+            **content,
+        }
+        options = {"pathGlobFilter": self.pattern, "recursiveFileLookup": True} if self.pattern else {}
+        rows = local_rows(self.spark, [], ", ".join(f"{name} string" for name in columns))
+        for folder in folders:
+            files = self.spark.read.load(folder, format, lineSep="\n", **options)
+            rows = rows.unionByName(files.select(named(columns)))
+        return rows
 
     def _plain(self, reported: Column) -> Column:
         """Spark reports file names percent-encoded."""
         return unquote(reported)
 
 
+def of_files(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The lines of the named files. Spark applies this to its list of files, and opens no others.
+
+    The names go to Spark as one SQL text, where ``isin`` would make a call for each. In hex they need no quoting.
+    """
+    listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
+    return lines.where(f"hex(file_name) IN ({listed})")
+
+
 def unquote(text: Column) -> Column:
     """Resolves percent escapes, leaving plus signs as they are."""
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.functions.expressions import ColumnOrName, is_among
 from tickloom.sources.locations import Location
 from tickloom.sources.scratch import WorkFolder, cached
 
@@ -46,17 +47,7 @@ class Table:
         self.recover()
         if like is None or self.partition_by is None or not self.exists():
             return self.read_or_empty()
-        return self.read().where(self.in_partitions(self.partitions_of(like)))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The distinct values of the partition column in ``rows``."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def in_partitions(self, values: Sequence) -> Column:
-        """A never-null test for these partition values, which Spark uses to skip all other folders."""
-        partition = F.col(self.partition_by)
-        listed = partition.isNotNull() & partition.isin([value for value in values if value is not None])
-        return listed | partition.isNull() if None in values else listed
+        return self.read().where(is_among(self.partition_by, distinct_values(like, self.partition_by)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuilds the table, rows and schema, from rows that do not come from it."""
@@ -89,7 +80,7 @@ class Table:
         with cached(rows.select(self.schema.names)) as new:
             stored = self.read_for_update(like=new).alias("stored")
             same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            others = stored.join(new.select(*keys).distinct().alias("new"), same_key, "left_anti")
+            others = stored.join(new.alias("new"), same_key, "left_anti")
             self.replace(others.unionByName(new))
 
     def recover(self) -> None:
@@ -105,7 +96,11 @@ class Table:
 
     def _stage_and_apply(self, kind: str, rows: DataFrame) -> None:
         change = WorkFolder(self._staging, kind)
-        self._writer(self._laid_out(rows)).save((change / "rows").path)
+        try:
+            self._writer(self._laid_out(rows)).save((change / "rows").path)
+        except Exception:
+            change.remove()
+            raise
         (change / "_READY").write_text()
         self._apply(change)
         change.remove()
@@ -139,6 +134,11 @@ class Table:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
+def distinct_values(rows: DataFrame, value: ColumnOrName) -> list:
+    """The distinct values as a list, for values that the calendar keeps few: the days or hours that rows fall in."""
+    return [row[0] for row in rows.select(value).distinct().collect()]
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows, or none, as a DataFrame. Passed through Arrow, they become constants of the query plan."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,15 +2,20 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.schemas import MESSAGE
+from tickloom.schemas import BYTES, INSTANT, LONG, MESSAGE, TEXT, record
 from tickloom.sources.locations import Location
 
 # A backlog of files is worked off in micro-batches of this size for each core of the cluster.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# Files may hold the partition as an int, as Kafka has it, or as a long, as bronze has it.
+_STORED_MESSAGE = record(topic=TEXT, partition=LONG, offset=LONG, timestamp=INSTANT, value=BYTES)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -55,9 +60,13 @@ class FileTopic:
     options: Mapping[str, str] | None = None
     in_offset_order: bool = False
 
+    @property
+    def name(self) -> str:
+        return PurePosixPath(self.path).name
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored messages."""
-        return spark.read.load(self.path, self.format, MESSAGE, **(self.options or {}))
+        return _as_messages(spark.read.load(self.path, self.format, _STORED_MESSAGE, **(self.options or {})))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All stored messages and those to come, oldest file first."""
@@ -69,7 +78,7 @@ class FileTopic:
             # A file stream wants a folder or a pattern, so a single file is given as a pattern that only it matches.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.load(path, self.format, MESSAGE, **options)
+        return _as_messages(spark.readStream.load(path, self.format, _STORED_MESSAGE, **options))
 
     def publish(self, messages: DataFrame) -> None:
         """Appends the rows, with whatever columns accompany their ``value``."""
@@ -77,3 +86,7 @@ class FileTopic:
 
 
 Topic = KafkaTopic | FileTopic
+
+
+def _as_messages(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("partition", F.col("partition").cast("int"))

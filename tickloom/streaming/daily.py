@@ -9,50 +9,47 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import DAY, HOUR, after_midnight, utc_date
 from tickloom.operators.daily import with_change
 from tickloom.operators.snapshots import first_arrival, usable_ticks
-from tickloom.plans.lake import Lake
 from tickloom.schemas import DAILY_CHANGE, DATE, DOUBLE, ENVELOPE, INSTANT, INT, LONG, TEXT, record
 from tickloom.sources.tables import Table
-from tickloom.streaming.running import LIVE, Trigger
+from tickloom.streaming.running import LIVE, StreamJob, TableJob, Trigger
 
 _CLOSED_DAY = record(id=TEXT, day=DATE, open_price=DOUBLE, last_price=DOUBLE, delta_pct=DOUBLE, ticks=LONG)
 _LATE_TICK = record(ENVELOPE, position=INT, id=TEXT, symbol=TEXT, name=TEXT, current_price=DOUBLE, last_updated=INSTANT)
 
 
-@dataclass(frozen=True)
-class DailyChange:
+class DailyChange(TableJob):
     """Keeps every asset's open, last price and change on its latest day.
 
     The state is one row for each asset, whatever the number of days, so it needs no watermark and no tick is too late.
     """
 
-    lake: Lake
+    name = "daily_change"
 
     @property
     def table(self) -> Table:
-        return self.lake.table("daily_change", DAILY_CHANGE)
+        return self.lake.table(self.name, DAILY_CHANGE)
 
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         time, day = F.unix_micros("last_updated"), utc_date("last_updated")
         figures = usable_ticks(messages).groupBy("id").agg(
             F.max(day).alias("day"),
             _price_of_first(-F.unix_date(day), time).alias("open_price"),
             _price_of_first(-time).alias("last_price"),
         )
-        return trigger.for_each_batch(with_change(figures), self.apply, self.lake.checkpoint("daily_change"))
+        return with_change(figures)
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.upsert(changed, ["id"])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, ["id"])
 
 
 @dataclass(frozen=True)
-class DailyClose:
+class DailyClose(StreamJob):
     """Appends each asset's day once, when message time has passed ``grace`` microseconds after the day's end.
 
     Ticks sent after their day's close go to a side table. The topic's own clock closes the days, so messages must
     come in timestamp order, give or take ``disorder_ms``; Spark drops the state of a day when it has been written.
     """
 
-    lake: Lake
     grace: int = 2 * HOUR
     disorder_ms: int = 0
 
@@ -80,7 +77,11 @@ class DailyClose:
             .where(on_time)
             .select("*", day.alias("day"), deadline)
             .groupBy("id", "day", "closes_at")
-            .agg(_price_of_first(time).alias("open_price"), _price_of_first(-time).alias("last_price"), F.count("*").alias("ticks"))
+            .agg(
+                _price_of_first(time).alias("open_price"),
+                _price_of_first(-time).alias("last_price"),
+                F.count("*").alias("ticks"),
+            )
         )
         return [
             self._append(with_change(days), self.closed_days, "closed_days", trigger),

@@ -15,7 +15,7 @@ from tickloom.sources.raw import RawFolder
 from tickloom.sources.topics import Topic
 from tickloom.streaming.progress import progress_logged
 from tickloom.streaming.recovery import not_yet_landed, section_checkpoint, section_to_continue
-from tickloom.streaming.running import DRAIN, LIVE, Trigger
+from tickloom.streaming.running import DRAIN, LIVE, Trigger, await_all
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +41,7 @@ def start_landing(topic: Topic, raw: RawFolder, checkpoint: str, trigger: Trigge
 def land(topic: Topic, raw: RawFolder, checkpoint: str, trigger: Trigger = LIVE, progress: str | None = None) -> None:
     """Runs the landing until it ends, logging its progress and, if a ``progress`` folder is given, keeping it there."""
     with progress_logged(raw.spark, _stream_name(raw), progress):
-        query = start_landing(topic, raw, checkpoint, trigger)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        await_all([start_landing(topic, raw, checkpoint, trigger)])
 
 
 def land_and_rebuild(topic: Topic, lake: Lake) -> LayerCounts:

@@ -1,35 +1,29 @@
 """Every asset's newest price."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.selection import priced
 from tickloom.operators.snapshots import first_arrival, usable_ticks
-from tickloom.plans.lake import Lake
 from tickloom.schemas import DOUBLE, INSTANT, TEXT, record
 from tickloom.sources.tables import Table
-from tickloom.streaming.running import LIVE, Trigger
+from tickloom.streaming.running import TableJob
 
 _QUOTE = record(name=TEXT, symbol=TEXT, current_price=DOUBLE, last_updated=INSTANT, kafka_timestamp=INSTANT)
 
 
-@dataclass(frozen=True)
-class LatestPrices:
+class LatestPrices(TableJob):
     """Keeps one row for each asset: its priced tick with the greatest time, which no late or repeated one displaces."""
 
-    lake: Lake
+    name = "latest_prices"
 
     @property
     def table(self) -> Table:
-        return self.lake.table("latest_prices", record(record(id=TEXT), _QUOTE))
+        return self.lake.table(self.name, record(record(id=TEXT), _QUOTE))
 
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         newest = first_arrival([-F.unix_micros("last_updated")], _QUOTE.names)
-        prices = priced(usable_ticks(messages)).groupBy("id").agg(newest.alias("tick")).select("id", "tick.*")
-        return trigger.for_each_batch(prices, self.apply, self.lake.checkpoint("latest_prices"))
+        return priced(usable_ticks(messages)).groupBy("id").agg(newest.alias("tick")).select("id", "tick.*")
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.upsert(changed, ["id"])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, ["id"])

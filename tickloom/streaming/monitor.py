@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import chart_title
 from tickloom.operators.daily import current_change
@@ -12,10 +11,9 @@ from tickloom.operators.history import MONITOR_HISTORY, extend, most_recent
 from tickloom.operators.layers import with_instant
 from tickloom.operators.selection import on_watch_list
 from tickloom.operators.snapshots import decode_messages
-from tickloom.plans.lake import Lake
 from tickloom.schemas import ARRIVAL_ORDER, DAILY_CHANGE, DOUBLE, ENVELOPE, INSTANT, INT, LONG, TEXT, record
 from tickloom.sources.tables import Table
-from tickloom.streaming.running import LIVE, Trigger
+from tickloom.streaming.running import TableJob
 
 _SHOWN_FIELDS = record(id=TEXT, current_price=DOUBLE, last_updated=TEXT)
 _HISTORY = record(ENVELOPE, _SHOWN_FIELDS, position=INT)
@@ -23,14 +21,15 @@ _CHART_POINT = record(id=TEXT, point=LONG, last_updated=INSTANT, current_price=D
 
 
 @dataclass(frozen=True)
-class LiveMonitor:
+class LiveMonitor(TableJob):
     """Keeps the last ``size`` ticks in arrival order, and after each batch refreshes two small tables from them.
 
     The monitor shows what arrived, as it arrived: a day's open is the first of its ticks still in the history, and
     a late tick sets its asset's day back. :class:`~tickloom.streaming.daily.DailyChange` has neither effect.
     """
 
-    lake: Lake
+    name = "monitor"
+
     watch_list: DataFrame
     size: int = MONITOR_HISTORY
 
@@ -46,12 +45,9 @@ class LiveMonitor:
     def charts(self) -> Table:
         return self.lake.table("monitor_charts", _CHART_POINT)
 
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        return trigger.for_each_batch(messages, self.apply, self.lake.checkpoint("monitor"))
-
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """A tick's place in the arrival order identifies it, so a batch that comes again adds nothing."""
-        arrivals = most_recent(decode_messages(messages, _SHOWN_FIELDS), self.size)
+        arrivals = most_recent(decode_messages(batch, _SHOWN_FIELDS), self.size)
         self.history.replace(most_recent(extend(self.history.read_for_update(), arrivals).distinct(), self.size))
 
         watched = with_instant(on_watch_list(self.history.read(), self.watch_list))

@@ -4,42 +4,38 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import percent_change
 from tickloom.functions.times import utc_date
 from tickloom.operators.selection import positively_priced
 from tickloom.operators.snapshots import usable_ticks
-from tickloom.plans.lake import Lake
 from tickloom.schemas import DATE, DOUBLE, INSTANT, TEXT, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
-from tickloom.streaming.running import LIVE, Trigger
+from tickloom.streaming.running import TableJob
 
 _RANGE = record(id=TEXT, window_start=INSTANT, low_price=DOUBLE, high_price=DOUBLE, range_pct=DOUBLE, day=DATE)
 
 
 @dataclass(frozen=True)
-class SlidingRanges:
+class SlidingRanges(TableJob):
     """Keeps each asset's low and high over windows of ``steps`` steps that advance every ``step_minutes``.
 
     A low or high can be merged with the stored one any number of times, so the table is the only state: it takes
     ticks of any age, and a batch reads and rewrites only the days it touches.
     """
 
-    lake: Lake
+    name = "sliding_ranges"
+
     step_minutes: int = 15
     steps: int = 4
 
     @property
     def table(self) -> Table:
-        return self.lake.table("sliding_ranges", _RANGE, partition_by="day")
-
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        return trigger.for_each_batch(messages, self.apply, self.lake.checkpoint("sliding_ranges"))
+        return self.lake.table(self.name, _RANGE, partition_by="day")
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(self._windows(positively_priced(usable_ticks(messages)))) as new:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._windows(positively_priced(usable_ticks(batch)))) as new:
             both = new.unionByName(self.table.read_for_update(like=new).drop("range_pct"))
             merged = both.groupBy("id", "window_start", "day").agg(
                 F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price")
@@ -52,5 +48,5 @@ class SlidingRanges:
         steps = ticks.groupBy("id", F.window("last_updated", step)["start"].alias("step_start")).agg(
             F.min("current_price").alias("low_price"), F.max("current_price").alias("high_price")
         )
-        start = F.window("step_start", length, step)["start"]
-        return steps.select("id", start.alias("window_start"), "low_price", "high_price").withColumn("day", utc_date("window_start"))
+        windows = steps.withColumn("window_start", F.window("step_start", length, step)["start"]).drop("step_start")
+        return windows.withColumn("day", utc_date("window_start"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.layers import raw_rows
+from tickloom.operators.offsets import holds, offset_bits
 from tickloom.schemas import MESSAGE_KEY
 from tickloom.sources.locations import Location
 from tickloom.sources.raw import RawFolder
@@ -31,22 +32,22 @@ def section_to_continue(raw: RawFolder, checkpoint: Location) -> int:
         section += 1
 
 
-def not_yet_landed(messages: DataFrame, raw: RawFolder, section: int, store: Location, in_offset_order: bool) -> DataFrame:
+def not_yet_landed(
+    messages: DataFrame, raw: RawFolder, section: int, store: Location, in_offset_order: bool
+) -> DataFrame:
     """The messages that left no line in the sections before ``section``.
 
     Those sections are read once, and summed up in ``store``. For a topic that is read in offset order, the summary is
     the highest offset of each partition. For any other it has one bit for each offset.
     """
-    landed = raw_rows(raw.committed_lines(section), MESSAGE_KEY).dropna()
+    landed = raw_rows(raw.lines_before(section), MESSAGE_KEY).dropna()
     offset = F.col("offset")
     if in_offset_order:
         summary = landed.groupBy("topic", "partition").agg(F.max(offset).alias("highest"))
         is_landed = offset <= F.col("highest")
     else:
-        word, bit = F.shiftright(offset, 6), F.pmod(offset, F.lit(64)).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-        summary = landed.groupBy("topic", "partition", word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-        is_landed = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
+        summary = offset_bits(landed)
+        is_landed = holds(offset)
 
     if not (store / "_SUCCESS").exists():
         summary.write.mode("overwrite").parquet(store.path)

@@ -1,11 +1,13 @@
-"""Starting streams and waiting for them."""
+"""What all streaming jobs have in common."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.plans.lake import Lake
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -17,10 +19,50 @@ class Trigger:
         when = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", checkpoint).trigger(**when).start()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-        """Hands each batch's new or changed rows to ``handle``, which may be given its last batch again after a stop."""
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
-
 
 LIVE = Trigger("30 seconds")
 DRAIN = Trigger(None)
+
+
+@dataclass(frozen=True)
+class StreamJob(ABC):
+    """A job that follows the topic. Its tables and checkpoints lie in one lake, so they are kept or lost together."""
+
+    lake: Lake
+
+    @abstractmethod
+    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
+        """Starts the job's streams where they left off."""
+
+    def run(self, messages: DataFrame, trigger: Trigger = LIVE) -> None:
+        """Runs the job until its streams have ended."""
+        await_all(self.start(messages, trigger))
+
+
+class TableJob(StreamJob):
+    """A job that applies every micro-batch to stored tables. Its checkpoint is called ``name``."""
+
+    name: str
+
+    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
+        writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self.apply)
+        return [trigger.start(writer, self.lake.checkpoint(self.name))]
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """The stream whose new or changed rows are applied: the messages, unless the job aggregates them first."""
+        return messages
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores one batch. After a stop the last batch may come again, and must then change nothing."""
+
+
+def await_all(streams: list[StreamingQuery]) -> None:
+    """Waits for the streams to end. If one fails, or the wait is interrupted, the others are stopped."""
+    try:
+        running = streams
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()

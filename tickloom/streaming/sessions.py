@@ -4,41 +4,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import HOUR
 from tickloom.operators.sessions import join_spans, tick_spans
 from tickloom.operators.snapshots import usable_ticks
-from tickloom.plans.lake import Lake
 from tickloom.schemas import DATE, INSTANT, LONG, TEXT, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
-from tickloom.streaming.running import LIVE, Trigger
+from tickloom.streaming.running import TableJob
 
 _SPAN = record(id=TEXT, day=DATE, first_tick=INSTANT, last_tick=INSTANT, ticks=LONG, batch_id=LONG)
 
 
 @dataclass(frozen=True)
-class FeedSessions:
+class FeedSessions(TableJob):
     """Keeps each asset's runs of ticks that are at most ``silence`` microseconds apart. A late tick may join two.
 
     Sessions are stored cut at midnight, so that a batch rewrites only the days it touches even when a session has
     lasted for months. :meth:`read` joins the parts.
     """
 
-    lake: Lake
+    name = "feed_sessions"
+
     silence: int = HOUR
 
     @property
     def table(self) -> Table:
-        return self.lake.table("feed_sessions", _SPAN, partition_by="day")
-
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        return trigger.for_each_batch(messages, self.apply, self.lake.checkpoint("feed_sessions"))
+        return self.lake.table(self.name, _SPAN, partition_by="day")
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Stored rows carry the last batch counted in them, so a batch that comes again is not counted twice."""
-        with cached(tick_spans(usable_ticks(messages), self.silence)) as new:
+        with cached(tick_spans(usable_ticks(batch), self.silence)) as new:
             spans = self.table.read_for_update(like=new).unionByName(new, allowMissingColumns=True)
             counted = F.max("batch_id").over(Window.partitionBy("id", "day")).eqNullSafe(batch_id)
             wanted = spans.withColumn("counted", counted).where(F.isnotnull("batch_id") | ~F.col("counted"))

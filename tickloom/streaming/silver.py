@@ -10,46 +10,40 @@ from functools import cached_property
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.forecast.features import with_lags
 from tickloom.forecast.forest import predict
-from tickloom.functions.expressions import nulls_last
-from tickloom.functions.times import epoch_hour
+from tickloom.functions.expressions import is_among, nulls_last
+from tickloom.functions.times import epoch_hour, label_hour
 from tickloom.operators.hourly import means_of_silver
-from tickloom.operators.layers import INSERTED, UPDATED, distinct_ticks, require_key, stamp, with_calendar
-from tickloom.operators.selection import join_on_keys, select_assets, timed
+from tickloom.operators.layers import INSERTED, UPDATED, distinct_ticks, match_ticks, require_key, with_silver_columns
+from tickloom.operators.selection import select_assets, timed
 from tickloom.operators.snapshots import decode_messages
 from tickloom.plans.incremental import apply_changes, with_day
-from tickloom.plans.lake import Lake
 from tickloom.schemas import DOUBLE, HOURLY_MEANS, INSTANT, INT, LONG, PRECEDENCE, SILVER, TEXT, TICK_KEY, record
 from tickloom.sources.scratch import cached, materialized
 from tickloom.sources.tables import Table
-from tickloom.streaming.running import LIVE, Trigger
+from tickloom.streaming.running import TableJob
 
 _SILVER_WITH_ENVELOPE = record(SILVER, kafka_timestamp=INSTANT, partition=INT, offset=LONG)
 _FORECAST_INPUTS = record(date_hour_ref=TEXT, avg_price=DOUBLE, previous_price=DOUBLE)
 
 
 @dataclass(frozen=True)
-class LiveSilver:
+class LiveSilver(TableJob):
     """Keeps a silver table that always equals a rebuild from all messages so far.
 
     Each row also stores which message it came from, because a later batch may bring a report that was sent earlier.
     """
 
-    lake: Lake
     name: str = "live_silver"
 
     @property
     def table(self) -> Table:
         return self.lake.table(self.name, _SILVER_WITH_ENVELOPE, partition_by="last_updated_date")
 
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        return trigger.for_each_batch(messages, self.apply, self.lake.checkpoint(self.name))
-
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(batch_ticks(messages)) as ticks:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch_ticks(batch)) as ticks:
             self.merge(ticks)
 
     def merge(self, ticks: DataFrame) -> None:
@@ -61,20 +55,19 @@ class LiveSilver:
         precedence, stored_precedence = nulls_last(PRECEDENCE), F.col("stored_precedence")
         stored = self.table.read_for_update(like=ticks).select(*TICK_KEY, precedence.alias("stored_precedence"))
         action = F.when(stored_precedence.isNull(), INSERTED).when(precedence < stored_precedence, UPDATED)
-        compared = join_on_keys(ticks, stored, TICK_KEY, "left").select(*ticks.columns, action.alias("action"))
+        compared = match_ticks(ticks, stored, "left").select(*ticks.columns, action.alias("action"))
         with materialized(compared.where(F.col("action").isNotNull())) as changes:
-            apply_changes(self.table, changes, TICK_KEY)
+            apply_changes(self.table, changes)
 
 
 @dataclass(frozen=True)
-class LiveHourlyMeans:
+class LiveHourlyMeans(TableJob):
     """Keeps every name's hourly means, counting each tick once.
 
     The hours that a batch touches are worked out anew from the remembered ticks and replaced as a whole. That also
     covers a tick whose winning report changes its name, and makes a batch that comes again harmless.
     """
 
-    lake: Lake
     name: str = "live_hourly_means"
 
     @property
@@ -85,23 +78,24 @@ class LiveHourlyMeans:
     def table(self) -> Table:
         return self.lake.table(self.name, HOURLY_MEANS, partition_by="day")
 
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        return trigger.for_each_batch(messages, self.apply, self.lake.checkpoint(self.name))
-
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        hour = epoch_hour("last_updated").alias("hour")
-        with cached(batch_ticks(messages)) as ticks:
-            self.ticks.merge(timed(ticks))
-            days = self.ticks.table.read_for_update(like=timed(ticks))
-            touched = days.select("*", hour).join(ticks.select(hour).distinct(), "hour", "left_semi")
-            self.table.upsert(with_day(means_of_silver(touched)), ["date_hour_ref"])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        hour = epoch_hour("last_updated")
+        with cached(timed(batch_ticks(batch))) as ticks:
+            self.ticks.merge(ticks)
+            touched = ticks.select(hour.alias("hour"), "last_updated_date").distinct().collect()
+        hours, days = {row.hour for row in touched}, {row.last_updated_date for row in touched}
+        remembered = self.ticks.table.read().where(is_among("last_updated_date", days) & is_among(hour, hours))
+        stored = self.table.read_for_update().where(is_among("day", days))
+        other_hours = stored.where(~is_among(label_hour("date_hour_ref"), hours))
+        self.table.replace(with_day(means_of_silver(remembered)).unionByName(other_hours))
 
 
 @dataclass(frozen=True)
-class LiveForecasts:
+class LiveForecasts(TableJob):
     """Keeps a next-hour forecast for every streamed hour of one asset, from the model stored in the lake."""
 
-    lake: Lake
+    name = "live_forecasts"
+
     asset_name: str
 
     @cached_property
@@ -114,14 +108,11 @@ class LiveForecasts:
 
     @property
     def table(self) -> Table:
-        return self.lake.table("live_forecasts", record(_FORECAST_INPUTS, prediction=DOUBLE))
-
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        return trigger.for_each_batch(messages, self.apply, self.lake.checkpoint("live_forecasts"))
+        return self.lake.table(self.name, record(_FORECAST_INPUTS, prediction=DOUBLE))
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Scores the hours whose inputs are new or have changed, and keeps the forecasts whose inputs still hold."""
-        self.means.apply(messages, batch_id)
+        self.means.apply(batch, batch_id)
         hours = with_lags(select_assets(self.means.table.read_for_update(), "name", [self.asset_name]), 1)
         inputs = hours.select("date_hour_ref", "avg_price", F.col("lag_1").alias("previous_price")).dropna()
         known = inputs.join(self.table.read_for_update(), _FORECAST_INPUTS.names, "left")
@@ -132,5 +123,5 @@ class LiveForecasts:
 
 def batch_ticks(messages: DataFrame) -> DataFrame:
     """The distinct ticks of one batch as silver rows with their envelope."""
-    ticks = with_calendar(distinct_ticks(require_key(decode_messages(messages))))
-    return stamp(ticks, "processed_to_silver").select(_SILVER_WITH_ENVELOPE.names)
+    ticks = distinct_ticks(require_key(decode_messages(messages)))
+    return with_silver_columns(ticks).select(_SILVER_WITH_ENVELOPE.names)
