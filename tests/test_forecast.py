@@ -198,6 +198,10 @@ def test_holdout_query(spark, any_dir, history):
         assert error == prediction - mean
     assert fmean(row[4] ** 2 for row in scored[: len(train)]) ** 0.5 <= pstdev(row["avg_price"] for row in train)
 
+    errors = {split: [row[4] for row in scored if row[1] == split] for split in ("train", "test")}
+    expected = [(split, len(e), fmean(map(abs, e)), fmean(x * x for x in e) ** 0.5) for split, e in errors.items()]
+    assert_rows(forecasts.forecast_holdout_errors(spark, any_dir), expected)
+
 
 def test_tuning_query(spark, data_dir):
     scores = rows_of(forecasts.forecast_tuning(spark, data_dir))

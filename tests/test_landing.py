@@ -8,7 +8,6 @@ import pytest
 
 from tests.builders import message, messages, tick
 from tests.compare import data_files, rows_of, tuples_of
-from tickloom.operators.layers import raw_rows
 from tickloom.operators.snapshots import decode_messages
 from tickloom.plans.incremental import load_new_files
 from tickloom.queries.landing import landing_progress
@@ -35,14 +34,14 @@ def drain(topic, lake, checkpoint="landing", **options):
 
 
 def assert_landed_once(lake, *offsets):
-    assert tuples_of(raw_rows(lake.raw.lines()).groupBy("offset").count()) == [(offset, 2) for offset in offsets]
+    assert tuples_of(lake.raw.rows().groupBy("offset").count()) == [(offset, 2) for offset in offsets]
 
 
 def test_rows_carry_utc_times_and_one_ingestion_time_for_each_batch(spark, lake, topic):
     send(spark, topic, 1, 2)
     send(spark, topic, 3)
     drain(topic, lake)
-    landed = raw_rows(lake.raw.lines())
+    landed = lake.raw.rows()
     assert tuples_of(landed.groupBy("ingested_at").count(), "count") == [(2,), (4,)]
     assert tuples_of(landed.select("kafka_timestamp").distinct()) == [("2024-01-02T10:01:00.000Z",)]
 

@@ -10,13 +10,13 @@ from tests.builders import LOADED, bronze, iso, silver, tick
 from tests.compare import assert_rows, data_files, tuples_of
 from tests.failures import stopped_at
 from tickloom.operators.hourly import means_of_silver
-from tickloom.operators.layers import raw_rows, to_silver
+from tickloom.operators.layers import to_silver
 from tickloom.plans import compaction, incremental, rebuild
 from tickloom.plans.rebuild import LayerCounts, RowCountError
 from tickloom.schemas import RAW
 from tickloom.sources.archive import Archive
 from tickloom.sources.locations import Location
-from tickloom.sources.raw import RawFolder
+from tickloom.sources.raw import RawFolder, raw_rows
 from tickloom.sources.tables import Table
 
 NOW = datetime(2024, 3, 1, tzinfo=UTC)
@@ -39,7 +39,7 @@ def raw(spark, tmp_path):
 
 
 def test_bronze_records_where_and_when_each_row_was_loaded(lake, raw):
-    assert rebuild.rebuild_bronze(raw.lines(), lake.bronze, NOW) == 4
+    assert rebuild.rebuild_bronze(raw.rows(), lake.bronze, NOW) == 4
     stored = tuples_of(lake.bronze.read().where("id = 'b'"), "origin_file", "processed_to_bronze")
     assert stored == [(f"file:{raw.path}/3.json", datetime(2024, 3, 1))]
 
@@ -70,8 +70,8 @@ def test_gold_is_stored_newest_first(spark, lake, odd_dir):
 @pytest.mark.parametrize("stage", [1, 2, 3])
 def test_a_rebuild_after_a_stop_doubles_nothing(lake, raw, stage):
     with stopped_at(Table, "overwrite", call=stage):
-        rebuild.rebuild_layers(lake, raw.lines())
-    assert rebuild.rebuild_layers(lake, raw.lines()) == LayerCounts(4, 3, 3)
+        rebuild.rebuild_layers(lake, raw.rows())
+    assert rebuild.rebuild_layers(lake, raw.rows()) == LayerCounts(4, 3, 3)
 
 
 def test_an_audited_rebuild_fails_when_a_stage_loses_rows(lake, raw, monkeypatch):

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY
 from tickloom.operators import charts, indicators, smoothing
-from tickloom.operators.layers import raw_rows, require_key, silver_changes, to_gold, to_silver, with_instant
+from tickloom.operators.layers import require_key, silver_changes, to_gold, to_silver, with_instant
 from tickloom.operators.selection import select_assets, timed
 from tickloom.queries.catalog import QUERIES
 from tickloom.sources.archive import Archive
+from tickloom.sources.raw import raw_rows
 
 ORDERED_BY_ASSET = """
     price_series chart_downsample smoothed_price rolling_24h_change price_in_lead_asset max_drawdown daily_volatility

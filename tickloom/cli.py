@@ -66,7 +66,7 @@ def bronze(spark: SparkSession, args: Namespace) -> None:
     if args.new_files:
         incremental.load_new_files(raw, table)
     else:
-        rebuild.rebuild_bronze(raw.lines(), table)
+        rebuild.rebuild_bronze(raw.rows(), table)
 
 
 def silver(spark: SparkSession, args: Namespace) -> None:
@@ -100,7 +100,7 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild bronze, silver and gold, then forecast."""
-    return rebuild.rebuild_and_forecast(_lake(spark, args), args.asset, _raw(spark, args).lines(), _forest(args))
+    return rebuild.rebuild_and_forecast(_lake(spark, args), args.asset, _raw(spark, args).rows(), _forest(args))
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:

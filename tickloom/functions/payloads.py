@@ -10,7 +10,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from tickloom.functions.expressions import ColumnOrName, bind, column
 from tickloom.schemas import TEXT, TICK
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Options that turn off the extensions to JSON which Spark accepts by default.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _JSON_WHITE_SPACE = " \t\r\n"
 _CLOSING_NULLS = 7
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -96,7 +98,7 @@ def _parse_to_end(text: ColumnOrName, schema: DataType) -> Column:
     in its place only if the text held one value and nothing else.
     """
     framed = F.concat(F.lit("["), text, F.lit(",null" * _CLOSING_NULLS + "]"))
-    return F.from_json(framed, ArrayType(schema), _STANDARD_JSON)
+    return F.from_json(framed, ArrayType(schema), STANDARD_JSON)
 
 
 def _reached_end(parsed: Column) -> Column:

@@ -1,17 +1,32 @@
-"""Checks on the way in: whether what was sent is readable, and whether all of it was landed once."""
+"""Checks on the way in: whether polls succeed, whether what is sent is readable, and whether it all lands once."""
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import bind, evaluate_once, named
 from tickloom.functions.payloads import element_outlines, field_types, is_json, snapshot_elements, utf8_text
-from tickloom.operators.layers import parse_lines, raw_rows
+from tickloom.functions.times import epoch_hour, hour_label
+from tickloom.operators.snapshots import HTTP_OK, is_publishable
 from tickloom.schemas import MESSAGE_KEY, TEXT, TICK, record
+from tickloom.sources.raw import parse_lines, raw_rows
 from tickloom.sources.scratch import materialize
 
 _ID_ONLY = record(id=TEXT)
 
 
+def poll_outcomes_by_hour(responses: DataFrame) -> DataFrame:
+    """Each hour's polls by how they ended, and the quotes that the successful ones brought."""
+    status = F.col("status_code")
+    published = is_publishable()
+    return responses.groupBy(hour_label(epoch_hour("polled_at")).alias("date_hour_ref")).agg(
+        F.count("*").alias("polls"),
+        F.count_if(published).alias("published"),
+        F.count_if(status != HTTP_OK).alias("refused"),
+        F.count_if(status.isNull()).alias("timed_out"),
+        F.sum(F.when(published, F.size("quotes")).otherwise(0)).alias("quotes"),
+    )
+
+
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that would lose some or all of their content before bronze, with the first reason that applies."""
     size, text = F.coalesce(F.length("value"), F.lit(0)), utf8_text("value")

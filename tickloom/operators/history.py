@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.layers import with_instant
-from tickloom.operators.snapshots import HTTP_OK
+from tickloom.operators.snapshots import is_publishable
 from tickloom.schemas import ARRIVAL_ORDER
 
 # The number of ticks, over all assets, that the live monitor shows.
@@ -15,7 +15,7 @@ MONITOR_HISTORY = 1000
 
 def quoted_ticks(responses: DataFrame) -> DataFrame:
     """The quotes of the successful polls as typed ticks, with all their fields."""
-    quotes = responses.where(F.col("status_code") == HTTP_OK).select(F.explode("quotes").alias("quote"))
+    quotes = responses.where(is_publishable()).select(F.explode("quotes").alias("quote"))
     return with_instant(quotes.where(F.col("quote").isNotNull()).select("quote.*"))
 
 

@@ -1,17 +1,14 @@
 """The refinement of raw lines into bronze, silver and gold rows."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.functions.expressions import evaluate_once
-from tickloom.functions.payloads import parse_json
 from tickloom.functions.times import calendar_columns, epoch_hour, hour_label, parse_instant
 from tickloom.operators.selection import first_per_key, ranked_head
-from tickloom.schemas import BRONZE, PRECEDENCE, RAW, SILVER, TICK_KEY
+from tickloom.schemas import BRONZE, PRECEDENCE, SILVER, TICK_KEY
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -31,21 +28,9 @@ def require_key(rows: DataFrame, key: str = "id") -> DataFrame:
     return rows.where(F.col(key).isNotNull())
 
 
-def parse_lines(lines: DataFrame, schema: StructType = RAW) -> DataFrame:
-    """Adds each ``line`` as a ``record`` of the schema, which is null unless the line is one whole JSON object."""
-    return lines.withColumn("record", evaluate_once(parse_json("line", schema)))
-
-
-def raw_rows(lines: DataFrame, fields: Sequence[str] = tuple(RAW.names), keep: Sequence[str] = ()) -> DataFrame:
-    """These raw ``fields`` of the lines that are whole JSON objects, followed by the columns to ``keep``."""
-    parsed = parse_lines(lines, StructType([RAW[name] for name in fields]))
-    return parsed.where(F.col("record").isNotNull()).select("record.*", *keep)
-
-
-def to_bronze(lines: DataFrame, clock: datetime | None = None) -> DataFrame:
+def to_bronze(raw: DataFrame, clock: datetime | None = None) -> DataFrame:
     """The raw rows that have an id, with their source file and load time. Repeats stay."""
-    keyed = require_key(raw_rows(lines, keep=["origin_file"]))
-    return stamp(keyed, "processed_to_bronze", clock).select(BRONZE.names)
+    return stamp(require_key(raw), "processed_to_bronze", clock).select(BRONZE.names)
 
 
 def with_instant(rows: DataFrame, column: str = "last_updated") -> DataFrame:

@@ -14,9 +14,14 @@ from tickloom.schemas import ARRIVAL_ORDER, MESSAGE_KEY, TICK
 HTTP_OK = 200
 
 
+def is_publishable() -> Column:
+    """Whether a poll succeeded and brought a reply, be it an empty one."""
+    return (F.col("status_code") == HTTP_OK) & F.col("quotes").isNotNull()
+
+
 def encode_responses(responses: DataFrame) -> DataFrame:
     """One message for each successful poll, holding its quotes in order and with all their fields."""
-    return responses.where((F.col("status_code") == HTTP_OK) & F.col("quotes").isNotNull()).select(
+    return responses.where(is_publishable()).select(
         "poll_id",
         F.col("polled_at").alias("timestamp"),
         F.size("quotes").alias("quote_count"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import parse_instant, utc_date
-from tickloom.operators.layers import raw_rows
 from tickloom.plans.rebuild import RowCountError
 from tickloom.schemas import DATE, RAW, record
+from tickloom.sources.raw import raw_rows
 from tickloom.sources.scratch import cached, materialize
 
 # About half a gigabyte of JSON lines.

@@ -13,6 +13,7 @@ from tickloom.operators.audits import classify_lines
 from tickloom.operators.layers import gold_newest_first, to_bronze, to_silver, with_instant
 from tickloom.plans.lake import Lake
 from tickloom.schemas import TICK_KEY
+from tickloom.sources.raw import raw_rows
 from tickloom.sources.tables import Table, local_rows
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,9 @@ class LayerCounts:
     gold_rows: int
 
 
-def rebuild_bronze(lines: DataFrame, bronze: Table, clock: datetime | None = None) -> int:
-    """Overwrites bronze with the raw lines that hold an id. Reads it back and returns its number of rows."""
-    bronze.overwrite(to_bronze(lines, clock))
+def rebuild_bronze(raw: DataFrame, bronze: Table, clock: datetime | None = None) -> int:
+    """Overwrites bronze with the raw rows that have an id. Reads it back and returns its number of rows."""
+    bronze.overwrite(to_bronze(raw, clock))
     return stored_rows(bronze)
 
 
@@ -45,19 +46,19 @@ def rebuild_gold(silver: DataFrame, gold: Table) -> None:
     gold.overwrite(gold_newest_first(silver))
 
 
-def rebuild_layers(lake: Lake, lines: DataFrame | None = None) -> LayerCounts:
-    """Rebuilds bronze, silver and gold from raw ``lines``, by default those that the lake's landing has committed."""
-    bronze_rows = rebuild_bronze(lake.raw.lines() if lines is None else lines, lake.bronze)
+def rebuild_layers(lake: Lake, raw: DataFrame | None = None) -> LayerCounts:
+    """Rebuilds bronze, silver and gold from ``raw`` rows, by default those that the lake's landing has committed."""
+    bronze_rows = rebuild_bronze(lake.raw.rows() if raw is None else raw, lake.bronze)
     rebuild_silver(lake.bronze.read(), lake.silver)
     rebuild_gold(lake.silver.read(), lake.gold)
     return LayerCounts(bronze_rows, stored_rows(lake.silver), stored_rows(lake.gold))
 
 
 def rebuild_and_forecast(
-    lake: Lake, name: str, lines: DataFrame | None = None, settings: ForestSettings = DEFAULT_FOREST
+    lake: Lake, name: str, raw: DataFrame | None = None, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Runs all batch stages. Returns one row: the layers' sizes and the forecast, which is null if there is none."""
-    counts = rebuild_layers(lake, lines)
+    counts = rebuild_layers(lake, raw)
     report = forecast(lake.gold.read(), name, settings)
     return report.agg(
         *[F.lit(count).cast("long").alias(layer) for layer, count in asdict(counts).items()],
@@ -72,7 +73,7 @@ def audited_rebuild(lake: Lake, lines: DataFrame | None = None) -> DataFrame:
     raised unless the stored tables agree with those counts. Files that land meanwhile are left for the next run.
     """
     lines = lake.raw.lines() if lines is None else lines
-    stored = rebuild_layers(lake, lines)
+    stored = rebuild_layers(lake, raw_rows(lines, keep=["origin_file"]))
     counts = [F.count_if(F.col("kind") == kind) for kind in ("blank", "malformed", "keyless", "keyed")]
     blank, malformed, keyless, keyed = classify_lines(lines).agg(*counts).first()
     ticks = with_instant(lake.bronze.read()).select(*TICK_KEY).distinct().count()

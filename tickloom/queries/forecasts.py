@@ -71,7 +71,7 @@ def forecast_next_hour(
 
 def raw_to_forecast(spark: SparkSession, data_dir: str, name: str = LEAD_NAME) -> DataFrame:
     """Takes the raw ``.json`` files through all layers to the forecast. Returns it with the layers' sizes."""
-    return rebuild_and_forecast(Lake.scratch(spark), name, Archive(spark, data_dir).raw_folder("*.json").lines())
+    return rebuild_and_forecast(Lake.scratch(spark), name, Archive(spark, data_dir).raw_folder("*.json").rows())
 
 
 def forecast_24_hours(spark: SparkSession, data_dir: str, name: str = LEAD_NAME) -> DataFrame:
@@ -102,6 +102,11 @@ def forecast_holdout(spark: SparkSession, data_dir: str, name: str = LEAD_NAME)
     return scored.drop("name")
 
 
+def forecast_holdout_errors(spark: SparkSession, data_dir: str, name: str = LEAD_NAME) -> DataFrame:
+    """The mean absolute and root mean squared error of each split of :func:`forecast_holdout`."""
+    return evaluation.errors_by_split(evaluation.holdout(next_hour.asset_features(_gold(spark, data_dir), name)))
+
+
 def forecast_walk_forward(spark: SparkSession, data_dir: str, name: str = LEAD_NAME) -> DataFrame:
     """The asset's hours as they would have been predicted had the forest been refitted every day."""
     return per_asset.walk_forward(select_assets(lag_features(spark, data_dir), "name", [name])).drop("name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.audits import committed, file_states, landing_mismatches
-from tickloom.operators.layers import raw_rows, with_instant
+from tickloom.operators.layers import with_instant
 from tickloom.operators.offsets import missing_offsets
 from tickloom.plans.compaction import compact
 from tickloom.plans.lake import Lake
@@ -20,7 +20,7 @@ def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands the whole topic as JSON lines, and returns the landed ticks."""
     lake = Lake.scratch(spark)
     land(Archive(spark, data_dir).topic(), lake.raw, lake.checkpoint("landing"), DRAIN)
-    return with_instant(_landed(lake, ENVELOPE.names + TICK.names), "kafka_timestamp")
+    return with_instant(_landed(lake), "kafka_timestamp").select(*ENVELOPE.names, *TICK.names)
 
 
 STREAM_LANDING_SQL = f"SELECT * EXCLUDE (position) FROM {sql.DECODED}"
@@ -31,7 +31,7 @@ def stream_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     for topic in replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices=2):
         land(topic, lake.raw, lake.checkpoint("landing"), DRAIN)
-    messages = _landed(lake, [*MESSAGE_KEY, "id"]).groupBy(*MESSAGE_KEY)
+    messages = _landed(lake).groupBy(*MESSAGE_KEY)
     return messages.agg(F.count("*").alias("landed_rows"), F.count("id").alias("keyed_rows"))
 
 
@@ -47,7 +47,7 @@ def stream_landing_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     halves = replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices=2)
     for topic, checkpoint in zip(halves, ("lost", "new")):
         land(topic, lake.raw, lake.checkpoint(checkpoint), DRAIN)
-    partitions = _landed(lake, list(MESSAGE_KEY)).groupBy("topic", "partition")
+    partitions = _landed(lake).groupBy("topic", "partition")
     return partitions.agg(
         F.count_distinct("offset").alias("messages"),
         F.count("*").alias("landed_rows"),
@@ -145,6 +145,6 @@ OFFSET_GAPS_SQL = """
 """
 
 
-def _landed(lake: Lake, fields: list[str]) -> DataFrame:
-    """These fields of the committed raw rows, with ``partition`` in the type that it has on the topic."""
-    return raw_rows(lake.raw.lines(), fields).withColumn("partition", F.col("partition").cast("int"))
+def _landed(lake: Lake) -> DataFrame:
+    """The committed raw rows, with ``partition`` in the type that it has on the topic."""
+    return lake.raw.rows().withColumn("partition", F.col("partition").cast("int"))

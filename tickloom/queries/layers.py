@@ -17,7 +17,7 @@ from tickloom.sources.scratch import materialize
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds bronze from every ``.json`` file of the raw folder, committed or not, and returns it."""
     bronze = Lake.scratch(spark).bronze
-    rebuild.rebuild_bronze(Archive(spark, data_dir).raw_folder("*.json").lines(), bronze)
+    rebuild.rebuild_bronze(Archive(spark, data_dir).raw_folder("*.json").rows(), bronze)
     return _with_bare_file_name(bronze.read())
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.audits import field_census
+from tickloom.operators.audits import field_census, poll_outcomes_by_hour
+from tickloom.operators.history import most_recent
 from tickloom.operators.snapshots import decode_messages
 from tickloom.plans.lake import Lake
 from tickloom.plans.messages import publish_responses, quarantine, republish_bronze
@@ -13,6 +14,20 @@ from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topics import FileTopic
 
 
+def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's polls by outcome, which tells a refusing or silent market service from a broken topic."""
+    return poll_outcomes_by_hour(Archive(spark, data_dir).responses())
+
+
+POLL_OUTCOMES_SQL = """
+    SELECT strftime(timezone('UTC', polled_at), '%Y-%m-%d %H') AS date_hour_ref, count(*) AS polls,
+           count(r.quotes) FILTER (status_code = 200) AS published, count(*) FILTER (status_code <> 200) AS refused,
+           count(*) - count(status_code) AS timed_out,
+           coalesce(sum(len(r.quotes)) FILTER (status_code = 200), 0)::BIGINT AS quotes
+    FROM api_responses r GROUP BY date_hour_ref
+"""
+
+
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes every successful poll as one JSON message, and returns the published messages."""
     topic = FileTopic(scratch_folder(spark))
@@ -35,6 +50,14 @@ def decode_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 DECODE_SNAPSHOTS_SQL = f"SELECT * FROM {sql.DECODED}"
 
 
+def recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 1,000 ticks to arrive, watched or not and as they were sent: what the live monitor works from."""
+    return most_recent(decode_snapshots(spark, data_dir))
+
+
+RECENT_TICKS_SQL = f"{DECODE_SNAPSHOTS_SQL} ORDER BY {sql.LAST_ARRIVAL_FIRST} LIMIT 1000"
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets the faulty messages aside with their bytes, and returns why each is there."""
     table = Lake.scratch(spark).quarantine

@@ -1,16 +1,22 @@
 """The raw folder, in which the landing stream leaves ticks as JSON lines."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.functions.expressions import named
+from tickloom.functions.expressions import evaluate_once
+from tickloom.functions.payloads import STANDARD_JSON, parse_json
+from tickloom.schemas import RAW, TEXT, record
 from tickloom.sources.locations import Location
 from tickloom.sources.tables import local_rows
 
+_LINEAGE = record(origin_file=TEXT, file_name=TEXT)
+
 
 @dataclass(frozen=True)
 class RawFolder:
@@ -24,17 +30,26 @@ class RawFolder:
     path: str
     pattern: str | None = None
 
-    def lines(self) -> DataFrame:
-        """Every ``line``, with the path and the name of its file as ``origin_file`` and ``file_name``."""
-        return self._lines_in(self._folders())
+    def rows(self) -> DataFrame:
+        """The raw rows, with the path and the name of their file as ``origin_file`` and ``file_name``.
+
+        Committed files were written by Spark, one object to a line, and go through its JSON reader. Other files may
+        hold anything, and are parsed strictly, which takes about three times as long.
+        """
+        return raw_rows(self.lines(), keep=_LINEAGE.names) if self.pattern else self._scan(self._folders(), "json", RAW)
 
-    def lines_before(self, section: int) -> DataFrame:
-        """The lines that the landing committed before it began that section."""
-        return self._lines_in(self._sections_before(section))
+    def rows_before(self, section: int) -> DataFrame:
+        """The rows that the landing committed before it began that section."""
+        return self._scan(self._sections_before(section), "json", RAW)
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` as it is, with its ``origin_file`` and ``file_name``."""
+        return self._scan(self._folders(), "text", record(line=TEXT))
 
     def files(self) -> DataFrame:
         """Every file's ``origin_file`` and ``file_name``. No file is opened."""
-        return self._scan(self._folders(), "binaryFile")
+        listings = (self.spark.read.load(folder, "binaryFile", **self._options()) for folder in self._folders())
+        return reduce(lambda a, b: a.union(b), (listing.select(self._lineage()) for listing in listings))
 
     def section(self, number: int) -> Location:
         folder = Location(self.spark, self.path)
@@ -56,34 +71,45 @@ class RawFolder:
     def _sections_before(self, section: int) -> list[str]:
         return [self.section(number).path for number in range(section) if self.commit_log(number).exists()]
 
-    def _lines_in(self, folders: list[str]) -> DataFrame:
-        return self._scan(folders, "text", line=F.col("value"))
-
-    def _scan(self, folders: list[str], format: str, **content: Column) -> DataFrame:
-        columns = {
-            "origin_file": self._plain(F.col("_metadata.file_path")),
-            "file_name": self._plain(F.col("_metadata.file_name")),
-            **content,
-        }
-        options = {"pathGlobFilter": self.pattern, "recursiveFileLookup": True} if self.pattern else {}
-        rows = local_rows(self.spark, [], ", ".join(f"{name} string" for name in columns))
+    def _scan(self, folders: list[str], format: str, schema: StructType) -> DataFrame:
+        rows = local_rows(self.spark, [], record(schema, _LINEAGE))
         for folder in folders:
-            files = self.spark.read.load(folder, format, lineSep="\n", **options)
-            rows = rows.unionByName(files.select(named(columns)))
+            content = self.spark.read.load(folder, format, schema, lineSep="\n", **STANDARD_JSON, **self._options())
+            rows = rows.union(content.select(*schema.names, *self._lineage()))
         return rows
 
+    def _options(self) -> dict:
+        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": True} if self.pattern else {}
+
+    def _lineage(self) -> list[Column]:
+        return [
+            self._plain(F.col("_metadata.file_path")).alias("origin_file"),
+            self._plain(F.col("_metadata.file_name")).alias("file_name"),
+        ]
+
     def _plain(self, reported: Column) -> Column:
         """Spark reports file names percent-encoded."""
         return unquote(reported)
 
 
-def of_files(lines: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The lines of the named files. Spark applies this to its list of files, and opens no others.
+def parse_lines(lines: DataFrame, schema: StructType = RAW) -> DataFrame:
+    """Adds each ``line`` as a ``record`` of the schema, which is null unless the line is one whole JSON object."""
+    return lines.withColumn("record", evaluate_once(parse_json("line", schema)))
+
+
+def raw_rows(lines: DataFrame, fields: Sequence[str] = tuple(RAW.names), keep: Sequence[str] = ()) -> DataFrame:
+    """These raw ``fields`` of the lines that are whole JSON objects, followed by the columns to ``keep``."""
+    parsed = parse_lines(lines, StructType([RAW[name] for name in fields]))
+    return parsed.where(F.col("record").isNotNull()).select("record.*", *keep)
+
+
+def of_files(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The rows of the named files. Spark applies this to its list of files, and opens no others.
 
     The names go to Spark as one SQL text, where ``isin`` would make a call for each. In hex they need no quoting.
     """
     listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return lines.where(f"hex(file_name) IN ({listed})")
+    return rows.where(f"hex(file_name) IN ({listed})")
 
 
 def unquote(text: Column) -> Column:

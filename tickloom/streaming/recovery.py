@@ -8,9 +8,7 @@ topic from the start, and leaves out the messages that the earlier sections hold
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.layers import raw_rows
 from tickloom.operators.offsets import holds, offset_bits
-from tickloom.schemas import MESSAGE_KEY
 from tickloom.sources.locations import Location
 from tickloom.sources.raw import RawFolder
 
@@ -40,7 +38,7 @@ def not_yet_landed(
     Those sections are read once, and summed up in ``store``. For a topic that is read in offset order, the summary is
     the highest offset of each partition. For any other it has one bit for each offset.
     """
-    landed = raw_rows(raw.lines_before(section), MESSAGE_KEY).dropna()
+    landed = raw.rows_before(section)
     offset = F.col("offset")
     if in_offset_order:
         summary = landed.groupBy("topic", "partition").agg(F.max(offset).alias("highest"))
