@@ -11,7 +11,10 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC and off the whole hour, so that any result which depends on it fails its test."""
+    """A session in which small inputs are cut into many micro-batches and segments, as large ones would be.
+
+    Its time zone is far from UTC and off the whole hour, so that any result which depends on it fails its test.
+    """
     session = build_session(
         "tickloom tests",
         {
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.tickloom.archive.filesPerBatch": "1",
+            "spark.tickloom.series.minSegmentRows": "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

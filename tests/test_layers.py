@@ -135,12 +135,22 @@ def test_a_rerun_completes_a_stopped_merge(stored, incoming, method):
     assert_merged(stored)
 
 
-def test_incremental_jobs_read_only_the_days_they_touch(lake, stored, incoming):
-    ticks = stored.read()
+def test_a_merge_reads_only_the_days_it_touches(stored, incoming):
     for file in data_files(f"{stored.path}/last_updated_date=2024-01-01"):
-        file.unlink()
-    incremental.append_to_gold(incoming, ticks, lake.gold)
-    assert tuples_of(lake.gold.read()) == [("A", 40.0, "2024-01-03 10")]
+        file.write_text("made unreadable for the test")
+    assert incremental.merge_into_silver(incoming, stored).count() == 2
+
+
+def test_gold_is_not_given_the_same_ticks_twice(lake, stored, incoming):
+    rebuild.rebuild_gold(stored.read(), lake.gold)
+    before = data_files(lake.gold.path)
+    incremental.append_to_gold(incoming, stored.read(), lake.gold)
+    with pytest.raises(RowCountError):
+        incremental.append_to_gold(incoming, stored.read(), lake.gold)
+    incremental.merge_into_silver(incoming, stored)
+    incremental.append_to_gold(incoming, stored.read(), lake.gold)
+    assert tuples_of(lake.gold.read(), "current_price") == [(None,), (1.0,), (3.0,), (4.0,), (5.0,), (40.0,)]
+    assert before < data_files(lake.gold.path)
 
 
 def test_refreshed_means_equal_a_recomputation_however_often_applied(spark, lake, stored, incoming):

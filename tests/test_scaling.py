@@ -13,6 +13,8 @@ from tickloom.queries.catalog import QUERIES
 from tickloom.sources.archive import Archive
 from tickloom.sources.raw import raw_rows
 
+ROWS = 60_000
+
 ORDERED_BY_ASSET = """
     price_series chart_downsample smoothed_price rolling_24h_change price_in_lead_asset max_drawdown daily_volatility
     time_weighted_hourly_mean price_spikes late_ticks latest_day_ticks daily_change watch_list_correlation feed_gaps
@@ -45,20 +47,22 @@ def test_no_window_takes_all_ticks_of_an_asset_and_no_join_pairs_everything(spar
     assert not re.search(r"windowspecdefinition\(id, (last_updated|at|sent|_w\d+) ", plan)
 
 
+@pytest.mark.parametrize("hot_pace", [1, 20 * DAY // ROWS], ids=["in one burst", "over weeks"])
 @pytest.mark.parametrize(
     "operator",
     [charts.numbered_points, smoothing.smooth, indicators.rolling_change, lambda t: indicators.in_units_of(t, "1")],
 )
-def test_an_asset_with_a_third_of_all_ticks_is_spread_over_the_tasks(spark, operator):
-    number, rows = F.col("number"), 60_000
-    ticks = spark.range(rows).toDF("number").select(
-        F.when(number % 3 == 0, "hot").otherwise((number % 200).cast("string")).alias("id"),
-        F.timestamp_micros(number * (20 * DAY // rows)).alias("last_updated"),
+def test_an_asset_with_a_third_of_all_ticks_is_spread_over_the_tasks(spark, operator, hot_pace):
+    number = F.col("number")
+    is_hot = number % 3 == 0
+    ticks = spark.range(ROWS).toDF("number").select(
+        F.when(is_hot, "hot").otherwise((number % 200).cast("string")).alias("id"),
+        F.timestamp_micros(number * F.when(is_hot, hot_pace).otherwise(20 * DAY // ROWS)).alias("last_updated"),
         (number % 7 + 1.0).alias("current_price"),
     )
     result = operator(ticks)
     sizes = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*result.columns))).collect()
-    assert len(sizes) == 16 and max(size for _, size, _ in sizes) < 1.5 * rows / 16
+    assert len(sizes) == 16 and max(size for _, size, _ in sizes) < 1.5 * ROWS / 16
 
 
 def test_copies_of_a_tick_are_dropped_before_the_shuffle(spark, data_dir, plan_of):

@@ -1,7 +1,7 @@
 """Operators that work in pieces, against a single pass over the whole input."""
 
 from datetime import timedelta
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from random import Random
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, silver
 from tests.compare import tuples_of
-from tickloom.operators.identity import connected_roots
+from tickloom.operators.identity import name_periods
 from tickloom.operators.offsets import missing_offsets
 from tickloom.operators.series import SEGMENT, Series
 from tickloom.operators.smoothing import smooth
@@ -32,35 +32,45 @@ def rows(spark):
     return local_rows(spark, values, "key string, at long, value long, sparse long")
 
 
-@pytest.fixture(params=[1, 7, 10_000])
-def series(request):
-    return Series.along(["key"], "at", request.param)
+@pytest.fixture(autouse=True, params=[1, 70, 100_000], ids=["many cuts", "few cuts", "uncut"])
+def segment_size(request, spark):
+    setting = "spark.tickloom.series.minSegmentRows"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield request.param
+    spark.conf.set(setting, usual)
 
 
 def assert_same(segmented, whole):
-    assert tuples_of(segmented.drop(SEGMENT), *whole.columns) == tuples_of(whole)
+    assert tuples_of(segmented, *whole.columns) == tuples_of(whole)
 
 
-def test_numbers(rows, series):
-    assert_same(series.with_number(rows, "n"), rows.withColumn("n", F.row_number().over(unsplit())))
+def test_only_series_longer_than_a_segment_are_cut(rows, segment_size):
+    segments = dict(tuples_of(Series(rows, ["key"], "at").rows.groupBy("key").agg(F.count_distinct(SEGMENT))))
+    lengths = dict(tuples_of(rows.groupBy("key").count()))
+    assert {key for key in segments if segments[key] > 1} == {key for key in lengths if lengths[key] > segment_size}
 
 
-def test_neighbours(rows, series):
+def test_numbers(rows):
+    assert_same(Series(rows, ["key"], "at").with_number("n"), rows.withColumn("n", F.row_number().over(unsplit())))
+
+
+def test_neighbours(rows):
     whole = rows.withColumns({"before": F.lag("value").over(unsplit()), "after": F.lead("value").over(unsplit())})
-    assert_same(series.with_neighbours(rows, "value", "before", "after"), whole)
+    assert_same(Series(rows, ["key"], "at").with_neighbours("value", "before", "after"), whole)
 
 
 @pytest.mark.parametrize("strictly_before", [False, True])
-def test_running_max_with_ties(rows, series, strictly_before):
+def test_running_max_with_ties(rows, strictly_before):
     tied = rows.withColumn("at", F.col("at") % 50)
     frame = unsplit().rangeBetween(Window.unboundedPreceding, -1 if strictly_before else 0)
     whole = tied.withColumn("most", F.max("value").over(frame))
-    assert_same(series.with_running_max(tied, F.col("value"), "most", strictly_before), whole)
+    assert_same(Series(tied, ["key"], "at").with_running_max(F.col("value"), "most", strictly_before), whole)
 
 
-def test_filling_forward(rows, series):
+def test_filling_forward(rows):
     whole = rows.withColumn("sparse", F.last("sparse", ignorenulls=True).over(unsplit()))
-    assert_same(series.fill_forward(rows, ["sparse"]), whole)
+    assert_same(Series(rows, ["key"], "at").fill_forward(["sparse"]), whole)
 
 
 @pytest.mark.parametrize("weight", [0.001, 0.1, 0.9])
@@ -79,18 +89,15 @@ def test_offset_gaps_across_words_and_segments(spark):
     offsets = sorted({-65, -1, 0, 63, 64, 127, *range(192, 400), 2**40, *Random(7).sample(range(400, 900), 300)})
     rows = local_rows(spark, [("t", 0, offset) for offset in offsets * 2], "topic string, partition long, offset long")
     expected = [("t", 0, low + 1, high - 1, high - low - 1) for low, high in pairwise(offsets) if high - low > 1]
-    assert tuples_of(missing_offsets(rows, words_per_segment=2)) == expected
+    assert tuples_of(missing_offsets(rows)) == expected
 
 
-def test_components_of_long_chains_stars_and_random_graphs(spark):
-    random = Random(11)
-    links = [*pairwise(range(300)), *pairwise(random.sample(range(1_000, 1_300), 300))]
-    links += [(2_999, leaf) for leaf in range(2_000, 2_200)]
-    links += [(random.randrange(3_000, 3_300), random.randrange(3_000, 3_300)) for _ in range(200)]
-
-    components = {}
-    for one, other in links:
-        joined = components.get(one, {one}) | components.get(other, {other})
-        components.update(dict.fromkeys(joined, joined))
-    expected = sorted((node, min(members)) for node, members in components.items() if node != min(members))
-    assert tuples_of(connected_roots(local_rows(spark, links, "one long, other long"))) == expected
+def test_name_periods_of_an_asset_that_is_renamed_back_and_forth(spark):
+    random = Random(9)
+    names = [name for _ in range(60) for name in [random.choice("XY")] * random.choice([1, 1, 2, 40])]
+    ticks = [("a", at("00:00") + timedelta(minutes=number), 1.0, name) for number, name in enumerate(names)]
+    runs = [list(run) for _, run in groupby(ticks, key=lambda tick: tick[3])]
+    ends = [run[0][1] for run in runs[1:]] + [None]
+    assert tuples_of(name_periods(silver(spark, *ticks)), "version", "name", "valid_from", "valid_to", "ticks") == [
+        (version, run[0][3], run[0][1], end, len(run)) for version, (run, end) in enumerate(zip(runs, ends), 1)
+    ]

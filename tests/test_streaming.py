@@ -45,12 +45,15 @@ def replay_batch(job, batch_id):
 
 
 @pytest.mark.parametrize("kind", [DailyChange, LatestPrices, LiveSilver, LiveHourlyMeans, SlidingRanges, FeedSessions])
-def test_a_replayed_batch_changes_nothing(lake, kind):
+def test_replayed_batches_and_batches_without_ticks_change_nothing(lake, kind):
     job = kind(lake)
+    feed(job, "09:00", None)
+    assert job.table.read_or_empty().count() == 0
     feed(job, "12:00", tick("a", "10:00", 1.0), tick("b", "01 10:00", 2.0))
     feed(job, "11:00", tick("a", "10:00", 3.0), tick("a", "10:30", 4.0), tick("c", "03 10:00", 5.0))
     before = tuples_of(job.table.read())
-    replay_batch(job, 1)
+    replay_batch(job, 2)
+    feed(job, "13:00")
     assert tuples_of(job.table.read()) == before
 
 

@@ -8,31 +8,35 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.forecast.features import LABEL, LAGS
 from tickloom.forecast.forest import DEFAULT_FOREST, ForestSettings
 from tickloom.forecast.report import with_trend
 from tickloom.forecast.small_models import forest_predictions, least_squares
 from tickloom.functions.times import label_date
+from tickloom.schemas import DOUBLE, LONG, TEXT, record
+from tickloom.session import shuffle_tasks
+
+# From one group's hour labels, lags and means, all in time order, to its rows of the result.
+Fit = Callable[[np.ndarray, np.ndarray, np.ndarray], list[tuple]]
 
 
 def forest_per_asset(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The standard next-hour forecast for every name, each from a forest of its own. Prices are not rounded."""
     options = asdict(settings)
 
-    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
-        newest = rows.iloc[-1]
-        query = np.array([[newest[LABEL], newest["lag_1"], newest["lag_1"]]])
-        (prediction,) = forest_predictions(rows[list(LAGS)].to_numpy(), rows[LABEL].to_numpy(), query, **options)
-        return pd.DataFrame([(newest["name"], newest["date_hour_ref"], len(rows), newest[LABEL], prediction)])
+    def forecast(hours: np.ndarray, lags: np.ndarray, means: np.ndarray) -> list[tuple]:
+        current, previous = means[-1], lags[-1, 0]
+        (prediction,) = forest_predictions(lags, means, np.array([[current, previous, previous]]), **options)
+        return [(hours[-1], len(hours), current, prediction)]
 
-    schema = (
-        "name string, ultima_referencia_s3 string, train_rows long, preco_atual double, previsao_proxima_hora double"
-    )
-    return with_trend(_fit_each(features, ["name"], forecast, schema))
+    result = record(ultima_referencia_s3=TEXT, train_rows=LONG, preco_atual=DOUBLE, previsao_proxima_hora=DOUBLE)
+    return with_trend(_fit_each(features, ["name"], forecast, result))
 
 
 def linear_per_asset(features: DataFrame, min_rows: int = 24) -> DataFrame:
@@ -41,20 +45,16 @@ def linear_per_asset(features: DataFrame, min_rows: int = 24) -> DataFrame:
     Unlike a forest, it can follow a price out of the range that it has had so far.
     """
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        inputs, labels, newest = rows[list(LAGS)].to_numpy(), rows[LABEL].to_numpy(), rows.iloc[-1]
-        intercept, weights = least_squares(inputs, labels)
-        rmse = np.sqrt(np.mean((intercept + inputs @ weights - labels) ** 2))
-        prediction = intercept + weights @ [newest[LABEL], newest["lag_1"], newest["lag_2"]]
-        model = (intercept, *weights, rmse)
-        return pd.DataFrame([(newest["name"], len(rows), newest["date_hour_ref"], *model, prediction)])
+    def model(hours: np.ndarray, lags: np.ndarray, means: np.ndarray) -> list[tuple]:
+        if len(hours) < min_rows:
+            return []
+        intercept, weights = least_squares(lags, means)
+        rmse = np.sqrt(np.mean((intercept + lags @ weights - means) ** 2))
+        prediction = intercept + weights @ [means[-1], *lags[-1, :-1]]
+        return [(len(hours), hours[-1], intercept, *weights, rmse, prediction)]
 
-    schema = (
-        "name string, train_rows long, date_hour_ref string, intercept double, "
-        "weight_1 double, weight_2 double, weight_3 double, rmse double, prediction double"
-    )
-    counted = features.withColumn("rows", F.count("*").over(Window.partitionBy("name")))
-    return _fit_each(counted.where(F.col("rows") >= min_rows).drop("rows"), ["name"], fit, schema)
+    figures = dict.fromkeys(["intercept", "weight_1", "weight_2", "weight_3", "rmse", "prediction"], DOUBLE)
+    return _fit_each(features, ["name"], model, record(train_rows=LONG, date_hour_ref=TEXT, **figures))
 
 
 def walk_forward(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST, min_rows: int = 24) -> DataFrame:
@@ -65,33 +65,37 @@ def walk_forward(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST,
     """
     options = asdict(settings)
 
-    def predict_day(rows: pd.DataFrame) -> pd.DataFrame:
-        past, today = rows[rows["is_past"]], rows[~rows["is_past"]]
-        if len(past) < min_rows:
-            return pd.DataFrame()
-        predictions = forest_predictions(
-            past[list(LAGS)].to_numpy(), past[LABEL].to_numpy(), today[list(LAGS)].to_numpy(), **options
-        )
-        return today[["name", "date_hour_ref", LABEL, "lag_1"]].assign(train_rows=len(past), prediction=predictions)
+    def predict_last_day(hours: np.ndarray, lags: np.ndarray, means: np.ndarray) -> list[tuple]:
+        last_day, _ = hours[-1].split()
+        past = int(np.searchsorted(hours, last_day))
+        if past < min_rows:
+            return []
+        predictions = forest_predictions(lags[:past], means[:past], lags[past:], **options)
+        return [(hours[row], past, means[row], lags[row, 0], value) for row, value in enumerate(predictions, past)]
 
     day = label_date("date_hour_ref")
-    copies = (
-        features.withColumn("days", F.collect_set(day).over(Window.partitionBy("name")))
-        .withColumn("fit_day", F.explode(F.filter("days", lambda other: other >= day)))
-        .select(*features.columns, "fit_day", (day < F.col("fit_day")).alias("is_past"))
-    )
-    schema = "name string, date_hour_ref string, train_rows long, avg_price double, lag_1 double, prediction double"
-    return _fit_each(copies, ["name", "fit_day"], predict_day, schema)
+    days = features.withColumns({"day": day, "days": F.collect_set(day).over(Window.partitionBy("name"))})
+    copies = days.withColumn("fit_day", F.explode(F.filter("days", lambda other: other >= F.col("day"))))
+    result = record(date_hour_ref=TEXT, train_rows=LONG, avg_price=DOUBLE, lag_1=DOUBLE, prediction=DOUBLE)
+    return _fit_each(copies, ["name", "fit_day"], predict_last_day, result)
 
 
-def _fit_each(
-    rows: DataFrame, keys: Sequence[str], fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    """Calls ``fit`` with each group's rows in time order.
+def _fit_each(rows: DataFrame, keys: Sequence[str], fit: Fit, result: StructType) -> DataFrame:
+    """The rows that ``fit`` gives for each group, preceded by the group's name.
 
-    The number of tasks is fixed, because Spark would go by the few bytes involved and merge them into one.
+    The fits get a shuffle of their own into a fixed number of tasks, because Spark would go by the few bytes involved
+    and merge them into one.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    groups = rows.repartition(tasks, *keys).groupBy(*keys)
-    return groups.applyInPandas(lambda group: fit(group.sort_values("date_hour_ref")), schema)
+    schema = record(record(name=TEXT), result)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("date_hour_ref")
+        lags = np.column_stack([group[lag].to_numpy() for lag in LAGS])
+        fitted = fit(group["date_hour_ref"].to_numpy(), lags, group[LABEL].to_numpy())
+        name = group["name"][0].as_py()
+        return pa.Table.from_pylist([dict(zip(arrow_schema.names, (name, *row))) for row in fitted], arrow_schema)
+
+    needed = rows.select(F.xxhash64(*keys).alias("group"), *keys, "date_hour_ref", LABEL, *LAGS)
+    spread = needed.repartition(shuffle_tasks(rows.sparkSession), "group")
+    return spread.groupBy("group", *keys).applyInArrow(run, schema)

@@ -17,32 +17,34 @@ def forest_predictions(
 
     The forest is of the same kind as MLlib's on three inputs: Poisson bootstrap, inputs cut into quantile bins, one
     random input for each node, and the split that most reduces variance. All trees grow together, a level at a time.
-    The queries travel down the trees with the training rows, at a weight of zero.
+    The queries travel down with the training rows at a weight of zero, and branches that none of them takes are left.
     """
     random = np.random.default_rng(seed)
     points = np.vstack([inputs, queries])
     binned = np.stack([np.searchsorted(_cuts(known, bins), values) for known, values in zip(inputs.T, points.T)])
-    weights = np.pad(random.poisson(1.0, (trees, len(labels))).astype(float), ((0, 0), (0, len(queries))))
-    weighted = weights * np.pad(labels - labels.mean(), (0, len(queries)))
+    centred = np.pad(labels - labels.mean(), (0, len(queries)))
 
-    def totals(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        return np.bincount(cells.ravel(), weights.ravel(), size), np.bincount(cells.ravel(), weighted.ravel(), size)
+    # One entry for each point in each tree: its node, which point it is, and how often it was drawn.
+    draws = np.pad(random.poisson(1.0, (trees, len(labels))), ((0, 0), (0, len(queries))))
+    node, point = np.nonzero((draws > 0) | (np.arange(len(points)) >= len(labels)))
+    weight = draws[node, point].astype(float)
+    node_ids = np.arange(trees)
 
-    nodes = np.broadcast_to(np.arange(trees)[:, None], weights.shape)
     for level in range(depth):
-        count = trees << level
-        point_bins = binned[random.integers(len(binned), size=count)[nodes], np.arange(len(points))]
-        histograms = totals(nodes * bins + point_bins, count * bins)
-        left_weight, left_sum = (histogram.reshape(count, bins).cumsum(axis=1) for histogram in histograms)
-        right_weight, right_sum = left_weight[:, -1:] - left_weight, left_sum[:, -1:] - left_sum
-        divides = (left_weight > 0) & (right_weight > 0)
-        explained = left_sum**2 / np.maximum(left_weight, 1) + right_sum**2 / np.maximum(right_weight, 1)
-        last_left_bin = np.where(divides.any(axis=1), np.where(divides, explained, -1).argmax(axis=1), bins)
-        nodes = 2 * nodes + (point_bins > last_left_bin[nodes])
-
-    leaf_weight, leaf_sum = totals(nodes, trees << depth)
-    votes = (leaf_sum / np.maximum(leaf_weight, 1))[nodes[:, len(labels) :]]
-    return np.clip(labels.mean() + votes.mean(axis=0), labels.min(), labels.max())
+        point_bin = binned[random.integers(len(binned), size=trees << level)[node_ids][node], point]
+        weights, sums = (
+            np.bincount(node * bins + point_bin, values, len(node_ids) * bins).reshape(-1, bins)
+            for values in (weight, weight * centred[point])
+        )
+        child = 2 * node + (point_bin > _best_splits(weights, sums)[node])
+        taken = np.bincount(child[point >= len(labels)], minlength=2 * len(node_ids)) > 0
+        going_on = np.flatnonzero(taken[child])
+        node, point, weight = (taken.cumsum() - 1)[child[going_on]], point[going_on], weight[going_on]
+        node_ids = (2 * node_ids[:, None] + [0, 1]).ravel()[taken]
+
+    leaf_means = np.bincount(node, weight * centred[point]) / np.maximum(np.bincount(node, weight), 1)
+    votes = np.bincount(point, leaf_means[node])[len(labels) :] / trees
+    return np.clip(labels.mean() + votes, labels.min(), labels.max())
 
 
 def least_squares(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -57,6 +59,15 @@ def least_squares(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.nda
     return float(labels.mean() - centre @ weights), weights
 
 
+def _best_splits(weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """For each node's histograms, the last bin of the left side. A node that cannot be divided sends all rows left."""
+    left_weight, left_sum = weights.cumsum(axis=1), sums.cumsum(axis=1)
+    right_weight, right_sum = left_weight[:, -1:] - left_weight, left_sum[:, -1:] - left_sum
+    explained = left_sum**2 / np.maximum(left_weight, 1) + right_sum**2 / np.maximum(right_weight, 1)
+    divides = (left_weight > 0) & (right_weight > 0)
+    return np.where(divides.any(axis=1), np.where(divides, explained, -1).argmax(axis=1), weights.shape[1])
+
+
 def _cuts(values: np.ndarray, bins: int) -> np.ndarray:
     """Fewer than ``bins`` thresholds, each halfway between two neighbouring values."""
     distinct = np.unique(values)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import chart_title
+from tickloom.functions.times import utc_date
 from tickloom.operators.selection import priced, timed
 from tickloom.operators.series import Series
 
@@ -12,7 +13,7 @@ _POINT = ("id", "last_updated", "current_price")
 
 def numbered_points(silver: DataFrame) -> DataFrame:
     """Every timed tick as a chart point, numbered within its asset in time order."""
-    points = Series.of_asset().with_number(timed(silver).select(*_POINT), "point")
+    points = Series(timed(silver).select(*_POINT)).with_number("point")
     return points.select("id", "point", "last_updated", "current_price", chart_title("id").alias("title"))
 
 
@@ -22,13 +23,13 @@ def downsample(silver: DataFrame, buckets: int = 250) -> DataFrame:
     A line through these looks the same as one through all ticks on a chart ``buckets`` pixels wide (Jugel et al.,
     "M4: A Visualization-Oriented Time Series Data Aggregation", 2014). Of equal prices the earliest is kept.
     """
-    series, asset = Series.of_asset(), Window.partitionBy("id")
-    time, price = F.unix_micros("last_updated"), F.col("current_price")
-    ticks = series.with_context(
-        priced(silver).select(*_POINT),
-        {"first": F.min(time), "last": F.max(time)},
-        {"start": F.min("first").over(asset), "end": F.max("last").over(asset)},
-    )
+    time, price, asset = F.unix_micros("last_updated"), F.col("current_price"), Window.partitionBy("id")
+    ticks = priced(silver).select(*_POINT, utc_date("last_updated").alias("day"))
+
+    # Each asset's extent is repeated for its days. Joined on the id alone, an asset would have to stay in one task.
+    days = ticks.groupBy("id", "day").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    extents = days.withColumns({"start": F.min("first").over(asset), "end": F.max("last").over(asset)})
+
     elapsed, length = time - F.col("start"), F.col("end") - F.col("start") + 1
     bucket = F.coalesce(
         F.call_function("div", F.try_multiply(elapsed, F.lit(buckets)), length),
@@ -42,7 +43,8 @@ def downsample(silver: DataFrame, buckets: int = 250) -> DataFrame:
         F.min_by(tick, F.struct(-price, "last_updated")),
     )
     return (
-        ticks.groupBy("id", bucket.cast("int").alias("bucket"))
+        ticks.join(extents, ["id", "day"])
+        .groupBy("id", bucket.cast("int").alias("bucket"))
         .agg(F.array_distinct(roles).alias("kept"))
         .select("id", "bucket", F.inline("kept"))
         .select("id", "last_updated", "bucket", "current_price")

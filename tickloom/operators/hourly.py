@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import floor_div
 from tickloom.functions.times import DAY, HOUR, SECOND, epoch_hour, hour_label
 from tickloom.operators.selection import priced
-from tickloom.operators.series import SEGMENT, Series
+from tickloom.operators.series import Series
 
 
 def means_of_gold(gold: DataFrame) -> DataFrame:
@@ -86,27 +86,20 @@ def time_weighted_means(silver: DataFrame) -> DataFrame:
 
     An hour starts with the price of the tick before it, however old. An id's first hour starts at its first tick.
     """
-    series = Series.of_asset(span=HOUR)
-    time, hour_end = F.col("last_updated"), (F.col(SEGMENT) + 1) * HOUR
-    stood = F.coalesce(F.unix_micros(F.lead(time).over(series.within)), hour_end) - F.unix_micros(time)
-    hours = (
-        series.split(priced(silver))
-        .withColumn("stood", stood)
-        .groupBy(series.segment_key)
-        .agg(
-            F.sum(F.col("current_price") * F.col("stood")).alias("area"),
-            F.sum("stood").alias("own_time"),
-            F.max_by("current_price", time).alias("close"),
-        )
-        .withColumn("carried_price", F.lag("close").over(series.across))
-    )
-    carried_area = F.coalesce(F.col("carried_price") * (HOUR - F.col("own_time")), F.lit(0.0))
-    covered = F.when(F.col("carried_price").isNull(), F.col("own_time")).otherwise(HOUR)
-    return hours.select(
-        "id",
-        _label(SEGMENT),
-        ((F.col("area") + carried_area) / covered).alias("weighted_price"),
-        (covered / SECOND).alias("covered_seconds"),
+    at, price, previous = F.col("at"), F.col("current_price"), F.col("previous")
+    ticks = priced(silver).select("id", F.unix_micros("last_updated").alias("at"), price)
+    ticks = Series(ticks, position="at").with_neighbours(F.struct(at, price), "previous")
+
+    # Every tick accounts for the time since the tick before it, or since the start of its hour if that is later.
+    into_hour = F.pmod(at, F.lit(HOUR))
+    waited = F.when(previous.isNotNull(), F.least(at - previous["at"], into_hour))
+    last_stands = HOUR - F.max(into_hour)
+    area = F.coalesce(F.sum(waited * previous["current_price"]), F.lit(0)) + F.max_by(price, at) * last_stands
+    covered = F.coalesce(F.sum(waited), F.lit(0)) + last_stands
+    return (
+        ticks.groupBy("id", floor_div(at, HOUR).alias("hour"))
+        .agg((area / covered).alias("weighted_price"), (covered / SECOND).alias("covered_seconds"))
+        .select("id", _label(), "weighted_price", "covered_seconds")
     )
 
 

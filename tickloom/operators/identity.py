@@ -15,12 +15,10 @@ def name_periods(silver: DataFrame) -> DataFrame:
     Runs of equal ticks are found inside each segment. A run that only goes on from the segment before gets that
     run's version, and so merges with it.
     """
-    series = Series.of_asset()
-    ticks = timed(silver).where(F.col("name").isNotNull()).select("id", "last_updated", "name", "symbol")
+    series = Series(timed(silver).where(F.col("name").isNotNull()).select("id", "last_updated", "name", "symbol"))
     label, time = F.struct("name", "symbol"), F.col("last_updated")
     runs = materialize(
-        series.split(ticks)
-        .withColumn("renamed", label != F.lag(label).over(series.within))
+        series.rows.withColumn("renamed", label != F.lag(label).over(series.within))
         .withColumn("next_tick", F.lead(time).over(series.within))
         .withColumn("run", F.count_if("renamed").over(series.within))
         .groupBy(*series.segment_key, "run", "name", "symbol")

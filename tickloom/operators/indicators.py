@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import floor_div
 from tickloom.functions.prices import percent_change
-from tickloom.functions.times import DAY, HOUR, MINUTE, epoch_hour, utc_date
+from tickloom.functions.times import DAY, HOUR, epoch_hour, utc_date
 from tickloom.operators.selection import on_watch_list, positively_priced, priced
 from tickloom.operators.series import SEGMENT, Series
 
@@ -23,7 +22,7 @@ def rolling_change(silver: DataFrame, look_back: int = DAY) -> DataFrame:
     prices = ticks.select("id", time.alias("at"), F.col("last_updated").alias("base_time"), price.alias("base_price"))
     questions = ticks.select("id", (time - look_back).alias("at"), "current_price")
     line = prices.unionByName(questions, allowMissingColumns=True)
-    answered = Series.along(["id"], "at", HOUR).fill_forward(line, ["base_time", "base_price"])
+    answered = Series(line, position="at").fill_forward(["base_time", "base_price"])
     return answered.where(price.isNotNull()).select(
         "id",
         F.timestamp_micros(F.col("at") + look_back).alias("last_updated"),
@@ -34,42 +33,42 @@ def rolling_change(silver: DataFrame, look_back: int = DAY) -> DataFrame:
     )
 
 
-def in_units_of(silver: DataFrame, lead_id: str, max_age: int = HOUR, span: int = MINUTE) -> DataFrame:
+def in_units_of(silver: DataFrame, lead_id: str, max_age: int = HOUR) -> DataFrame:
     """Every other asset's ticks divided by the lead asset's latest price, if that is at most ``max_age`` old.
 
-    All assets share one time line, cut every ``span`` microseconds, on which lead prices are filled forward. The last
-    lead tick of a segment is copied into the following segments that may need it, so no segment depends on another.
+    All assets' ticks form one series, along which the lead's prices are filled forward. A segment's last lead tick is
+    copied into the following segments, up to the next that has one of its own.
     """
-    time, segment = F.unix_micros("last_updated"), F.col(SEGMENT)
-    ticks = priced(silver).select(*_TICK, floor_div(time, span).alias(SEGMENT))
-    is_lead_price = (F.col("id") == lead_id) & (F.col("current_price") > 0)
+    line, segment = Series(priced(silver).select(*_TICK), keys=[]), F.col(SEGMENT)
+    time, price = F.col("last_updated"), F.col("current_price")
+    is_lead_price = (F.col("id") == lead_id) & (price > 0)
 
-    next_priced = F.lead(segment).over(Window.partitionBy(utc_date("last_updated")).orderBy(segment))
+    next_with_lead = F.lead(segment).over(Window.partitionBy("id").orderBy(segment))
     copies = (
-        ticks.where(is_lead_price)
+        line.rows.where(is_lead_price)
         .groupBy("id", SEGMENT)
-        .agg(F.max("last_updated").alias("last_updated"), F.max_by("current_price", time).alias("current_price"))
-        .withColumn("needed_until", F.least(next_priced, segment + max_age // span + 1))
+        .agg(F.max(time).alias("last_updated"), F.max_by(price, time).alias("current_price"))
+        .withColumn("needed_until", F.coalesce(next_with_lead, segment + len(line.cuts)))
         .select(*_TICK, F.explode(F.sequence(segment + 1, "needed_until")).alias(SEGMENT))
     )
 
-    so_far = Window.partitionBy(SEGMENT).orderBy("last_updated")
-    latest = {"lead_time": F.col("last_updated"), "lead_price": F.col("current_price")}
-    is_fresh = time - F.unix_micros("lead_time") <= max_age
+    lead = {"lead_time": F.when(is_lead_price, time), "lead_price": F.when(is_lead_price, price)}
+    latest = {name: F.last(value, ignorenulls=True).over(line.within) for name, value in lead.items()}
+    is_fresh = F.unix_micros(time) - F.unix_micros("lead_time") <= max_age
     return (
-        ticks.unionByName(copies)
-        .withColumns({name: F.last(F.when(is_lead_price, value), True).over(so_far) for name, value in latest.items()})
+        line.rows.unionByName(copies)
+        .withColumns(latest)
         .where(F.col("id") != lead_id)
-        .select(*_TICK, *[F.when(is_fresh, F.col(name)).alias(name) for name in latest])
-        .withColumn("relative_price", F.col("current_price") / F.col("lead_price"))
+        .select(*_TICK, *[F.when(is_fresh, F.col(name)).alias(name) for name in lead])
+        .withColumn("relative_price", price / F.col("lead_price"))
     )
 
 
 def deepest_falls(silver: DataFrame) -> DataFrame:
     """Each asset's greatest relative fall from an earlier peak. Of equal falls, and of equal peaks, the earliest."""
-    series, price = Series.of_asset(), F.col("current_price")
+    price = F.col("current_price")
     candidate = F.struct(price.alias("price"), (-F.unix_micros("last_updated")).alias("earliness"))
-    ticks = series.with_running_max(positively_priced(silver).select(*_TICK), candidate, "peak")
+    ticks = Series(positively_priced(silver).select(*_TICK)).with_running_max(candidate, "peak")
     fall = F.struct(
         (price / F.col("peak.price")).alias("ratio"),
         F.col("last_updated").alias("trough_time"),
@@ -87,34 +86,18 @@ def deepest_falls(silver: DataFrame) -> DataFrame:
 
 
 def realised_volatility(silver: DataFrame) -> DataFrame:
-    """The root of the summed squared log returns of each asset and day, and the day's price range, in percent.
-
-    Returns are summed inside each hour first. The one return that leads into an hour is added from the hour before.
-    """
-    series, price = Series.of_asset(span=HOUR), F.col("current_price")
-    hours = (
-        series.split(positively_priced(silver))
-        .withColumn("squared", _squared_return(F.lag(price).over(series.within), price))
-        .groupBy(series.segment_key)
-        .agg(
-            utc_date(F.min("last_updated")).alias("day"),
-            F.count("*").alias("ticks"),
-            F.sum("squared").alias("inside"),
-            F.min_by(price, "last_updated").alias("first"),
-            F.max_by(price, "last_updated").alias("last"),
-            F.min(price).alias("low"),
-            F.max(price).alias("high"),
-        )
-    )
-    previous_close = F.lag("last").over(Window.partitionBy("id", "day").orderBy(SEGMENT))
-    returns = F.sum("ticks") - 1
+    """The root of the summed squared log returns of each asset and day, and the day's price range, in percent."""
+    price = F.col("current_price")
+    ticks = positively_priced(silver).select(*_TICK, utc_date("last_updated").alias("day"))
+    gain = F.ln(price / F.col("previous_price"))
     return (
-        hours.withColumn("squares", F.col("inside") + _squared_return(previous_close, F.col("first")))
+        Series(ticks, keys=["id", "day"])
+        .with_neighbours(price, "previous_price")
         .groupBy("id", "day")
         .agg(
-            returns.alias("return_count"),
-            F.when(returns > 0, F.sqrt(F.sum("squares")) * 100).alias("volatility_pct"),
-            percent_change(F.min("low"), F.max("high")).alias("range_pct"),
+            F.count("previous_price").alias("return_count"),
+            (F.sqrt(F.sum(gain * gain)) * 100).alias("volatility_pct"),
+            percent_change(F.min(price), F.max(price)).alias("range_pct"),
         )
     )
 
@@ -153,8 +136,3 @@ def correlation_with_watched(silver: DataFrame, watch_list: DataFrame, min_hours
         )
         .where(F.col("shared_hours") >= min_hours)
     )
-
-
-def _squared_return(before: Column, after: Column) -> Column:
-    """Zero where there is no price before."""
-    return F.coalesce(F.pow(F.ln(after / before), 2), F.lit(0.0))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import floor_div
 from tickloom.operators.series import Series
 from tickloom.schemas import MESSAGE_KEY
+from tickloom.sources.scratch import materialize
 
 _WORD_SIZE = 64
 
@@ -22,11 +23,11 @@ def holds(offset: Column) -> Column:
     return (F.col("word") == floor_div(offset, _WORD_SIZE)) & (F.getbit("bits", _bit(offset)) == 1)
 
 
-def missing_offsets(rows: DataFrame, words_per_segment: int = 2**14) -> DataFrame:
+def missing_offsets(rows: DataFrame) -> DataFrame:
     """The runs of offsets, between each partition's least and greatest, that occur in no row."""
     bits, base = F.col("bits"), F.col("word") * _WORD_SIZE
-    words = offset_bits(rows).withColumn("highest", base + _highest_bit(bits))
-    words = Series.along(["topic", "partition"], "word", words_per_segment).with_neighbours(words, "highest", "carried")
+    series = Series(materialize(offset_bits(rows)), ["topic", "partition"], "word")
+    words = series.with_neighbours(base + _highest_bit(bits), "carried")
 
     # A gap can only end where a run of set bits starts. The offset before is the highest one below that start.
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import evaluate_once, nulls_last
-from tickloom.functions.times import HOUR, parse_instant, seconds_between, utc_date
+from tickloom.functions.times import parse_instant, seconds_between, utc_date
 from tickloom.operators.layers import with_instant
 from tickloom.operators.selection import positively_priced, timed
 from tickloom.operators.series import Series
+from tickloom.sources.scratch import materialize
 
 
 def fault_counts(bronze: DataFrame) -> DataFrame:
@@ -55,13 +56,13 @@ def price_conflicts(bronze: DataFrame) -> DataFrame:
 def lateness(bronze: DataFrame) -> DataFrame:
     """How often, and by how much, each id's ticks are older than a tick that was sent strictly before them."""
     time, mark, copies = F.col("last_updated"), F.col("mark"), F.col("copies")
-    reports = (
+    reports = materialize(
         with_instant(timed(with_instant(bronze)), "kafka_timestamp")
         .where(F.col("kafka_timestamp").isNotNull())
         .groupBy("id", F.unix_micros("kafka_timestamp").alias("sent"), "last_updated")
         .agg(F.count("*").alias("copies"))
     )
-    marked = Series.along(["id"], "sent", HOUR).with_running_max(reports, time, "mark", strictly_before=True)
+    marked = Series(reports, position="sent").with_running_max(time, "mark", strictly_before=True)
     return marked.groupBy("id").agg(
         F.sum(copies).alias("row_count"),
         F.sum(F.when(time < mark, copies).otherwise(0)).alias("late_rows"),
@@ -73,7 +74,7 @@ def lateness(bronze: DataFrame) -> DataFrame:
 def spikes(silver: DataFrame, factor: float = 2.0) -> DataFrame:
     """The ticks that have two neighbours and are priced more than ``factor`` times above, or below, both."""
     ticks = positively_priced(silver).select("id", "last_updated", "current_price")
-    ticks = Series.of_asset().with_neighbours(ticks, "current_price", "previous_price", "next_price")
+    ticks = Series(ticks).with_neighbours("current_price", "previous_price", "next_price")
     price, neighbours = F.col("current_price"), ("previous_price", "next_price")
     is_high, is_low = price > F.greatest(*neighbours) * factor, price < F.least(*neighbours) / factor
     direction = F.when(is_high, "high").when(is_low, "low")

@@ -1,80 +1,70 @@
 """Ordered computations over series of any length.
 
 A window partitioned by asset sends all of an asset's ticks to one task, and one asset may have a third of all ticks.
-Here a series is cut into *segments*, by default clock hours. Windows run inside a segment. What a segment needs from
-the rest of its series is worked out on one summary row per segment and joined back, on the same keys as the window,
-so the ticks themselves are shuffled once.
+Here a series that is too long for one task is cut into *segments*. The cuts are quantiles of a sample, as in Spark's
+own range partitioning, so segments are of even size also where ticks come in bursts. A short series is one segment.
+
+Windows run inside a segment. What a segment needs from the rest of its series is worked out on one summary row per
+segment and joined back on the window's own keys, so the rows are shuffled once. The sample decides only where the
+work is done: results are the same for any cuts.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import floor_div, named
-from tickloom.functions.times import HOUR
+from tickloom.functions.expressions import ColumnOrName, named
+from tickloom.session import shuffle_tasks
 
 SEGMENT = "segment"
 
+# Segments go to tasks by their hash, so it takes many for each task to load all tasks evenly.
+_SEGMENTS_PER_TASK = 32
+_MOST_SEGMENTS = 20_000
+_SAMPLES_PER_SEGMENT = 50
+
 
-@dataclass(frozen=True)
 class Series:
-    """One series for each value of ``keys``, ordered by ``position`` and cut into runs of equal ``segment``.
+    """One series for each value of ``keys`` in ``rows``, ordered by the timestamp or integer column ``position``.
 
-    Keys and positions must not be null. The methods add the column :data:`SEGMENT` besides those they are asked for.
+    Keys and positions must not be null. The rows are counted and sampled at once, so they should be a scan of stored
+    data and not the result of a shuffle. They are kept as :attr:`rows`, with the added column :data:`SEGMENT`.
     """
 
-    keys: tuple[str, ...]
-    position: Column
-    segment: Column
-
-    @classmethod
-    def of_asset(cls, span: int = HOUR) -> "Series":
-        """Each id's ticks in time order, cut every ``span`` microseconds."""
-        return cls(("id",), F.col("last_updated"), floor_div(F.unix_micros("last_updated"), span))
-
-    @classmethod
-    def along(cls, keys: Sequence[str], position: str, span: int) -> "Series":
-        """Each key's rows in the order of an integer column, cut every ``span`` positions."""
-        return cls(tuple(keys), F.col(position), floor_div(position, span))
-
-    @property
-    def segment_key(self) -> list[str]:
-        """The columns that identify a segment. The number comes first, because Spark sorts fastest on that."""
-        return [SEGMENT, *self.keys]
-
-    @property
-    def within(self) -> WindowSpec:
-        """The rows of one segment, in order."""
-        return Window.partitionBy(self.segment_key).orderBy(self.position)
-
-    @property
-    def across(self) -> WindowSpec:
-        """The summary rows of one series, in order."""
-        return Window.partitionBy(*self.keys).orderBy(SEGMENT)
-
-    @property
-    def earlier(self) -> WindowSpec:
-        """The summary rows before the current one."""
-        return self.across.rowsBetween(Window.unboundedPreceding, -1)
-
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Adds the segment. It is made non-null so that a join adds no filter, which would keep shuffles apart."""
-        return rows.withColumn(SEGMENT, F.coalesce(self.segment, F.lit(0)))
-
-    def with_context(self, rows: DataFrame, summary: Mapping[str, Column], context: Mapping[str, Column]) -> DataFrame:
-        """Adds the ``context`` columns, which are window expressions over each segment's ``summary`` aggregates."""
-        rows = self.split(rows)
-        summaries = rows.groupBy(self.segment_key).agg(*named(summary))
-        return rows.join(summaries.select(*self.segment_key, *named(context)), self.segment_key)
-
-    def with_number(self, rows: DataFrame, name: str) -> DataFrame:
+    def __init__(self, rows: DataFrame, keys: Sequence[str] = ("id",), position: str = "last_updated"):
+        self.position = F.col(position)
+        self.segment_key = [SEGMENT, *keys]
+
+        # The rows of one segment, the summary rows of one series, and those of them before the current one.
+        self.within = Window.partitionBy(self.segment_key).orderBy(position)
+        self.across = Window.partitionBy(*keys).orderBy(SEGMENT)
+        self.earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
+
+        location = {"series": F.hash(*keys, F.lit(0)), "place": self.position.cast("double")}
+        long_series, self.cuts = _plan_cuts(rows, location)
+        cutter = Bucketizer(splits=[-np.inf, *self.cuts, np.inf], inputCol="place", outputCol="part")
+        placed = cutter.transform(rows.withColumns(location))
+        is_cut = F.col("series").isin(long_series)
+
+        # With the series' hash in its high bits the segment rarely ties, and Spark sorts fastest on such a column.
+        segment = F.col("series").cast("long") * 2**32 + F.coalesce(F.when(is_cut, F.col("part").cast("int")), F.lit(0))
+        self.rows = placed.select(*rows.columns, segment.alias(SEGMENT))
+        self._cut_rows = placed.where(is_cut).select(*rows.columns, segment.alias(SEGMENT))
+
+    def with_context(self, summary: Mapping[str, Column], context: Mapping[str, Column]) -> DataFrame:
+        """Adds ``context``: window expressions over the segments' ``summary`` aggregates, null in an uncut series."""
+        summaries = self._cut_rows.groupBy(self.segment_key).agg(*named(summary))
+        return self.rows.join(summaries.select(*self.segment_key, *named(context)), self.segment_key, "left")
+
+    def with_number(self, name: str) -> DataFrame:
         """Numbers each series' rows from 1."""
-        rows = self.with_context(rows, {"size": F.count("*")}, {name: F.sum("size").over(self.earlier)})
+        rows = self.with_context({"size": F.count("*")}, {name: F.sum("size").over(self.earlier)})
         return rows.withColumn(name, F.coalesce(name, F.lit(0)) + F.row_number().over(self.within))
 
-    def with_neighbours(self, rows: DataFrame, value: str, before: str, after: str | None = None) -> DataFrame:
+    def with_neighbours(self, value: ColumnOrName, before: str, after: str | None = None) -> DataFrame:
         """Adds the non-null ``value`` of the row before and, if named, of the row after. Positions must not tie."""
         summary = {"last": F.max_by(value, self.position)}
         carried = {before: F.lag("last").over(self.across)}
@@ -83,20 +73,38 @@ class Series:
             summary["first"] = F.min_by(value, self.position)
             carried[after] = F.lead("first").over(self.across)
             inside[after] = F.lead(value).over(self.within)
-        rows = self.with_context(rows, summary, carried)
+        rows = self.with_context(summary, carried)
         return rows.withColumns({name: F.coalesce(found, name) for name, found in inside.items()})
 
-    def with_running_max(self, rows: DataFrame, value: Column, name: str, strictly_before: bool = False) -> DataFrame:
+    def with_running_max(self, value: Column, name: str, strictly_before: bool = False) -> DataFrame:
         """Adds the greatest ``value`` up to the row's position or, for integer positions, strictly before it."""
-        rows = self.with_context(rows, {"greatest": F.max(value)}, {name: F.max("greatest").over(self.earlier)})
+        rows = self.with_context({"greatest": F.max(value)}, {name: F.max("greatest").over(self.earlier)})
         so_far = self.within.rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
         return rows.withColumn(name, F.greatest(F.col(name), F.max(value).over(so_far)))
 
-    def fill_forward(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def fill_forward(self, columns: Sequence[str]) -> DataFrame:
         """Fills nulls with the latest value at or before the row's position. A position may have one value at most."""
         summary = {name: F.max_by(name, F.when(F.col(name).isNotNull(), self.position)) for name in columns}
         carried = {f"carried_{name}": F.last(name, ignorenulls=True).over(self.earlier) for name in columns}
         filled = {
             name: F.coalesce(F.last(name, ignorenulls=True).over(self.within), f"carried_{name}") for name in columns
         }
-        return self.with_context(rows, summary, carried).withColumns(filled).drop(*carried)
+        return self.with_context(summary, carried).withColumns(filled).drop(*carried)
+
+
+def _plan_cuts(rows: DataFrame, location: Mapping[str, Column]) -> tuple[list[int], list[float]]:
+    """The series that are longer than a segment, and at least one place at which to cut them.
+
+    The sample has a fixed number of rows for each segment, and so about a million pairs of numbers at most.
+    """
+    spark = rows.sparkSession
+    segments = min(shuffle_tasks(spark) * _SEGMENTS_PER_TASK, _MOST_SEGMENTS)
+    size = max(rows.count() // segments, int(spark.conf.get("spark.tickloom.series.minSegmentRows", "20000")))
+    step = min(size, _SAMPLES_PER_SEGMENT)
+
+    sample = rows.sample(step / size, seed=0).select(named(location)).toArrow()
+    series, places = sample["series"].to_numpy(), sample["place"].to_numpy()
+    found, counts = np.unique(series, return_counts=True)
+    long_series = found[counts > step]
+    cuts = np.unique(np.sort(places[np.isin(series, long_series)])[step::step])
+    return long_series.tolist(), cuts.tolist() or [0.0]

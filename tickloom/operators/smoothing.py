@@ -23,19 +23,17 @@ _BLOCKS_REMEMBERED = 3
 def smooth(silver: DataFrame, weight: float = 0.1) -> DataFrame:
     """An exponentially weighted average of each asset's prices, which starts at its first price and never restarts.
 
-    The series is cut into pieces: segments, or blocks of a long segment. Each piece is smoothed as if the line entered
-    it at zero. The value at which it really enters is worked out from one row for each piece, and added as it fades.
+    Each segment of a series is cut into pieces of one block. Each piece is smoothed as if the line entered it at zero.
+    The value at which it really enters is worked out from one row for each piece, and added as it fades.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie strictly between 0 and 1, not {weight}")
-    series, decay = Series.of_asset(), 1 - weight
+    series, decay = Series(priced(silver).select("id", "last_updated", "current_price")), 1 - weight
     length = max(1, int(log(_SMALLEST_FACTOR) / log(decay)))
 
     index, fade = F.col("index"), F.col("fade")
-    ticks = (
-        series.split(priced(silver).select("id", "last_updated", "current_price"))
-        .withColumn("index", F.row_number().over(series.within) - 1)
-        .withColumns({"piece": floor_div(index, length).cast("int"), "fade": F.pow(F.lit(decay), index % length + 1)})
+    ticks = series.rows.withColumn("index", F.row_number().over(series.within) - 1).withColumns(
+        {"piece": floor_div(index, length).cast("int"), "fade": F.pow(F.lit(decay), index % length + 1)}
     )
     term = F.col("current_price") * weight / fade
     pieces = ticks.groupBy(*series.segment_key, "piece").agg(

@@ -11,6 +11,7 @@ from tickloom.functions.expressions import is_among
 from tickloom.functions.times import label_date, parse_instant, utc_date
 from tickloom.operators.hourly import means_of_silver, refreshed_means
 from tickloom.operators.layers import UPDATED, match_ticks, silver_changes, to_bronze, to_gold, unseen_ticks
+from tickloom.plans.rebuild import RowCountError
 from tickloom.sources.raw import RawFolder, of_files
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table, distinct_values
@@ -58,7 +59,14 @@ def apply_changes(silver: Table, changes: DataFrame) -> None:
 
 
 def append_to_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> None:
-    """Appends the ticks of bronze that are not in ``silver``, which must be the ticks that gold holds so far."""
+    """Appends the ticks of bronze that are not in ``silver``, which must be the ticks that gold holds so far.
+
+    Gold has no key by which to recognise a tick. It has one row for each, though, so :class:`RowCountError` is raised
+    unless it is as large as ``silver``. That keeps a second run from appending the same ticks again.
+    """
+    gold_rows, silver_rows = gold.read_for_update().count(), silver.count()
+    if gold_rows != silver_rows:
+        raise RowCountError(f"gold has {gold_rows} rows and silver {silver_rows}; merge silver or rebuild gold first")
     gold.append(to_gold(unseen_ticks(bronze, _on_days_of(bronze, silver))))
 
 

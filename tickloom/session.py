@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The library itself works in any session."""
+"""Spark sessions. The library works in any; the one built here serves the command line and the tests."""
 
 from collections.abc import Mapping
 
@@ -18,3 +18,9 @@ _DEFAULTS = {
 def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults and ``settings`` on top. Cluster sizing is left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session is set up to spread a shuffle."""
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or spark.conf.get("spark.sql.shuffle.partitions")))
