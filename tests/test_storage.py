@@ -11,6 +11,7 @@ from tests.compare import data_files, tuples_of
 from tests.failures import stopped_at
 from tickloom.schemas import INT, TEXT, record
 from tickloom.sources.archive import Archive
+from tickloom.sources.archived_files import ArchivedFolder
 from tickloom.sources.locations import Location
 from tickloom.sources.raw import RawFolder, of_files
 from tickloom.sources.scratch import materialized, scratch_folder, shared_folder
@@ -109,6 +110,14 @@ def test_a_restored_raw_folder_has_the_archived_names_and_lines(spark, odd_dir):
     assert tuples_of(restored, "file_name", "line") == tuples_of(archive.landed_lines(), "file_name", "line")
 
 
+@pytest.mark.parametrize("pattern", ["*", "*.json"])
+def test_archived_files_read_the_same_in_place_as_restored(spark, odd_dir, tmp_path, pattern):
+    archived = ArchivedFolder(spark, f"{odd_dir}/landed_lines.parquet", pattern)
+    restored = archived.restore(str(tmp_path))
+    assert tuples_of(archived.rows().drop("origin_file")) == tuples_of(restored.rows().drop("origin_file"))
+    assert set(tuples_of(archived.files(), "file_name")) == set(tuples_of(restored.files(), "file_name"))
+
+
 def test_reading_some_files_opens_no_others(spark, tmp_path):
     for name in ("it's.json", "gone.json"):
         (tmp_path / name).write_text(f"{name}\n")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.forecast import next_hour
 from tickloom.forecast.forest import DEFAULT_FOREST, ForestSettings
+from tickloom.functions.times import MINUTE
 from tickloom.operators.history import MONITOR_HISTORY
 from tickloom.plans import adhoc, compaction, incremental, messages, rebuild
 from tickloom.plans.lake import Lake
@@ -29,7 +30,6 @@ from tickloom.streaming.silver import LiveForecasts, LiveHourlyMeans, LiveSilver
 
 _STREAMS = {
     "daily-change": DailyChange,
-    "daily-close": DailyClose,
     "latest-prices": LatestPrices,
     "silver": LiveSilver,
     "hourly-means": LiveHourlyMeans,
@@ -131,6 +131,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     _follow(_STREAMS[args.table](_lake(spark, args)), args)
 
 
+def close_days(spark: SparkSession, args: Namespace) -> None:
+    """Append each asset's day once it has closed, and set late ticks aside."""
+    _follow(DailyClose(_lake(spark, args), disorder=args.disorder_minutes * MINUTE), args)
+
+
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit an asset's model on gold and store it in the lake."""
     lake = _lake(spark, args)
@@ -151,7 +156,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def build_parser() -> ArgumentParser:
     lake, raw, since, topic, trigger, asset, forest, output = (ArgumentParser(add_help=False) for _ in range(8))
     lake.add_argument("--lake", required=True, help="root folder of all tables and checkpoints")
-    lake.add_argument("--format", default="parquet", help="format of the tables (default: %(default)s)")
+    lake.add_argument("--format", default="parquet", choices=["parquet", "orc", "delta"], help="format of the tables")
     raw.add_argument("--raw", help="raw folder (default: the lake's own)")
     raw.add_argument("--pattern", help="read the raw files that match, such as '*.json', and not the committed ones")
     since.add_argument("--since", type=_instant, help="use only the bronze rows loaded at or after this ISO time")
@@ -197,6 +202,9 @@ def build_parser() -> ArgumentParser:
     monitor_options.add_argument("--watch-list", required=True, help="Parquet table of id, slot and color")
     monitor_options.add_argument("--history", type=int, default=MONITOR_HISTORY, help="number of ticks to keep")
     command(stream, lake, topic, trigger).add_argument("table", choices=_STREAMS)
+    command(close_days, lake, topic, trigger).add_argument(
+        "--disorder-minutes", type=int, required=True, help="how far a message's timestamp may lag those before it"
+    )
     command(fit, lake, asset, forest)
     command(stream_forecast, lake, asset, topic, trigger)
     query_options = command(query, output)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from functools import reduce
 from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,8 @@ def tune(
     with training_set(rows.where(is_train)) as training, ThreadPoolExecutor() as pool:
         if not training:
             return local_rows(spark, [], schema)
-        fitted = pool.map(training.fit, [replace(settings, trees=size, depth=depth) for size, depth in grid])
+        fit = inheritable_thread_target(spark)(training.fit)
+        fitted = pool.map(fit, [replace(settings, trees=size, depth=depth) for size, depth in grid])
         models = dict(zip(grid, fitted))
 
     scored = [

@@ -63,6 +63,7 @@ def names_with_several_ids(silver: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("id")).alias("ids"), F.sum("ticks").alias("ticks"))
         .where(F.size("ids") > 1)
     )
+    # Counting by way of the ticks column makes both branches need the same rows, so they share one scan and shuffle.
     hours = (
         id_hours.groupBy("name", "hour")
         .agg(F.count_if(F.col("ticks") > 0).alias("ids_in_hour"))
@@ -96,8 +97,8 @@ def connected_roots(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes, every node that is not the least of its component, with that least node.
 
     In each pass a node's *parent* is its least neighbour. The link to the parent moves up to the grandparent, which
-    halves long chains, and any other link moves to the parents of its ends. The number of links never grows. (This is
-    the scheme of Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019.)
+    halves long chains, and any other link moves to the parents of its ends. The number of links never grows. (See
+    Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019.)
 
     Parents are stored before they are joined, so that Spark can split the join for a node with very many links.
     """

@@ -1,4 +1,4 @@
-"""The refinement of raw lines into bronze, silver and gold rows."""
+"""The refinement of raw rows into bronze, silver and gold rows."""
 
 from datetime import datetime
 
@@ -43,6 +43,7 @@ def distinct_ticks(reports: DataFrame) -> DataFrame:
 
     Different spellings of an instant are one tick, and so are all of an id's unreadable times. Where reports disagree
     the one sent first wins, with ties broken on the values, so that the result never depends on the order of rows.
+    The winner keeps all its columns, and gains ``time_key`` for :func:`match_ticks`.
     """
     typed = with_instant(reports).withColumn("current_price", F.col("current_price").try_cast("double"))
     return first_per_key(_with_time_key(typed), _IDENTITY, [F.asc_nulls_last(name) for name in PRECEDENCE])

@@ -31,7 +31,8 @@ class Series:
     """One series for each value of ``keys`` in ``rows``, ordered by the timestamp or integer column ``position``.
 
     Keys and positions must not be null. The rows are counted and sampled at once, so they should be a scan of stored
-    data and not the result of a shuffle. They are kept as :attr:`rows`, with the added column :data:`SEGMENT`.
+    data and not the result of a shuffle. They are kept as :attr:`rows`, with the added column :data:`SEGMENT`;
+    :attr:`cut_rows` are those of the series that were cut. Without keys, all rows form one series.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str] = ("id",), position: str = "last_updated"):
@@ -52,11 +53,11 @@ class Series:
         # With the series' hash in its high bits the segment rarely ties, and Spark sorts fastest on such a column.
         segment = F.col("series").cast("long") * 2**32 + F.coalesce(F.when(is_cut, F.col("part").cast("int")), F.lit(0))
         self.rows = placed.select(*rows.columns, segment.alias(SEGMENT))
-        self._cut_rows = placed.where(is_cut).select(*rows.columns, segment.alias(SEGMENT))
+        self.cut_rows = placed.where(is_cut).select(*rows.columns, segment.alias(SEGMENT))
 
     def with_context(self, summary: Mapping[str, Column], context: Mapping[str, Column]) -> DataFrame:
         """Adds ``context``: window expressions over the segments' ``summary`` aggregates, null in an uncut series."""
-        summaries = self._cut_rows.groupBy(self.segment_key).agg(*named(summary))
+        summaries = self.cut_rows.groupBy(self.segment_key).agg(*named(summary))
         return self.rows.join(summaries.select(*self.segment_key, *named(context)), self.segment_key, "left")
 
     def with_number(self, name: str) -> DataFrame:

@@ -1,73 +1,68 @@
-"""Exponential smoothing as window sums.
-
-The recurrence ``s[n] = weight * p[n] + decay * s[n-1]`` is a plain running sum once each term is divided by
-``decay ** n``. That factor would overflow on a long series, so it starts again in *blocks* over which it grows to
-1e100 at most.
-"""
+"""Exponential smoothing, ``s[n] = weight * p[n] + (1 - weight) * s[n-1]``, as window sums."""
 
+from collections.abc import Sequence
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import floor_div
 from tickloom.operators.selection import priced
-from tickloom.operators.series import SEGMENT, Series
+from tickloom.operators.series import Series
 
-_SMALLEST_FACTOR = 1e-100
+_FADE_PER_BLOCK = 1e-100
 
-# Over more than this many whole blocks a term shrinks out of the range of a double.
+# Over more than this many whole blocks a term fades out of the range of a double.
 _BLOCKS_REMEMBERED = 3
 
 
 def smooth(silver: DataFrame, weight: float = 0.1) -> DataFrame:
     """An exponentially weighted average of each asset's prices, which starts at its first price and never restarts.
 
-    Each segment of a series is cut into pieces of one block. Each piece is smoothed as if the line entered it at zero.
-    The value at which it really enters is worked out from one row for each piece, and added as it fades.
+    Each segment is smoothed as if the line entered it at zero. Its real value on entry is then added as it fades.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie strictly between 0 and 1, not {weight}")
     series, decay = Series(priced(silver).select("id", "last_updated", "current_price")), 1 - weight
-    length = max(1, int(log(_SMALLEST_FACTOR) / log(decay)))
-
-    index, fade = F.col("index"), F.col("fade")
-    ticks = series.rows.withColumn("index", F.row_number().over(series.within) - 1).withColumns(
-        {"piece": floor_div(index, length).cast("int"), "fade": F.pow(F.lit(decay), index % length + 1)}
-    )
-    term = F.col("current_price") * weight / fade
-    pieces = ticks.groupBy(*series.segment_key, "piece").agg(
-        F.count("*").alias("ticks"),
-        (F.sum(term) * F.min(fade)).alias("own_end"),
-        F.min_by("current_price", index).alias("first_price"),
+    price = F.col("current_price")
+    ticks = series.rows.join(_entry_values(series, weight), series.segment_key, "left").withColumns(
+        {"step": F.row_number().over(series.within), "entry": F.coalesce("entry", F.first(price).over(series.within))}
     )
-    entries = (
-        _with_entry_value(pieces, decay, length)
+    smoothed = F.col("faded_sum") + F.col("entry") * F.pow(F.lit(decay), "step")
+    ticks = _with_faded_sum(ticks, series.segment_key, price * weight, decay)
+    return ticks.select("id", "last_updated", price, smoothed.alias("smoothed"))
+
+
+def _entry_values(series: Series, weight: float) -> DataFrame:
+    """The line's value before each segment that is not its series' first: the same recurrence, a segment at a time."""
+    price, decay = F.col("current_price"), 1 - weight
+    ticks_after = F.row_number().over(Window.partitionBy(series.segment_key).orderBy(series.position.desc())) - 1
+    segments = (
+        series.cut_rows.withColumn("share_of_end", price * weight * F.pow(F.lit(decay), ticks_after))
         .groupBy(series.segment_key)
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "enters_at")))["enters_at"].alias("enters_at"))
-    )
-    own_sum = F.sum(term).over(Window.partitionBy(*series.segment_key, "piece").orderBy(index))
-    smoothed = (F.get("enters_at", "piece") + F.col("own_sum")) * fade
-    return (
-        ticks.withColumn("own_sum", own_sum)
-        .join(entries, series.segment_key)
-        .select("id", "last_updated", "current_price", smoothed.alias("smoothed"))
+        .agg(
+            F.count("*").alias("ticks"),
+            F.sum("share_of_end").alias("own_end"),
+            F.min_by(price, series.position).alias("first_price"),
+        )
+        .withColumns({"step": F.sum("ticks").over(series.across), "start": F.first("first_price").over(series.across)})
     )
+    end = F.col("faded_sum") + F.col("start") * F.pow(F.lit(decay), "step")
+    segments = _with_faded_sum(segments, ["id"], F.col("own_end"), decay)
+    return segments.select(*series.segment_key, F.lag(end).over(series.across).alias("entry"))
 
 
-def _with_entry_value(pieces: DataFrame, decay: float, length: int) -> DataFrame:
-    """Adds ``enters_at``: the asset's first price and the earlier pieces' own ends, each faded by the ticks since."""
-    in_order = Window.partitionBy("id").orderBy(SEGMENT, "piece")
-    step, fade = F.col("step"), F.pow(F.lit(decay), F.col("step") % length)
+def _with_faded_sum(rows: DataFrame, keys: Sequence[str], value: Column, decay: float) -> DataFrame:
+    """Adds ``faded_sum``: the running sum of ``value``, every term shrinking by ``decay`` with each unit of ``step``.
 
-    total = F.sum("term").over(Window.partitionBy("id", "block").orderBy(step))
+    That is a plain running sum once each term is divided by ``decay ** step``. The quotient would overflow on a long
+    series, so the exponent starts again in blocks, and the sums of the blocks before are added at their own scale.
+    """
+    length = max(1, int(log(_FADE_PER_BLOCK) / log(decay)))
+    fade = F.pow(F.lit(decay), F.col("step") % length)
+    total = F.sum("term").over(Window.partitionBy(*keys, "block").orderBy("step"))
     for back in range(1, _BLOCKS_REMEMBERED + 1):
-        earlier_block = F.sum("term").over(Window.partitionBy("id").orderBy("block").rangeBetween(-back, -back))
+        earlier_block = F.sum("term").over(Window.partitionBy(*keys).orderBy("block").rangeBetween(-back, -back))
         total += F.coalesce(earlier_block, F.lit(0.0)) * decay ** (back * length)
-
-    return (
-        pieces.withColumns({"step": F.sum("ticks").over(in_order), "start": F.first("first_price").over(in_order)})
-        .withColumns({"block": floor_div(step, length), "term": F.col("own_end") / fade})
-        .withColumn("leaves_at", total * fade + F.col("start") * F.pow(F.lit(decay), step))
-        .withColumn("enters_at", F.coalesce(F.lag("leaves_at").over(in_order), "start"))
-    )
+    terms = rows.withColumns({"block": floor_div("step", length), "term": value / fade})
+    return terms.withColumn("faded_sum", total * fade)

@@ -3,22 +3,18 @@
 Jobs can be run from an archive without a broker or a live raw folder, for backfills, audits and rehearsals.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.expressions import floor_div
 from tickloom.functions.times import calendar_columns
-from tickloom.sources.raw import RawFolder, unquote
+from tickloom.sources.archived_files import ArchivedFolder
+from tickloom.sources.raw import RawFolder
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topics import FileTopic
 
@@ -37,7 +33,7 @@ class Archive:
     def topic(self) -> FileTopic:
         """The retained messages. ``spark.tickloom.archive.filesPerBatch`` makes their micro-batches smaller."""
         files = self.spark.conf.get("spark.tickloom.archive.filesPerBatch", None)
-        return FileTopic(f"{self.path}/topic_messages.parquet", options={"maxFilesPerTrigger": files} if files else {})
+        return FileTopic(self._path("topic_messages"), options={"maxFilesPerTrigger": files} if files else {})
 
     def messages(self) -> DataFrame:
         return self.topic().read(self.spark)
@@ -65,44 +61,20 @@ class Archive:
         return self._table("watch_list", schemas.WATCHED_ASSET)
 
     def raw_folder(self, pattern: str) -> RawFolder:
-        """The raw folder, restored to scratch space, to be read as the files whose names match ``pattern``."""
-        return restore_raw_folder(self.landed_lines(), scratch_folder(self.spark), pattern)
+        """The raw files whose names match ``pattern``.
 
-    def _table(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
-
-
-class RestoredFolder(RawFolder):
-    """A restored raw folder. Its file names are percent-encoded, since Spark would skip or misread some of them."""
-
-    def _plain(self, reported: Column) -> Column:
-        return unquote(super()._plain(reported))
+        Where scratch space is a mounted folder they are restored there, so that a job reads files as it does in a
+        lake. On an object store, where many small files cost dearly, their lines are read from the archive.
+        """
+        archived = ArchivedFolder(self.spark, self._path("landed_lines"), pattern)
+        scheme, _, folder = scratch_folder(self.spark).partition(":")
+        return archived.restore(folder) if scheme == "file" else archived
 
+    def _table(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
-def restore_raw_folder(lines: DataFrame, path: str, pattern: str, lines_per_piece: int = 20_000) -> RawFolder:
-    """Writes archived lines back as the files they came from.
-
-    A long file is cut into pieces of the same name in numbered subfolders, so that no task has to hold all of it.
-    Spark's writers cannot choose file names, so the tasks write through Arrow. A retried task writes the same bytes.
-    """
-    uri = quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@") if ":/" in path else path
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(uri)
-        for batch in batches:
-            for piece, name, content in zip(*batch.columns):
-                safe_name = re.sub(r"^\.", "%2E", quote(name.as_py(), safe="").replace("_", "%5F"))
-                files.create_dir(f"{folder}/{piece}")
-                with files.open_output_stream(f"{folder}/{piece}/{safe_name}", compression=None) as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["piece"])
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    pieces = lines.groupBy(floor_div("line_no", lines_per_piece).alias("piece"), "file_name").agg(
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content")
-    )
-    pieces.mapInArrow(write, "piece long").write.format("noop").mode("append").save()
-    return RestoredFolder(lines.sparkSession, path, pattern)
+    def _path(self, table: str) -> str:
+        return f"{self.path}/{table}.parquet"
 
 
 def replay_in_time_order(messages: DataFrame, path: str, slices: int) -> Iterator[FileTopic]:

@@ -1,4 +1,4 @@
-"""Stored tables: ordinary folders of Parquet or ORC, or a transactional format such as Delta."""
+"""Stored tables: ordinary folders of Parquet or ORC files, or Delta tables."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,8 +13,8 @@ from tickloom.functions.expressions import ColumnOrName, is_among
 from tickloom.sources.locations import Location
 from tickloom.sources.scratch import WorkFolder, cached
 
-# Formats without transactions. Any other format is trusted to make each write atomic by itself.
-_PLAIN_FORMATS = ("parquet", "orc")
+# Formats that make each write atomic by themselves.
+_TRANSACTIONAL_FORMATS = ("delta",)
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Adds all of ``rows`` or, if the job stops early, none. Stored files are left as they are."""
         self.recover()
-        if self.format in _PLAIN_FORMATS:
+        if self._is_plain:
             self._stage_and_apply("append", rows)
         else:
             self._writer(self._laid_out(rows)).mode("append").save(self.path)
@@ -66,7 +66,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replaces the partitions that occur in ``rows``, or an unpartitioned table. The rows may come from it."""
         self.recover()
-        if self.format in _PLAIN_FORMATS and self.exists():
+        if self._is_plain and self.exists():
             self._stage_and_apply("replace", rows)
         else:
             self._overwrite_partitions(self._laid_out(rows))
@@ -90,6 +90,10 @@ class Table:
             if (change / "_READY").exists():
                 self._apply(change)
 
+    @property
+    def _is_plain(self) -> bool:
+        return self.format not in _TRANSACTIONAL_FORMATS
+
     @property
     def _staging(self) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.staging")
@@ -120,7 +124,7 @@ class Table:
 
     def _load(self, path: str) -> DataFrame:
         reader = self.spark.read.format(self.format)
-        if self.format in _PLAIN_FORMATS:
+        if self._is_plain:
             reader = reader.schema(self.schema)
         return reader.load(path).select(self.schema.names)
 

@@ -46,12 +46,13 @@ class DailyChange(TableJob):
 class DailyClose(StreamJob):
     """Appends each asset's day once, when message time has passed ``grace`` microseconds after the day's end.
 
-    Ticks sent after their day's close go to a side table. The topic's own clock closes the days, so messages must
-    come in timestamp order, give or take ``disorder_ms``; Spark drops the state of a day when it has been written.
+    Ticks sent after their day's close go to a side table. The messages' timestamps close the days, so messages must
+    come in that order, give or take ``disorder`` microseconds. Spark drops the state of a day once it is written, and
+    counts the rows that break the order in the stream's ``numRowsDroppedByWatermark``.
     """
 
     grace: int = 2 * HOUR
-    disorder_ms: int = 0
+    disorder: int = 0
 
     @property
     def closed_days(self) -> Table:
@@ -64,7 +65,7 @@ class DailyClose(StreamJob):
     def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
         """Starts one stream for each of the two tables."""
         # The watermark trails by one more millisecond, so that a day stays open until its close is strictly past.
-        clocked = messages.withWatermark("timestamp", f"{self.disorder_ms + 1} milliseconds")
+        clocked = messages.withWatermark("timestamp", f"{self.disorder // 1000 + 1} milliseconds")
         day = utc_date("last_updated")
         closes_at = after_midnight(day, DAY + self.grace)
         on_time = F.col("kafka_timestamp") < closes_at
