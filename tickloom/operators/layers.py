@@ -68,8 +68,11 @@ def match_ticks(ticks: DataFrame, others: DataFrame, how: str) -> DataFrame:
 
 
 def unseen_ticks(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The distinct ticks of bronze that are not in silver."""
-    return match_ticks(distinct_ticks(bronze), silver, "left_anti")
+    """The distinct ticks of bronze that are not in silver.
+
+    The join is a merge, because silver's keys compress so well that Spark would broadcast millions of them as small.
+    """
+    return match_ticks(distinct_ticks(bronze), silver.hint("merge"), "left_anti")
 
 
 def silver_changes(bronze: DataFrame, silver: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -81,7 +84,8 @@ def silver_changes(bronze: DataFrame, silver: DataFrame, clock: datetime | None
     is_new = F.col("stored").isNull()
     gains_price = F.col("stored.current_price").isNull() & F.col("current_price").isNotNull()
     kept = {name: F.when(is_new, F.col(name)).otherwise(F.col(f"stored.{name}")) for name in ("name", "symbol")}
-    changes = match_ticks(distinct_ticks(bronze), stored, "left").where(is_new | gains_price).withColumns(kept)
+    matched = match_ticks(distinct_ticks(bronze), stored.hint("merge"), "left")
+    changes = matched.where(is_new | gains_price).withColumns(kept)
     action = F.when(is_new, INSERTED).otherwise(UPDATED)
     return with_silver_columns(changes, clock).select(*SILVER.names, action.alias("action"))
 

@@ -35,7 +35,7 @@ def load_new_files(
     loaded = bronze.read_for_update().select(F.substring_index("origin_file", "/", -1).alias("file_name")).distinct()
     new_files = (raw.files() if commits is None else commits).select("file_name").join(loaded, "file_name", "left_anti")
     rows = raw.rows()
-    for names in batched((row.file_name for row in new_files.toLocalIterator()), files_per_load):
+    for names in batched((row.file_name for row in materialize(new_files).toLocalIterator()), files_per_load):
         bronze.append(to_bronze(of_files(rows, names), clock))
         log.info("loaded %d files into %s", len(names), bronze.path)
 

@@ -82,7 +82,7 @@ def metric_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METRIC_CARDS_SQL = f"""
-    SELECT id, upper(id) || ' (Hoje)' AS label, format('R$ {{:,.2f}}', last_price) AS value_text,
+    SELECT id, upper(id) || ' (Hoje)' AS label, format('R$ {{:,.2f}}', if(last_price = 0, 0, last_price)) AS value_text,
            format('{{:,.2f}} ({{:.2f}}%)', delta_abs, if(delta_pct = 0, 0, delta_pct)) AS delta_text
     FROM ({DAILY_CHANGE_SQL}) WHERE is_latest
 """

@@ -12,11 +12,15 @@ from pyspark.sql.types import StructType
 from tickloom.functions.expressions import evaluate_once
 from tickloom.functions.payloads import STANDARD_JSON, parse_json
 from tickloom.schemas import RAW, TEXT, record
+from tickloom.session import shuffle_tasks
 from tickloom.sources.locations import Location
 from tickloom.sources.tables import local_rows
 
 _LINEAGE = record(origin_file=TEXT, file_name=TEXT)
 
+# Raw files are small and shrink a lot when stored, so a task takes several splits and writes one file of a useful size.
+_SPLITS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class RawFolder:
@@ -76,7 +80,7 @@ class RawFolder:
         for folder in folders:
             content = self.spark.read.load(folder, format, schema, lineSep="\n", **STANDARD_JSON, **self._options())
             rows = rows.union(content.select(*schema.names, *self._lineage()))
-        return rows
+        return rows.coalesce(max(shuffle_tasks(self.spark), rows.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
     def _options(self) -> dict:
         return {"pathGlobFilter": self.pattern, "recursiveFileLookup": True} if self.pattern else {}
