@@ -34,6 +34,8 @@ def test_batch_commands(tickloom, lake, data_dir):
     assert "tendencia" in tickloom(f"forecast --lake {lake.root} --asset {LEAD_NAME} --trees 5 --exact-shift")
     assert f"|{lake.gold.read().count()}|" in tickloom(f"sql --lake {lake.root} 'SELECT count(*) AS n FROM silver'")
     assert "repeated_rows" in tickloom(f"audit --lake {lake.root} --pattern '*.json'")
+    tickloom(f"update --lake {lake.root}")
+    assert_matches_sql(lake.gold.read(), landing.TOPIC_TO_GOLD_SQL, data_dir)
     assert "source_files" in tickloom(f"compact --lake {lake.root}")
 
 
@@ -63,6 +65,8 @@ def test_streaming_commands(tickloom, spark, lake, data_dir):
     assert_matches_sql(spark.read.parquet(lake.path("monitor_cards")), live.LIVE_MONITOR_CARDS_SQL, data_dir)
     tickloom(f"stream latest-prices {following}")
     assert_matches_sql(spark.read.parquet(lake.path("latest_prices")), live.STREAM_LATEST_PRICE_SQL, data_dir)
+    tickloom(f"close-days {following} --disorder-minutes 0")
+    assert_matches_sql(spark.read.parquet(lake.path("closed_days")), live.STREAM_DAILY_CLOSE_SQL, data_dir)
 
     tickloom(f"query silver_to_gold {data_dir} --output {lake.gold.path}")
     tickloom(f"fit --lake {lake.root} --asset {LEAD_NAME} --trees 5")

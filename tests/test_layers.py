@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tickloom.operators.hourly import means_of_silver
 from tickloom.operators.layers import to_silver
 from tickloom.plans import compaction, incremental, rebuild
 from tickloom.plans.rebuild import LayerCounts, RowCountError
+from tickloom.plans.update import update_lake
 from tickloom.schemas import RAW
 from tickloom.sources.archive import Archive
 from tickloom.sources.locations import Location
@@ -164,6 +166,28 @@ def test_refreshed_means_equal_a_recomputation_however_often_applied(spark, lake
     assert {file.parent.name for file in before - data_files(means.path)} == {"day=2024-01-03"}
 
 
+@pytest.mark.parametrize("stop", [("append", 1), ("append", 2), ("append", 3), ("replace", 1), ("replace", 3)], ids=str)
+def test_an_update_is_completed_by_the_next_even_if_more_files_have_landed(lake, raw, stop):
+    assert update_lake(lake, raw) == LayerCounts(4, 3, 3)
+    Path(raw.path, "5.json").write_text(f"{json.dumps(tick('a', '10:30', 3.0))}\n{json.dumps(tick('', '11:00', 7.0))}")
+    with stopped_at(Table, *stop):
+        update_lake(lake, raw)
+    Path(raw.path, "6.json").write_text(json.dumps(tick("b", "00:00", 9.0, last_updated="bad")))
+
+    assert update_lake(lake, raw) == LayerCounts(7, 5, 5)
+    assert tuples_of(lake.gold.read(), "current_price") == [(None,), (1.0,), (3.0,), (3.0,), (9.0,)]
+    assert tuples_of(lake.hourly_means.read(), "name", "avg_price") == [("", 7.0), ("A", 2.0), ("B", 3.0), ("B", 9.0)]
+
+    files = data_files(lake.root)
+    update_lake(lake, raw)
+    assert data_files(lake.root) == files
+
+
+def test_an_update_after_a_rebuild_adds_nothing_twice(lake, raw):
+    update_lake(lake, raw)
+    assert rebuild.rebuild_layers(lake, raw.rows()) == update_lake(lake, raw)
+
+
 def test_compaction_keeps_every_row_and_replaces_its_last_output(spark, lake, raw):
     target, lines = lake.path("compacted"), tuples_of(raw.lines())
     compaction.compact(raw.lines(), target, rows_per_file=1)

@@ -88,12 +88,13 @@ def test_census_tells_types_apart_and_counts_a_repeated_name_once(spark):
     ]
 
 
-def test_a_kafka_consumer_starts_from_the_earliest_message_unless_told_otherwise():
-    assert KafkaTopic("broker:9092", "quotes").read_options() == {
+def test_a_kafka_consumer_starts_from_the_earliest_message_unless_told_otherwise(spark):
+    assert KafkaTopic("broker:9092", "quotes").read_options(spark) == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "quotes",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     late_starter = KafkaTopic("broker:9092", "quotes", {"startingOffsets": "latest"})
-    assert late_starter.read_options()["startingOffsets"] == "latest"
+    assert late_starter.read_options(spark)["startingOffsets"] == "latest"
     assert late_starter.write_options()["topic"] == "quotes"

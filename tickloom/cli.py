@@ -14,6 +14,7 @@ from tickloom.functions.times import MINUTE
 from tickloom.operators.history import MONITOR_HISTORY
 from tickloom.plans import adhoc, compaction, incremental, messages, rebuild
 from tickloom.plans.lake import Lake
+from tickloom.plans.update import update_lake
 from tickloom.queries.catalog import QUERIES
 from tickloom.schemas import RESPONSE, WATCHED_ASSET
 from tickloom.session import build_session
@@ -103,6 +104,11 @@ def run_batch(spark: SparkSession, args: Namespace) -> DataFrame:
     return rebuild.rebuild_and_forecast(_lake(spark, args), args.asset, _raw(spark, args).rows(), _forest(args))
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Bring bronze, silver, gold and the hourly means up to date with the new raw files."""
+    update_lake(_lake(spark, args), _raw(spark, args))
+
+
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild bronze, silver and gold, and account for every raw line."""
     return rebuild.audited_rebuild(_lake(spark, args), _raw(spark, args).lines())
@@ -195,6 +201,7 @@ def build_parser() -> ArgumentParser:
         "--exact-shift", action="store_true", help="use the true third lag instead of repeating the second"
     )
     command(run_batch, lake, raw, asset, forest, output)
+    command(update, lake, raw)
     command(audit, lake, raw, output)
     command(compact, lake, raw, output).add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
     command(sql, lake, output).add_argument("text", help="a Spark SQL query")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import is_among
-from tickloom.functions.times import label_date, parse_instant, utc_date
+from tickloom.functions.times import epoch_hour, label_date, label_hour, parse_instant, utc_date
 from tickloom.operators.hourly import means_of_silver, refreshed_means
 from tickloom.operators.layers import UPDATED, match_ticks, silver_changes, to_bronze, to_gold, unseen_ticks
 from tickloom.plans.rebuild import RowCountError
@@ -42,11 +42,16 @@ def load_new_files(
 
 def merge_into_silver(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> DataFrame:
     """Inserts the ticks that silver lacks and fills in its missing prices. Returns those rows with their ``action``."""
-    changes = materialize(silver_changes(bronze, _on_days_of(bronze, silver.read_for_update()), clock))
+    changes = pending_changes(bronze, silver, clock)
     apply_changes(silver, changes)
     return changes
 
 
+def pending_changes(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> DataFrame:
+    """The rows that a merge would write. They are stored, since they can no longer be worked out once it has begun."""
+    return materialize(silver_changes(bronze, _on_days_of(bronze, silver.read_for_update()), clock))
+
+
 def apply_changes(silver: Table, changes: DataFrame) -> None:
     """Writes stored inserts and updates to a silver table. Only the days that have an update are rewritten."""
     days = distinct_values(changes.where(F.col("action") == UPDATED), "last_updated_date")
@@ -72,7 +77,7 @@ def append_to_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> None:
 
 def rebuild_hourly_means(silver: DataFrame, means: Table) -> None:
     """Overwrites the table of hourly means."""
-    means.overwrite(with_day(means_of_silver(silver)))
+    means.overwrite(_with_day(means_of_silver(silver)))
 
 
 def refresh_hourly_means(bronze: DataFrame, silver: DataFrame, means: Table) -> DataFrame:
@@ -82,11 +87,21 @@ def refresh_hourly_means(bronze: DataFrame, silver: DataFrame, means: Table) ->
     """
     stored = _on_days_of(bronze, silver)
     refreshed = materialize(refreshed_means(stored, unseen_ticks(bronze, stored)))
-    means.upsert(with_day(refreshed), ["name", "date_hour_ref"])
+    means.upsert(_with_day(refreshed), ["name", "date_hour_ref"])
     return refreshed
 
 
-def with_day(means: DataFrame) -> DataFrame:
+def recompute_hours(ticks: DataFrame, silver: DataFrame, means: Table) -> None:
+    """Replaces the means of every hour in which ``ticks`` lie with those of ``silver``, which already has the ticks."""
+    hour = epoch_hour("last_updated")
+    touched = ticks.select(hour.alias("hour"), utc_date("last_updated").alias("day")).distinct().collect()
+    hours, days = {row.hour for row in touched}, {row.day for row in touched}
+    fresh = means_of_silver(silver.where(is_among("last_updated_date", days) & is_among(hour, hours)))
+    others = means.read_for_update().where(is_among("day", days) & ~is_among(label_hour("date_hour_ref"), hours))
+    means.replace(_with_day(fresh).unionByName(others))
+
+
+def _with_day(means: DataFrame) -> DataFrame:
     """Adds the column by which hourly means are partitioned."""
     return means.withColumn("day", label_date("date_hour_ref"))
 

@@ -95,6 +95,6 @@ def audited_rebuild(lake: Lake, lines: DataFrame | None = None) -> DataFrame:
 
 def stored_rows(table: Table) -> int:
     """Counts, and logs, the rows that the table holds."""
-    count = table.read().count()
+    count = table.read_or_empty().count()
     log.info("%s now holds %d rows", table.path, count)
     return count

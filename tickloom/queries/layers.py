@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tickloom.operators.layers import INSERTED, KEPT, UPDATED, match_ticks, preview_gold, to_gold
 from tickloom.plans import adhoc, incremental, rebuild
 from tickloom.plans.lake import Lake
+from tickloom.plans.update import update_lake
 from tickloom.queries import sql_parts as sql
 from tickloom.schemas import RAW, TICK_KEY
-from tickloom.sources.archive import Archive
+from tickloom.sources.archive import Archive, replay_in_time_order
 from tickloom.sources.scratch import materialize
+from tickloom.streaming.landing import land
+from tickloom.streaming.running import DRAIN
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +140,21 @@ HOURLY_MEAN_LATE_REFRESH_SQL = f"""
 """
 
 
+def lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follows the topic in two runs of the landing and the incremental update. Returns each hour's number of ticks."""
+    lake = Lake.scratch(spark)
+    for topic in replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices=2):
+        land(topic, lake.raw, lake.checkpoint("landing"), DRAIN)
+        update_lake(lake)
+    return lake.hourly_means.read_or_empty().select("name", "date_hour_ref", "ticks")
+
+
+LAKE_UPDATE_SQL = f"""
+    SELECT name, {sql.HOUR_LABEL} AS date_hour_ref, count(*) AS ticks
+    FROM {sql.distinct_ticks(sql.DECODED)} GROUP BY ALL
+"""
+
+
 def latest_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recently ingested rows, asked for in SQL on a view of bronze."""
     return adhoc.run_sql(spark, adhoc.LATEST_INGESTED, bronze=Archive(spark, data_dir).bronze())

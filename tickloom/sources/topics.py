@@ -27,21 +27,26 @@ class KafkaTopic:
 
     in_offset_order = True
 
-    def read_options(self) -> dict[str, str]:
-        """A new consumer starts from the earliest retained message; a checkpoint takes precedence over that."""
-        defaults = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return {**defaults, **(self.options or {})}
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """A new consumer starts from the earliest retained message, and splits busy partitions over all cores."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **(self.options or {}),
+        }
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **(self.options or {})}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
-        return spark.read.format("kafka").options(**self.read_options()).load().select(MESSAGE.names)
+        return spark.read.format("kafka").options(**self.read_options(spark)).load().select(MESSAGE.names)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All retained messages and those to come."""
-        return spark.readStream.format("kafka").options(**self.read_options()).load().select(MESSAGE.names)
+        return spark.readStream.format("kafka").options(**self.read_options(spark)).load().select(MESSAGE.names)
 
     def publish(self, messages: DataFrame) -> None:
         """Sends each row's ``value`` without a key."""

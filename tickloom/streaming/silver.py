@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from tickloom.forecast.features import with_lags
 from tickloom.forecast.forest import predict
-from tickloom.functions.expressions import is_among, nulls_last
-from tickloom.functions.times import epoch_hour, label_hour
-from tickloom.operators.hourly import means_of_silver
+from tickloom.functions.expressions import nulls_last
 from tickloom.operators.layers import INSERTED, UPDATED, distinct_ticks, match_ticks, require_key, with_silver_columns
 from tickloom.operators.selection import select_assets, timed
 from tickloom.operators.snapshots import decode_messages
-from tickloom.plans.incremental import apply_changes, with_day
+from tickloom.plans.incremental import apply_changes, recompute_hours
 from tickloom.schemas import DOUBLE, HOURLY_MEANS, INSTANT, INT, LONG, PRECEDENCE, SILVER, TEXT, TICK_KEY, record
 from tickloom.sources.scratch import cached, materialized
 from tickloom.sources.tables import Table
@@ -79,15 +77,9 @@ class LiveHourlyMeans(TableJob):
         return self.lake.table(self.name, HOURLY_MEANS, partition_by="day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = epoch_hour("last_updated")
         with cached(timed(batch_ticks(batch))) as ticks:
             self.ticks.merge(ticks)
-            touched = ticks.select(hour.alias("hour"), "last_updated_date").distinct().collect()
-        hours, days = {row.hour for row in touched}, {row.last_updated_date for row in touched}
-        remembered = self.ticks.table.read().where(is_among("last_updated_date", days) & is_among(hour, hours))
-        stored = self.table.read_for_update().where(is_among("day", days))
-        other_hours = stored.where(~is_among(label_hour("date_hour_ref"), hours))
-        self.table.replace(with_day(means_of_silver(remembered)).unionByName(other_hours))
+            recompute_hours(ticks, self.ticks.table.read(), self.table)
 
 
 @dataclass(frozen=True)
