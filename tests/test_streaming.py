@@ -69,6 +69,13 @@ def test_the_monitor_keeps_and_shows_only_the_last_ticks_of_all_assets(spark, la
     assert tuples_of(job.charts.read(), "point", "last_updated") == [(1, at("09:10")), (2, at("09:05"))]
 
 
+def test_the_monitor_looks_further_back_when_the_newest_messages_hold_no_ticks(spark, lake):
+    job = LiveMonitor(lake, frame(spark, WATCHED_ASSET, [{"id": "a"}]), size=2)
+    older = [message(minute, f"10:0{minute}", tick("a", "09:00", float(minute))) for minute in (1, 2, 3)]
+    job.apply(messages(spark, *older, message(4, "10:04", []), message(5, "10:05", None)), batch_id=0)
+    assert tuples_of(job.charts.read(), "point", "current_price") == [(1, 2.0), (2, 3.0)]
+
+
 def test_the_daily_change_takes_late_ticks_but_never_goes_back_a_day(lake):
     job = DailyChange(lake)
     for sent, time, price, expected in [

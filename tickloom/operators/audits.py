@@ -81,9 +81,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, _ID_ONLY).withColumn("kind", kind).drop("record")
 
 
-def committed(lines: DataFrame, commits: DataFrame) -> DataFrame:
-    """The lines of the files that the landing committed."""
-    return lines.join(commits, "file_name", "left_semi")
+def committed(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    """The rows of the files that the landing committed, each of which ``commits`` lists once."""
+    return rows.join(commits.select("file_name"), "file_name")
 
 
 def file_states(lines: DataFrame, commits: DataFrame) -> DataFrame:
@@ -104,12 +104,12 @@ def file_states(lines: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def landing_mismatches(messages: DataFrame, committed_lines: DataFrame) -> DataFrame:
-    """The messages that were landed as more or fewer rows than they have ticks.
+def landing_mismatches(messages: DataFrame, lines: DataFrame, commits: DataFrame) -> DataFrame:
+    """The messages that have more or fewer committed lines than they have ticks.
 
     Only messages within the offsets landed from their partition are due, and only those are decoded.
     """
-    rows = raw_rows(committed_lines, MESSAGE_KEY).dropna()
+    rows = committed(raw_rows(lines, MESSAGE_KEY, keep=["file_name"]).dropna(), commits)
     landed = materialize(rows.groupBy(*MESSAGE_KEY).agg(F.count("*").alias("landed_rows")))
     due = landed.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     ticks = F.coalesce(F.array_size(snapshot_elements(utf8_text("value"), _ID_ONLY)), F.lit(0))

@@ -117,7 +117,7 @@ LANDING_FILE_AUDIT_SQL = rf"""
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages that the landing lost, cut short or wrote more than once."""
     archive = Archive(spark, data_dir)
-    return landing_mismatches(archive.messages(), committed(archive.landed_lines(), archive.landing_commits()))
+    return landing_mismatches(archive.messages(), archive.landed_lines(), archive.landing_commits())
 
 
 LANDING_RECONCILIATION_SQL = f"""
