@@ -115,6 +115,14 @@ def test_the_latest_price_is_not_set_back(lake):
     assert tuples_of(job.table.read(), "id", "current_price") == [("a", 1.0), ("b", 0.0)]
 
 
+def test_of_prices_for_one_instant_the_first_sent_is_the_latest_price_whenever_it_arrives(lake):
+    job = LatestPrices(lake)
+    feed(job, "10:02", tick("a", "09:00", 1.0))
+    feed(job, "10:01", tick("a", "09:00", 3.0), tick("a", "09:00", 2.0))
+    feed(job, "10:03", tick("a", "09:00", 4.0))
+    assert tuples_of(job.table.read(), "current_price", "kafka_timestamp") == [(3.0, at("10:01"))]
+
+
 def test_live_silver_rewrites_nothing_for_new_or_repeated_ticks(lake):
     job = LiveSilver(lake)
     feed(job, "10:00", tick("a", "09:00", 1.0))

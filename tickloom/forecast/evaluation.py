@@ -71,9 +71,11 @@ def tune(
     with training_set(rows.where(is_train)) as training, ThreadPoolExecutor() as pool:
         if not training:
             return local_rows(spark, [], schema)
-        fit = inheritable_thread_target(spark)(training.fit)
-        fitted = pool.map(fit, [replace(settings, trees=size, depth=depth) for size, depth in grid])
-        models = dict(zip(grid, fitted))
+        fits = [
+            pool.submit(inheritable_thread_target(spark)(training.fit), replace(settings, trees=size, depth=depth))
+            for size, depth in grid
+        ]
+        models = {candidate: fit.result() for candidate, fit in zip(grid, fits)}
 
     scored = [
         predict(model, rows).withColumns({"trees": F.lit(size), "depth": F.lit(depth)})

@@ -114,6 +114,7 @@ def landing_mismatches(messages: DataFrame, lines: DataFrame, commits: DataFrame
     due = landed.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     ticks = F.coalesce(F.array_size(snapshot_elements(utf8_text("value"), _ID_ONLY)), F.lit(0))
     expected, found = F.col("expected_rows"), F.col("landed_rows")
+    # Stored, the one row for each partition is known to be small, so Spark need not shuffle the messages to join it.
     return (
         messages.join(materialize(due), ["topic", "partition"])
         .where(F.col("offset").between(F.col("first"), F.col("last")))

@@ -159,5 +159,5 @@ def _means(hours: GroupedData) -> DataFrame:
     return hours.agg(F.avg(price).alias("avg_price"), F.count("*").alias("ticks"), F.count(price).alias("priced_ticks"))
 
 
-def _label(hour: str = "hour") -> Column:
-    return hour_label(hour).alias("date_hour_ref")
+def _label() -> Column:
+    return hour_label("hour").alias("date_hour_ref")

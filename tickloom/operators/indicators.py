@@ -117,6 +117,7 @@ def hourly_returns(silver: DataFrame) -> DataFrame:
 
 def correlation_with_watched(silver: DataFrame, watch_list: DataFrame, min_hours: int = 24) -> DataFrame:
     """The correlation and beta of every asset's hourly returns against each watched asset's, over shared hours."""
+    # The join repeats each return once for every watched asset, of which there are as many as fit on a screen.
     watched = hourly_returns(on_watch_list(silver, watch_list)).toDF("watched_id", "hour", "watched_gain")
     gain, watched_gain = F.col("gain"), F.col("watched_gain")
 
