@@ -11,6 +11,7 @@ from tests.compare import data_files, tuples_of
 from tests.failures import stopped_at
 from tickloom.forecast.next_hour import store_model
 from tickloom.operators.layers import to_gold
+from tickloom.plans.lake import Lake
 from tickloom.schemas import WATCHED_ASSET
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FileTopic
@@ -57,6 +58,14 @@ def test_replayed_batches_and_batches_without_ticks_change_nothing(lake, kind):
     assert tuples_of(job.table.read()) == before
 
 
+@pytest.mark.parametrize("kind", [DailyClose, FeedSessions])
+def test_jobs_that_would_count_twice_refuse_to_start_without_their_checkpoint(lake, kind, monkeypatch):
+    feed(kind(lake), "10:00", tick("a", "09:00", 1.0))
+    monkeypatch.setattr(Lake, "checkpoint", lambda self, stream: self.path(f"elsewhere/{stream}"))
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        restart(kind(lake))
+
+
 def test_the_monitor_keeps_and_shows_only_the_last_ticks_of_all_assets(spark, lake):
     job = LiveMonitor(lake, frame(spark, WATCHED_ASSET, [{"id": "a", "slot": 1, "color": "#010203"}]), size=4)
     feed(job, "10:00", tick("a", "09:00", 1.0), tick("a", "09:10", 2.0))

@@ -64,6 +64,9 @@ class DailyClose(StreamJob):
 
     def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
         """Starts one stream for each of the two tables."""
+        self.require_checkpoint(self.closed_days, "closed_days")
+        self.require_checkpoint(self.late_ticks, "late_ticks")
+
         # The watermark trails by one more millisecond, so that a day stays open until its close is strictly past.
         clocked = messages.withWatermark("timestamp", f"{self.disorder // 1000 + 1} milliseconds")
         day = utc_date("last_updated")

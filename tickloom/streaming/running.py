@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.plans.lake import Lake
+from tickloom.sources.locations import Location
+from tickloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,11 @@ class StreamJob(ABC):
         """Runs the job until its streams have ended."""
         await_all(self.start(messages, trigger))
 
+    def require_checkpoint(self, table: Table, checkpoint: str) -> None:
+        """Refuses to go on with a table whose checkpoint is gone, for jobs that reading the topic again would spoil."""
+        if table.exists() and not Location(self.lake.spark, self.lake.checkpoint(checkpoint)).exists():
+            raise FileNotFoundError(f"{table.path} has lost its checkpoint; restore that or start in a new lake")
+
 
 class TableJob(StreamJob):
     """A job that applies every micro-batch to stored tables. Its checkpoint is called ``name``."""

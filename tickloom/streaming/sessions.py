@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import HOUR
 from tickloom.operators.sessions import join_spans, tick_spans
@@ -11,7 +12,7 @@ from tickloom.operators.snapshots import usable_ticks
 from tickloom.schemas import DATE, INSTANT, LONG, TEXT, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
-from tickloom.streaming.running import TableJob
+from tickloom.streaming.running import LIVE, TableJob, Trigger
 
 _SPAN = record(id=TEXT, day=DATE, first_tick=INSTANT, last_tick=INSTANT, ticks=LONG, batch_id=LONG)
 
@@ -32,6 +33,10 @@ class FeedSessions(TableJob):
     def table(self) -> Table:
         return self.lake.table(self.name, _SPAN, partition_by="day")
 
+    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
+        self.require_checkpoint(self.table, self.name)
+        return super().start(messages, trigger)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Stored rows carry the last batch counted in them, so a batch that comes again is not counted twice."""
         with cached(tick_spans(usable_ticks(batch), self.silence)) as new:
