@@ -108,10 +108,10 @@ def hashed_ngrams(texts: Sequence[str], hash_bits: int) -> tuple[np.ndarray, np.
     owners = np.concatenate([tokens.owners, tokens.owners[firsts], tokens.owners[echoes], np.arange(len(texts))])
     cells, counts = np.unique(owners << hash_bits | features, return_counts=True)
     owners, features = cells >> hash_bits, cells & (2**hash_bits - 1)
-    values = counts / np.sqrt(np.bincount(owners, counts**2))[owners]
-    starts = np.flatnonzero(features == _BIAS)
-    values[starts] = 1
-    return np.append(starts, len(features)), features, values
+    is_ngram = features != _BIAS
+    lengths = np.sqrt(np.bincount(owners, counts**2 * is_ngram))
+    values = np.divide(counts, lengths[owners], out=np.ones(len(counts)), where=is_ngram)
+    return np.append(np.flatnonzero(~is_ngram), len(features)), features, values
 
 
 def _learn_shards(examples: DataFrame, state: np.ndarray, settings: Ftrl) -> DataFrame:
