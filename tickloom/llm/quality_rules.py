@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import bind, evaluate_once
+from tickloom.functions.expressions import bind, evaluate_once, named
 from tickloom.llm.tasks import spare_name
 
-_SPACES = r"[\x20\x09-\x0D]"
-_VISIBLE = r"[^\x20\x09-\x0D]"
+# In Java's patterns this is ASCII white space only.
+_SPACE = r"\s"
 _SYMBOLS = r"[#*$%&|<>]"
 
 # Log ratios are whole millionths, so that their sums are exact and no verdict depends on the order of additions.
@@ -33,7 +33,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    buckets: int = 2**15
+    hash_bits: int = 15
     margin: float = 0.1
     deviations: float = 3.0
     max_broadcast_ids: int = 2_000_000
@@ -83,15 +83,19 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, rules: Rules) -> LikelihoodR
     flags = ids.distinct().withColumn("is_trusted", F.lit(1))
     flags = F.broadcast(flags) if ids.count() <= rules.max_broadcast_ids else flags
     flagged = docs.select("doc_id", "text").join(flags, "doc_id", "left")
-    buckets = bind(_word_hashes(), lambda words: _ngram_buckets(words, rules.buckets))
-    ngrams = flagged.select("is_trusted", F.explode_outer(buckets).alias("bucket"))
-    counts = ngrams.groupBy("bucket").agg(F.count("bucket").alias("raw"), F.count("is_trusted").alias("good"))
+    # With a row for each word, and no lambda, the whole count is compiled into one loop.
+    words = flagged.select("is_trusted", _words().alias("words")).select("*", F.posexplode_outer("words"))
+    word, following = F.col("col"), F.get("words", F.col("pos") + 1)
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in (word, following)]
+    ngrams = words.select("is_trusted", F.explode(F.array(hashes[0], _extended(*hashes))).alias("ngram"))
+    by_bucket = ngrams.groupBy(_bucket(F.col("ngram"), rules).alias("bucket"))
+    counts = by_bucket.agg(F.count("ngram").alias("raw"), F.count("is_trusted").alias("good"))
 
     raw, good, everything = F.col("raw"), F.col("good"), Window.partitionBy()
     raw_total, good_total = F.sum(raw).over(everything), F.sum(good).over(everything)
 
     def log_ratio(count: Column) -> Column:
-        return F.log((count / raw * raw_total + rules.buckets) / (good_total + rules.buckets))
+        return F.log((count / raw * raw_total + 2**rules.hash_bits) / (good_total + 2**rules.hash_bits))
 
     ratios = counts.where(raw > 0).withColumns(
         {
@@ -110,76 +114,86 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, rules: Rules) -> LikelihoodR
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: Rules, verdict: str, with_measures: bool) -> DataFrame:
-    """Adds the struct ``verdict``. Each step is a column of its own, so that Spark computes it once for each row."""
+    """Adds the struct ``verdict``. Each array is a column of its own, so that Spark computes it once for each row."""
     model = fit_ratios(docs, trusted, rules)
     table = F.from_json(F.lit(model.by_bucket), "array<int>")
-    words, windows = spare_name(docs, "words"), spare_name(docs, "windows")
-    hashed = docs.withColumn(words, _word_hashes()).withColumn(windows, _sorted_windows(F.col(words)))
-    total = F.aggregate(
-        _ngram_buckets(F.col(words), rules.buckets),
-        F.lit(0).cast("long"),
-        lambda so_far, bucket: so_far + F.get(table, bucket),
-    )
-    counted = F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        _repeated_words(F.col(windows)).alias("n_repeat_words"),
-        total.alias("total"),
-    )
-    rows = hashed.withColumn(verdict, counted).drop(words, windows).withColumn(verdict, evaluate_once(F.col(verdict)))
+    working = [spare_name(docs, name) for name in ("words", "unigrams", "bigrams", "trigrams", "windows")]
+    words, unigrams, bigrams, trigrams, windows = map(F.col, working)
+    steps = [
+        _words(),
+        F.transform(words, lambda word: F.xxhash64(word)),
+        _longer_runs(unigrams, unigrams, 2),
+        _longer_runs(bigrams, unigrams, 3),
+        _sorted_if_repeating(trigrams),
+    ]
+    for name, step in zip(working, steps):
+        docs = docs.withColumn(name, step)
+
+    ngrams, zero = F.concat(unigrams, bigrams), F.lit(0).cast("long")
+    counts = {
+        "n_words": F.size(words),
+        "n_repeat_words": _repeated_words(windows),
+        "total": F.aggregate(ngrams, zero, lambda so_far, ngram: so_far + F.get(table, _bucket(ngram, rules))),
+        **(_character_measures(words) if with_measures else {}),
+    }
+    counted = F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
+    rows = docs.withColumn(verdict, counted).drop(*working).withColumn(verdict, evaluate_once(F.col(verdict)))
 
-    n_words, n_repeat_words, total = (F.col(verdict)[name] for name in ("n_words", "n_repeat_words", "total"))
+    found = {name: F.col(verdict)[name] for name in counts}
+    n_words, n_repeat_words = found["n_words"], found["n_repeat_words"]
     n_ngrams = F.greatest(2 * n_words - 1, F.lit(1))
-    log_ratio = total / n_ngrams / _UNITS
+    log_ratio = found["total"] / n_ngrams / _UNITS
     bar = model.mean - rules.margin - rules.deviations * model.spread / F.sqrt(n_ngrams)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
-    fields = {"base_failed": base_failed, "kept": ~base_failed & (log_ratio >= bar), "log_ratio": log_ratio}
-    if with_measures:
-        fields |= {"n_words": n_words, "n_repeat_words": n_repeat_words, **_character_measures()}
-    return rows.withColumn(verdict, F.struct(*(value.alias(name) for name, value in fields.items())))
+    found |= {"base_failed": base_failed, "kept": ~base_failed & (log_ratio >= bar), "log_ratio": log_ratio}
+    return rows.withColumn(verdict, F.struct(*named(found)))
 
 
 def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _word_hashes() -> Column:
-    return F.transform(F.array_remove(F.split(_text(), _SPACES), ""), lambda word: F.xxhash64(word))
+def _words() -> Column:
+    return F.array_remove(F.split(_text(), _SPACE), "")
 
 
-def _character_measures() -> dict[str, Column]:
-    lines = F.filter(F.split(_text(), "\n"), lambda line: line.rlike(_VISIBLE))
-    measures = {
-        "word_chars": F.length(F.regexp_replace(_text(), _SPACES, "")),
+def _character_measures(words: Column) -> dict[str, Column]:
+    lines = F.filter(F.split(_text(), "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+    return {
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(_text(), F.lit(_SYMBOLS)),
         "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
     }
-    return {name: value.cast("long") for name, value in measures.items()}
 
 
-def _runs(words: Column, length: int) -> Column:
-    """The hash of each run of ``length`` words."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
-    return F.transform(firsts, lambda word, place: F.xxhash64(word, *(words[place + n] for n in range(1, length))))
+def _extended(run: Column, word: Column) -> Column:
+    """The hash of a run of words followed by one more, from the 64-bit hashes of both."""
+    return F.shiftleft(run, 1).bitwiseXOR(word)
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    return F.transform(F.concat(words, _runs(words, 2)), lambda value: F.pmod(value, F.lit(buckets)).cast("int"))
+def _bucket(ngram: Column, rules: Rules) -> Column:
+    return F.shiftrightunsigned(ngram, 64 - rules.hash_bits).cast("int")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The ``hash`` and ``place`` of each three-word window, with equal windows next to each other."""
-    return F.sort_array(F.transform(_runs(words, 3), lambda value, n: F.struct(value.alias("hash"), n.alias("place"))))
+def _longer_runs(runs: Column, unigrams: Column, length: int) -> Column:
+    """The hashes of all runs of ``length`` words, from those of the ``runs`` that are one shorter."""
+    count = F.greatest(F.size(runs) - 1, F.lit(0))
+    return F.zip_with(F.slice(runs, 1, count), F.slice(unigrams, length, count), _extended)
 
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, n: Column) -> Column:
-        return window["hash"].isin(F.get(windows, n - 1)["hash"], F.get(windows, n + 1)["hash"])
+def _sorted_if_repeating(trigrams: Column) -> Column:
+    """Each trigram's ``hash`` and ``place``, with equal ones side by side; null if none occurs twice."""
+    placed = F.arrays_zip(trigrams.alias("hash"), F.sequence(F.lit(1), F.size(trigrams)).alias("place"))
+    return F.when(F.size(F.array_distinct(trigrams)) < F.size(trigrams), F.sort_array(placed))
+
 
-    def covered(places: Column) -> Column:
-        return F.transform(places, lambda place, n: F.least(F.get(places, n + 1) - place, F.lit(3)))
+def _repeated_words(windows: Column) -> Column:
+    def words_of_twins(window: Column, following: Column) -> Column:
+        places = [twin["place"] + offset for twin in (window, following) for offset in range(3)]
+        return F.when(window["hash"] == following["hash"], F.array(*places)).otherwise(F.array())
 
-    places = F.sort_array(F.filter(windows, has_twin)["place"])
-    return F.aggregate(bind(places, covered), F.lit(0).cast("long"), lambda so_far, words: so_far + words)
+    covered = F.flatten(F.zip_with(windows, F.slice(windows, 2, F.size(windows)), words_of_twins))
+    return F.when(windows.isNull(), 0).otherwise(F.size(F.array_distinct(covered)))
 
 
 def _dense(entries: Column) -> Column:
