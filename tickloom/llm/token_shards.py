@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.llm.tasks import share, ship_library, text_slices
-from tickloom.llm.tokenizer import BATCH_BYTES, Encoder
+from tickloom.llm.tokenizer import BATCH_BYTES, Encoder, cut_bytes
 from tickloom.llm.wavelet import WaveletMatrix
 from tickloom.schemas import BYTES, LONG, record
 
@@ -39,6 +39,14 @@ _SHARD = record(
     record(doc_ids=ArrayType(LONG), ends=ArrayType(LONG), alphabet=BYTES, planes=BYTES, ranks=BYTES),
 )
 
+# Bit-planes have no repeated strings to search for, so the fastest level compresses them as well as any.
+_FILE_OPTIONS = {
+    "maxRecordsPerFile": "1",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -92,17 +100,15 @@ class TokenShards:
 
         keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
         ordered = keyed.orderBy("doc_id", "tie").drop("tie")
-        writer = ordered.mapInArrow(build, _SHARD).write.option("parquet.enable.dictionary", "false")
-        writer.options(maxRecordsPerFile=1, compression="zstd").parquet(self.path)
+        ordered.mapInArrow(build, _SHARD).write.options(**_FILE_OPTIONS).parquet(self.path)
         return self
 
     def documents(self) -> DataFrame:
         """Every ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32-bit integers."""
 
         def read(shard: Shard) -> Iterator[tuple]:
-            buffers = [None, pa.py_buffer((4 * shard.bounds).astype(np.int32)), pa.py_buffer(shard.tokens.decode())]
-            ids = pa.Array.from_buffers(pa.binary(), len(shard.doc_ids), buffers)
-            yield shard.doc_ids, shard.start + shard.bounds[:-1], np.diff(shard.bounds), ids
+            lengths = np.diff(shard.bounds)
+            yield shard.doc_ids, shard.start + shard.bounds[:-1], lengths, cut_bytes(shard.tokens.decode(), lengths)
 
         return self._from_each(read, record(doc_id=LONG, start=LONG, n_tokens=LONG, ids=BYTES))
 

@@ -10,18 +10,18 @@ import os
 import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from tickloom.llm.tasks import SLICE_BYTES, slices
+from tickloom.llm.tasks import SLICE_BYTES, lists, slices
 
 # Each call goes through the remembered pre-tokens once, so it should be given about this much text.
-BATCH_BYTES = 2**24
+BATCH_BYTES = 20 * 2**20
 
 # Token ids are stored as a trainer maps them into memory: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -43,6 +43,11 @@ _SPACE, _LETTER, _DIGIT, _OTHER, _IRREGULAR = range(5)
 
 _UNITS = "utf-16-le"
 
+# A byte-level vocabulary writes a visible Latin-1 character as itself, and the other bytes from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = np.arange(256, dtype="<u2")
+_BYTE_SYMBOLS[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
+
 
 class Encoder:
     """Encodes exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does, without truncation or padding.
@@ -59,7 +64,7 @@ class Encoder:
         self._kinds, self._normal_forms = _character_tables(definition)
         self._memory_bytes = memory_bytes
         self._known = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: Sequence[str], end_id: int | None = None) -> list[np.ndarray]:
         """Each text's ids, followed by ``end_id`` if one is given."""
@@ -81,10 +86,10 @@ class Encoder:
         new = coded.dictionary[len(self._known) :]
         merged = [self._merge_anew(new[rows]) for rows in slices(pc.binary_length(new).to_numpy(), SLICE_BYTES)]
         known_ids = pa.concat_arrays([self._known_ids, *merged])
-        ids = known_ids.take(coded.indices[len(self._known) :])
+        ids = _as_lists(known_ids.take(coded.indices[len(self._known) :]))
 
         # Frequent pre-tokens turn up early, so it is the latest that are forgotten.
-        sizes = pc.binary_length(coded.dictionary).to_numpy() + 4 * known_ids.value_lengths().to_numpy() + 8
+        sizes = pc.binary_length(coded.dictionary).to_numpy() + pc.binary_length(known_ids).to_numpy() + 8
         kept = np.searchsorted(sizes.cumsum(), self._memory_bytes)
         self._known, self._known_ids = coded.dictionary[:kept], known_ids[:kept]
         return ids
@@ -104,30 +109,43 @@ class Encoder:
         edges = np.flatnonzero((np.diff(kinds, prepend=np.int8(_SPACE)) != 0) | (kinds == _DIGIT))
         runs = np.flatnonzero(kinds[edges])
         starts = edges[runs]
-        offsets = 2 * np.cumulative_sum(edges[runs + 1] - starts, dtype=np.int32, include_initial=True)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(normal.compress(visible))]
         counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-        return pa.Array.from_buffers(pa.binary(), len(starts), buffers), counts
+        return cut_bytes(normal.compress(visible), edges[runs + 1] - starts), counts
 
-    def _merge_anew(self, pre_tokens: pa.BinaryArray) -> pa.ListArray:
-        encoded = pre_tokens.to_pylist()
+    def _merge_anew(self, pre_tokens: pa.BinaryArray) -> pa.BinaryArray:
         lengths = pc.binary_length(pre_tokens).to_numpy() // 2
-        kinds = self._kinds[np.frombuffer(b"".join(encoded), "<u2")]
-        irregular = (np.maximum.reduceat(kinds, lengths.cumsum() - lengths) == _IRREGULAR).tolist()
-        words = [word.decode(_UNITS) for word in encoded]
-        spelt = iter(_byte_symbols([word for word, whole in zip(words, irregular) if not whole]))
-        encode, merge = self.library.encode, self.library.model.tokenize
-        ids = [
-            encode(word, add_special_tokens=False).ids if whole else [token.id for token in merge(next(spelt))]
-            for word, whole in zip(words, irregular)
-        ]
-        return pa.array(ids, self._known_ids.type)
-
-
-def _byte_symbols(words: Sequence[str]) -> list[str]:
-    """Words without spaces in the vocabulary's spelling, which has a symbol for each byte and "Ġ" for a space."""
-    ((joined, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ".join(words) + " ")
-    return joined.split("Ġ")[: len(words)]
+        units, ends = np.frombuffer(b"".join(pre_tokens.to_pylist()), "<u2"), lengths.cumsum()
+        irregular = np.maximum.reduceat(self._kinds[units], ends - lengths) == _IRREGULAR
+        regular_units = units.compress(~irregular.repeat(lengths))
+        spelt = iter(_spell(np.insert(regular_units, lengths[~irregular].cumsum(), ord(" "))))
+
+        merge, id_of, ids, bounds = self.library.model.tokenize, attrgetter("id"), [], [0]
+        for place, whole in enumerate(irregular.tolist()):
+            if whole:
+                ids += self.library.encode(pre_tokens[place].as_py().decode(_UNITS), add_special_tokens=False).ids
+            else:
+                ids += map(id_of, merge(next(spelt)))
+            bounds.append(len(ids))
+        return cut_bytes(np.array(ids, ID_TYPE), np.diff(bounds))
+
+
+def cut_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of consecutive runs of so many ``values``, without a copy."""
+    offsets = values.itemsize * np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _as_lists(ids: pa.BinaryArray) -> pa.ListArray:
+    """Ids are remembered as bytes because Arrow gathers those several times faster than lists."""
+    _, offsets, content = ids.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(ids) + 1) // ID_TYPE.itemsize
+    return lists(bounds, np.frombuffer(content, ID_TYPE, bounds[-1]))
+
+
+def _spell(units: np.ndarray) -> list[str]:
+    """Words that are separated by spaces, each in the vocabulary's symbols."""
+    symbols = _BYTE_SYMBOLS[np.frombuffer(units.tobytes().decode(_UNITS).encode(), np.uint8)]
+    return symbols.tobytes().decode(_UNITS).split(chr(_BYTE_SYMBOLS[ord(" ")]))
 
 
 @lru_cache(maxsize=4)
