@@ -6,6 +6,10 @@ if the block has them, and ``payload`` with the rest of the block as it was sent
 
 Predicates on headers are pushed down. A record that fails them is skipped after its headers, as is every block if the
 schema has neither ``http_head`` nor ``payload``. A damaged file fails the job, with its name.
+
+Spark 4.1 applies the predicates last pushed into a Python source to every scan of the same DataFrame, which would make
+a join of its responses with its revisits silently wrong. So pushdown needs the option ``pushDown``, and
+:func:`read_warc` sets that for a condition which all scans of its result share.
 """
 
 import operator
@@ -20,7 +24,8 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,11 +72,18 @@ def register(spark: SparkSession) -> None:
         spark.conf.set("spark.tickloom.warc.registered", "true")
 
 
-def read_warc(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
-    """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder. A missing header is null."""
+def read_warc(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, where: Column | str = "true", **options: str
+) -> DataFrame:
+    """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder, that meet a condition.
+
+    A missing header is null. ``where`` is pushed down; Spark applies any later filter itself, as it moves none past a
+    condition that depends on the partition.
+    """
     register(spark)
-    options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **options}
-    return spark.read.load(Location(spark, path).uri, "warc", schema, **options)
+    options = {"minPartitions": str(spark.sparkContext.defaultParallelism), "pushDown": "true", **options}
+    records = spark.read.load(Location(spark, path).uri, "warc", schema, **options)
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: str) -> None:
@@ -81,7 +93,7 @@ def write_warc(records: DataFrame, path: str, **options: str) -> None:
 
 
 class WarcSource(datasource.DataSource):
-    """Reading takes ``maxPartitionBytes`` and ``minPartitions``; writing ``maxFileBytes`` and ``gzipLevel``, 0 to 9."""
+    """Options: ``pushDown``, ``maxPartitionBytes``, ``minPartitions``; ``maxFileBytes``, ``gzipLevel`` (0 to 9)."""
 
     @classmethod
     def name(cls) -> str:
@@ -92,7 +104,7 @@ class WarcSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         sizes = self._number("maxPartitionBytes", 2**27), self._number("minPartitions", 1)
-        return WarcReader(self.options["path"], schema, *sizes)
+        return WarcReader(self.options["path"], schema, *sizes, self.options.get("pushDown") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -116,11 +128,12 @@ class WarcReader(datasource.DataSourceReader):
     schema: StructType
     max_partition_bytes: int
     min_partitions: int
+    push_down: bool
     filters: Sequence[datasource.Filter] = ()
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self.filters = [predicate for predicate in filters if _is_on_header(predicate)]
-        return [predicate for predicate in filters if not _is_on_header(predicate)]
+        self.filters = [predicate for predicate in filters if self.push_down and _is_on_header(predicate)]
+        return [predicate for predicate in filters if predicate not in self.filters]
 
     def partitions(self) -> list[Files]:
         """Whole files, grouped up to a size. A file is never split: no byte pattern marks a record's start for sure."""

@@ -71,7 +71,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` describe the full payload. For a response they are computed from the bytes
     read; a revisit has a null payload, and they come from its headers.
     """
-    records = read_warc(spark, path, _ARCHIVED_PAGE).where(F.col("warc_type").isin("response", "revisit"))
+    records = read_warc(spark, path, _ARCHIVED_PAGE, where=F.col("warc_type").isin("response", "revisit"))
     payload = F.when(F.col("warc_type") == "response", F.col("payload"))
     stated_bytes = F.regexp_extract("http_head", r"(?im)^Content-Length: *(\d+)", 1).try_cast("long")
     return records.select(
