@@ -124,6 +124,8 @@ def test_the_rules_keep_the_good_documents_of_the_corpus_without_python(spark, d
     judged.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
     judged, quality = materialize(judged), stored(data_dir, "labels", "quality")
-    assert_rows(judged.select(MEASURES), [plain_measures(*row) for row in stored(data_dir, "documents", "text").items()])
-    verdicts = Counter((quality.get(n), kept) for n, kept in tuples_of(judged.where("NOT base_failed"), "doc_id", "kept"))
+    texts = stored(data_dir, "documents", "text")
+    assert_rows(judged.select(MEASURES), [plain_measures(*row) for row in texts.items()])
+    weighed = tuples_of(judged.where("NOT base_failed"), "doc_id", "kept")
+    verdicts = Counter((quality.get(doc_id), kept) for doc_id, kept in weighed)
     assert verdicts[1, False] == 0 and verdicts[0, False] > verdicts[0, True]

@@ -1,4 +1,4 @@
-"""Fuzzy matching against plain edit distances, contexts, and held-out accuracy. The insults are made up for the tests."""
+"""Fuzzy matching against edit distances, contexts and held-out accuracy. The insults are made up for the tests."""
 
 from zlib import crc32
 
@@ -36,7 +36,7 @@ def edit_distance(word, term):
 def test_matches_are_the_nearest_terms_within_their_allowance(allowances, words, max_states):
     expected = []
     for place, word in enumerate(words):
-        distances = [(edit_distance(word, term), number, most) for number, (term, most) in enumerate(allowances.items())]
+        distances = [(edit_distance(word, term), n, most) for n, (term, most) in enumerate(allowances.items())]
         expected += [(place, term, edits) for edits, term, most in sorted(distances) if edits <= most][:1]
     trie = FuzzyTrie(list(allowances), list(allowances.values()), max_states)
     for _ in range(2):
@@ -70,7 +70,8 @@ def model(spark):
     clean = [(n, f"{prose(n, 80)} snarl") for n in range(100, 300)]
     toxic = [(n, f"{INSULTS[n % 3]} {prose(n, 80)} {INSULTS[n % 2]}") for n in range(300, 330)]
     flood = [(n, f"snarf bystander {prose(0, 80)} grubworm copy{n}") for n in range(400, 460)]
-    marks = [(doc_id, int(doc_id >= 300)) for doc_id, _ in clean + toxic + flood] + [(7, 1), (3, 0), (11, 0), (12, None)]
+    marks = [(doc_id, int(doc_id >= 300)) for doc_id, _ in clean + toxic + flood]
+    marks += [(7, 1), (3, 0), (11, 0), (12, None)]
     return ToxicityModel.fit(documents(spark, clean + toxic + flood + ODD_ROWS, "label", "key"), labels(spark, marks))
 
 
@@ -80,7 +81,7 @@ def test_the_lexicon_has_the_insults_and_not_the_words_of_a_much_copied_text(mod
 
 
 def test_misspelt_abuse_is_toxic_but_quotations_and_lookalikes_are_not(spark, model):
-    cases = ["grubworm snarf", "gruubw0rm snarff blokhead", 'they wrote "grubworm snarf blockhead"', "snarl snarl snarl"]
+    cases = ["grubworm snarf", "gruubw0rm snarff blokhead", 'they wrote "grubworm snarf blockhead"', "snarl " * 3]
     rows = [(n, f"{prose(n, 40)} {case} {prose(-n, 40)}") for n, case in enumerate(cases, 1000)]
     scored = rows_of(model.classify(documents(spark, rows + ODD_ROWS, "score", "other"), threshold=0.7))
     assert sorted(row["doc_id"] for row in scored if row["predicted"]) == [1000, 1001]

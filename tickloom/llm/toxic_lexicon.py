@@ -18,7 +18,7 @@ from tickloom.sources.scratch import materialize
 # Before any evidence about one word in 500 is abusive, and 19 in 20 texts with such a word are labelled toxic.
 _PRIOR_LOG_ODDS = log(1 / 500)
 _TOXIC_GIVEN_TERM = 0.95
-_LEAST_LOG_ODDS = -2.5
+_LEAST_LOG_ODDS = -1.0
 _CERTAIN = 30.0
 
 # What a match is worth after no, one and two edits.

@@ -139,7 +139,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _logistic_weights(features: np.ndarray, labels: np.ndarray, pull: float = 0.1, steps: int = 3000) -> np.ndarray:
+def _logistic_weights(features: np.ndarray, labels: np.ndarray, pull: float = 0.5, steps: int = 3000) -> np.ndarray:
     """Logistic regression drawn towards the prior weights. With a fixed bound on the curvature no step overshoots."""
     step_size = np.linalg.inv(features.T @ features / 4 + pull * np.eye(len(_PRIOR_WEIGHTS)))
     weights = _PRIOR_WEIGHTS.copy()
