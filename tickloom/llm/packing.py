@@ -106,5 +106,6 @@ def _ranked_by_length(pieces: DataFrame, rank: str) -> DataFrame:
     in_earlier_lanes = F.sum(size).over(Window.partitionBy("length").orderBy(lane)) - size
     lanes = dealt.groupBy("length", lane).agg(in_earlier_lanes.alias(earlier))
     in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy("doc_id", "piece")) - 1
-    ranked = dealt.withColumn(rank, in_lane).alias("pieces").join(lanes, ["length", lane])
+    same_lane = [F.col(f"pieces.{key}") == F.col(f"lanes.{key}") for key in ("length", lane)]
+    ranked = dealt.withColumn(rank, in_lane).alias("pieces").join(lanes.alias("lanes"), same_lane)
     return ranked.select("pieces.*", earlier).withColumn(rank, F.col(earlier) + F.col(rank)).drop(lane, earlier)
