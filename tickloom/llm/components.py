@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tasks import ship_library
+from tickloom.llm.tasks import materialize_and_count, ship_library
 from tickloom.llm.words import scramble
-from tickloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
@@ -23,9 +22,9 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     """
     spark = links.sparkSession
     ship_library(spark)
-    stars = materialize(links.select("node", "other"))
+    stars, size = materialize_and_count(links.select("node", "other"))
     # An odd number of parts makes a node's part depend on all its bits.
-    parts = max(spark.sparkContext.defaultParallelism, 2 * stars.count() // links_per_task) | 1
+    parts = max(spark.sparkContext.defaultParallelism, 2 * size // links_per_task) | 1
 
     def step(key: tuple[pa.Scalar, ...], touching: pa.Table) -> pa.Table:
         return pa.table(relink(touching["node"].to_numpy(), touching["other"].to_numpy(), key[0].as_py(), parts))
@@ -34,8 +33,9 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     while True:
         dealt = stars.where("node != other").select("node", "other", F.explode(touched_parts).alias("part"))
         by_part = dealt.repartition(parts, "part").groupBy("part")
-        stars = materialize(by_part.applyInArrow(step, "node long, other long, root long, own boolean, new boolean"))
-        if not stars.where("new").count():
+        relinked = by_part.applyInArrow(step, "node long, other long, root long, own boolean, new boolean")
+        stars, changes = materialize_and_count(relinked, "new")
+        if not changes:
             return stars.where("own").select("node", "root")
 
 

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from tickloom.functions.expressions import nulls_last
 from tickloom.llm.components import connected_components, unite
 from tickloom.llm.gray_index import GrayIndex
-from tickloom.llm.tasks import spare_name, text_function
+from tickloom.llm.tasks import materialize_and_count, spare_name, text_function
 from tickloom.schemas import LONG
 from tickloom.session import shuffle_tasks
 from tickloom.sources.scratch import materialize
@@ -115,25 +115,29 @@ def _in_cells(distinct: DataFrame, max_distance: int, limit: int) -> DataFrame:
     cell = ["mask", "pattern"]
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     is_crowded = (F.col("members") > limit) & (F.bit_count("varying") > max_distance)
-    rows = _divided(distinct, F.lit(0).cast("long"), F.lit(-1).cast("long"), max_distance + 1)
-    placed = []
+    parts = max_distance + 1
+    first_masks = np.array([sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)], np.uint64)
+    rows, placed = _under_masks(distinct, F.lit(first_masks.view(np.int64).tolist())), []
     while True:
         cells = rows.groupBy(cell).agg(F.count("*").alias("members"), varying.alias("varying"))
-        crowded = materialize(cells.where(is_crowded))
-        if not crowded.count():
+        crowded, count = materialize_and_count(cells.where(is_crowded).withColumn("finer", _finer_masks(parts)))
+        if not count:
             return reduce(lambda some, others: some.unionByName(others), placed, rows)
         placed.append(rows.join(crowded, cell, "left_anti"))
-        rows = materialize(_divided(rows.join(crowded, cell), F.col("mask"), F.col("varying"), max_distance + 1))
+        rows = materialize(_under_masks(rows.join(crowded, cell), F.col("finer")))
 
 
-def _divided(rows: DataFrame, mask: Column, varying: Column, parts: int) -> DataFrame:
-    """Each row once for every part of the ``varying`` bits, with that part added to its mask."""
-    single_bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)))
-    bits = F.filter(single_bits, lambda bit: varying.bitwiseAND(bit) != 0)
+def _finer_masks(parts: int) -> Column:
+    """A cell's ``mask`` with each part of its ``varying`` bits added."""
+    bits = F.expr("filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (varying & bit) != 0)")
 
-    def mask_of(part: Column) -> Column:
-        return F.aggregate(F.filter(bits, lambda _, place: place % parts == part), mask, lambda a, b: a.bitwiseOR(b))
+    def with_part(part: Column) -> Column:
+        own_bits = F.filter(bits, lambda _, place: place % parts == part)
+        return F.aggregate(own_bits, F.col("mask"), lambda mask, bit: mask.bitwiseOR(bit))
 
-    masks = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), mask_of)
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), with_part)
+
+
+def _under_masks(rows: DataFrame, masks: Column) -> DataFrame:
     copies = rows.select("fingerprint", F.explode(masks).alias("mask"))
     return copies.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))

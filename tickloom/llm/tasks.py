@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tickloom.sources.locations import Location
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 
 # NumPy needs a few dozen bytes for each character, so a slice of this size stays close to the processor's cache.
 SLICE_BYTES = 2**18
@@ -88,6 +88,12 @@ def with_fields(docs: DataFrame, function: Callable, fields: StructType, slice_b
     return docs.withColumns({name: result[name] for name in fields.names})
 
 
+def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Stores ``rows`` in scratch space, and counts those that meet the condition as they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows"))), written.get["rows"]
+
+
 def lists(bounds: np.ndarray, values) -> pa.ListArray:
     """The lists ``values[bounds[0]:bounds[1]]``, ``values[bounds[1]:bounds[2]]`` and so on."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
