@@ -120,21 +120,34 @@ damaged = st.builds(
 @few_large_examples
 @given(st.lists(encoded | damaged, min_size=40))
 @example([b'{"id": "a"}, null]', b"null, null]", rb'{"id": "a", "name": "\{}', b'[{"id": "a", "name": "cut\n}]'])
+@example([b'[{"id":"a"}]' + b",null" * nulls + tail for nulls in (1, 2, 7) for tail in (b"] junk", b" ]")])
+@example([b'{"id":"a","symbol":"b","name":"c","current_price":1,"last_updated":"d"},null]', b'[{"id":"null]"},null]'])
 def test_snapshots_decode_as_a_strict_json_parser_would(spark, values):
     text = utf8_text("x")
     decoding = F.struct(is_json(text).alias("is_json"), snapshot_elements(text).alias("ticks"))
     assert evaluate(spark, decoding, "binary", values) == [plain_decoding(value) for value in values]
 
 
+@pytest.mark.parametrize("number", ["1711880100.25", "12345678901234567890.5", "1.50", "1e3", "-0", "1E+999", "7"])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, number):
+    element = f'{{"id": {number}, "name": "\\"id\\":1.0", "current_price": 1.50, "last_updated" :{number}}}'
+    expected = {"id": number, "symbol": None, "name": '"id":1.0', "current_price": 1.5, "last_updated": number}
+    assert evaluate(spark, snapshot_elements("x"), "string", [element, f"[{element}]"]) == [[expected]] * 2
+
+
+amounts = st.floats(-1e17, 1e17) | st.floats(allow_nan=False, allow_infinity=False)
+
+
 @few_large_examples
-@given(st.lists(st.floats(-1e12, 1e12) | st.integers(-9999, 9999).map(lambda n: n / 1000), min_size=40))
+@given(st.lists(amounts | st.integers(-9999, 9999).map(lambda n: n / 1000), min_size=40))
+@example([987654321098765.4, 999999999999.995, 1e12 + 0.998, 1e12 + 0.125, -1e23, 2.0**70, 1.7976931348623157e308])
 def test_prices_are_rounded_from_their_binary_value(spark, values):
-    assert evaluate(spark, prices.price_text("x"), "double", values) == [f"R$ {value + 0.0:,.2f}" for value in values]
+    assert evaluate(spark, prices.price_text("x"), "double", values) == [f"R$ {value:,.2f}" for value in values]
 
 
 def test_only_the_amount_of_a_change_groups_its_thousands(spark):
     shown = evaluate(spark, prices.change_text("x", "x"), "double", [-1010.0, -0.001, -0.0, None])
-    assert shown == ["-1,010.00 (-1010.00%)", "-0.00 (-0.00%)", "0.00 (0.00%)", None]
+    assert shown == ["-1,010.00 (-1010.00%)", "-0.00 (-0.00%)", "-0.00 (-0.00%)", None]
 
 
 def test_cents_go_half_up_and_overflow_to_null(spark):

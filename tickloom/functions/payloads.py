@@ -1,5 +1,7 @@
 """Strict JSON parsing and writing for message values and raw lines."""
 
+import re
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -14,9 +16,11 @@ from tickloom.schemas import TEXT, TICK
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _JSON_WHITE_SPACE = " \t\r\n"
-_CLOSING_NULLS = 7
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# What Spark makes of a number in a text field when it does not keep the digits as they were written.
+_RESPELLED = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z'
+
 
 def utf8_text(value: ColumnOrName) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
@@ -33,18 +37,24 @@ def parse_json(text: ColumnOrName, schema: DataType) -> Column:
 
     Inside an object, a field of the wrong type becomes null and the other fields survive. Spark passes over a syntax
     error inside a field in the same way, so the few values that come out with a null field have their syntax checked.
+    A number in a text field becomes its text as written, for which the few values that have one are parsed again.
     """
 
     def checked(parsed: Column) -> Column:
         value = F.get(parsed, 0)
-        return F.when(_reached_end(parsed) & (~_has_null_field(value, schema) | is_json(text)), value)
+        is_doubtful = _any_field(value, schema, _field_names(schema), F.isnull) | _may_close_frame(text)
+        return F.when(_reached_end(parsed, 1) & (~is_doubtful | is_json(text)), _as_written(value, text, schema))
 
-    return bind(_parse_to_end(text, schema), checked)
+    return bind(_parse_to_end(text, schema, 1), checked)
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one complete JSON text of any shape."""
-    return F.coalesce(bind(_parse_to_end(text, TEXT), _reached_end), F.lit(False))
+
+    def fits_frame(nulls: int) -> Column:
+        return bind(_parse_to_end(text, TEXT, nulls), lambda parsed: _reached_end(parsed, nulls))
+
+    return F.coalesce(fits_frame(1) & (~_may_close_frame(text) | fits_frame(2)), F.lit(False))
 
 
 def snapshot_elements(text: ColumnOrName, element: DataType = TICK) -> Column:
@@ -91,22 +101,45 @@ def field_types(names: ColumnOrName, initials: ColumnOrName) -> Column:
     return F.filter(F.transform(names, describe), lambda field: field.isNotNull())
 
 
-def _parse_to_end(text: ColumnOrName, schema: DataType) -> Column:
-    """Parses the text as the first element of an array that ends in a run of nulls.
+def _parse_to_end(text: ColumnOrName, schema: DataType, nulls: int) -> Column:
+    """Parses the text in a *frame*: as the first element of an array that ends in so many ``nulls``.
 
-    On its own, ``from_json`` stops after the first value and ignores what follows. Here it finds the run of nulls
-    in its place only if the text held one value and nothing else.
+    On its own, ``from_json`` stops after the first value and ignores what follows. Here it finds the nulls in their
+    place only if the text held one value and nothing else, or if it closed the frame itself. No text that does that
+    fits two frames of different lengths.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",null" * _CLOSING_NULLS + "]"))
+    framed = F.concat(F.lit("["), text, F.lit(",null" * nulls + "]"))
     return F.from_json(framed, ArrayType(schema), STANDARD_JSON)
 
 
-def _reached_end(parsed: Column) -> Column:
-    return (F.size(parsed) == 1 + _CLOSING_NULLS) & F.get(parsed, 1).isNull() & F.get(parsed, _CLOSING_NULLS).isNull()
+def _reached_end(parsed: Column, nulls: int) -> Column:
+    return (F.size(parsed) == 1 + nulls) & F.get(parsed, nulls).isNull()
+
+
+def _may_close_frame(text: ColumnOrName) -> Column:
+    return column(text).contains("null") & column(text).rlike(r"null\s*]")
+
+
+def _as_written(value: Column, text: ColumnOrName, schema: DataType) -> Column:
+    """The parsed value or, if a text field looks like a respelled number, that of the text with such numbers quoted."""
+    names = _field_names(schema, TEXT)
+    if not names:
+        return value
+    has_number = _any_field(value, schema, names, lambda field: (field < ":") & field.rlike(_RESPELLED))
+    number_field = rf'("(?:{"|".join(map(re.escape, names))})"\s*:\s*)(-?\d[-+.\deE]*)'
+    quoted = F.regexp_replace(text, number_field, '$1"$2"')
+    return F.when(has_number, F.from_json(quoted, schema, STANDARD_JSON)).otherwise(value)
+
+
+def _field_names(schema: DataType, kind: DataType | None = None) -> list[str]:
+    """The fields, or those of one type, of an object or of the objects in an array."""
+    element = schema.elementType if isinstance(schema, ArrayType) else schema
+    fields = element.fields if isinstance(element, StructType) else []
+    return [field.name for field in fields if kind in (None, field.dataType)]
+
 
+def _any_field(value: Column, schema: DataType, names: list[str], test: Callable[[Column], Column]) -> Column:
+    def in_object(element: Column) -> Column:
+        return reduce(or_, (test(element[name]) for name in names), F.lit(False))
 
-def _has_null_field(value: Column, schema: DataType) -> Column:
-    if isinstance(schema, ArrayType):
-        return F.exists(value, lambda element: _has_null_field(element, schema.elementType))
-    names = schema.names if isinstance(schema, StructType) else []
-    return reduce(or_, (value[name].isNull() for name in names), F.lit(False))
+    return F.exists(value, in_object) if isinstance(schema, ArrayType) else in_object(value)

@@ -1,5 +1,7 @@
 """Price arithmetic, and the text in which prices are shown."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,5 +53,31 @@ def change_text(amount: ColumnOrName, percent: ColumnOrName) -> Column:
 
 
 def _two_places(number: ColumnOrName) -> Column:
-    # Adding zero turns a negative zero, which would be printed with a sign, into a plain one.
-    return F.format_number(column(number) + 0.0, 2)
+    """Rounded from the double's exact value, with the sign even of a zero.
+
+    Java prints only as many digits as tell a double from its neighbours, so a large number is spelt out in two parts.
+    """
+    size = F.abs(number)
+    fraction = size % 1
+    whole = _exact_digits(size - fraction + (fraction > 0.995).cast("double"))
+    sign = F.when(column(number) < 0, "-").otherwise("")
+    in_parts = F.concat(sign, whole, F.substring(F.format_number(fraction, 2), 2, 3))
+    return F.when(size.between(1e12, sys.float_info.max), in_parts).otherwise(F.format_number(number, 2))
+
+
+def _exact_digits(whole: Column) -> Column:
+    """A whole double in groups of three digits. The groups are doubled once for each of its bits, highest first."""
+
+    def with_bit(groups: Column, bit: Column) -> Column:
+        is_set = whole / F.pow(F.lit(2), bit) % 2 >= 1
+
+        def doubled(group: Column, place: Column) -> Column:
+            return group * 2 % 1000 + F.coalesce(F.get(groups, place + 1) >= 500, is_set).cast("int")
+
+        return F.transform(groups, doubled)
+
+    bits = F.log2(whole).cast("int") + 1
+    zeros = F.array_repeat(F.lit(0), (bits / 9).cast("int") + 1)
+    groups = F.aggregate(F.sequence(bits, F.lit(0)), zeros, with_bit)
+    spelt = F.array_join(F.transform(groups, lambda group: F.lpad(group.cast("string"), 3, "0")), ",")
+    return F.ltrim(spelt, F.lit("0,"))
