@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from tests.builders import hourly_series, silver
 from tests.compare import assert_rows, rows_of, run_duckdb, tuples_of
 from tickloom.forecast import evaluation, next_hour, per_asset
-from tickloom.forecast.features import LAGS, feature_rows, next_hour_inputs
+from tickloom.forecast.features import LABEL, LAGS, feature_rows, next_hour_inputs
 from tickloom.forecast.forest import ForestSettings, fit_forest, predict
 from tickloom.forecast.report import forecast_report
 from tickloom.forecast.small_models import forest_predictions
@@ -104,11 +104,27 @@ def test_the_forest_predicts_unseen_hours_at_any_price_level(spark, scale):
 
 def test_the_in_task_forest_agrees_with_mllib(spark):
     features = features_of(spark, WAVE)
-    scored = predict(fit_forest(features), features).toPandas()
+    scored = fit_forest(features).transform(features).drop("features").toPandas()
     inputs = scored[list(LAGS)].to_numpy()
     own = forest_predictions(inputs, scored["avg_price"].to_numpy(), inputs, trees=150, depth=5, bins=32, seed=1)
     assert np.sqrt(np.mean((own - scored["prediction"]) ** 2)) < 0.05 * pstdev(WAVE)
 
+    # Neither forest owes its place within the range of the prices to being clamped.
+    low, mean, high = scored["avg_price"].agg(["min", "mean", "max"])
+    for unclamped in (own, mean + scored["scaled_prediction"] * (high - low)):
+        assert low < unclamped.min() and unclamped.max() < high
+        assert np.corrcoef(unclamped, scored["avg_price"])[0, 1] > 0.95
+
+
+def test_a_backtest_deals_its_days_to_tasks_and_fits_each_on_all_earlier_hours(spark):
+    features = features_of(spark, WAVE * 3)
+    scored = per_asset.walk_forward(features, ForestSettings(trees=5)).selectExpr("*", "spark_partition_id() AS task")
+    rows, hours = tuples_of(scored), np.array([row[1:] for row in tuples_of(features, "date_hour_ref", LABEL, *LAGS)])
+    assert len({row[-1] for row in rows}) > 2
+    assert [row[2] for row in rows] == [past for past in range(45, len(hours), 24) for _ in range(24)]
+    last_day = forest_predictions(hours[:-24, 1:], hours[:-24, 0], hours[-24:, 1:], trees=5, depth=5, bins=32, seed=7)
+    assert [row[-2] for row in rows[-24:]] == pytest.approx(last_day)
+
 
 @pytest.mark.parametrize("backtest", [evaluation.holdout, per_asset.walk_forward])
 def test_later_hours_do_not_change_earlier_predictions(spark, backtest):

@@ -6,10 +6,11 @@ asset's history, so its size is set by the calendar and not by the number of tic
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,12 +19,14 @@ from tickloom.forecast.features import LABEL, LAGS
 from tickloom.forecast.forest import DEFAULT_FOREST, ForestSettings
 from tickloom.forecast.report import with_trend
 from tickloom.forecast.small_models import forest_predictions, least_squares
-from tickloom.functions.times import label_date
 from tickloom.schemas import DOUBLE, LONG, TEXT, record
 from tickloom.session import shuffle_tasks
 
-# From one group's hour labels, lags and means, all in time order, to its rows of the result.
-Fit = Callable[[np.ndarray, np.ndarray, np.ndarray], list[tuple]]
+# From one group's hour labels, lags and means, all in time order, and its keys after the name, to its result's rows.
+Fit = Callable[..., list[tuple]]
+
+# A history is copied once for each lane of a backtest, so there are never more lanes than this.
+_MOST_LANES = 128
 
 
 def forest_per_asset(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
@@ -60,24 +63,23 @@ def linear_per_asset(features: DataFrame, min_rows: int = 24) -> DataFrame:
 def walk_forward(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST, min_rows: int = 24) -> DataFrame:
     """A backtest: each day's hours as predicted by a forest fitted on the name's earlier days only.
 
-    A day needs ``min_rows`` rows before it. Each row is sent to the fits of its own day and all later days, which
-    makes the fits independent of each other, so they all run at once.
+    A day needs ``min_rows`` rows before it. The days are dealt in turn to a fixed number of lanes that run side by
+    side, and each lane gets the name's history once, so the rows shuffled grow only in proportion to the history.
     """
-    options = asdict(settings)
-
-    def predict_last_day(hours: np.ndarray, lags: np.ndarray, means: np.ndarray) -> list[tuple]:
-        last_day, _ = hours[-1].split()
-        past = int(np.searchsorted(hours, last_day))
-        if past < min_rows:
-            return []
-        predictions = forest_predictions(lags[:past], means[:past], lags[past:], **options)
-        return [(hours[row], past, means[row], lags[row, 0], value) for row, value in enumerate(predictions, past)]
-
-    day = label_date("date_hour_ref")
-    days = features.withColumns({"day": day, "days": F.collect_set(day).over(Window.partitionBy("name"))})
-    copies = days.withColumn("fit_day", F.explode(F.filter("days", lambda other: other >= F.col("day"))))
+    options, lanes = asdict(settings), min(shuffle_tasks(features.sparkSession), _MOST_LANES)
+
+    def predict_days(hours: np.ndarray, lags: np.ndarray, means: np.ndarray, lane: int) -> list[tuple]:
+        starts = np.unique([hour.partition(" ")[0] for hour in hours], return_index=True)[1].tolist()
+        rows = []
+        for past, end in list(pairwise([*starts, len(hours)]))[lane::lanes]:
+            if past >= min_rows:
+                guesses = forest_predictions(lags[:past], means[:past], lags[past:end], **options)
+                rows += [(hours[row], past, means[row], lags[row, 0], guess) for row, guess in enumerate(guesses, past)]
+        return rows
+
+    copies = features.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     result = record(date_hour_ref=TEXT, train_rows=LONG, avg_price=DOUBLE, lag_1=DOUBLE, prediction=DOUBLE)
-    return _fit_each(copies, ["name", "fit_day"], predict_last_day, result)
+    return _fit_each(copies, ["name", "lane"], predict_days, result)
 
 
 def _fit_each(rows: DataFrame, keys: Sequence[str], fit: Fit, result: StructType) -> DataFrame:
@@ -92,8 +94,8 @@ def _fit_each(rows: DataFrame, keys: Sequence[str], fit: Fit, result: StructType
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("date_hour_ref")
         lags = np.column_stack([group[lag].to_numpy() for lag in LAGS])
-        fitted = fit(group["date_hour_ref"].to_numpy(), lags, group[LABEL].to_numpy())
-        name = group["name"][0].as_py()
+        name, *other_keys = (group[key][0].as_py() for key in keys)
+        fitted = fit(group["date_hour_ref"].to_numpy(), lags, group[LABEL].to_numpy(), *other_keys)
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, (name, *row))) for row in fitted], arrow_schema)
 
     needed = rows.select(F.xxhash64(*keys).alias("group"), *keys, "date_hour_ref", LABEL, *LAGS)
