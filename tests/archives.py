@@ -1,4 +1,4 @@
-"""Two archives for the tests: one without rows, and one in which nearly every row is odd.
+"""Archives for the tests: small ones with given rows, and one in which nearly every row is odd.
 
 All content is made up for the tests, the corrupted messages and lines included.
 """
@@ -56,8 +56,9 @@ BAD_LINES = ["", " \t", "null", "7", "not json", '{"id": "b", "name": "cu', '[{"
 FILE_NAMES = ["a.json", "b c+d.json", "_hidden.json", ".dot.json", "100%:[x]*.json", "é.json", "f.json.tmp", "A.JSON"]
 
 
-def write_empty_archive(folder: Path) -> str:
-    return _write(folder, {name: [] for name in TABLES}, files=1)
+def write_archive(folder: Path, files: int = 1, **tables: list[dict]) -> str:
+    """An archive with these rows, dealt in turn over each table's files. The other tables are empty."""
+    return _write(folder, {name: tables.get(name, []) for name in TABLES}, files)
 
 
 def write_odd_archive(folder: Path, seed: int = 1) -> str:
@@ -140,7 +141,7 @@ def _response(random: Random, number: int) -> dict:
 
 def _message(random: Random, number: int) -> dict:
     def element():
-        tick = _sent_tick(random)
+        tick = _sent_tick(random) | {"market_cap": [1e9, 25, 3.5, 0, "7", None][number % 6]}
         return random.choice([tick] * 12 + [None, {**tick, "current_price": "1.5", "name": 7, "ID": True, "tags": []}])
 
     content = _sent_tick(random) if number % 10 == 0 else [element() for _ in range(random.randrange(1, 12))]

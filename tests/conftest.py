@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.archives import write_empty_archive, write_odd_archive
+from tests.archives import write_archive, write_odd_archive
 from tickloom.plans.lake import Lake
 from tickloom.session import build_session
 
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.tickloom.archive.filesPerBatch": "1",
             "spark.tickloom.series.minSegmentRows": "1",
+            "spark.hadoop.fs.viewfs.mounttable.store.link./data": tmp_path_factory.mktemp("store").as_uri(),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the archives sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -49,7 +52,7 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_empty_archive(tmp_path_factory.mktemp("empty"))
+    return write_archive(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])

@@ -8,7 +8,8 @@ from tests.compare import assert_matches_sql, tuples_of
 from tickloom.cli import build_parser, run
 from tickloom.queries import hourly, landing, live
 from tickloom.queries.lead_asset import LEAD_NAME
-from tickloom.sources.archive import Archive, replay_in_time_order
+from tickloom.sources.archive import Archive
+from tickloom.sources.replay import in_arrival_order
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def test_batch_commands(tickloom, lake, data_dir):
 
 
 def test_incremental_commands_store_as_many_ticks_as_a_rebuild(tickloom, spark, lake, data_dir):
-    halves = replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices=2)
+    halves = in_arrival_order(spark, Archive(spark, data_dir).topic(), lake.path("topic"))
     rebuild = ["bronze", "silver", "gold", "means"]
     update = ["bronze --new-files", *[f"{layer} --since 2024-01-01" for layer in ("means", "gold", "silver")]]
     for topic, commands in zip(halves, [rebuild, update]):
@@ -66,7 +67,9 @@ def test_streaming_commands(tickloom, spark, lake, data_dir):
     tickloom(f"stream latest-prices {following}")
     assert_matches_sql(spark.read.parquet(lake.path("latest_prices")), live.STREAM_LATEST_PRICE_SQL, data_dir)
     tickloom(f"close-days {following} --disorder-minutes 0")
-    assert_matches_sql(spark.read.parquet(lake.path("closed_days")), live.STREAM_DAILY_CLOSE_SQL, data_dir)
+    tickloom(f"alerts {following}")
+    for table, text in (("closed_days", live.STREAM_DAILY_CLOSE_SQL), ("price_alerts", live.STREAM_PRICE_ALERTS_SQL)):
+        assert_matches_sql(spark.read.parquet(lake.path(table)).drop("batch_id"), text, data_dir)
 
     tickloom(f"query silver_to_gold {data_dir} --output {lake.gold.path}")
     tickloom(f"fit --lake {lake.root} --asset {LEAD_NAME} --trees 5")

@@ -8,14 +8,18 @@ import pytest
 
 from tests.builders import message, messages, tick
 from tests.compare import data_files, rows_of, tuples_of
+from tests.failures import stopped_at
 from tickloom.operators.snapshots import decode_messages
 from tickloom.plans.incremental import load_new_files
+from tickloom.plans.repair import repair_landing
 from tickloom.queries.landing import landing_progress
+from tickloom.sources import replay
 from tickloom.sources.archive import Archive
+from tickloom.sources.locations import Location
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming.landing import land, start_landing
 from tickloom.streaming.progress import read_events
-from tickloom.streaming.running import DRAIN, Trigger
+from tickloom.streaming.running import DRAIN, ONE_BATCH, Trigger
 
 
 @pytest.fixture
@@ -107,6 +111,39 @@ def test_a_checkpoint_restored_from_an_old_copy_is_not_trusted(spark, lake, topi
     assert_landed_once(lake, 1, 2, 3)
 
 
+@pytest.mark.parametrize("files", [[(1, 2, 3, 4)], [(1, 2), (3,), (4,)]], ids=["one file", "three files"])
+def test_a_landing_of_one_batch_stops_partway(spark, lake, topic, files):
+    for offsets in files:
+        send(spark, topic, *offsets)
+    offered = replay.in_several_batches(spark, topic)
+    assert (offered.path == topic.path) == (len(files) > 1)
+    land(offered, lake.raw, lake.checkpoint("landing"), ONE_BATCH)
+    assert 0 < lake.raw.lines().count() < 8
+
+
+def test_a_replay_keeps_order_and_batch_size_and_loses_no_message(spark, lake, odd_dir, monkeypatch):
+    source = Archive(spark, odd_dir).topic()
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "BATCH_BYTES_PER_CORE", Location(spark, source.path).size() // (3 * cores))
+    times = tuples_of(source.read(spark), "timestamp")
+    released = [tuples_of(part.read(spark), "timestamp") for part in replay.in_arrival_order(spark, source, lake.root)]
+    assert len(released) >= 3 and released[-1] == times
+    assert all(so_far == times[: len(so_far)] for so_far in released)
+
+
+def test_a_repair_restores_a_lost_batch_once_even_after_a_stop(spark, lake, topic):
+    send(spark, topic, 1, 3)
+    drain(topic, lake)
+    files = data_files(lake.raw.path)
+    send(spark, topic, 2, 4)
+    with stopped_at(Location, "rename"):
+        repair_landing(topic.read(spark), lake.raw)
+    assert_landed_once(lake, 1, 3)
+    assert [repair_landing(topic.read(spark), lake.raw).count() for _ in range(2)] == [2, 0]
+    assert_landed_once(lake, 1, 2, 3)
+    assert files < data_files(lake.raw.path)
+
+
 def test_progress_counts_messages_and_passes_over_idle_runs(spark, lake, topic):
     topic.publish(messages(spark, message(1, "10:00", None), message(2, "10:00", b"oops")).coalesce(1))
     send(spark, topic, 3)

@@ -1,6 +1,7 @@
 """Rebuilding and updating the layers. The broken raw lines are made up for the tests."""
 
 import json
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -8,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import LOADED, bronze, iso, silver, tick
-from tests.compare import assert_rows, data_files, tuples_of
+from tests.compare import assert_matches_sql, assert_rows, data_files, tuples_of
 from tests.failures import stopped_at
 from tickloom.operators.hourly import means_of_silver
-from tickloom.operators.layers import to_silver
+from tickloom.operators.layers import to_gold, to_silver
 from tickloom.plans import compaction, incremental, rebuild
 from tickloom.plans.rebuild import LayerCounts, RowCountError
 from tickloom.plans.update import update_lake
+from tickloom.queries.layers import HOURLY_TICK_COUNTS_SQL, lake_update
 from tickloom.schemas import RAW
 from tickloom.sources.archive import Archive
 from tickloom.sources.locations import Location
@@ -83,11 +85,11 @@ def test_an_audited_rebuild_fails_when_a_stage_loses_rows(lake, raw, monkeypatch
         rebuild.audited_rebuild(lake, raw.lines())
 
 
-@pytest.mark.parametrize("stop", [(Table, "append", 2), (Location, "rename", 1), (Location, "rename", 2)], ids=str)
+@pytest.mark.parametrize("stop", [(Table, "append", 2), (Location, "rename", 2), (Location, "rename", 5)], ids=str)
 def test_each_file_is_loaded_once_wherever_the_load_stops(lake, raw, stop):
     with stopped_at(*stop):
-        incremental.load_new_files(raw, lake.bronze, files_per_load=2)
-    incremental.load_new_files(raw, lake.bronze, files_per_load=2)
+        incremental.load_new_files(raw, lake.bronze)
+    incremental.load_new_files(raw, lake.bronze)
     files = data_files(lake.bronze.path)
     incremental.load_new_files(raw, lake.bronze)
     assert tuples_of(lake.bronze.read(), "id") == [("",), ("a",), ("a",), ("b",)]
@@ -129,7 +131,7 @@ def test_a_merge_rewrites_only_days_with_an_update(stored, incoming):
     assert_merged(stored)
 
 
-@pytest.mark.parametrize("method", ["append", "replace", "_overwrite_partitions"])
+@pytest.mark.parametrize("method", ["append", "replace", "_overwrite"])
 def test_a_rerun_completes_a_stopped_merge(stored, incoming, method):
     with stopped_at(Table, method):
         incremental.merge_into_silver(incoming, stored, NOW)
@@ -143,6 +145,11 @@ def test_a_merge_reads_only_the_days_it_touches(stored, incoming):
     assert incremental.merge_into_silver(incoming, stored).count() == 2
 
 
+def test_the_times_of_new_ticks_reach_the_scan_of_an_unpartitioned_history(spark, odd_dir, incoming, capsys):
+    incremental._on_days_of(incoming, Archive(spark, odd_dir).silver()).explain("formatted")
+    assert re.search(r"PushedFilters: .*IsNull\(last_updated.*GreaterThanOrEqual\(last_upd", capsys.readouterr().out)
+
+
 def test_gold_is_not_given_the_same_ticks_twice(lake, stored, incoming):
     rebuild.rebuild_gold(stored.read(), lake.gold)
     before = data_files(lake.gold.path)
@@ -166,26 +173,47 @@ def test_refreshed_means_equal_a_recomputation_however_often_applied(spark, lake
     assert {file.parent.name for file in before - data_files(means.path)} == {"day=2024-01-03"}
 
 
+def layer_counts(lake):
+    return LayerCounts(*(table.read().count() for table in (lake.bronze, lake.silver, lake.gold)))
+
+
 @pytest.mark.parametrize("stop", [("append", 1), ("append", 2), ("append", 3), ("replace", 1), ("replace", 3)], ids=str)
 def test_an_update_is_completed_by_the_next_even_if_more_files_have_landed(lake, raw, stop):
-    assert update_lake(lake, raw) == LayerCounts(4, 3, 3)
+    assert update_lake(lake, raw) == 3
     Path(raw.path, "5.json").write_text(f"{json.dumps(tick('a', '10:30', 3.0))}\n{json.dumps(tick('', '11:00', 7.0))}")
     with stopped_at(Table, *stop):
         update_lake(lake, raw)
     Path(raw.path, "6.json").write_text(json.dumps(tick("b", "00:00", 9.0, last_updated="bad")))
 
-    assert update_lake(lake, raw) == LayerCounts(7, 5, 5)
-    assert tuples_of(lake.gold.read(), "current_price") == [(None,), (1.0,), (3.0,), (3.0,), (9.0,)]
+    update_lake(lake, raw)
+    assert layer_counts(lake) == LayerCounts(7, 5, 5)
+    assert tuples_of(lake.gold.read()) == tuples_of(to_gold(lake.silver.read()))
+    assert tuples_of(lake.gold.read(), "current_price") == [(1.0,), (3.0,), (3.0,), (7.0,), (9.0,)]
     assert tuples_of(lake.hourly_means.read(), "name", "avg_price") == [("", 7.0), ("A", 2.0), ("B", 3.0), ("B", 9.0)]
 
+
+def test_an_update_without_new_files_opens_no_raw_or_stored_tick_and_writes_nothing(lake, raw):
+    Path(raw.path, "keyless.json").write_text("{}")
+    assert update_lake(lake, raw) == 4
+    Path(raw.path, "keyless.json").write_text(json.dumps(tick("never read", "10:00", 1.0)))
+    for table in (lake.bronze, lake.silver, lake.gold):
+        for file in data_files(table.path):
+            file.write_text("made unreadable for the test")
     files = data_files(lake.root)
-    update_lake(lake, raw)
+    assert update_lake(lake, raw) == 0
     assert data_files(lake.root) == files
 
 
 def test_an_update_after_a_rebuild_adds_nothing_twice(lake, raw):
     update_lake(lake, raw)
-    assert rebuild.rebuild_layers(lake, raw.rows()) == update_lake(lake, raw)
+    Path(raw.path, "5.json").write_text(json.dumps(tick("c", "10:00", 5.0)))
+    counts = rebuild.rebuild_layers(lake, raw.rows())
+    assert update_lake(lake, raw) == 0 and layer_counts(lake) == counts
+    assert ("C", 5.0) in tuples_of(lake.hourly_means.read(), "name", "avg_price")
+
+
+def test_following_the_topic_counts_every_tick_once(spark, odd_dir):
+    assert_matches_sql(lake_update(spark, odd_dir).drop("avg_price"), HOURLY_TICK_COUNTS_SQL, odd_dir)
 
 
 def test_compaction_keeps_every_row_and_replaces_its_last_output(spark, lake, raw):

@@ -94,6 +94,7 @@ def test_a_kafka_consumer_starts_from_the_earliest_message_unless_told_otherwise
         "subscribe": "quotes",
         "startingOffsets": "earliest",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "maxOffsetsPerTrigger": str(100_000 * spark.sparkContext.defaultParallelism),
     }
     late_starter = KafkaTopic("broker:9092", "quotes", {"startingOffsets": "latest"})
     assert late_starter.read_options(spark)["startingOffsets"] == "latest"

@@ -1,5 +1,7 @@
 """Stored tables, scratch space and the raw folder."""
 
+import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import data_files, tuples_of
 from tests.failures import stopped_at
-from tickloom.schemas import INT, TEXT, record
+from tickloom.schemas import INT, LANDED_LINE, TEXT, record
 from tickloom.sources.archive import Archive
 from tickloom.sources.archived_files import ArchivedFolder
 from tickloom.sources.locations import Location
-from tickloom.sources.raw import RawFolder, of_files
+from tickloom.sources.raw import RawFolder
 from tickloom.sources.scratch import materialized, scratch_folder, shared_folder
 from tickloom.sources.tables import Table, local_rows
 
@@ -53,31 +55,52 @@ def test_upsert_matches_null_keys_and_leaves_no_staged_files(table):
     assert not data_files(f"{table.path}.staging")
 
 
-def test_a_change_that_fails_while_staged_leaves_the_table_as_it_was(table):
+@pytest.mark.parametrize("change", [Table.overwrite, Table.replace, Table.append])
+def test_a_write_that_fails_partway_leaves_the_table_as_it_was(spark, table, change):
     table.overwrite(rows(table, (1, "a", 1)))
+    value = F.when(F.col("id") < 2, 2).otherwise(F.raise_error("no good"))
     with pytest.raises(SparkRuntimeException):
-        table.replace(table.read().withColumn("value", F.raise_error("no good").cast("int")))
-    table.recover()
-    assert tuples_of(table.read()) == [(1, "a", 1)]
+        change(table, spark.range(0, 3, 1, 3).withColumns({"part": F.lit(1), "key": F.lit("b"), "value": value}))
+    assert tuples_of(table.read()) == tuples_of(table.read_for_update()) == [(1, "a", 1)]
 
 
-def test_the_next_writer_restores_rows_lost_in_a_cut_off_replacement(table):
-    table.overwrite(rows(table, (1, "a", 1), (1, "b", 2)))
-    with stopped_at(Table, "_overwrite_partitions"):
-        table.upsert(rows(table, (1, "b", 3)), ["key"])
-    for file in data_files(table.path):
-        file.unlink()
-    assert tuples_of(table.read_for_update()) == [(1, "a", 1), (1, "b", 3)]
+@pytest.mark.parametrize("call", [1, 2, 3])
+def test_the_next_writer_finishes_a_cut_off_overwrite(table, call):
+    table.overwrite(rows(table, (1, "a", 1), (3, "b", 2)))
+    with stopped_at(Location, "rename", call):
+        table.overwrite(rows(table, (1, "b", 3), (2, "c", 4)))
+    assert tuples_of(table.read_for_update()) == [(1, "b", 3), (2, "c", 4)]
 
-    table.upsert(rows(table, (1, "a", 4)), ["key"])
-    assert tuples_of(table.read_for_update()) == [(1, "a", 4), (1, "b", 3)]
+
+def test_the_next_writer_restores_a_partition_lost_in_a_cut_off_swap(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, "part")
+    table.overwrite(rows(table, (1, "a", 1), (2, "b", 2), (3, "c", 3)))
+    changed = rows(table, (1, "a", 4), (2, "b", 5))
+    with stopped_at(Table, "_overwrite"):
+        table.replace(changed)
+    # What Spark leaves if it dies between dropping the first old partition and moving the new one in.
+    changed.write.partitionBy("part").parquet(f"{table.path}/.spark-staging-1")
+    shutil.rmtree(f"{table.path}/part=1")
+    assert tuples_of(table.read_for_update(), "value") == [(3,), (4,), (5,)]
+
+    table.upsert(rows(table, (1, "a", 6)), ["key"])
+    assert tuples_of(table.read_for_update(), "value") == [(3,), (5,), (6,)]
+
+
+def test_partitions_are_replaced_by_a_single_write(spark, tmp_path, monkeypatch):
+    table, writes, writer = Table(spark, str(tmp_path / "table"), SCHEMA, "part"), [], Table._writer
+    table.overwrite(rows(table, (1, "a", 1)))
+    monkeypatch.setattr(Table, "_writer", lambda *args: writes.append(1) or writer(*args))
+    table.replace(table.read().withColumn("value", F.lit(2)))
+    assert len(writes) == 1 and tuples_of(table.read()) == [(1, "a", 2)]
 
 
 def test_the_next_writer_finishes_a_cut_off_append(table):
+    table.append(rows(table, (1, "old", 0)))
     with stopped_at(Location, "rename", call=2):
         table.append(rows(table, (1, "a", 1), (2, "b", 2), (3, "c", 3)))
-    assert table.read().count() < 3
-    assert tuples_of(table.read_for_update(), "key") == [("a",), ("b",), ("c",)]
+    assert table.read().count() < 4
+    assert tuples_of(table.read_for_update(), "key") == [("a",), ("b",), ("c",), ("old",)]
 
 
 def test_a_missing_table_is_an_error_unless_it_is_expected(table):
@@ -106,24 +129,40 @@ def test_rows_materialized_for_a_block_are_removed_after_it(spark):
 
 def test_a_restored_raw_folder_has_the_archived_names_and_lines(spark, odd_dir):
     archive = Archive(spark, odd_dir)
-    restored = archive.raw_folder("*").lines()
+    restored = archive.raw_folder().restore().lines()
     assert tuples_of(restored, "file_name", "line") == tuples_of(archive.landed_lines(), "file_name", "line")
 
 
-@pytest.mark.parametrize("pattern", ["*", "*.json"])
-def test_archived_files_read_the_same_in_place_as_restored(spark, odd_dir, tmp_path, pattern):
-    archived = ArchivedFolder(spark, f"{odd_dir}/landed_lines.parquet", pattern)
-    restored = archived.restore(str(tmp_path))
-    assert tuples_of(archived.rows().drop("origin_file")) == tuples_of(restored.rows().drop("origin_file"))
-    assert set(tuples_of(archived.files(), "file_name")) == set(tuples_of(restored.files(), "file_name"))
+@pytest.mark.parametrize("shared", [None, "viewfs://store/data"], ids=["file", "viewfs"])
+def test_only_the_wanted_files_are_restored_and_alike_on_any_file_system(spark, tmp_path, shared):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", shared or str(tmp_path))
+    # The damaged lines are made up for the test.
+    long_name = "星" * 300 + ".json"
+    lines = [(long_name, 2, '{"id":"b"} x'), (long_name, 1, '\ufeff{"id":"a"}'), ("c.json.tmp", 1, '{"id":"c"}')]
+    restored = ArchivedFolder(local_rows(session, lines, LANDED_LINE), "*.json").restore()
+    assert restored.path.startswith(shared or "file:")
+    assert tuples_of(restored.rows(), "id", "file_name") == [("a", long_name)]
+    assert len((Location(session, restored.path) / "restored").names("key=*")) == 1
+
+
+def test_a_line_is_read_alike_from_committed_and_from_matching_files(spark, tmp_path):
+    raw = RawFolder(spark, str(tmp_path / "raw"))
+    # The damaged line is made up for the test.
+    local_rows(spark, [['{"id":"b"} x'], ['{"id":1.50}']], "value string").write.text(f"{tmp_path}/lines")
+    writer = spark.readStream.text(f"{tmp_path}/lines").writeStream.trigger(availableNow=True)
+    writer.start(raw.path, "text", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert tuples_of(raw.rows(), "id") == tuples_of(RawFolder(spark, raw.path, "*.txt").rows(), "id") == [("1.50",)]
 
 
-def test_reading_some_files_opens_no_others(spark, tmp_path):
-    for name in ("it's.json", "gone.json"):
+def test_reading_some_files_opens_no_older_ones(spark, tmp_path):
+    for name in ("it's.json", "other.json", "old.json.gz"):
         (tmp_path / name).write_text(f"{name}\n")
-    lines = RawFolder(spark, str(tmp_path), "*.json").lines()
-    (tmp_path / "gone.json").unlink()
-    assert tuples_of(of_files(lines, ["it's.json"]), "line") == [("it's.json",)]
+    # Opening this file would fail, as it is not the gzip file that its name says.
+    os.utime(tmp_path / "old.json.gz", (0, 0))
+    wanted = local_rows(spark, [["it's.json"]], "file_name string")
+    assert tuples_of(RawFolder(spark, str(tmp_path), "*").lines_of(wanted), "line") == [("it's.json",)]
 
 
 def test_a_folder_without_a_commit_log_needs_a_pattern(spark, tmp_path):

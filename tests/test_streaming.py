@@ -9,12 +9,14 @@ import pytest
 from tests.builders import at, frame, hourly_series, message, messages, silver, tick
 from tests.compare import data_files, tuples_of
 from tests.failures import stopped_at
+from tickloom.forecast.forest import ForestSettings
 from tickloom.forecast.next_hour import store_model
 from tickloom.operators.layers import to_gold
 from tickloom.plans.lake import Lake
 from tickloom.schemas import WATCHED_ASSET
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FileTopic
+from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.daily import DailyChange, DailyClose
 from tickloom.streaming.latest_price import LatestPrices
 from tickloom.streaming.monitor import LiveMonitor
@@ -98,7 +100,7 @@ def test_the_daily_change_takes_late_ticks_but_never_goes_back_a_day(lake):
         assert tuples_of(job.table.read(), "open_price", "last_price") == [expected]
 
 
-def test_a_day_is_closed_once_and_its_late_ticks_are_set_aside(spark, lake):
+def test_a_day_is_closed_once_and_its_late_ticks_are_set_aside(lake):
     job = DailyClose(lake)
     feed(job, "02 10:00", tick("a", "02 09:00", 1.0))
     feed(job, "03 01:59:59.999", tick("a", "02 23:59", 2.0), tick("a", "03 01:00", 3.0))
@@ -106,14 +108,55 @@ def test_a_day_is_closed_once_and_its_late_ticks_are_set_aside(spark, lake):
     assert job.closed_days.read().count() == 0
 
     feed(job, "03 02:00:00.001")
-    closed = [("a", date(2024, 1, 2), 1.0, 2.0, 100.0, 2)]
+    closed = [("a", date(2024, 1, 2), 1.0, 2.0, 100.0, 2, 3)]
     assert tuples_of(job.closed_days.read()) == closed
 
     feed(job, "03 05:00", tick("a", "02 23:59:59", 8.0))
     assert tuples_of(job.closed_days.read()) == closed
     assert tuples_of(job.late_ticks.read(), "current_price") == [(8.0,), (9.0,)]
-    state = spark.read.format("statestore").load(lake.checkpoint("closed_days"))
-    assert tuples_of(state, "key.day") == [(date(2024, 1, 3),)]
+    assert tuples_of(job.state.read().dropna(subset="id"), "day") == [(date(2024, 1, 3),)]
+
+
+@pytest.mark.parametrize("write", [2, 3])
+def test_a_tick_sent_in_time_but_delivered_after_the_close_is_set_aside_even_across_a_stop(lake, write):
+    job = DailyClose(lake)
+    feed(job, "02 10:00", tick("a", "02 09:00", 1.0))
+    with stopped_at(Table, "replace", call=write):
+        feed(job, "03 03:00", tick("a", "03 02:30", 2.0), tick("a", "02 23:00", 3.0))
+    restart(job)
+    replay_batch(job, 1)
+    feed(job, "02 11:00", tick("a", "02 10:30", 4.0))
+    assert tuples_of(job.closed_days.read(), "last_price", "ticks") == [(1.0, 1)]
+    assert tuples_of(job.state.read().dropna(subset="id"), "latest.current_price", "ticks") == [(2.0, 1)]
+    assert tuples_of(job.late_ticks.read(), "current_price") == [(3.0,), (4.0,)]
+
+
+def test_alerts_follow_their_base_across_batches_and_pass_over_late_and_repeated_ticks(lake):
+    job = PriceAlerts(lake, threshold=0.5)
+    feed(job, "10:00", tick("a", "09:00", 4.0), tick("a", "09:10", 5.0))
+    late, repeated = tick("a", "09:05", 99.0), tick("a", "09:10", 99.0)
+    with stopped_at(Table, "replace", call=2):
+        feed(job, "10:01", late, repeated, tick("a", "09:20", 6.0), tick("a", "09:30", 3.0))
+    restart(job)
+    replay_batch(job, 1)
+    expected = [("a", at("09:20"), 6.0, 4.0, 50.0, "up", 1), ("a", at("09:30"), 3.0, 6.0, -50.0, "down", 1)]
+    assert tuples_of(job.alerts.read()) == expected
+
+
+@pytest.mark.parametrize("kind", [LiveSilver, LiveHourlyMeans, LiveForecasts, SlidingRanges, FeedSessions])
+def test_one_tick_neither_reads_nor_rewrites_the_rest_of_its_day(spark, lake, kind):
+    if kind is LiveForecasts:
+        store_model(to_gold(silver(spark, *hourly_series("a", range(6)))), "A", lake.model_path, ForestSettings(2))
+    job = kind(lake, "A") if kind is LiveForecasts else kind(lake)
+    feed(job, "22:00", tick("a", "03:00", 1.0), tick("b", "09:30", 2.0))
+    morning = [file for file in data_files(lake.root) if file.parent.name.startswith("hour=")]
+    for file in morning:
+        file.write_text("made unreadable for the test")
+    feed(job, "21:00", tick("a", "20:00", 3.0))
+    evening = {file for file in data_files(lake.root) if file.parent.name.startswith("hour=")} - set(morning)
+    feed(job, "20:30", tick("a", "20:00", 4.0))
+    assert morning and all(file.exists() for file in morning)
+    assert evening and not any(file.exists() for file in evening)
 
 
 def test_the_latest_price_is_not_set_back(lake):

@@ -14,6 +14,7 @@ from tickloom.functions.times import MINUTE
 from tickloom.operators.history import MONITOR_HISTORY
 from tickloom.plans import adhoc, compaction, incremental, messages, rebuild
 from tickloom.plans.lake import Lake
+from tickloom.plans.repair import repair_landing
 from tickloom.plans.update import update_lake
 from tickloom.queries.catalog import QUERIES
 from tickloom.schemas import RESPONSE, WATCHED_ASSET
@@ -21,6 +22,7 @@ from tickloom.session import build_session
 from tickloom.sources.raw import RawFolder
 from tickloom.sources.topics import FileTopic, KafkaTopic, Topic
 from tickloom.streaming import landing
+from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.daily import DailyChange, DailyClose
 from tickloom.streaming.latest_price import LatestPrices
 from tickloom.streaming.monitor import LiveMonitor
@@ -61,6 +63,11 @@ def land(spark: SparkSession, args: Namespace) -> None:
     landing.land(_topic(args), _raw(spark, args), checkpoint, _trigger(args), args.progress)
 
 
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restore to the raw folder the retained ticks that it has lost."""
+    return repair_landing(_topic(args).read(spark), _raw(spark, args))
+
+
 def bronze(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze from the raw folder, or add only its new files."""
     table, raw = _lake(spark, args).bronze, _raw(spark, args)
@@ -142,6 +149,11 @@ def close_days(spark: SparkSession, args: Namespace) -> None:
     _follow(DailyClose(_lake(spark, args), disorder=args.disorder_minutes * MINUTE), args)
 
 
+def alerts(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert whenever a price has moved far enough since its last one."""
+    _follow(PriceAlerts(_lake(spark, args), args.threshold), args)
+
+
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit an asset's model on gold and store it in the lake."""
     lake = _lake(spark, args)
@@ -193,6 +205,7 @@ def build_parser() -> ArgumentParser:
     landing_options = command(land, lake, raw, topic, trigger)
     landing_options.add_argument("--checkpoint", help="checkpoint folder (default: in the lake)")
     landing_options.add_argument("--progress", help="folder in which to keep a record of every batch")
+    command(repair, lake, raw, topic, output)
     command(bronze, lake, raw).add_argument("--new-files", action="store_true", help="append instead of rebuilding")
     command(silver, lake, since)
     command(gold, lake, since)
@@ -212,6 +225,9 @@ def build_parser() -> ArgumentParser:
     command(close_days, lake, topic, trigger).add_argument(
         "--disorder-minutes", type=int, required=True, help="how far a message's timestamp may lag those before it"
     )
+    command(alerts, lake, topic, trigger).add_argument(
+        "--threshold", type=float, default=PriceAlerts.threshold, help="share of the last alert's price (default: 0.02)"
+    )
     command(fit, lake, asset, forest)
     command(stream_forecast, lake, asset, topic, trigger)
     query_options = command(query, output)

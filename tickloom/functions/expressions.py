@@ -47,4 +47,4 @@ def is_among(value: ColumnOrName, options: Collection) -> Column:
     """Whether the value is one of ``options``, which may include ``None``. The answer is never null."""
     value = column(value)
     listed = value.isNotNull() & value.isin([option for option in options if option is not None])
-    return listed | value.isNull() if None in options else listed
+    return listed | value.isNull() if any(option is None for option in options) else listed

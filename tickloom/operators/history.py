@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.operators.layers import with_instant
-from tickloom.operators.snapshots import is_publishable
-from tickloom.schemas import ARRIVAL_ORDER
+from tickloom.operators.snapshots import decode_messages, is_publishable
+from tickloom.schemas import ARRIVAL_ORDER, TICK
 
 # The number of ticks, over all assets, that the live monitor shows.
 MONITOR_HISTORY = 1000
@@ -27,3 +28,11 @@ def extend(history: DataFrame, ticks: DataFrame) -> DataFrame:
 def most_recent(ticks: DataFrame, count: int = MONITOR_HISTORY, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The last ``count`` ticks over all assets."""
     return ticks.orderBy(*[F.desc(name) for name in order]).limit(count)
+
+
+def last_ticks(messages: DataFrame, count: int = MONITOR_HISTORY, fields: StructType = TICK) -> DataFrame:
+    """The last ``count`` ticks of the messages. If the newest ``count`` messages have as many, no other is decoded."""
+    newest = messages.select("timestamp").orderBy(F.desc("timestamp")).limit(count)
+    (start,) = newest.agg(F.unix_micros(F.min("timestamp"))).fillna(0).first()
+    ticks = decode_messages(messages.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start))), fields)
+    return most_recent(ticks if ticks.count() >= count else decode_messages(messages, fields), count)

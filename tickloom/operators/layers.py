@@ -95,11 +95,6 @@ def to_gold(silver: DataFrame) -> DataFrame:
     return silver.select("name", "current_price", hour_label(epoch_hour("last_updated")).alias("date_hour_ref"))
 
 
-def gold_newest_first(silver: DataFrame) -> DataFrame:
-    """Gold, newest hour first and null hours last. Sorting on silver's unique key lets a busy hour span many tasks."""
-    return to_gold(silver.select("name", "current_price", *TICK_KEY).orderBy(F.desc_nulls_last("last_updated"), "id"))
-
-
 def preview_gold(gold: DataFrame, count: int = 10) -> DataFrame:
     """The first rows of the newest hours, ranked by hour, then name and price."""
     order = [F.desc_nulls_last("date_hour_ref"), F.asc_nulls_last("name"), F.asc_nulls_last("current_price")]

@@ -1,10 +1,15 @@
 """Choosing rows: by asset, by what they contain, or by their place in an order."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import epoch_hour
+
+_MOST_SPANS = 16
+
 
 def select_assets(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """The rows whose id or name, as ``column`` says, is exactly one of ``values``."""
@@ -31,6 +36,21 @@ def positively_priced(ticks: DataFrame) -> DataFrame:
     return timed(ticks).where(F.col("current_price") > 0)
 
 
+def around_times_of(ticks: DataFrame) -> Column:
+    """A condition that every tick with one of these ticks' times meets, and by which a scan can skip row groups.
+
+    It is a few ranges of ``last_updated``: the ticks' span in each hour, joined up except across the widest gaps.
+    """
+    time = F.col("last_updated")
+    hours = ticks.groupBy(epoch_hour(time)).agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).collect()
+    spans = sorted((first, last) for _, first, last in hours if first is not None)
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    condition = time.isNull() if len(spans) < len(hours) else F.lit(False)
+    for start, end in pairwise(sorted({0, *by_gap[: _MOST_SPANS - 1], len(spans)})):
+        condition |= time.between(*(F.timestamp_micros(F.lit(edge)) for edge in (spans[start][0], spans[end - 1][1])))
+    return condition
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key, nulls being equal keys.
 

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import floor_div
-from tickloom.functions.times import HOUR, epoch_hour, seconds_between, utc_date
+from tickloom.functions.times import HOUR, epoch_hour, seconds_between
 from tickloom.operators.selection import timed
 
 
 def tick_spans(ticks: DataFrame, silence: int = HOUR) -> DataFrame:
-    """Reduces ticks to short spans, each within one day and too short to hide a silence of that many microseconds."""
+    """Reduces ticks to short spans, each within an hour and too short to hide a silence of that many microseconds."""
     time = F.col("last_updated")
     return (
         timed(ticks)
-        .groupBy("id", utc_date(time).alias("day"), floor_div(F.unix_micros(time), silence).alias("slot"))
+        .groupBy("id", epoch_hour(time).alias("hour"), floor_div(F.unix_micros(time), silence).alias("slot"))
         .agg(F.min(time).alias("first_tick"), F.max(time).alias("last_tick"), F.count("*").alias("ticks"))
         .drop("slot")
     )

@@ -64,9 +64,9 @@ def decode_messages(messages: DataFrame, tick: StructType = TICK) -> DataFrame:
     ).select(*MESSAGE_KEY, "position", "kafka_timestamp", "tick.*")
 
 
-def usable_ticks(messages: DataFrame) -> DataFrame:
+def usable_ticks(messages: DataFrame, tick: StructType = TICK) -> DataFrame:
     """The decoded ticks that have an id and a readable time, with ``last_updated`` as an instant."""
-    return timed(with_instant(require_key(decode_messages(messages))))
+    return timed(with_instant(require_key(decode_messages(messages, tick))))
 
 
 def first_arrival(order: Sequence[Column], fields: Sequence[str]) -> Column:

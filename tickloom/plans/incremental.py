@@ -1,43 +1,72 @@
 """Bringing stored tables up to date with new data, at a cost set by the new data and the days it touches."""
 
 import logging
-from datetime import datetime
-from itertools import batched
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import is_among
-from tickloom.functions.times import epoch_hour, label_date, label_hour, parse_instant, utc_date
+from tickloom.functions.times import epoch_hour, label_date, label_hour, utc_date
 from tickloom.operators.hourly import means_of_silver, refreshed_means
-from tickloom.operators.layers import UPDATED, match_ticks, silver_changes, to_bronze, to_gold, unseen_ticks
+from tickloom.operators.layers import (
+    UPDATED,
+    match_ticks,
+    silver_changes,
+    stamp,
+    to_bronze,
+    to_gold,
+    unseen_ticks,
+    with_instant,
+)
+from tickloom.operators.selection import around_times_of
 from tickloom.plans.rebuild import RowCountError
-from tickloom.sources.raw import RawFolder, of_files
-from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Table, distinct_values
+from tickloom.schemas import INSTANT, TEXT, record
+from tickloom.sources.archived_files import ArchivedFolder
+from tickloom.sources.raw import RawFolder, raw_rows
+from tickloom.sources.scratch import cached, materialize, materialized
+from tickloom.sources.tables import Table, occurs_in
 
 log = logging.getLogger(__name__)
 
+_LOADED_FILE = record(file_name=TEXT, loaded_at=INSTANT)
+
 
 def load_new_files(
-    raw: RawFolder,
-    bronze: Table,
-    commits: DataFrame | None = None,
-    clock: datetime | None = None,
-    files_per_load: int = 20_000,
-) -> None:
-    """Appends the committed raw files that have left no row in bronze. No other file is opened.
-
-    The committed files are the ``file_name`` values of ``commits``, or by default the raw folder's own. Bronze's
-    lineage is the record of what is loaded, and each append is all or nothing, so a rerun after a stop loads every
-    file exactly once. The new names are fetched, and loaded, ``files_per_load`` at a time.
+    raw: RawFolder | ArchivedFolder, bronze: Table, commits: DataFrame | None = None, clock: datetime | None = None
+) -> int:
+    """Appends the committed raw files that a lake's bronze does not have yet, and returns how many there were.
+
+    The committed files are the ``file_name`` values of ``commits``, or by default the raw folder's own. A small table
+    lists those that are loaded, so a run without new files opens no raw and no bronze file. A file that the list lacks
+    is looked for among the rows that bronze got after the list's last entry. So every file is loaded exactly once,
+    also after a stop between the two writes or a rebuild from the same folder.
     """
-    loaded = bronze.read_for_update().select(F.substring_index("origin_file", "/", -1).alias("file_name")).distinct()
-    new_files = (raw.files() if commits is None else commits).select("file_name").join(loaded, "file_name", "left_anti")
-    rows = raw.rows()
-    for names in batched((row.file_name for row in materialize(new_files).toLocalIterator()), files_per_load):
-        bronze.append(to_bronze(of_files(rows, names), clock))
-        log.info("loaded %d files into %s", len(names), bronze.path)
+    ledger, clock = _loaded_files(bronze), clock or datetime.now(UTC)
+    names = (raw.files() if commits is None else commits).select("file_name")
+    bronze.recover()
+    if bronze.exists():
+        names = names.join(ledger.read_for_update(), "file_name", "left_anti")
+    with materialized(names) as unlisted:
+        if unlisted.isEmpty():
+            return 0
+        lineage = loaded_after(bronze, last_load(bronze)).select(F.substring_index("origin_file", "/", -1)).distinct()
+        new_files = materialize(unlisted.join(lineage.toDF("file_name"), "file_name", "left_anti"))
+        bronze.append(to_bronze(raw_rows(raw.lines_of(new_files), keep=["origin_file"]), clock))
+        ledger.append(stamp(unlisted, "loaded_at", clock))
+    log.info("loaded %d files into %s", count := new_files.count(), bronze.path)
+    return count
+
+
+def last_load(bronze: Table) -> int | None:
+    """When :func:`load_new_files` last found something new, in microseconds since the epoch."""
+    return _loaded_files(bronze).read_for_update().agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+
+
+def loaded_after(bronze: Table, micros: int | None) -> DataFrame:
+    """The rows that a lake's bronze got after that time, or all. The folders of earlier days are not read."""
+    time = F.timestamp_micros(F.lit(micros).cast("long"))
+    is_later = (F.col("load_date") >= utc_date(time)) & (F.col("processed_to_bronze") > time)
+    return bronze.read_or_empty(None if micros is None else is_later)
 
 
 def merge_into_silver(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> DataFrame:
@@ -53,14 +82,15 @@ def pending_changes(bronze: DataFrame, silver: Table, clock: datetime | None = N
 
 
 def apply_changes(silver: Table, changes: DataFrame) -> None:
-    """Writes stored inserts and updates to a silver table. Only the days that have an update are rewritten."""
-    days = distinct_values(changes.where(F.col("action") == UPDATED), "last_updated_date")
-    is_rewritten = is_among("last_updated_date", days)
+    """Writes stored inserts and updates to a silver table. Only the partitions with an update are rewritten."""
+    updates = changes.where(F.col("action") == UPDATED)
+    if updates.isEmpty():
+        silver.append(changes)
+        return
+    is_rewritten = occurs_in(silver.partition.value, updates)
     silver.append(changes.where(~is_rewritten))
-    if days:
-        changed = changes.where(is_rewritten)
-        kept = match_ticks(silver.read().where(is_rewritten), changed.where(F.col("action") == UPDATED), "left_anti")
-        silver.replace(kept.unionByName(changed.drop("action")))
+    kept = match_ticks(silver.read_for_update(like=updates), updates, "left_anti")
+    silver.replace(kept.unionByName(changes.where(is_rewritten).drop("action")))
 
 
 def append_to_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> None:
@@ -91,14 +121,29 @@ def refresh_hourly_means(bronze: DataFrame, silver: DataFrame, means: Table) ->
     return refreshed
 
 
-def recompute_hours(ticks: DataFrame, silver: DataFrame, means: Table) -> None:
+def recompute_gold(ticks: DataFrame, silver: Table, gold: Table) -> None:
+    """Replaces gold's days in which ``ticks`` lie with those of ``silver``, which already has the ticks."""
+    gold.replace(to_gold(silver.read_for_update(like=ticks)))
+
+
+def recompute_hours(ticks: DataFrame, silver: Table, means: Table) -> None:
     """Replaces the means of every hour in which ``ticks`` lie with those of ``silver``, which already has the ticks."""
     hour = epoch_hour("last_updated")
-    touched = ticks.select(hour.alias("hour"), utc_date("last_updated").alias("day")).distinct().collect()
-    hours, days = {row.hour for row in touched}, {row.day for row in touched}
-    fresh = means_of_silver(silver.where(is_among("last_updated_date", days) & is_among(hour, hours)))
-    others = means.read_for_update().where(is_among("day", days) & ~is_among(label_hour("date_hour_ref"), hours))
-    means.replace(_with_day(fresh).unionByName(others))
+    fresh = means_of_silver(silver.read_for_update(like=ticks).where(occurs_in(hour, ticks)))
+    same_days = means.read_for_update(like=ticks.select(utc_date("last_updated").alias("day")))
+    means.replace(_with_day(fresh).unionByName(same_days.where(~occurs_in(label_hour("date_hour_ref"), ticks, hour))))
+
+
+def outline(bronze: DataFrame) -> DataFrame:
+    """The first and the last time of bronze's ticks in each hour: a few rows that lie wherever the ticks do."""
+    hours = with_instant(bronze).groupBy(epoch_hour("last_updated"))
+    edges = hours.agg(F.array(F.min("last_updated"), F.max("last_updated")).alias("edges"))
+    times = edges.select(F.explode("edges").alias("last_updated"))
+    return times.withColumn("last_updated_date", utc_date("last_updated"))
+
+
+def _loaded_files(bronze: Table) -> Table:
+    return Table(bronze.spark, f"{bronze.path.rstrip('/')}_files", _LOADED_FILE, format=bronze.format)
 
 
 def _with_day(means: DataFrame) -> DataFrame:
@@ -107,6 +152,6 @@ def _with_day(means: DataFrame) -> DataFrame:
 
 
 def _on_days_of(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The partitions of silver in which the ticks of bronze would lie."""
-    days = distinct_values(bronze, utc_date(parse_instant("last_updated")))
-    return silver.where(is_among("last_updated_date", days))
+    """The part of silver in which the ticks of bronze would lie. The scan skips both partitions and row groups."""
+    with cached(outline(bronze)) as times:
+        return silver.where(around_times_of(times) & occurs_in("last_updated_date", times))

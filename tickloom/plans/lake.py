@@ -1,14 +1,24 @@
 """The layout of a lake: every table and checkpoint under one root, so that no two stages can disagree on a path."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.functions.times import epoch_hour, label_date, utc_date
 from tickloom.sources.raw import RawFolder
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Derived, Table
+
+# Counted down from here, every day that a tick can have is a number of seven digits.
+_LAST_DAY = 5_000_000
+
+
+def by_hour(instant: str) -> Derived:
+    """Partitions a table by the hour of a column, counted from the epoch."""
+    return Derived("hour", schemas.LONG, epoch_hour(instant))
 
 
 @dataclass(frozen=True)
@@ -30,7 +40,7 @@ class Lake:
 
     @property
     def bronze(self) -> Table:
-        return self.table("bronze", schemas.BRONZE)
+        return self.table("bronze", schemas.BRONZE, Derived("load_date", schemas.DATE, utc_date("processed_to_bronze")))
 
     @property
     def silver(self) -> Table:
@@ -38,7 +48,10 @@ class Lake:
 
     @property
     def gold(self) -> Table:
-        return self.table("gold", schemas.GOLD)
+        """A folder for each day. Their numbers count down, so that folders and rows alike come newest first."""
+        day = Derived("countdown", schemas.INT, _LAST_DAY - F.unix_date(label_date("date_hour_ref")))
+        order = F.desc("date_hour_ref"), F.asc("name"), F.asc("current_price")
+        return replace(self.table("gold", schemas.GOLD, day), order=order)
 
     @property
     def hourly_means(self) -> Table:
@@ -56,7 +69,7 @@ class Lake:
     def model_path(self) -> str:
         return self.path("model")
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+    def table(self, name: str, schema: StructType, partition_by: str | Derived | None = None) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by, self.format)
 
     def checkpoint(self, stream: str) -> str:

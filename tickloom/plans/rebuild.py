@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.forecast.forest import DEFAULT_FOREST, ForestSettings
 from tickloom.forecast.next_hour import forecast
 from tickloom.operators.audits import classify_lines
-from tickloom.operators.layers import gold_newest_first, to_bronze, to_silver, with_instant
+from tickloom.operators.layers import to_bronze, to_gold, to_silver, with_instant
 from tickloom.plans.lake import Lake
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.raw import raw_rows
@@ -42,8 +42,8 @@ def rebuild_silver(bronze: DataFrame, silver: Table, clock: datetime | None = No
 
 
 def rebuild_gold(silver: DataFrame, gold: Table) -> None:
-    """Overwrites gold with one row for each tick, newest first."""
-    gold.overwrite(gold_newest_first(silver))
+    """Overwrites gold with one row for each tick. A lake's gold stores them newest first."""
+    gold.overwrite(to_gold(silver))
 
 
 def rebuild_layers(lake: Lake, raw: DataFrame | None = None) -> LayerCounts:

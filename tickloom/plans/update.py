@@ -1,49 +1,32 @@
 """The scheduled job: bringing a whole lake up to date with the raw files that have landed since its last run."""
 
-from pyspark.sql import functions as F
-
-from tickloom.operators.layers import INSERTED, to_gold, with_instant
 from tickloom.plans import incremental
 from tickloom.plans.lake import Lake
-from tickloom.plans.rebuild import LayerCounts, RowCountError, stored_rows
 from tickloom.schemas import LONG, record
 from tickloom.sources.raw import RawFolder
+from tickloom.sources.scratch import materialized
 from tickloom.sources.tables import local_rows
 
 # The load time, in microseconds, up to which bronze has been passed on in full.
 _PROGRESS = record(passed_on=LONG)
 
 
-def update_lake(lake: Lake, raw: RawFolder | None = None) -> LayerCounts:
+def update_lake(lake: Lake, raw: RawFolder | None = None) -> int:
     """Loads the new committed files of ``raw``, by default the lake's own, and passes their ticks on to all tables.
 
+    Gold's days and the hourly means that the ticks touch are worked out anew from silver, so both always agree with it.
     Every step can be repeated, and progress is recorded last, so a rerun completes a run that was stopped anywhere.
-    Unlike in a rebuild, a stored tick is never displaced by another report, and gold keeps the price it first got.
+    Unlike in a rebuild, a stored tick is never displaced by another report. Returns the number of files loaded.
     """
-    _pass_on_new_rows(lake)
-    incremental.load_new_files(raw or lake.raw, lake.bronze)
-    _pass_on_new_rows(lake)
-    counts = LayerCounts(*map(stored_rows, (lake.bronze, lake.silver, lake.gold)))
-    if counts.gold_rows != counts.silver_rows:
-        raise RowCountError(f"gold does not match silver and needs a rebuild: {counts}")
-    return counts
-
-
-def _pass_on_new_rows(lake: Lake) -> None:
-    """Finishes with the rows that bronze already has. That must happen before it gets more, or gold would miss some."""
+    files = incremental.load_new_files(raw or lake.raw, lake.bronze)
     progress = lake.table("update_progress", _PROGRESS)
-    recorded, loaded_at = progress.read_for_update().first(), F.col("processed_to_bronze")
-    new = lake.bronze.read_for_update()
-    if recorded:
-        new = new.where(loaded_at > F.timestamp_micros(F.lit(recorded.passed_on)))
-    (newest,) = new.agg(F.unix_micros(F.max(loaded_at))).first()
-    if newest is None:
-        return
-
-    changes = incremental.pending_changes(new, lake.silver)
-    # Gold is written first, so it is larger than silver exactly when a stopped run has already appended these ticks.
-    if lake.gold.read_for_update().count() == lake.silver.read_or_empty().count():
-        lake.gold.append(to_gold(changes.where(F.col("action") == INSERTED)))
-    incremental.apply_changes(lake.silver, changes)
-    incremental.recompute_hours(with_instant(new), lake.silver.read(), lake.hourly_means)
-    progress.replace(local_rows(lake.spark, [[newest]], _PROGRESS))
+    (passed_on,) = progress.read_for_update().first() or [None]
+    newest = incremental.last_load(lake.bronze)
+    if newest != passed_on:
+        new = incremental.loaded_after(lake.bronze, passed_on)
+        incremental.merge_into_silver(new, lake.silver)
+        with materialized(incremental.outline(new)) as times:
+            incremental.recompute_gold(times, lake.silver, lake.gold)
+            incremental.recompute_hours(times, lake.silver, lake.hourly_means)
+        progress.overwrite(local_rows(lake.spark, [[newest]], _PROGRESS))
+    return files

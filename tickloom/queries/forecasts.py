@@ -71,7 +71,8 @@ def forecast_next_hour(
 
 def raw_to_forecast(spark: SparkSession, data_dir: str, name: str = LEAD_NAME) -> DataFrame:
     """Takes the raw ``.json`` files through all layers to the forecast. Returns it with the layers' sizes."""
-    return rebuild_and_forecast(Lake.scratch(spark), name, Archive(spark, data_dir).raw_folder("*.json").rows())
+    raw = Archive(spark, data_dir).raw_folder("*.json").restore()
+    return rebuild_and_forecast(Lake.scratch(spark), name, raw.rows())
 
 
 def forecast_24_hours(spark: SparkSession, data_dir: str, name: str = LEAD_NAME) -> DataFrame:

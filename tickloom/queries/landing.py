@@ -3,34 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.audits import committed, file_states, landing_mismatches
+from tickloom.operators.audits import file_states, landing_mismatches
+from tickloom.operators.backlog import backlog_by_hour
 from tickloom.operators.layers import with_instant
 from tickloom.operators.offsets import missing_offsets
 from tickloom.plans.compaction import compact
 from tickloom.plans.lake import Lake
+from tickloom.plans.repair import repair_landing
 from tickloom.queries import sql_parts as sql
 from tickloom.schemas import ENVELOPE, MESSAGE_KEY, TICK
-from tickloom.sources.archive import Archive, replay_in_time_order
+from tickloom.sources.archive import Archive
+from tickloom.sources.raw import raw_rows
+from tickloom.sources.replay import in_several_batches
 from tickloom.streaming.landing import land, land_and_rebuild
 from tickloom.streaming.progress import read_events, summarise
-from tickloom.streaming.running import DRAIN
+from tickloom.streaming.running import DRAIN, ONE_BATCH
 
 
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands the whole topic as JSON lines, and returns the landed ticks."""
     lake = Lake.scratch(spark)
     land(Archive(spark, data_dir).topic(), lake.raw, lake.checkpoint("landing"), DRAIN)
-    return with_instant(_landed(lake), "kafka_timestamp").select(*ENVELOPE.names, *TICK.names)
+    return _as_sent(lake.raw.rows())
 
 
 STREAM_LANDING_SQL = f"SELECT * EXCLUDE (position) FROM {sql.DECODED}"
 
 
 def stream_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops the landing halfway through the topic and restarts it. Returns the lines landed for each message."""
-    lake = Lake.scratch(spark)
-    for topic in replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices=2):
-        land(topic, lake.raw, lake.checkpoint("landing"), DRAIN)
+    """Stops the landing after its first batch and restarts it. Returns the lines landed for each message."""
+    lake, topic = Lake.scratch(spark), in_several_batches(spark, Archive(spark, data_dir).topic())
+    land(topic, lake.raw, lake.checkpoint("landing"), ONE_BATCH)
+    land(topic, lake.raw, lake.checkpoint("landing"), DRAIN)
     messages = _landed(lake).groupBy(*MESSAGE_KEY)
     return messages.agg(F.count("*").alias("landed_rows"), F.count("id").alias("keyed_rows"))
 
@@ -42,11 +46,10 @@ STREAM_LANDING_RESTART_SQL = f"""
 
 
 def stream_landing_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops the landing halfway and goes on without its checkpoint. Returns what was landed of each partition."""
-    lake = Lake.scratch(spark)
-    halves = replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices=2)
-    for topic, checkpoint in zip(halves, ("lost", "new")):
-        land(topic, lake.raw, lake.checkpoint(checkpoint), DRAIN)
+    """Stops the landing after a batch and goes on without its checkpoint. Returns what landed of each partition."""
+    lake, topic = Lake.scratch(spark), in_several_batches(spark, Archive(spark, data_dir).topic())
+    land(topic, lake.raw, lake.checkpoint("lost"), ONE_BATCH)
+    land(topic, lake.raw, lake.checkpoint("new"), DRAIN)
     partitions = _landed(lake).groupBy("topic", "partition")
     return partitions.agg(
         F.count_distinct("offset").alias("messages"),
@@ -86,7 +89,7 @@ TOPIC_TO_GOLD_SQL = f"""
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacts the committed raw files into a folder for each ingestion day, and returns each day's figures."""
     archive = Archive(spark, data_dir)
-    lines = committed(archive.raw_folder("*").lines(), archive.landing_commits())
+    lines = archive.raw_folder().lines_of(archive.landing_commits())
     return compact(lines, Lake.scratch(spark).path("compacted"))
 
 
@@ -132,6 +135,55 @@ LANDING_RECONCILIATION_SQL = f"""
 """
 
 
+def landing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds to the committed raw files the ticks of the retained topic that they lack, and returns those."""
+    archive = Archive(spark, data_dir)
+    return _as_sent(repair_landing(archive.messages(), archive.raw_folder().restore(archive.landing_commits())))
+
+
+LANDING_REPAIR_SQL = f"""
+    WITH landed AS (SELECT * EXCLUDE (kafka_timestamp, ingested_at, origin_file) FROM {sql.COMMITTED_RAW}),
+    due AS (SELECT topic, "partition", min("offset") AS low, max("offset") AS high FROM landed GROUP BY ALL),
+    missing AS (SELECT * EXCLUDE (position, kafka_timestamp) FROM {sql.DECODED} EXCEPT ALL FROM landed)
+    SELECT topic, m."partition", "offset", timezone('UTC', "timestamp") AS kafka_timestamp,
+           id, symbol, name, current_price, last_updated
+    FROM missing JOIN due USING (topic, "partition") JOIN topic_messages m USING (topic, "partition", "offset")
+    WHERE "offset" BETWEEN low AND high
+"""
+
+
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each partition were waiting to be landed, hour by hour."""
+    return backlog_by_hour(Archive(spark, data_dir).bronze())
+
+
+LANDING_BACKLOG_SQL = f"""
+    WITH timed AS (
+        SELECT topic, "partition", "offset",
+               {sql.instant("kafka_timestamp")} AS sent, {sql.instant("ingested_at")} AS got
+        FROM bronze_ticks
+    ), waits AS (
+        SELECT topic, "partition", min(sent) AS since, greatest(min(sent), min(got)) AS until
+        FROM timed WHERE COLUMNS(*) IS NOT NULL GROUP BY topic, "partition", "offset"
+    ), instants AS (
+        SELECT DISTINCT topic, "partition", unnest([since, date_trunc('hour', since), date_trunc('hour', until)]) AS t
+        FROM waits
+    ), peaks AS (
+        SELECT topic, "partition", date_trunc('hour', t) AS hour, max(waiting) AS peak
+        FROM (
+            SELECT topic, "partition", t, count(*) FILTER (since <= t AND until > t) AS waiting
+            FROM instants JOIN waits USING (topic, "partition") GROUP BY ALL
+        )
+        GROUP BY ALL
+    )
+    SELECT topic, "partition", strftime(hour, '%Y-%m-%d %H') AS date_hour_ref,
+           count(*) FILTER (date_trunc('hour', since) = hour) AS produced,
+           count(*) FILTER (date_trunc('hour', until) = hour) AS landed, peak AS peak_backlog,
+           count(*) FILTER (date_trunc('hour', since) <= hour AND date_trunc('hour', until) > hour) AS end_backlog
+    FROM peaks JOIN waits USING (topic, "partition") GROUP BY ALL
+"""
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that left no row in bronze."""
     return missing_offsets(Archive(spark, data_dir).bronze())
@@ -146,5 +198,11 @@ OFFSET_GAPS_SQL = """
 
 
 def _landed(lake: Lake) -> DataFrame:
-    """The committed raw rows, with ``partition`` in the type that it has on the topic."""
-    return lake.raw.rows().withColumn("partition", F.col("partition").cast("int"))
+    """The message and the id of each committed raw row, with ``partition`` in the type that it has on the topic."""
+    return raw_rows(lake.raw.lines(), [*MESSAGE_KEY, "id"]).withColumn("partition", F.col("partition").cast("int"))
+
+
+def _as_sent(raw: DataFrame) -> DataFrame:
+    """Raw rows as ticks with their envelope, in the types that it has on the topic."""
+    typed = with_instant(raw, "kafka_timestamp").withColumn("partition", F.col("partition").cast("int"))
+    return typed.select(*ENVELOPE.names, *TICK.names)

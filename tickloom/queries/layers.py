@@ -11,7 +11,8 @@ from tickloom.plans.lake import Lake
 from tickloom.plans.update import update_lake
 from tickloom.queries import sql_parts as sql
 from tickloom.schemas import RAW, TICK_KEY
-from tickloom.sources.archive import Archive, replay_in_time_order
+from tickloom.sources.archive import Archive
+from tickloom.sources.replay import in_arrival_order
 from tickloom.sources.scratch import materialize
 from tickloom.streaming.landing import land
 from tickloom.streaming.running import DRAIN
@@ -20,7 +21,7 @@ from tickloom.streaming.running import DRAIN
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds bronze from every ``.json`` file of the raw folder, committed or not, and returns it."""
     bronze = Lake.scratch(spark).bronze
-    rebuild.rebuild_bronze(Archive(spark, data_dir).raw_folder("*.json").rows(), bronze)
+    rebuild.rebuild_bronze(Archive(spark, data_dir).raw_folder("*.json").restore().rows(), bronze)
     return _with_bare_file_name(bronze.read())
 
 
@@ -69,7 +70,7 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the committed raw files that bronze does not have yet, and returns the rows added."""
     archive, bronze, now = Archive(spark, data_dir), Lake.scratch(spark).bronze, datetime.now(UTC)
     bronze.overwrite(archive.bronze())
-    incremental.load_new_files(archive.raw_folder("*"), bronze, archive.landing_commits(), now)
+    incremental.load_new_files(archive.raw_folder(), bronze, archive.landing_commits(), now)
     return _with_bare_file_name(bronze.read().where(F.col("processed_to_bronze") == now))
 
 
@@ -141,15 +142,16 @@ HOURLY_MEAN_LATE_REFRESH_SQL = f"""
 
 
 def lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follows the topic in two runs of the landing and the incremental update. Returns each hour's number of ticks."""
+    """Follows the topic in order, landing and updating after each of two batches or more. Returns the hourly means."""
     lake = Lake.scratch(spark)
-    for topic in replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices=2):
+    for topic in in_arrival_order(spark, Archive(spark, data_dir).topic(), lake.path("topic")):
         land(topic, lake.raw, lake.checkpoint("landing"), DRAIN)
         update_lake(lake)
-    return lake.hourly_means.read_or_empty().select("name", "date_hour_ref", "ticks")
+    return lake.hourly_means.read_or_empty().select("name", "date_hour_ref", "avg_price", "ticks")
 
 
-LAKE_UPDATE_SQL = f"""
+# The means themselves depend on the batches: a tick without a price takes one only from a later batch.
+HOURLY_TICK_COUNTS_SQL = f"""
     SELECT name, {sql.HOUR_LABEL} AS date_hour_ref, count(*) AS ticks
     FROM {sql.distinct_ticks(sql.DECODED)} GROUP BY ALL
 """

@@ -7,7 +7,9 @@ from tickloom.operators.layers import to_gold
 from tickloom.plans.lake import Lake
 from tickloom.queries import sql_parts as sql
 from tickloom.queries.lead_asset import LEAD_NAME
-from tickloom.sources.archive import Archive, replay_in_time_order
+from tickloom.sources.archive import Archive
+from tickloom.sources.replay import in_arrival_order
+from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.daily import DailyChange, DailyClose
 from tickloom.streaming.latest_price import LatestPrices
 from tickloom.streaming.monitor import LiveMonitor
@@ -56,13 +58,9 @@ STREAM_DAILY_CHANGE_SQL = f"""
 """
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
-    """Every asset's closed days. The topic is replayed in timestamp order, with a restart after each of ``slices``."""
-    lake = Lake.scratch(spark)
-    job = DailyClose(lake)
-    for topic in replay_in_time_order(Archive(spark, data_dir).messages(), lake.path("topic"), slices):
-        job.run(topic.stream(spark), DRAIN)
-    return job.closed_days.read_or_empty()
+def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset's closed days."""
+    return _drained_in_order(DailyClose(Lake.scratch(spark)), data_dir).closed_days.read_or_empty().drop("batch_id")
 
 
 STREAM_DAILY_CLOSE_SQL = f"""
@@ -74,6 +72,32 @@ STREAM_DAILY_CLOSE_SQL = f"""
 """
 
 
+def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every move of 2% since the asset's last one."""
+    return _drained_in_order(PriceAlerts(Lake.scratch(spark)), data_dir).alerts.read_or_empty().drop("batch_id")
+
+
+STREAM_PRICE_ALERTS_SQL = f"""
+    WITH RECURSIVE counted AS MATERIALIZED (
+        SELECT id, last_updated, current_price, row_number() OVER (PARTITION BY id ORDER BY last_updated) AS place
+        FROM (
+            FROM {sql.USABLE} WHERE current_price > 0
+            WINDOW earlier AS (PARTITION BY id ORDER BY {sql.ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            QUALIFY coalesce(last_updated > max(last_updated) OVER earlier, true)
+        )
+    ), walk AS (
+        SELECT *, current_price AS base_price, NULL::VARCHAR AS direction FROM counted WHERE place = 1
+        UNION ALL
+        SELECT c.*, if(w.direction IS NULL, w.base_price, w.current_price) AS base,
+               CASE WHEN c.current_price >= base * 1.02 THEN 'up' WHEN c.current_price <= base * 0.98 THEN 'down' END
+        FROM walk w JOIN counted c ON c.id = w.id AND c.place = w.place + 1
+    )
+    SELECT id, last_updated, current_price, base_price, (current_price - base_price) / base_price * 100 AS delta_pct,
+           direction
+    FROM walk WHERE direction IS NOT NULL
+"""
+
+
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's newest price."""
     return _drained(LatestPrices(Lake.scratch(spark)), data_dir).table.read_or_empty()
@@ -152,5 +176,13 @@ def _drained[Job: StreamJob](job: Job, data_dir: str) -> Job:
     return job
 
 
+def _drained_in_order[Job: StreamJob](job: Job, data_dir: str) -> Job:
+    """An archive's rows have no order, so the topic is replayed by timestamp, with a restart after each batch."""
+    spark = job.lake.spark
+    for topic in in_arrival_order(spark, Archive(spark, data_dir).topic(), job.lake.path("topic")):
+        job.run(topic.stream(spark), DRAIN)
+    return job
+
+
 def _drained_monitor(spark: SparkSession, data_dir: str) -> LiveMonitor:
     return _drained(LiveMonitor(Lake.scratch(spark), Archive(spark, data_dir).watch_list()), data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import charts, daily, history, smoothing
+from tickloom.operators.market_index import chained_index
 from tickloom.operators.selection import on_watch_list
 from tickloom.operators.snapshots import usable_ticks
 from tickloom.queries import sql_parts as sql
@@ -82,8 +83,8 @@ def metric_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METRIC_CARDS_SQL = f"""
-    SELECT id, upper(id) || ' (Hoje)' AS label, format('R$ {{:,.2f}}', if(last_price = 0, 0, last_price)) AS value_text,
-           format('{{:,.2f}} ({{:.2f}}%)', delta_abs, if(delta_pct = 0, 0, delta_pct)) AS delta_text
+    SELECT id, upper(id) || ' (Hoje)' AS label, format('R$ {{:,.2f}}', last_price) AS value_text,
+           format('{{:,.2f}} ({{:.2f}}%)', delta_abs, delta_pct) AS delta_text
     FROM ({DAILY_CHANGE_SQL}) WHERE is_latest
 """
 
@@ -101,6 +102,28 @@ TOP_MOVERS_SQL = f"""
 """
 
 
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly index of all assets on the topic, weighted by market capitalisation and starting at 100."""
+    return chained_index(Archive(spark, data_dir).messages())
+
+
+MARKET_INDEX_SQL = f"""
+    WITH closes AS (
+        SELECT id, {sql.HOUR_LABEL} AS date_hour_ref, dense_rank() OVER (ORDER BY date_hour_ref) AS place,
+               current_price, market_cap
+        FROM {sql.typed(sql.CAPITALISED)}
+        WHERE id IS NOT NULL AND last_updated IS NOT NULL AND current_price > 0 AND market_cap > 0
+        QUALIFY row_number() OVER (PARTITION BY id, date_hour_ref ORDER BY last_updated DESC, {sql.ARRIVAL}) = 1
+    ), hours AS (
+        SELECT a.date_hour_ref, count(*) AS assets, count(b.id) AS matched_assets,
+               sum(a.market_cap) AS total_market_cap,
+               sum(b.market_cap * a.current_price / b.current_price) / sum(b.market_cap) AS ratio
+        FROM closes a LEFT JOIN closes b ON a.id = b.id AND a.place = b.place + 1 GROUP BY ALL
+    )
+    SELECT * EXCLUDE (ratio), 100 * product(coalesce(ratio, 1)) OVER (ORDER BY date_hour_ref) AS index_level FROM hours
+"""
+
+
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's whole history as numbered chart points."""
     return charts.numbered_points(Archive(spark, data_dir).silver())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.audits import field_census, poll_outcomes_by_hour
-from tickloom.operators.history import most_recent
+from tickloom.operators.history import last_ticks
 from tickloom.operators.snapshots import decode_messages
 from tickloom.plans.lake import Lake
 from tickloom.plans.messages import publish_responses, quarantine, republish_bronze
@@ -52,7 +52,7 @@ DECODE_SNAPSHOTS_SQL = f"SELECT * FROM {sql.DECODED}"
 
 def recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 1,000 ticks to arrive, watched or not and as they were sent: what the live monitor works from."""
-    return most_recent(decode_snapshots(spark, data_dir))
+    return last_ticks(Archive(spark, data_dir).messages())
 
 
 RECENT_TICKS_SQL = f"{DECODE_SNAPSHOTS_SQL} ORDER BY {sql.LAST_ARRIVAL_FIRST} LIMIT 1000"

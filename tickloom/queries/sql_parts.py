@@ -71,12 +71,12 @@ MESSAGES = """(
     )
 )"""
 
-DECODED = f"""(
-    SELECT topic, "partition", "offset", position, kafka_timestamp, {_tick_fields("element")}
-    FROM (
-        SELECT *, unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INT AS position FROM {MESSAGES}
-    )
+_ELEMENTS = f"""(
+    SELECT *, unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INT AS position FROM {MESSAGES}
 )"""
+_DECODED_COLUMNS = f"""topic, "partition", "offset", position, kafka_timestamp, {_tick_fields("element")}"""
+DECODED = f"(SELECT {_DECODED_COLUMNS} FROM {_ELEMENTS})"
+CAPITALISED = f"(SELECT {_DECODED_COLUMNS}, {_number('element', 'market_cap', 'DOUBLE')} FROM {_ELEMENTS})"
 USABLE = f"(SELECT * FROM {typed(DECODED)} WHERE id IS NOT NULL AND last_updated IS NOT NULL)"
 
 # Landed lines with their JSON object, null if they are none, and the fields of those that are.

@@ -56,7 +56,8 @@ SILVER = record(
 GOLD = record(name=TEXT, current_price=DOUBLE, date_hour_ref=TEXT)
 
 # Tables derived from the layers and the topic.
-HOURLY_MEANS = record(name=TEXT, date_hour_ref=TEXT, avg_price=DOUBLE, ticks=LONG, priced_ticks=LONG, day=DATE)
+HOURLY_MEAN = record(name=TEXT, date_hour_ref=TEXT, avg_price=DOUBLE, ticks=LONG, priced_ticks=LONG)
+HOURLY_MEANS = record(HOURLY_MEAN, day=DATE)
 DAILY_CHANGE = record(id=TEXT, day=DATE, open_price=DOUBLE, last_price=DOUBLE, delta_abs=DOUBLE, delta_pct=DOUBLE)
 ASSET_PERIOD = record(id=TEXT, version=LONG, name=TEXT, symbol=TEXT, valid_from=INSTANT, valid_to=INSTANT, ticks=LONG)
 QUARANTINED_MESSAGE = record(ENVELOPE, reason=TEXT, value_bytes=LONG, value=BYTES)

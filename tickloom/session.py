@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default every folder is listed by a task of its own, which takes far longer to start than to run.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -3,19 +3,14 @@
 Jobs can be run from an archive without a broker or a live raw folder, for backfills, audits and rehearsals.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.times import calendar_columns
 from tickloom.sources.archived_files import ArchivedFolder
-from tickloom.sources.raw import RawFolder
-from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topics import FileTopic
 
 
@@ -60,32 +55,12 @@ class Archive:
     def watch_list(self) -> DataFrame:
         return self._table("watch_list", schemas.WATCHED_ASSET)
 
-    def raw_folder(self, pattern: str) -> RawFolder:
-        """The raw files whose names match ``pattern``.
-
-        Where scratch space is a mounted folder they are restored there, so that a job reads files as it does in a
-        lake. On an object store, where many small files cost dearly, their lines are read from the archive.
-        """
-        archived = ArchivedFolder(self.spark, self._path("landed_lines"), pattern)
-        scheme, _, folder = scratch_folder(self.spark).partition(":")
-        return archived.restore(folder) if scheme == "file" else archived
+    def raw_folder(self, pattern: str = "*") -> ArchivedFolder:
+        """The raw files whose names match ``pattern``."""
+        return ArchivedFolder(self.landed_lines(), pattern)
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _path(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
-
-
-def replay_in_time_order(messages: DataFrame, path: str, slices: int) -> Iterator[FileTopic]:
-    """Publishes messages to a new file topic in equal spans of time, oldest first, yielding the topic after each.
-
-    A consumer that drains the topic at every pause sees each span as one micro-batch, as if it had been there live.
-    """
-    topic = FileTopic(path, options={"maxFilesPerTrigger": str(2**31 - 1)})
-    sent = F.col("timestamp")
-    first, last = messages.agg(F.unix_micros(F.min(sent)), F.unix_micros(F.max(sent))).fillna(0).first()
-    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * number // slices)) for number in range(slices + 1)]
-    for start, end in pairwise(edges):
-        topic.publish(messages.where((sent >= start) & (sent < end)))
-        yield topic

@@ -1,57 +1,71 @@
 """A raw folder that has been archived as a table of its lines."""
 
 import re
-from collections.abc import Iterator
-from pathlib import Path
-from urllib.parse import quote
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import floor_div
-from tickloom.schemas import LANDED_LINE
-from tickloom.sources.raw import RawFolder, unquote
+from tickloom.schemas import TEXT, record
+from tickloom.session import shuffle_tasks
+from tickloom.sources.raw import RawFolder
+from tickloom.sources.scratch import materialize, scratch_folder
 
+# A longer file is restored in pieces, so that no task has to take all of it.
+_LINES_PER_PIECE = 1_000_000
 
-class ArchivedFolder(RawFolder):
-    """The files held by the table at ``path``. In the pattern, only ``*`` has a special meaning."""
 
-    def lines(self) -> DataFrame:
-        matches = F.col("file_name").rlike(r"(?s)\A" + ".*".join(map(re.escape, self.pattern.split("*"))) + r"\z")
-        return self._table().where(matches).select("line", F.col("file_name").alias("origin_file"), "file_name")
+@dataclass(frozen=True)
+class ArchivedFolder:
+    """The files of a ``table`` of lines whose names match a pattern, in which only ``*`` has a special meaning.
+
+    A job reads them as it does in a lake: as files. They are restored to scratch space, on whatever file system that
+    lies, and only those that the job asks for.
+    """
+
+    table: DataFrame
+    pattern: str = "*"
 
     def files(self) -> DataFrame:
-        return self.lines().drop("line").distinct()
+        return self._matching().select("file_name").distinct()
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        return self.restore(files).lines()
 
-    def restore(self, folder: str, lines_per_piece: int = 20_000) -> RawFolder:
-        """Writes all files back to a folder that every executor has mounted.
+    def restore(self, files: DataFrame | None = None) -> RawFolder:
+        """A raw folder with the matching files, or with those of them that ``files`` names.
 
-        A long file is cut into pieces of the same name in numbered subfolders, so that no task has to hold all of it.
-        Spark's writers cannot choose file names, so the tasks write for themselves. A retry writes the same bytes.
+        Spark's writer cannot name files, and an archived name may be too long or too odd for a file system. So each
+        file gets a folder with a short key, from which its name is looked up when it is read.
         """
+        spark, lines = self.table.sparkSession, self._matching()
+        if files is not None:
+            lines = lines.join(files.select("file_name"), "file_name", "left_semi")
+        keyed = lines.withColumn("key", F.md5(F.concat_ws("/", floor_div("line_no", _LINES_PER_PIECE), "file_name")))
+        # Stored, the names are known to be few, so Spark need not shuffle the lines to look them up.
+        names = materialize(keyed.select("key", "file_name").distinct())
+        folder = _RestoredFolder(spark, scratch_folder(spark), names=names)
+        in_order = keyed.repartition(shuffle_tasks(spark), "key").sortWithinPartitions("key", "line_no")
+        in_order.select("key", "line").write.partitionBy("key").text(f"{folder.path}/restored")
+        return folder
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for piece, name, content in zip(*batch.columns):
-                    safe_name = re.sub(r"^\.", "%2E", quote(name.as_py(), safe="").replace("_", "%5F"))
-                    file = Path(folder, str(piece), safe_name)
-                    file.parent.mkdir(exist_ok=True)
-                    file.write_bytes(content.as_buffer())
-                yield batch.select(["piece"])
+    def _matching(self) -> DataFrame:
+        whole_name = r"(?s)\A" + ".*".join(map(re.escape, self.pattern.split("*"))) + r"\z"
+        return self.table.where(F.col("file_name").rlike(whole_name))
 
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-        pieces = self._table().groupBy(floor_div("line_no", lines_per_piece).alias("piece"), "file_name")
-        contents = pieces.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"))
-        contents.mapInArrow(write, "piece long").write.format("noop").mode("append").save()
-        return _RestoredFolder(self.spark, f"file:{folder}", self.pattern)
 
-    def _table(self) -> DataFrame:
-        return self.spark.read.schema(LANDED_LINE).parquet(self.path)
+@dataclass(frozen=True, kw_only=True)
+class _RestoredFolder(RawFolder):
+    """All restored files count as committed. ``names`` has the ``file_name`` of each ``key``."""
 
+    names: DataFrame
 
-class _RestoredFolder(RawFolder):
-    """Restored files have percent-encoded names, since Spark would skip or misread some names as they were."""
+    def lines(self) -> DataFrame:
+        stored = self.spark.read.load(f"{self.path}/restored", "text", record(line=TEXT, key=TEXT), lineSep="\n")
+        dated = stored.withColumn("modified_at", F.col("_metadata.file_modification_time"))
+        named = dated.join(self.names, "key").withColumn("origin_file", F.concat(F.lit(f"{self.path}/"), "file_name"))
+        return self._scan(self._repairs()).unionByName(named.drop("key"))
 
-    def _plain(self, reported: Column) -> Column:
-        return unquote(super()._plain(reported))
+    def files(self) -> DataFrame:
+        return self.lines().drop("line").distinct()

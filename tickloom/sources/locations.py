@@ -1,9 +1,12 @@
 """Paths on any file system that Spark can reach."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 16
+
 
 @dataclass(frozen=True)
 class Location:
@@ -33,6 +36,11 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match the glob ``pattern``; none if the folder is missing."""
         files, path = self._resolve()
@@ -58,17 +66,19 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def move_data_into(self, target: "Location") -> None:
-        """Moves the data files that Spark wrote here to the same places under ``target``."""
-        files, path = self._resolve()
-        files.mkdirs(target._hadoop_path())
-        for entry in files.listStatus(path):
-            name = entry.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                (self / name).move_data_into(target / name)
-            else:
-                (self / name).rename(target / name)
+        """Moves what Spark wrote here to the same places under ``target``, a whole folder at once if it is new."""
+        moves = self._moves_into(target) if self.exists() else []
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(lambda move: move[0].rename(move[1]), moves))
+
+    def _moves_into(self, target: "Location") -> list[tuple["Location", "Location"]]:
+        if not target.exists():
+            return [(self, target)]
+        moves = []
+        for name in self.names("[!_.]*"):
+            is_partition = "=" in name
+            moves += (self / name)._moves_into(target / name) if is_partition else [(self / name, target / name)]
+        return moves
 
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -1,7 +1,7 @@
 """The raw folder, in which the landing stream leaves ticks as JSON lines."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.expressions import evaluate_once
-from tickloom.functions.payloads import STANDARD_JSON, parse_json
-from tickloom.schemas import RAW, TEXT, record
+from tickloom.functions.payloads import parse_json
+from tickloom.schemas import INSTANT, RAW, TEXT, record
 from tickloom.session import shuffle_tasks
 from tickloom.sources.locations import Location
+from tickloom.sources.scratch import WorkFolder
 from tickloom.sources.tables import local_rows
 
-_LINEAGE = record(origin_file=TEXT, file_name=TEXT)
+_LINEAGE = ("origin_file", "file_name")
+_LINE = record(line=TEXT, origin_file=TEXT, file_name=TEXT, modified_at=INSTANT)
 
 # Raw files are small and shrink a lot when stored, so a task takes several splits and writes one file of a useful size.
 _SPLITS_PER_TASK = 16
@@ -27,7 +29,8 @@ class RawFolder:
     """A raw folder, read through the landing's commit logs or, given a ``pattern``, as all files whose names match.
 
     The landing writes to the folder itself. Each time it has had to resume without its checkpoint, it goes on in a
-    further *section*, ``resumed-1``, ``resumed-2`` and so on, which has a commit log of its own.
+    further *section*, ``resumed-1``, ``resumed-2`` and so on, which has a commit log of its own. Rows that were
+    added afterwards lie in ``repair-`` folders, which get that name only once they are complete.
     """
 
     spark: SparkSession
@@ -35,25 +38,36 @@ class RawFolder:
     pattern: str | None = None
 
     def rows(self) -> DataFrame:
-        """The raw rows, with the path and the name of their file as ``origin_file`` and ``file_name``.
-
-        Committed files were written by Spark, one object to a line, and go through its JSON reader. Other files may
-        hold anything, and are parsed strictly, which takes about three times as long.
-        """
-        return raw_rows(self.lines(), keep=_LINEAGE.names) if self.pattern else self._scan(self._folders(), "json", RAW)
+        """The raw rows, with the path and the name of their file as ``origin_file`` and ``file_name``."""
+        return raw_rows(self.lines(), keep=_LINEAGE)
 
     def rows_before(self, section: int) -> DataFrame:
-        """The rows that the landing committed before it began that section."""
-        return self._scan(self._sections_before(section), "json", RAW)
+        """The rows that were committed before the landing began that section."""
+        return raw_rows(self._scan(self._sections_before(section) + self._repairs()), keep=_LINEAGE)
 
     def lines(self) -> DataFrame:
-        """Every ``line`` as it is, with its ``origin_file`` and ``file_name``."""
-        return self._scan(self._folders(), "text", record(line=TEXT))
+        """Every ``line`` as it is, but for a byte-order mark that starts a file, with the columns of :meth:`files`."""
+        return self._scan(self._folders())
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of the files that ``files`` names. No file that is older than all of them is opened."""
+        names = files.select("file_name")
+        (oldest,) = self.files().join(names, "file_name", "left_semi").agg(F.unix_micros(F.min("modified_at"))).first()
+        recent = self.lines().where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+        return recent.join(names, "file_name", "left_semi")
 
     def files(self) -> DataFrame:
-        """Every file's ``origin_file`` and ``file_name``. No file is opened."""
+        """Every file's ``origin_file``, ``file_name`` and ``modified_at``. No file is opened."""
         listings = (self.spark.read.load(folder, "binaryFile", **self._options()) for folder in self._folders())
-        return reduce(lambda a, b: a.union(b), (listing.select(self._lineage()) for listing in listings))
+        return reduce(lambda a, b: a.union(b), (listing.select(_file_columns()) for listing in listings))
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Commits raw rows as new files, all or none, and returns what those hold. No other file is touched."""
+        staged = WorkFolder(self.section(0), "_repair")
+        rows.select(RAW.names).write.option("timeZone", "UTC").json(staged.path, mode="append")
+        complete = self.section(0) / staged.name.removeprefix("_")
+        staged.rename(complete)
+        return raw_rows(self._scan([complete.path]))
 
     def section(self, number: int) -> Location:
         folder = Location(self.spark, self.path)
@@ -67,7 +81,7 @@ class RawFolder:
         return max((int(match[1]) for match in found if match), default=0)
 
     def _folders(self) -> list[str]:
-        folders = [self.path] if self.pattern else self._sections_before(self.last_section() + 1)
+        folders = [self.path] if self.pattern else self._sections_before(self.last_section() + 1) + self._repairs()
         if not folders:
             raise FileNotFoundError(f"no landing has written to {self.path}; give a pattern to read plain files")
         return folders
@@ -75,26 +89,19 @@ class RawFolder:
     def _sections_before(self, section: int) -> list[str]:
         return [self.section(number).path for number in range(section) if self.commit_log(number).exists()]
 
-    def _scan(self, folders: list[str], format: str, schema: StructType) -> DataFrame:
-        rows = local_rows(self.spark, [], record(schema, _LINEAGE))
+    def _repairs(self) -> list[str]:
+        return [(self.section(0) / name).path for name in self.section(0).names("repair-*")]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        rows = local_rows(self.spark, [], _LINE)
         for folder in folders:
-            content = self.spark.read.load(folder, format, schema, lineSep="\n", **STANDARD_JSON, **self._options())
-            rows = rows.union(content.select(*schema.names, *self._lineage()))
+            content = self.spark.read.load(folder, "text", record(line=TEXT), lineSep="\n", **self._options())
+            rows = rows.union(content.select("line", *_file_columns()))
         return rows.coalesce(max(shuffle_tasks(self.spark), rows.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
     def _options(self) -> dict:
         return {"pathGlobFilter": self.pattern, "recursiveFileLookup": True} if self.pattern else {}
 
-    def _lineage(self) -> list[Column]:
-        return [
-            self._plain(F.col("_metadata.file_path")).alias("origin_file"),
-            self._plain(F.col("_metadata.file_name")).alias("file_name"),
-        ]
-
-    def _plain(self, reported: Column) -> Column:
-        """Spark reports file names percent-encoded."""
-        return unquote(reported)
-
 
 def parse_lines(lines: DataFrame, schema: StructType = RAW) -> DataFrame:
     """Adds each ``line`` as a ``record`` of the schema, which is null unless the line is one whole JSON object."""
@@ -107,15 +114,15 @@ def raw_rows(lines: DataFrame, fields: Sequence[str] = tuple(RAW.names), keep: S
     return parsed.where(F.col("record").isNotNull()).select("record.*", *keep)
 
 
-def of_files(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The rows of the named files. Spark applies this to its list of files, and opens no others.
-
-    The names go to Spark as one SQL text, where ``isin`` would make a call for each. In hex they need no quoting.
-    """
-    listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return rows.where(f"hex(file_name) IN ({listed})")
+def _file_columns() -> list[Column]:
+    """Spark reports file names percent-encoded."""
+    return [
+        _unquote(F.col("_metadata.file_path")).alias("origin_file"),
+        _unquote(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    ]
 
 
-def unquote(text: Column) -> Column:
+def _unquote(text: Column) -> Column:
     """Resolves percent escapes, leaving plus signs as they are."""
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

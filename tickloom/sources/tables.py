@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tickloom.functions.expressions import ColumnOrName, is_among
+from tickloom.functions.expressions import ColumnOrName, column, is_among
+from tickloom.schemas import record
 from tickloom.sources.locations import Location
 from tickloom.sources.scratch import WorkFolder, cached
 
@@ -17,43 +18,73 @@ from tickloom.sources.scratch import WorkFolder, cached
 _TRANSACTIONAL_FORMATS = ("delta",)
 
 
+@dataclass(frozen=True)
+class Derived:
+    """A partition column that is computed from the rows, and that readers of the table do not get."""
+
+    name: str
+    kind: DataType
+    value: Column
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table with a declared schema, optionally partitioned by one column of few values, such as a date.
+    """A table with a declared schema, optionally partitioned by a date or a number and stored in an ``order``.
 
-    A table has one writer at a time. Changes to a plain format are first written in full to a staging folder beside
-    the table and only then applied. If the writer stops while it applies one, the next writer finishes it.
+    A table has one writer at a time. A change is written once, in full, to a staging folder, and only then moved into
+    place, so a write that fails leaves the table as it was. If the writer dies while moving, the next one finishes.
+    Old rows are only ever dropped by Spark's own overwrite.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: str | None = None
+    partition_by: str | Derived | None = None
     format: str = "parquet"
+    order: Sequence[Column] = ()
+
+    @property
+    def partition(self) -> Derived | None:
+        by = self.partition_by
+        return Derived(by, self.schema[by].dataType, F.col(by)) if isinstance(by, str) else by
 
     def exists(self) -> bool:
-        return Location(self.spark, self.path).exists()
+        return self._folder.exists()
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """All rows, or those that meet a condition, which may name a derived partition column.
 
-    def read(self) -> DataFrame:
-        """All rows. A missing table is an error, so that a mistyped path cannot empty the tables built from it."""
-        return self._load(self.path)
+        A missing table is an error, so that a mistyped path cannot empty the tables built from it.
+        """
+        rows = self._load(self.path)
+        return (rows if where is None else rows.where(where)).select(self.schema.names)
 
-    def read_or_empty(self) -> DataFrame:
-        """All rows of a table that is only created when its first rows arrive."""
-        return self.read() if self.exists() else local_rows(self.spark, [], self.schema)
+    def read_or_empty(self, where: Column | None = None) -> DataFrame:
+        """The rows of a table that is only created when its first rows arrive."""
+        return self.read(where) if self.exists() else self._nothing(self.schema)
 
     def read_for_update(self, like: DataFrame | None = None) -> DataFrame:
-        """The rows that a change builds on: none at first, and only the partitions that occur in ``like``."""
+        """The rows that a change builds on: none at first, and only the partitions that ``like`` would lie in.
+
+        The other partitions are not even listed, so the cost does not grow with the table's history.
+        """
         self.recover()
         if like is None or self.partition_by is None or not self.exists():
             return self.read_or_empty()
-        return self.read().where(is_among(self.partition_by, distinct_values(like, self.partition_by)))
+        name, value = self.partition.name, self.partition.value
+        if not self._is_plain:
+            return self.read(occurs_in(name, like, value))
+        texts = ("__HIVE_DEFAULT_PARTITION__" if text is None else text for text in _distinct_texts(like, value))
+        stored = [folder.path for text in texts if (folder := self._folder / f"{name}={text}").exists()]
+        return self._load(self.path, stored).select(self.schema.names) if stored else self._nothing(self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Rebuilds the table, rows and schema, from rows that do not come from it."""
+        """Rebuilds the table, rows and schema. The old rows stay readable until all new ones have been written."""
         self.recover()
-        writer = self._writer(self._laid_out(rows)).mode("overwrite")
-        writer.options(overwriteSchema="true", partitionOverwriteMode="static").save(self.path)
+        if self._is_plain:
+            self._stage_and_apply("overwrite", rows)
+        else:
+            self._overwrite(self._laid_out(rows), "static")
 
     def append(self, rows: DataFrame) -> None:
         """Adds all of ``rows`` or, if the job stops early, none. Stored files are left as they are."""
@@ -64,12 +95,18 @@ class Table:
             self._writer(self._laid_out(rows)).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replaces the partitions that occur in ``rows``, or an unpartitioned table. The rows may come from it."""
+        """Replaces the partitions that occur in ``rows``, or an unpartitioned table. The rows may come from it.
+
+        Spark stages such partitions itself and swaps them in by renaming, so only the fact of the swap is noted.
+        """
         self.recover()
-        if self._is_plain and self.exists():
-            self._stage_and_apply("replace", rows)
-        else:
-            self._overwrite_partitions(self._laid_out(rows))
+        if self.partition_by is None or not self.exists():
+            self.overwrite(rows)
+            return
+        note = WorkFolder(self._staging, "swap")
+        (note / "_READY").write_text()
+        self._overwrite(self._laid_out(rows), "dynamic")
+        note.remove()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Stores ``rows`` in place of the rows with the same keys. A key must always lie in the same partition."""
@@ -86,18 +123,25 @@ class Table:
     def recover(self) -> None:
         """Finishes a change that was staged in full but not applied in full. Every write starts with this."""
         for name in self._staging.names():
-            change = self._staging / name
-            if (change / "_READY").exists():
-                self._apply(change)
+            self._apply(self._staging / name)
 
     @property
     def _is_plain(self) -> bool:
         return self.format not in _TRANSACTIONAL_FORMATS
 
+    @property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
     @property
     def _staging(self) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.staging")
 
+    @property
+    def _stored_schema(self) -> StructType:
+        by = self.partition_by
+        return record(self.schema, **{by.name: by.kind}) if isinstance(by, Derived) else self.schema
+
     def _stage_and_apply(self, kind: str, rows: DataFrame) -> None:
         change = WorkFolder(self._staging, kind)
         try:
@@ -110,37 +154,65 @@ class Table:
         change.remove()
 
     def _apply(self, change: Location) -> None:
-        """Either kind of change can be applied any number of times, from any point at which it was cut off."""
-        rows = change / "rows"
-        if change.name.startswith("append"):
-            rows.move_data_into(Location(self.spark, self.path))
-        else:
-            self._overwrite_partitions(self._load(rows.path))
-        (change / "_READY").rename(change / "_APPLIED")
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        scope = "dynamic" if self.partition_by else "static"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)
-
-    def _load(self, path: str) -> DataFrame:
+        """Every kind of change can be applied any number of times, from any point at which it was cut off."""
+        ready, moving = change / "_READY", change / "_MOVING"
+        if ready.exists():
+            if change.name.startswith("overwrite") and self.exists():
+                self._overwrite(self._nothing(self._stored_schema), "static")
+            elif change.name.startswith("swap"):
+                self._finish_swap()
+            ready.rename(moving)
+        if moving.exists():
+            (change / "rows").move_data_into(self._folder)
+            moving.rename(change / "_APPLIED")
+
+    def _finish_swap(self) -> None:
+        """Swaps in the partitions that Spark had staged in full, but not yet moved, when its process died."""
+        for name in self._folder.names(".spark-staging-*"):
+            staged = self._folder / name
+            if (staged / "_SUCCESS").exists():
+                self._overwrite(self._load(staged.path), "dynamic")
+                (staged / "_SUCCESS").rename(staged / "_APPLIED")
+
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        writer = self._writer(rows).options(partitionOverwriteMode=scope, overwriteSchema=scope == "static")
+        writer.mode("overwrite").save(self.path)
+
+    def _load(self, path: str, partitions: list[str] | None = None) -> DataFrame:
         reader = self.spark.read.format(self.format)
         if self._is_plain:
-            reader = reader.schema(self.schema)
-        return reader.load(path).select(self.schema.names)
+            reader = reader.schema(self._stored_schema)
+        return reader.load(partitions, basePath=path) if partitions else reader.load(path)
+
+    def _nothing(self, schema: StructType) -> DataFrame:
+        return local_rows(self.spark, [], schema)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers each partition into few files, and splits a large partition over many tasks."""
-        rows = rows.select(self.schema.names)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        """Sorting and rebalancing both gather a partition into few files, and split a large one over many tasks."""
+        rows, partition = rows.select(self.schema.names), self.partition
+        if partition is None:
+            return rows.orderBy(*self.order) if self.order else rows
+        rows = rows.withColumn(partition.name, partition.value)
+        return rows.orderBy(partition.name, *self.order) if self.order else rows.hint("rebalance", partition.name)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.format)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        return writer.partitionBy(self.partition.name) if self.partition_by else writer
+
+
+def occurs_in(value: ColumnOrName, rows: DataFrame, there: ColumnOrName | None = None) -> Column:
+    """Whether ``value`` is among the values that it, or else ``there``, has in ``rows``. The answer is never null.
+
+    This is for values that the calendar keeps few, such as the days or hours that rows fall in.
+    """
+    there = value if there is None else there
+    kind = rows.select(there).schema[0].dataType
+    return is_among(value, [None if text is None else F.lit(text).cast(kind) for text in _distinct_texts(rows, there)])
 
 
-def distinct_values(rows: DataFrame, value: ColumnOrName) -> list:
-    """The distinct values as a list, for values that the calendar keeps few: the days or hours that rows fall in."""
-    return [row[0] for row in rows.select(value).distinct().collect()]
+def _distinct_texts(rows: DataFrame, value: ColumnOrName) -> list[str | None]:
+    """Values leave Spark as text, because Python has no dates for the years 0 and 10000 that a tick can reach."""
+    return [text for (text,) in rows.select(column(value).alias("v")).distinct().selectExpr("string(v)").collect()]
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

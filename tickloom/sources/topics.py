@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tickloom.schemas import BYTES, INSTANT, LONG, MESSAGE, TEXT, record
 from tickloom.sources.locations import Location
 
-# A backlog of files is worked off in micro-batches of this size for each core of the cluster.
-_BATCH_BYTES_PER_CORE = 128 * 2**20
+# A backlog is worked off in micro-batches of this size for each core of the cluster. A message has about a kilobyte.
+BATCH_BYTES_PER_CORE = 128 * 2**20
+_BATCH_MESSAGES_PER_CORE = 100_000
 
 # Files may hold the partition as an int, as Kafka has it, or as a long, as bronze has it.
 _STORED_MESSAGE = record(topic=TEXT, partition=LONG, offset=LONG, timestamp=INSTANT, value=BYTES)
@@ -28,12 +29,14 @@ class KafkaTopic:
     in_offset_order = True
 
     def read_options(self, spark: SparkSession) -> dict[str, str]:
-        """A new consumer starts from the earliest retained message, and splits busy partitions over all cores."""
+        """A new consumer starts from the earliest message, in bounded batches that are split over all cores."""
+        cores = spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE),
             **(self.options or {}),
         }
 
@@ -77,7 +80,7 @@ class FileTopic:
         """All stored messages and those to come, oldest file first."""
         options = dict(self.options or {})
         if "maxFilesPerTrigger" not in options:
-            options.setdefault("maxBytesPerTrigger", str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE))
+            options.setdefault("maxBytesPerTrigger", str(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE))
         path = self.path
         if Location(spark, path).is_file():
             # A file stream wants a folder or a pattern, so a single file is given as a pattern that only it matches.

@@ -1,21 +1,28 @@
 """Daily figures from the topic, in event-time order: the running day, and days that are closed for good."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import DAY, HOUR, after_midnight, utc_date
 from tickloom.operators.daily import with_change
 from tickloom.operators.snapshots import first_arrival, usable_ticks
-from tickloom.schemas import DAILY_CHANGE, DATE, DOUBLE, ENVELOPE, INSTANT, INT, LONG, TEXT, record
-from tickloom.sources.tables import Table
-from tickloom.streaming.running import LIVE, StreamJob, TableJob, Trigger
+from tickloom.schemas import ARRIVAL_ORDER, DAILY_CHANGE, DATE, DOUBLE, ENVELOPE, INSTANT, INT, LONG, TEXT, record
+from tickloom.sources.scratch import cached
+from tickloom.sources.tables import Table, local_rows
+from tickloom.streaming.running import StatefulJob, TableJob
 
 _CLOSED_DAY = record(id=TEXT, day=DATE, open_price=DOUBLE, last_price=DOUBLE, delta_pct=DOUBLE, ticks=LONG)
 _LATE_TICK = record(ENVELOPE, position=INT, id=TEXT, symbol=TEXT, name=TEXT, current_price=DOUBLE, last_updated=INSTANT)
 
+# An open day is its earliest and its latest tick, each led by what orders it. One more row has the clock.
+_CANDIDATE = record(
+    time=LONG, kafka_timestamp=INSTANT, topic=TEXT, partition=INT, offset=LONG, position=INT, current_price=DOUBLE
+)
+_OPEN_DAY = record(id=TEXT, day=DATE, earliest=_CANDIDATE, latest=_CANDIDATE, ticks=LONG, clock=LONG, batch_id=LONG)
+
 
 class DailyChange(TableJob):
     """Keeps every asset's open, last price and change on its latest day.
@@ -43,58 +50,55 @@ class DailyChange(TableJob):
 
 
 @dataclass(frozen=True)
-class DailyClose(StreamJob):
-    """Appends each asset's day once, when message time has passed ``grace`` microseconds after the day's end.
+class DailyClose(StatefulJob):
+    """Appends each asset's day once it has closed, ``grace`` microseconds after its end, and then forgets it.
 
-    Ticks sent after their day's close go to a side table. The messages' timestamps close the days, so messages must
-    come in that order, give or take ``disorder`` microseconds. Spark drops the state of a day once it is written, and
-    counts the rows that break the order in the stream's ``numRowsDroppedByWatermark``.
+    The clock is the greatest message timestamp so far, and a day is written when that is more than ``disorder``
+    microseconds past its close. A tick goes to the side table if it was sent after its day's close, or if it is
+    delivered after its day was written. So every tick is counted in a closed day, in an open one, or set aside.
     """
 
+    name = "daily_close"
+
     grace: int = 2 * HOUR
     disorder: int = 0
 
     @property
     def closed_days(self) -> Table:
-        return self.lake.table("closed_days", _CLOSED_DAY)
+        return self.results("closed_days", _CLOSED_DAY)
 
     @property
     def late_ticks(self) -> Table:
-        return self.lake.table("late_ticks", _LATE_TICK)
-
-    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
-        """Starts one stream for each of the two tables."""
-        self.require_checkpoint(self.closed_days, "closed_days")
-        self.require_checkpoint(self.late_ticks, "late_ticks")
-
-        # The watermark trails by one more millisecond, so that a day stays open until its close is strictly past.
-        clocked = messages.withWatermark("timestamp", f"{self.disorder // 1000 + 1} milliseconds")
-        day = utc_date("last_updated")
-        closes_at = after_midnight(day, DAY + self.grace)
-        on_time = F.col("kafka_timestamp") < closes_at
-
-        # Carrying the watermarked column's metadata, the close is what Spark compares with the watermark.
-        deadline = closes_at.alias("closes_at", metadata=clocked.schema["timestamp"].metadata)
-        time = F.unix_micros("last_updated")
-        days = (
-            usable_ticks(clocked)
-            .where(on_time)
-            .select("*", day.alias("day"), deadline)
-            .groupBy("id", "day", "closes_at")
-            .agg(
-                _price_of_first(time).alias("open_price"),
-                _price_of_first(-time).alias("last_price"),
-                F.count("*").alias("ticks"),
-            )
-        )
-        return [
-            self._append(with_change(days), self.closed_days, "closed_days", trigger),
-            self._append(usable_ticks(messages).where(~on_time), self.late_ticks, "late_ticks", trigger),
-        ]
-
-    def _append(self, rows: DataFrame, table: Table, name: str, trigger: Trigger) -> StreamingQuery:
-        writer = rows.select(table.schema.names).writeStream.format(table.format).option("path", table.path)
-        return trigger.start(writer, self.lake.checkpoint(name))
+        return self.results("late_ticks", _LATE_TICK)
+
+    @property
+    def state(self) -> Table:
+        return self.lake.table("open_days", _OPEN_DAY)
+
+    def advance(self, batch: DataFrame, state: DataFrame, store: Callable[[Table, DataFrame], None]) -> None:
+        (before,) = state.agg(F.max("clock")).first()
+        (now,) = batch.agg(F.greatest(F.unix_micros(F.max("timestamp")), F.lit(before))).first()
+        closes_at = after_midnight("day", DAY + self.grace)
+
+        def is_written(clock: int | None) -> Column:
+            return F.lit(False) if clock is None else F.unix_micros(closes_at) + self.disorder < clock
+
+        is_late = (F.col("kafka_timestamp") >= closes_at) | is_written(before)
+        with cached(usable_ticks(batch).withColumn("day", utc_date("last_updated"))) as ticks:
+            store(self.late_ticks, ticks.where(is_late))
+            days = _merged_days(ticks.where(~is_late), state.where(F.col("id").isNotNull()))
+            prices = {"open_price": F.col("earliest.current_price"), "last_price": F.col("latest.current_price")}
+            store(self.closed_days, with_change(days.where(is_written(now)).withColumns(prices)))
+            clock = local_rows(batch.sparkSession, [[now]], "clock long")
+            store(self.state, days.where(~is_written(now)).unionByName(clock, allowMissingColumns=True))
+
+
+def _merged_days(ticks: DataFrame, open_days: DataFrame) -> DataFrame:
+    time = F.unix_micros("last_updated")
+    earliest, latest = (F.struct(order.alias("time"), *ARRIVAL_ORDER, "current_price") for order in (time, -time))
+    new = ticks.select("id", "day", earliest.alias("earliest"), latest.alias("latest"), F.lit(1).alias("ticks"))
+    days = new.unionByName(open_days.select(new.columns)).groupBy("id", "day")
+    return days.agg(F.min("earliest").alias("earliest"), F.min("latest").alias("latest"), F.sum("ticks").alias("ticks"))
 
 
 def _price_of_first(*order: Column) -> Column:

@@ -41,7 +41,7 @@ def start_landing(topic: Topic, raw: RawFolder, checkpoint: str, trigger: Trigge
 def land(topic: Topic, raw: RawFolder, checkpoint: str, trigger: Trigger = LIVE, progress: str | None = None) -> None:
     """Runs the landing until it ends, logging its progress and, if a ``progress`` folder is given, keeping it there."""
     with progress_logged(raw.spark, _stream_name(raw), progress):
-        await_all([start_landing(topic, raw, checkpoint, trigger)])
+        await_all([start_landing(topic, raw, checkpoint, trigger)], trigger)
 
 
 def land_and_rebuild(topic: Topic, lake: Lake) -> LayerCounts:

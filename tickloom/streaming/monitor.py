@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import chart_title
 from tickloom.operators.daily import current_change
-from tickloom.operators.history import MONITOR_HISTORY, extend, most_recent
+from tickloom.operators.history import MONITOR_HISTORY, extend, last_ticks, most_recent
 from tickloom.operators.layers import with_instant
 from tickloom.operators.selection import on_watch_list
-from tickloom.operators.snapshots import decode_messages
 from tickloom.schemas import ARRIVAL_ORDER, DAILY_CHANGE, DOUBLE, ENVELOPE, INSTANT, INT, LONG, TEXT, record
-from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
 from tickloom.streaming.running import TableJob
 
@@ -48,20 +46,10 @@ class LiveMonitor(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """A tick's place in the arrival order identifies it, so a batch that comes again adds nothing."""
-        with cached(self._last_ticks(_newest_messages(batch, self.size))) as newest:
-            arrivals = newest if newest.count() == self.size else self._last_ticks(batch)
-            self.history.replace(most_recent(extend(self.history.read_for_update(), arrivals).distinct(), self.size))
+        arrivals = last_ticks(batch, self.size, _SHOWN_FIELDS)
+        self.history.replace(most_recent(extend(self.history.read_for_update(), arrivals).distinct(), self.size))
 
         watched = with_instant(on_watch_list(self.history.read(), self.watch_list))
         point = F.row_number().over(Window.partitionBy("id").orderBy(*ARRIVAL_ORDER)).cast("long")
         self.cards.overwrite(current_change(watched, ARRIVAL_ORDER))
         self.charts.overwrite(watched.withColumns({"point": point, "title": chart_title("id")}))
-
-    def _last_ticks(self, messages: DataFrame) -> DataFrame:
-        return most_recent(decode_messages(messages, _SHOWN_FIELDS), self.size)
-
-
-def _newest_messages(messages: DataFrame, count: int) -> DataFrame:
-    """The newest ``count`` messages and any that tie with them. If they fill the history, no other need be decoded."""
-    newest = messages.select("timestamp").orderBy(F.desc("timestamp")).limit(count)
-    return messages.where(F.col("timestamp") >= newest.agg(F.min("timestamp")).scalar())

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import percent_change
-from tickloom.functions.times import utc_date
 from tickloom.operators.selection import positively_priced
 from tickloom.operators.snapshots import usable_ticks
-from tickloom.schemas import DATE, DOUBLE, INSTANT, TEXT, record
+from tickloom.plans.lake import by_hour
+from tickloom.schemas import DOUBLE, INSTANT, TEXT, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
 from tickloom.streaming.running import TableJob
 
-_RANGE = record(id=TEXT, window_start=INSTANT, low_price=DOUBLE, high_price=DOUBLE, range_pct=DOUBLE, day=DATE)
+_RANGE = record(id=TEXT, window_start=INSTANT, low_price=DOUBLE, high_price=DOUBLE, range_pct=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class SlidingRanges(TableJob):
     """Keeps each asset's low and high over windows of ``steps`` steps that advance every ``step_minutes``.
 
     A low or high can be merged with the stored one any number of times, so the table is the only state: it takes
-    ticks of any age, and a batch reads and rewrites only the days it touches.
+    ticks of any age, and a batch reads and rewrites only the hours in which its windows start.
     """
 
     name = "sliding_ranges"
@@ -32,12 +32,12 @@ class SlidingRanges(TableJob):
 
     @property
     def table(self) -> Table:
-        return self.lake.table(self.name, _RANGE, partition_by="day")
+        return self.lake.table(self.name, _RANGE, by_hour("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._windows(positively_priced(usable_ticks(batch)))) as new:
             both = new.unionByName(self.table.read_for_update(like=new).drop("range_pct"))
-            merged = both.groupBy("id", "window_start", "day").agg(
+            merged = both.groupBy("id", "window_start").agg(
                 F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price")
             )
             self.table.replace(merged.withColumn("range_pct", percent_change("low_price", "high_price")))
@@ -48,5 +48,4 @@ class SlidingRanges(TableJob):
         steps = ticks.groupBy("id", F.window("last_updated", step)["start"].alias("step_start")).agg(
             F.min("current_price").alias("low_price"), F.max("current_price").alias("high_price")
         )
-        windows = steps.withColumn("window_start", F.window("step_start", length, step)["start"]).drop("step_start")
-        return windows.withColumn("day", utc_date("window_start"))
+        return steps.withColumn("window_start", F.window("step_start", length, step)["start"]).drop("step_start")

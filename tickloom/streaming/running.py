@@ -1,21 +1,30 @@
 """What all streaming jobs have in common."""
 
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickloom.plans.lake import Lake
+from tickloom.schemas import LONG, record
 from tickloom.sources.locations import Location
 from tickloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Trigger:
-    """A micro-batch every ``interval`` until stopped or, without one, as many as it takes to catch up and stop."""
+    """A micro-batch every ``interval`` until stopped or, without one, as many as it takes to catch up and stop.
+
+    With ``just_one``, whoever waits for the stream stops it once it has committed a batch.
+    """
 
     interval: str | None
+    just_one: bool = False
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         when = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -24,6 +33,7 @@ class Trigger:
 
 LIVE = Trigger("30 seconds")
 DRAIN = Trigger(None)
+ONE_BATCH = Trigger("1 day", just_one=True)
 
 
 @dataclass(frozen=True)
@@ -38,7 +48,7 @@ class StreamJob(ABC):
 
     def run(self, messages: DataFrame, trigger: Trigger = LIVE) -> None:
         """Runs the job until its streams have ended."""
-        await_all(self.start(messages, trigger))
+        await_all(self.start(messages, trigger), trigger)
 
     def require_checkpoint(self, table: Table, checkpoint: str) -> None:
         """Refuses to go on with a table whose checkpoint is gone, for jobs that reading the topic again would spoil."""
@@ -64,12 +74,48 @@ class TableJob(StreamJob):
         """Stores one batch. After a stop the last batch may come again, and must then change nothing."""
 
 
-def await_all(streams: list[StreamingQuery]) -> None:
+class StatefulJob(TableJob):
+    """A job that appends results for good, and carries a small ``state`` table from one batch to the next.
+
+    Each batch's results are a partition of their own, and the state is written last, marked with the batch. So a batch
+    that comes again either writes the same partitions again or, if the state is already past it, is passed over.
+    """
+
+    @property
+    @abstractmethod
+    def state(self) -> Table:
+        """The state's table, which has a ``batch_id`` column."""
+
+    @abstractmethod
+    def advance(self, batch: DataFrame, state: DataFrame, store: Callable[[Table, DataFrame], None]) -> None:
+        """Works off one batch. It calls ``store`` with the rows for each table of results, and last with the state."""
+
+    def results(self, name: str, schema: StructType) -> Table:
+        return self.lake.table(name, record(schema, batch_id=LONG), partition_by="batch_id")
+
+    def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
+        self.require_checkpoint(self.state, self.name)
+        return super().start(messages, trigger)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        state, mark = self.state.read_for_update(), F.lit(batch_id).cast("long")
+        if state.where(F.col("batch_id") == mark).isEmpty():
+            self.advance(batch, state, lambda table, rows: table.replace(rows.withColumn("batch_id", mark)))
+
+
+def await_all(streams: list[StreamingQuery], trigger: Trigger) -> None:
     """Waits for the streams to end. If one fails, or the wait is interrupted, the others are stopped."""
+
+    def is_done(stream: StreamingQuery) -> bool:
+        if not (trigger.just_one and stream.isActive):
+            return stream.awaitTermination(timeout=1)
+        time.sleep(0.02)
+        return stream.lastProgress is not None or stream.status["message"].startswith("Waiting")
+
     try:
         running = streams
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+            running = [stream for stream in running if not is_done(stream)]
     finally:
         for stream in streams:
             stream.stop()

@@ -9,20 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import HOUR
 from tickloom.operators.sessions import join_spans, tick_spans
 from tickloom.operators.snapshots import usable_ticks
-from tickloom.schemas import DATE, INSTANT, LONG, TEXT, record
+from tickloom.schemas import INSTANT, LONG, TEXT, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
 from tickloom.streaming.running import LIVE, TableJob, Trigger
 
-_SPAN = record(id=TEXT, day=DATE, first_tick=INSTANT, last_tick=INSTANT, ticks=LONG, batch_id=LONG)
+_SPAN = record(id=TEXT, hour=LONG, first_tick=INSTANT, last_tick=INSTANT, ticks=LONG, batch_id=LONG)
 
 
 @dataclass(frozen=True)
 class FeedSessions(TableJob):
     """Keeps each asset's runs of ticks that are at most ``silence`` microseconds apart. A late tick may join two.
 
-    Sessions are stored cut at midnight, so that a batch rewrites only the days it touches even when a session has
-    lasted for months. :meth:`read` joins the parts.
+    Sessions are stored cut at each full hour, so that a batch rewrites only the hours it touches even when a session
+    has lasted for months. :meth:`read` joins the parts.
     """
 
     name = "feed_sessions"
@@ -31,7 +31,7 @@ class FeedSessions(TableJob):
 
     @property
     def table(self) -> Table:
-        return self.lake.table(self.name, _SPAN, partition_by="day")
+        return self.lake.table(self.name, _SPAN, partition_by="hour")
 
     def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> list[StreamingQuery]:
         self.require_checkpoint(self.table, self.name)
@@ -41,9 +41,9 @@ class FeedSessions(TableJob):
         """Stored rows carry the last batch counted in them, so a batch that comes again is not counted twice."""
         with cached(tick_spans(usable_ticks(batch), self.silence)) as new:
             spans = self.table.read_for_update(like=new).unionByName(new, allowMissingColumns=True)
-            counted = F.max("batch_id").over(Window.partitionBy("id", "day")).eqNullSafe(batch_id)
+            counted = F.max("batch_id").over(Window.partitionBy("id", "hour")).eqNullSafe(batch_id)
             wanted = spans.withColumn("counted", counted).where(F.isnotnull("batch_id") | ~F.col("counted"))
-            sessions = join_spans(wanted, ["id", "day"], self.silence)
+            sessions = join_spans(wanted, ["id", "hour"], self.silence)
             self.table.replace(sessions.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def read(self) -> DataFrame:

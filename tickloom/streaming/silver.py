@@ -1,7 +1,7 @@
 """Silver, hourly means and forecasts, kept current straight from the topic.
 
 No tick is ever too late for these jobs, so they have to remember every tick. That memory is a table partitioned by
-day, of which a batch reads only the days it touches, and not a state store that would grow without end.
+hour, of which a batch reads only the hours it touches, and not a state store that would grow without end.
 """
 
 from dataclasses import dataclass
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from tickloom.forecast.features import with_lags
 from tickloom.forecast.forest import predict
 from tickloom.functions.expressions import nulls_last
+from tickloom.functions.times import epoch_hour, label_hour
+from tickloom.operators.hourly import means_of_silver
 from tickloom.operators.layers import INSERTED, UPDATED, distinct_ticks, match_ticks, require_key, with_silver_columns
-from tickloom.operators.selection import select_assets, timed
+from tickloom.operators.selection import around_times_of, select_assets, timed
 from tickloom.operators.snapshots import decode_messages
-from tickloom.plans.incremental import apply_changes, recompute_hours
-from tickloom.schemas import DOUBLE, HOURLY_MEANS, INSTANT, INT, LONG, PRECEDENCE, SILVER, TEXT, TICK_KEY, record
+from tickloom.plans.incremental import apply_changes
+from tickloom.plans.lake import by_hour
+from tickloom.schemas import DOUBLE, HOURLY_MEAN, INSTANT, INT, LONG, PRECEDENCE, SILVER, TEXT, TICK_KEY, record
 from tickloom.sources.scratch import cached, materialized
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Derived, Table, occurs_in
 from tickloom.streaming.running import TableJob
 
 _SILVER_WITH_ENVELOPE = record(SILVER, kafka_timestamp=INSTANT, partition=INT, offset=LONG)
@@ -38,7 +41,7 @@ class LiveSilver(TableJob):
 
     @property
     def table(self) -> Table:
-        return self.lake.table(self.name, _SILVER_WITH_ENVELOPE, partition_by="last_updated_date")
+        return self.lake.table(self.name, _SILVER_WITH_ENVELOPE, by_hour("last_updated"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch_ticks(batch)) as ticks:
@@ -51,7 +54,8 @@ class LiveSilver(TableJob):
             self.table.append(ticks)
             return
         precedence, stored_precedence = nulls_last(PRECEDENCE), F.col("stored_precedence")
-        stored = self.table.read_for_update(like=ticks).select(*TICK_KEY, precedence.alias("stored_precedence"))
+        nearby = self.table.read_for_update(like=ticks).where(around_times_of(ticks))
+        stored = nearby.select(*TICK_KEY, precedence.alias("stored_precedence"))
         action = F.when(stored_precedence.isNull(), INSERTED).when(precedence < stored_precedence, UPDATED)
         compared = match_ticks(ticks, stored, "left").select(*ticks.columns, action.alias("action"))
         with materialized(compared.where(F.col("action").isNotNull())) as changes:
@@ -74,12 +78,12 @@ class LiveHourlyMeans(TableJob):
 
     @property
     def table(self) -> Table:
-        return self.lake.table(self.name, HOURLY_MEANS, partition_by="day")
+        return self.lake.table(self.name, HOURLY_MEAN, Derived("hour", LONG, label_hour("date_hour_ref")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(timed(batch_ticks(batch))) as ticks:
             self.ticks.merge(ticks)
-            recompute_hours(ticks, self.ticks.table.read(), self.table)
+            self.table.replace(means_of_silver(self.ticks.table.read_for_update(like=ticks)))
 
 
 @dataclass(frozen=True)
@@ -95,8 +99,13 @@ class LiveForecasts(TableJob):
         return PipelineModel.load(self.lake.model_path)
 
     @property
-    def means(self) -> LiveHourlyMeans:
-        return LiveHourlyMeans(self.lake, "live_forecast_means")
+    def ticks(self) -> LiveSilver:
+        """All assets' ticks are remembered, since an earlier report under another name can displace one of these."""
+        return LiveSilver(self.lake, "live_forecast_ticks")
+
+    @property
+    def means(self) -> Table:
+        return self.lake.table("live_forecast_means", HOURLY_MEAN)
 
     @property
     def table(self) -> Table:
@@ -104,14 +113,21 @@ class LiveForecasts(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Scores the hours whose inputs are new or have changed, and keeps the forecasts whose inputs still hold."""
-        self.means.apply(batch, batch_id)
-        hours = with_lags(select_assets(self.means.table.read_for_update(), "name", [self.asset_name]), 1)
+        self._refresh_means(batch)
+        hours = with_lags(self.means.read(), 1)
         inputs = hours.select("date_hour_ref", "avg_price", F.col("lag_1").alias("previous_price")).dropna()
         known = inputs.join(self.table.read_for_update(), _FORECAST_INPUTS.names, "left")
         lags = {"lag_1": F.col("avg_price"), "lag_2": F.col("previous_price"), "lag_3": F.col("previous_price")}
         scored = predict(self.model, known.where(F.isnull("prediction")).drop("prediction").withColumns(lags))
         self.table.replace(known.where(F.isnotnull("prediction")).unionByName(scored.drop(*lags)))
 
+    def _refresh_means(self, batch: DataFrame) -> None:
+        with cached(timed(batch_ticks(batch))) as ticks:
+            self.ticks.merge(ticks)
+            own = select_assets(self.ticks.table.read_for_update(like=ticks), "name", [self.asset_name])
+            is_touched = occurs_in(label_hour("date_hour_ref"), ticks, epoch_hour("last_updated"))
+            self.means.replace(means_of_silver(own).unionByName(self.means.read_for_update().where(~is_touched)))
+
 
 def batch_ticks(messages: DataFrame) -> DataFrame:
     """The distinct ticks of one batch as silver rows with their envelope."""
