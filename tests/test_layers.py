@@ -67,7 +67,7 @@ def test_silver_keeps_the_first_report_of_each_instant(spark):
 def test_gold_is_stored_newest_first(spark, lake, odd_dir):
     rebuild.rebuild_gold(Archive(spark, odd_dir).silver(), lake.gold)
     files = sorted(data_files(lake.gold.path))
-    hours = [hour or "" for file in files for hour in pq.read_table(file)["date_hour_ref"].to_pylist()]
+    hours = [hour or "" for file in files for hour in pq.ParquetFile(file).read()["date_hour_ref"].to_pylist()]
     assert hours == sorted(hours, reverse=True) and hours[-1] == ""
 
 
@@ -146,7 +146,7 @@ def test_a_merge_reads_only_the_days_it_touches(stored, incoming):
 
 
 def test_the_times_of_new_ticks_reach_the_scan_of_an_unpartitioned_history(spark, odd_dir, incoming, capsys):
-    incremental._on_days_of(incoming, Archive(spark, odd_dir).silver()).explain("formatted")
+    incremental._in_hours_of(incoming, Archive(spark, odd_dir).silver()).explain("formatted")
     assert re.search(r"PushedFilters: .*IsNull\(last_updated.*GreaterThanOrEqual\(last_upd", capsys.readouterr().out)
 
 

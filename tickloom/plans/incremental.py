@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import epoch_hour, label_date, label_hour, utc_date
+from tickloom.functions.times import HOUR, epoch_hour, label_date, label_hour, utc_date
 from tickloom.operators.hourly import means_of_silver, refreshed_means
 from tickloom.operators.layers import (
     UPDATED,
@@ -78,7 +78,7 @@ def merge_into_silver(bronze: DataFrame, silver: Table, clock: datetime | None =
 
 def pending_changes(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> DataFrame:
     """The rows that a merge would write. They are stored, since they can no longer be worked out once it has begun."""
-    return materialize(silver_changes(bronze, _on_days_of(bronze, silver.read_for_update()), clock))
+    return materialize(silver_changes(bronze, _in_hours_of(bronze, silver.read_for_update()), clock))
 
 
 def apply_changes(silver: Table, changes: DataFrame) -> None:
@@ -102,7 +102,7 @@ def append_to_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> None:
     gold_rows, silver_rows = gold.read_for_update().count(), silver.count()
     if gold_rows != silver_rows:
         raise RowCountError(f"gold has {gold_rows} rows and silver {silver_rows}; merge silver or rebuild gold first")
-    gold.append(to_gold(unseen_ticks(bronze, _on_days_of(bronze, silver))))
+    gold.append(to_gold(unseen_ticks(bronze, _in_hours_of(bronze, silver))))
 
 
 def rebuild_hourly_means(silver: DataFrame, means: Table) -> None:
@@ -115,7 +115,7 @@ def refresh_hourly_means(bronze: DataFrame, silver: DataFrame, means: Table) ->
 
     The new means are worked out from ticks and not added to the stored ones, so a second run changes nothing.
     """
-    stored = _on_days_of(bronze, silver)
+    stored = _in_hours_of(bronze, silver)
     refreshed = materialize(refreshed_means(stored, unseen_ticks(bronze, stored)))
     means.upsert(_with_day(refreshed), ["name", "date_hour_ref"])
     return refreshed
@@ -135,10 +135,10 @@ def recompute_hours(ticks: DataFrame, silver: Table, means: Table) -> None:
 
 
 def outline(bronze: DataFrame) -> DataFrame:
-    """The first and the last time of bronze's ticks in each hour: a few rows that lie wherever the ticks do."""
-    hours = with_instant(bronze).groupBy(epoch_hour("last_updated"))
-    edges = hours.agg(F.array(F.min("last_updated"), F.max("last_updated")).alias("edges"))
-    times = edges.select(F.explode("edges").alias("last_updated"))
+    """The first and the last instant of each hour in which bronze has ticks: a few rows that lie wherever they do."""
+    hours = with_instant(bronze).select((epoch_hour("last_updated") * HOUR).alias("start")).distinct()
+    edges = (F.timestamp_micros(F.col("start") + micros) for micros in (0, HOUR - 1))
+    times = hours.select(F.explode(F.array(*edges)).alias("last_updated"))
     return times.withColumn("last_updated_date", utc_date("last_updated"))
 
 
@@ -151,7 +151,7 @@ def _with_day(means: DataFrame) -> DataFrame:
     return means.withColumn("day", label_date("date_hour_ref"))
 
 
-def _on_days_of(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The part of silver in which the ticks of bronze would lie. The scan skips both partitions and row groups."""
+def _in_hours_of(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """At least silver's ticks of the hours in which bronze has any. The scan skips partitions and row groups."""
     with cached(outline(bronze)) as times:
         return silver.where(around_times_of(times) & occurs_in("last_updated_date", times))
