@@ -8,6 +8,8 @@ A null, empty or very short text goes at the quality rules at the latest. Of rep
 passes through every stage and gives no pieces.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.corpus import QUALITY_FOLD, QUALITY_THRESHOLD, Corpus
@@ -16,6 +18,7 @@ from tickloom.llm.quality_classifier import QualityClassifier
 from tickloom.llm.quality_rules import keep_by_rules
 from tickloom.llm.queries import packing_layout
 from tickloom.llm.simhash import drop_near_duplicates
+from tickloom.session import build_session
 from tickloom.sources.scratch import materialize
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus's documents.")
+    parser.add_argument("corpus", help="folder of the corpus's tables")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
