@@ -62,8 +62,12 @@ class _RestoredFolder(RawFolder):
     names: DataFrame
 
     def lines(self) -> DataFrame:
-        stored = self.spark.read.load(f"{self.path}/restored", "text", record(line=TEXT, key=TEXT), lineSep="\n")
-        dated = stored.withColumn("modified_at", F.col("_metadata.file_modification_time"))
+        reader = self.spark.read.options(lineSep="\n", recursiveFileLookup=True)
+        dated = reader.load(f"{self.path}/restored", "text", record(line=TEXT)).select(
+            "line",
+            F.substring_index(F.substring_index("_metadata.file_path", "/key=", -1), "/", 1).alias("key"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+        )
         named = dated.join(self.names, "key").withColumn("origin_file", F.concat(F.lit(f"{self.path}/"), "file_name"))
         return self._scan(self._repairs()).unionByName(named.drop("key"))
 
