@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "tickloom tests",
         {
             "spark.master": "local[*]",
+            # No test runs long enough to gain from Java's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.tickloom.archive.filesPerBatch": "1",

@@ -12,6 +12,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # By default every folder is listed by a task of its own, which takes far longer to start than to run.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A micro-batch needs more generated classes than Spark keeps by default, and a class loader for each stream would
+    # have them all compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
