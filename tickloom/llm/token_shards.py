@@ -3,14 +3,10 @@
 The corpus is one stream of token ids, in ascending order of ``doc_id``. A shard holds a stretch of whole documents and
 is one self-contained file: a Zstandard-compressed Parquet file with a single row.
 
-========================  =========================================================================================
-``run``, ``run_offset``   the sorted range of documents that the shard belongs to, and that run's tokens before it
-``n_tokens``              the shard's tokens
-``first_id``, ``last_id`` its lowest and highest document id, by which Spark skips files
-``doc_ids``, ``ends``     its documents, and where each ends
-``alphabet``, ``planes``, the little-endian arrays of its :class:`~tickloom.llm.wavelet.WaveletMatrix`
-``ranks``
-========================  =========================================================================================
+- ``run`` is the sorted range of documents that the shard belongs to, and ``run_offset`` that run's tokens before it.
+- ``n_tokens`` counts its tokens. ``doc_ids`` lists its documents, and ``ends`` says where each ends.
+- ``first_id`` and ``last_id`` are its lowest and highest document id, by which Spark skips files.
+- ``alphabet``, ``planes`` and ``ranks`` are the little-endian arrays of its wavelet matrix.
 
 Spark writes and commits the files, so they can lie on any of its file systems, and a retried task leaves no trace.
 """
