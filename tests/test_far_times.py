@@ -4,7 +4,6 @@ The ticks are made up for the tests. The topic has two files, so these times als
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.archives import write_archive
 from tests.builders import LOADED, at, message, tick
