@@ -54,9 +54,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     first = F.min_by(F.struct("doc_id", "text_hash"), nulls_last(["doc_id", "text_hash"]))
     staying = groups.groupBy("root").agg(first.alias(key))
-    kept = docs.withColumn(key, F.struct(*_row_key())).join(staying, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    # With one type of key on both sides, the texts are shuffled once. Repeated rows are thinned out before that.
+    keyed = docs.withColumn(key, F.struct(*_row_key()).cast(staying.schema[key].dataType))
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).join(staying, key, "left_semi").drop(key, copy)
 
 
 def fingerprints(texts: Sequence[str], shingle_words: int) -> np.ndarray:
