@@ -37,6 +37,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """Adds whether each text is ``contaminated``, and its ``matches``: each item's id, coverage and tiles.
 
     ``benchmark`` has a long ``item_id`` and ``text``; a repeated row counts once. Matches are sorted by item id.
+
+    A null or empty text matches nothing, and with an empty benchmark no text does.
+    Any text is read whole, repeated rows get equal results, an empty table gives none, and a result column replaces an
+    input column of its name.
     """
     column = spare_name(docs, "found")
     found = _with_matches(docs, benchmark, overlap, column)

@@ -71,6 +71,9 @@ class LanguageIdentifier:
 
         A tie goes to the first language by name. A text that is null or has no letter gets "und" and 0, as does every
         text if there was nothing to learn from. Nothing is shuffled.
+
+        Any text is read whole, repeated rows get equal results, an empty table gives none, and a result column
+        replaces an input column of its name.
         """
         return with_fields(docs, self.predict, record(lang_pred=TEXT, score=DOUBLE))
 

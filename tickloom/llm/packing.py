@@ -24,7 +24,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int) ->
     """Each text's ids and ``end_id``, in pieces of ``capacity`` ids of which only the last may be shorter.
 
     A row has ``doc_id``, the number of the ``piece``, its ``start`` in the document, its ``length``, and its ``ids`` as
-    little-endian 32-bit integers. A null or empty text is one piece with just the end id.
+    little-endian 32-bit integers. A null or empty text is one piece with just the end id. Repeated rows give repeated
+    pieces, a null id stays null, and other columns are ignored.
     """
     shared, schema = share(docs.sparkSession, encoder), to_arrow_schema(_PIECE)
 
@@ -46,7 +47,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     The pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error. Only
     the histogram of lengths leaves the cluster. The plan made from it has as many slots of each length as there are
-    pieces, and the n-th piece of a length takes the n-th slot. Repeated rows each get a slot of their own.
+    pieces, and the n-th piece of a length takes the n-th slot. Pieces of equal length are ordered by their ids,
+    repeated rows each get a slot of their own, and no pieces give no sequences. Other columns pass through.
     """
     pieces = materialize(pieces)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)

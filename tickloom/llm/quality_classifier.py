@@ -75,7 +75,10 @@ class QualityClassifier:
     def classify(self, docs: DataFrame, threshold: float) -> DataFrame:
         """Adds each text's ``score``, the chance of label 1, and as ``predicted`` whether it reaches ``threshold``.
 
-        A text without tokens is scored by the bias alone.
+        A null, empty or blank text is scored by the bias alone.
+
+        Any text is read whole, repeated rows get equal results, an empty table gives none, and a result column
+        replaces an input column of its name.
         """
         score = self._score(docs)
         return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

@@ -60,6 +60,9 @@ def apply_rules(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) ->
     - ``n_repeat_words``, the words in any three-word window that occurs more than once.
 
     A null, empty or blank text has zeros throughout and fails.
+
+    Any text is read whole, repeated rows get equal results, an empty table gives none, and a result column replaces an
+    input column of its name.
     """
     verdict = spare_name(docs, "verdict")
     fields = [*_MEASURES, "base_failed", "kept", "log_ratio"]

@@ -31,6 +31,9 @@ def near_duplicate_groups(
     lowest id, and ``root`` one of its fingerprints. Copies are reduced to one fingerprint before the search, and no
     pairs of documents are ever listed. Texts without words have the fingerprint 0, which links like any other. A row
     without an id links others but never names a group; a group of such rows alone has a null id.
+
+    Any text is read whole, each repeated row has its own result, an empty table gives none, and other columns are
+    ignored.
     """
     of_text = text_function(docs.sparkSession, partial(fingerprints, shingle_words=shingle_words), LONG)
     rows = materialize(docs.select(*_row_key(), of_text("text").alias("fingerprint")))

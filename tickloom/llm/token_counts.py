@@ -20,6 +20,9 @@ def count_tokens(docs: DataFrame, encoder: Encoder, limit: int = 2048) -> DataFr
 
     No begin or end token is counted, and a special token's string in a text is that one token. A null or empty text
     has no bytes and no tokens. Nothing is shuffled.
+
+    Any text is read whole, repeated rows get equal results, an empty table gives none, and a result column replaces an
+    input column of its name.
     """
     counter = TokenCounter(encoder, whole_tokens(encoder))
     n_tokens = text_function(docs.sparkSession, counter.count, LONG, BATCH_BYTES)("text")

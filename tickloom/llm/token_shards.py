@@ -82,6 +82,7 @@ class TokenShards:
 
         A null or empty text is just the end id. A document is never cut, so a very long one makes a larger shard.
         Rows without an id come first, and rows that share an id are all written, in the order of their texts' hashes.
+        An empty table gives no shards, and other columns are ignored.
         """
         shared = share(self.spark, encoder)
 

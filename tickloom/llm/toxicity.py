@@ -106,8 +106,11 @@ class ToxicityModel:
     def classify(self, docs: DataFrame, threshold: float) -> DataFrame:
         """Adds each text's ``score``, ``predicted`` (1 from ``threshold`` on), ``n_words``, ``abuse`` and ``quoted``.
 
-        ``quoted`` is the weight of the matches that their context excuses. A text without words gets the score of one
+        ``quoted`` is the weight of the matches that their context excuses. A null or empty text gets the score of one
         without matches. Nothing is shuffled.
+
+        Any text is read whole, repeated rows get equal results, an empty table gives none, and a result column
+        replaces an input column of its name.
         """
         scored = with_fields(docs, self.assess, record(record(score=DOUBLE), _EVIDENCE), slice_bytes=2**19)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -27,7 +27,8 @@ def archive_pages(
 
     The payload is the HTML in UTF-8, and empty for a null. Among pages with the same payload of ``min_revisit_bytes``
     or more, the one with the highest id is a response and the others revisit it; a null id is the lowest. Repeated
-    rows give repeated records. A page without a URL is archived as ``about:blank``.
+    rows give repeated records. A page without a URL is archived as ``about:blank``. A payload of any length is stored
+    whole, an empty table gives no files, and other columns are ignored.
     """
     write_warc(page_records(pages, min_revisit_bytes, captured_at or datetime.now(UTC)), path, **options)
 
