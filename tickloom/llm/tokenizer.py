@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tickloom.llm.tasks import SLICE_BYTES, lists, slices
 
 # Each call goes through the remembered pre-tokens once, so it should be given about this much text.
-BATCH_BYTES = 20 * 2**20
+BATCH_BYTES = 10 * 2**20
 
 # Token ids are stored as a trainer maps them into memory: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -92,6 +92,8 @@ class Encoder:
         sizes = pc.binary_length(coded.dictionary).to_numpy() + pc.binary_length(known_ids).to_numpy() + 8
         kept = np.searchsorted(sizes.cumsum(), self._memory_bytes)
         self._known, self._known_ids = coded.dictionary[:kept], known_ids[:kept]
+        # Arrow would hold on to the memory of its hash table, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _split(self, texts: Sequence[str]) -> tuple[pa.BinaryArray, np.ndarray]:
