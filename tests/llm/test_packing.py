@@ -95,7 +95,7 @@ def test_a_piece_that_fits_no_sequence_is_an_error(spark):
 
 def test_the_corpus_needs_at_most_one_sequence_more_than_its_tokens_fill(spark, data_dir, plain_ids):
     pieces = rows_of(queries.packed_pieces(spark, data_dir))
-    expected = plain_pieces(stored(data_dir, "documents", "text").items(), plain_ids, 4096)
+    expected = plain_pieces(sorted(stored(data_dir, "documents", "text").items()), plain_ids, 4096)
     found = sorted(tuple(piece.values())[:5] for piece in pieces)
     assert found == [(*at, len(ids), crc32(ids)) for *at, ids in expected]
     assert len(filled_without_gaps(pieces, 4096)) <= ceil(sum(piece["length"] for piece in pieces) / 4096) + 1
