@@ -96,6 +96,13 @@ def test_each_file_is_loaded_once_wherever_the_load_stops(lake, raw, stop):
     assert data_files(lake.bronze.path) == files
 
 
+def test_a_file_that_a_rebuild_loaded_before_its_commit_is_not_loaded_again(spark, lake, raw):
+    rebuild.rebuild_bronze(raw.rows(), lake.bronze)
+    for name in ("1.json", "2.json"):
+        assert incremental.load_new_files(raw, lake.bronze, spark.sql(f"SELECT '{name}' AS file_name")) == 0
+    assert lake.bronze.read().count() == 4
+
+
 @pytest.fixture
 def stored(spark, lake):
     ticks = [("a", "01 10:00", 1.0), ("a", "02 10:00", None, "Old"), ("a", "02 11:00", 3.0), ("a", "03 10:00", 4.0)]

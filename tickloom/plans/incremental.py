@@ -50,10 +50,12 @@ def load_new_files(
         if unlisted.isEmpty():
             return 0
         lineage = loaded_after(bronze, last_load(bronze)).select(F.substring_index("origin_file", "/", -1)).distinct()
-        new_files = materialize(unlisted.join(lineage.toDF("file_name"), "file_name", "left_anti"))
+        in_bronze = materialize(lineage.toDF("file_name"))
+        new_files = materialize(unlisted.join(in_bronze, "file_name", "left_anti"))
         bronze.append(to_bronze(raw_rows(raw.lines_of(new_files), keep=["origin_file"]), clock))
-        ledger.append(stamp(unlisted, "loaded_at", clock))
-    log.info("loaded %d files into %s", count := new_files.count(), bronze.path)
+        ledger.append(stamp(new_files.union(in_bronze), "loaded_at", clock))
+    count = new_files.count()
+    log.info("loaded %d files into %s", count, bronze.path)
     return count
 
 
