@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY
 from tickloom.operators import charts, indicators, smoothing
-from tickloom.operators.layers import require_key, silver_changes, to_gold, to_silver, with_instant
+from tickloom.operators.layers import require_key, silver_changes, to_bronze, to_gold, to_silver, with_instant
 from tickloom.operators.selection import select_assets, timed
 from tickloom.queries.catalog import QUERIES
 from tickloom.sources.archive import Archive
@@ -75,6 +75,15 @@ def test_a_merge_shuffles_each_side_once(spark, data_dir, plan_of):
     assert plan_of(silver_changes(archive.bronze(), archive.silver())).count("Exchange") == 2
 
 
+def test_a_load_reaches_bronze_without_a_shuffle(spark, data_dir, lake, plan_of):
+    assert "Exchange" not in plan_of(lake.bronze._laid_out(to_bronze(Archive(spark, data_dir).bronze())))
+
+
+def test_rows_to_append_are_not_sampled_for_a_total_order(spark, data_dir, lake, plan_of):
+    plan = plan_of(lake.gold._laid_out(to_gold(Archive(spark, data_dir).silver()), across_files=False))
+    assert "Sort" in plan and "rangepartitioning" not in plan
+
+
 def test_filters_do_not_repeat_the_parsing_below_them(spark, data_dir, plan_of):
     rows = raw_rows(Archive(spark, data_dir).landed_lines())
     assert not re.search(r"Filter .*(from_json|RLIKE)", plan_of(timed(with_instant(require_key(rows)))))

@@ -40,7 +40,9 @@ class Lake:
 
     @property
     def bronze(self) -> Table:
-        return self.table("bronze", schemas.BRONZE, Derived("load_date", schemas.DATE, utc_date("processed_to_bronze")))
+        """A folder for each day of loading. All rows of a load lie in one, so they are stored without a shuffle."""
+        day = Derived("load_date", schemas.DATE, utc_date("processed_to_bronze"))
+        return replace(self.table("bronze", schemas.BRONZE, day), rebalance=False)
 
     @property
     def silver(self) -> Table:

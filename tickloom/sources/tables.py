@@ -34,6 +34,8 @@ class Table:
     A table has one writer at a time. A change is written once, in full, to a staging folder, and only then moved into
     place, so a write that fails leaves the table as it was. If the writer dies while moving, the next one finishes.
     Old rows are only ever dropped by Spark's own overwrite.
+
+    A write shuffles each partition's rows together, unless ``rebalance`` is off because they arrive that way.
     """
 
     spark: SparkSession
@@ -42,6 +44,7 @@ class Table:
     partition_by: str | Derived | None = None
     format: str = "parquet"
     order: Sequence[Column] = ()
+    rebalance: bool = True
 
     @property
     def partition(self) -> Derived | None:
@@ -81,18 +84,20 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuilds the table, rows and schema. The old rows stay readable until all new ones have been written."""
         self.recover()
+        files = self._laid_out(rows)
         if self._is_plain:
-            self._stage_and_apply("overwrite", rows)
+            self._stage_and_apply("overwrite", files)
         else:
-            self._overwrite(self._laid_out(rows), "static")
+            self._overwrite(files, "static")
 
     def append(self, rows: DataFrame) -> None:
         """Adds all of ``rows`` or, if the job stops early, none. Stored files are left as they are."""
         self.recover()
+        files = self._laid_out(rows, across_files=False)
         if self._is_plain:
-            self._stage_and_apply("append", rows)
+            self._stage_and_apply("append", files)
         else:
-            self._writer(self._laid_out(rows)).mode("append").save(self.path)
+            self._writer(files).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replaces the partitions that occur in ``rows``, or an unpartitioned table. The rows may come from it.
@@ -145,7 +150,7 @@ class Table:
     def _stage_and_apply(self, kind: str, rows: DataFrame) -> None:
         change = WorkFolder(self._staging, kind)
         try:
-            self._writer(self._laid_out(rows)).save((change / "rows").path)
+            self._writer(rows).save((change / "rows").path)
         except Exception:
             change.remove()
             raise
@@ -187,13 +192,19 @@ class Table:
     def _nothing(self, schema: StructType) -> DataFrame:
         return local_rows(self.spark, [], schema)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Sorting and rebalancing both gather a partition into few files, and split a large one over many tasks."""
-        rows, partition = rows.select(self.schema.names), self.partition
-        if partition is None:
-            return rows.orderBy(*self.order) if self.order else rows
-        rows = rows.withColumn(partition.name, partition.value)
-        return rows.orderBy(partition.name, *self.order) if self.order else rows.hint("rebalance", partition.name)
+    def _laid_out(self, rows: DataFrame, across_files: bool = True) -> DataFrame:
+        """Sorting and rebalancing both gather a partition into few files, and split a large one over many tasks.
+
+        An order ``across_files`` takes an extra pass to sample the rows, which is wasted on files that join older ones.
+        """
+        rows, keys = rows.select(self.schema.names), []
+        if partition := self.partition:
+            rows, keys = rows.withColumn(partition.name, partition.value), [partition.name]
+        if self.order and across_files:
+            return rows.orderBy(*keys, *self.order)
+        if keys and self.rebalance:
+            rows = rows.hint("rebalance", *keys)
+        return rows.sortWithinPartitions(*keys, *self.order) if self.order else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.format)
@@ -206,7 +217,7 @@ def occurs_in(value: ColumnOrName, rows: DataFrame, there: ColumnOrName | None =
     This is for values that the calendar keeps few, such as the days or hours that rows fall in.
     """
     there = value if there is None else there
-    kind = rows.select(there).schema[0].dataType
+    _, kind = rows.select(there).dtypes[0]
     return is_among(value, [None if text is None else F.lit(text).cast(kind) for text in _distinct_texts(rows, there)])
 
 
