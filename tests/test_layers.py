@@ -71,6 +71,14 @@ def test_gold_is_stored_newest_first(spark, lake, odd_dir):
     assert hours == sorted(hours, reverse=True) and hours[-1] == ""
 
 
+def test_each_file_appended_to_gold_is_newest_first(spark, lake, odd_dir):
+    lake.gold.append(to_gold(Archive(spark, odd_dir).silver()))
+    tables = (pq.ParquetFile(file).read() for file in data_files(lake.gold.path))
+    files = [table["date_hour_ref"].fill_null("").to_pylist() for table in tables]
+    assert any(len(set(hours)) > 1 for hours in files)
+    assert files == [sorted(hours, reverse=True) for hours in files]
+
+
 @pytest.mark.parametrize("stage", [1, 2, 3])
 def test_a_rebuild_after_a_stop_doubles_nothing(lake, raw, stage):
     with stopped_at(Table, "overwrite", call=stage):
@@ -211,6 +219,20 @@ def test_an_update_without_new_files_opens_no_raw_or_stored_tick_and_writes_noth
     assert data_files(lake.root) == files
 
 
+def test_an_update_finds_the_stored_ticks_at_the_edges_of_many_scattered_hours(lake, raw):
+    def land(name, price, *times):
+        stamps = [f"{year}-12-31T{time}Z" for year in range(1960, 1980) for time in times]
+        ticks = [tick("c", "00:00", price, last_updated=stamp) for stamp in stamps]
+        Path(raw.path, name).write_text("\n".join(map(json.dumps, ticks)))
+        update_lake(lake, raw)
+
+    land("5.json", 1.0, "22:59:59.999999", "23:00:00", "23:59:59.999999")
+    land("6.json", 4.0, "23:00:00", "23:30:00", "23:59:59.999999")
+    means = lake.hourly_means.read().where("name = 'C'")
+    assert tuples_of(means, "avg_price", "ticks") == [(1.0, 1)] * 20 + [(2.0, 3)] * 20
+    assert tuples_of(lake.gold.read()) == tuples_of(to_gold(lake.silver.read()))
+
+
 def test_an_update_after_a_rebuild_adds_nothing_twice(lake, raw):
     update_lake(lake, raw)
     Path(raw.path, "5.json").write_text(json.dumps(tick("c", "10:00", 5.0)))

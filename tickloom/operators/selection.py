@@ -1,12 +1,16 @@
 """Choosing rows: by asset, by what they contain, or by their place in an order."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import epoch_hour
+from tickloom.functions.expressions import is_among
+from tickloom.functions.times import HOUR, epoch_hour
+
+# Clock hours counted from the epoch, with ``None`` for the ticks that have no time.
+type Hours = Collection[int | None]
 
 _MOST_SPANS = 16
 
@@ -44,11 +48,19 @@ def around_times_of(ticks: DataFrame) -> Column:
     time = F.col("last_updated")
     hours = ticks.groupBy(epoch_hour(time)).agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).collect()
     spans = sorted((first, last) for _, first, last in hours if first is not None)
-    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
-    condition = time.isNull() if len(spans) < len(hours) else F.lit(False)
-    for start, end in pairwise(sorted({0, *by_gap[: _MOST_SPANS - 1], len(spans)})):
-        condition |= time.between(*(F.timestamp_micros(F.lit(edge)) for edge in (spans[start][0], spans[end - 1][1])))
-    return condition
+    return _around_spans(spans, or_null=len(spans) < len(hours))
+
+
+def around_hours(hours: Hours) -> Column:
+    """A condition that every silver tick of these hours meets, and by which a scan can skip days and row groups."""
+    spans = sorted((hour * HOUR, (hour + 1) * HOUR - 1) for hour in hours if hour is not None)
+    dates = [None if day is None else F.date_from_unix_date(F.lit(day)) for day in days_of(hours)]
+    return _around_spans(spans, or_null=None in hours) & is_among("last_updated_date", dates)
+
+
+def days_of(hours: Hours) -> set[int | None]:
+    """The days, counted from the epoch, in which the hours lie."""
+    return {None if hour is None else hour // 24 for hour in hours}
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -63,3 +75,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def ranked_head(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows, numbered from 1 as ``row_rank``. No task passes on more rows than that."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_rank"), "*")
+
+
+def _around_spans(spans: Sequence[tuple[int, int]], or_null: bool) -> Column:
+    """Covers sorted spans of microseconds with a few ranges of ``last_updated``, leaving out the widest gaps."""
+    time = F.col("last_updated")
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    condition = time.isNull() if or_null else F.lit(False)
+    for start, end in pairwise(sorted({0, *by_gap[: _MOST_SPANS - 1], len(spans)})):
+        condition |= time.between(*(F.timestamp_micros(F.lit(edge)) for edge in (spans[start][0], spans[end - 1][1])))
+    return condition

@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, epoch_hour, label_date, label_hour, utc_date
+from tickloom.functions.expressions import is_among
+from tickloom.functions.times import epoch_hour, label_date, label_hour, utc_date
 from tickloom.operators.hourly import means_of_silver, refreshed_means
 from tickloom.operators.layers import (
     UPDATED,
@@ -18,13 +19,13 @@ from tickloom.operators.layers import (
     unseen_ticks,
     with_instant,
 )
-from tickloom.operators.selection import around_times_of
+from tickloom.operators.selection import Hours, around_hours, days_of
 from tickloom.plans.rebuild import RowCountError
 from tickloom.schemas import INSTANT, TEXT, record
 from tickloom.sources.archived_files import ArchivedFolder
 from tickloom.sources.raw import RawFolder, raw_rows
-from tickloom.sources.scratch import cached, materialize, materialized
-from tickloom.sources.tables import Table, occurs_in
+from tickloom.sources.scratch import materialize, materialized
+from tickloom.sources.tables import Table, local_rows, occurs_in
 
 log = logging.getLogger(__name__)
 
@@ -71,16 +72,21 @@ def loaded_after(bronze: Table, micros: int | None) -> DataFrame:
     return bronze.read_or_empty(None if micros is None else is_later)
 
 
+def hours_of(bronze: DataFrame) -> Hours:
+    """The hours in which bronze has ticks, from one pass over their times. The calendar keeps them few."""
+    return {hour for (hour,) in with_instant(bronze).select(epoch_hour("last_updated")).distinct().collect()}
+
+
 def merge_into_silver(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> DataFrame:
     """Inserts the ticks that silver lacks and fills in its missing prices. Returns those rows with their ``action``."""
-    changes = pending_changes(bronze, silver, clock)
+    changes = pending_changes(bronze, hours_of(bronze), silver, clock)
     apply_changes(silver, changes)
     return changes
 
 
-def pending_changes(bronze: DataFrame, silver: Table, clock: datetime | None = None) -> DataFrame:
+def pending_changes(bronze: DataFrame, hours: Hours, silver: Table, clock: datetime | None = None) -> DataFrame:
     """The rows that a merge would write. They are stored, since they can no longer be worked out once it has begun."""
-    return materialize(silver_changes(bronze, _in_hours_of(bronze, silver.read_for_update()), clock))
+    return materialize(silver_changes(bronze, silver.read_for_update().where(around_hours(hours)), clock))
 
 
 def apply_changes(silver: Table, changes: DataFrame) -> None:
@@ -123,25 +129,16 @@ def refresh_hourly_means(bronze: DataFrame, silver: DataFrame, means: Table) ->
     return refreshed
 
 
-def recompute_gold(ticks: DataFrame, silver: Table, gold: Table) -> None:
-    """Replaces gold's days in which ``ticks`` lie with those of ``silver``, which already has the ticks."""
-    gold.replace(to_gold(silver.read_for_update(like=ticks)))
-
+def recompute_gold(hours: Hours, silver: Table, gold: Table) -> None:
+    """Replaces gold's days in which the hours lie with those of ``silver``."""
+    gold.replace(to_gold(_whole_days(hours, silver)))
 
-def recompute_hours(ticks: DataFrame, silver: Table, means: Table) -> None:
-    """Replaces the means of every hour in which ``ticks`` lie with those of ``silver``, which already has the ticks."""
-    hour = epoch_hour("last_updated")
-    fresh = means_of_silver(silver.read_for_update(like=ticks).where(occurs_in(hour, ticks)))
-    same_days = means.read_for_update(like=ticks.select(utc_date("last_updated").alias("day")))
-    means.replace(_with_day(fresh).unionByName(same_days.where(~occurs_in(label_hour("date_hour_ref"), ticks, hour))))
 
-
-def outline(bronze: DataFrame) -> DataFrame:
-    """The first and the last instant of each hour in which bronze has ticks: a few rows that lie wherever they do."""
-    hours = with_instant(bronze).select((epoch_hour("last_updated") * HOUR).alias("start")).distinct()
-    edges = (F.timestamp_micros(F.col("start") + micros) for micros in (0, HOUR - 1))
-    times = hours.select(F.explode(F.array(*edges)).alias("last_updated"))
-    return times.withColumn("last_updated_date", utc_date("last_updated"))
+def recompute_hours(hours: Hours, silver: Table, means: Table) -> None:
+    """Replaces the means of these hours with those of ``silver``."""
+    fresh = means_of_silver(_whole_days(hours, silver).where(around_hours(hours)))
+    is_touched = is_among(label_hour("date_hour_ref"), hours)
+    means.replace(_with_day(fresh.where(is_touched)).unionByName(_whole_days(hours, means).where(~is_touched)))
 
 
 def _loaded_files(bronze: Table) -> Table:
@@ -155,5 +152,10 @@ def _with_day(means: DataFrame) -> DataFrame:
 
 def _in_hours_of(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """At least silver's ticks of the hours in which bronze has any. The scan skips partitions and row groups."""
-    with cached(outline(bronze)) as times:
-        return silver.where(around_times_of(times) & occurs_in("last_updated_date", times))
+    return silver.where(around_hours(hours_of(bronze)))
+
+
+def _whole_days(hours: Hours, table: Table) -> DataFrame:
+    """What a table that is partitioned by day holds for the days of these hours."""
+    days = local_rows(table.spark, [[day] for day in days_of(hours)], "day int")
+    return table.read_for_update(like=days.select(F.date_from_unix_date("day").alias(table.partition.name)))

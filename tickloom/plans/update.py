@@ -4,7 +4,6 @@ from tickloom.plans import incremental
 from tickloom.plans.lake import Lake
 from tickloom.schemas import LONG, record
 from tickloom.sources.raw import RawFolder
-from tickloom.sources.scratch import materialized
 from tickloom.sources.tables import local_rows
 
 # The load time, in microseconds, up to which bronze has been passed on in full.
@@ -24,9 +23,9 @@ def update_lake(lake: Lake, raw: RawFolder | None = None) -> int:
     newest = incremental.last_load(lake.bronze)
     if newest != passed_on:
         new = incremental.loaded_after(lake.bronze, passed_on)
-        incremental.merge_into_silver(new, lake.silver)
-        with materialized(incremental.outline(new)) as times:
-            incremental.recompute_gold(times, lake.silver, lake.gold)
-            incremental.recompute_hours(times, lake.silver, lake.hourly_means)
+        hours = incremental.hours_of(new)
+        incremental.apply_changes(lake.silver, incremental.pending_changes(new, hours, lake.silver))
+        incremental.recompute_gold(hours, lake.silver, lake.gold)
+        incremental.recompute_hours(hours, lake.silver, lake.hourly_means)
         progress.overwrite(local_rows(lake.spark, [[newest]], _PROGRESS))
     return files
