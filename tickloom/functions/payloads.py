@@ -125,12 +125,17 @@ def _as_written(value: Column, text: ColumnOrName, schema: DataType) -> Column:
     names = _field_names(schema, TEXT)
     if not names:
         return value
-    has_number = _any_field(value, schema, names, lambda field: (field < ":") & field.rlike(_RESPELLED))
+    has_number = _any_field(value, schema, names, _looks_respelled)
     number_field = rf'("(?:{"|".join(map(re.escape, names))})"\s*:\s*)(-?\d[-+.\deE]*)'
     quoted = F.regexp_replace(text, number_field, '$1"$2"')
     return F.when(has_number, F.from_json(quoted, schema, STANDARD_JSON)).otherwise(value)
 
 
+def _looks_respelled(field: Column) -> Column:
+    """Two cheap tests keep words and times, which are nearly all texts, away from the pattern."""
+    return (field < ":") & ~field.contains(":") & field.rlike(_RESPELLED)
+
+
 def _field_names(schema: DataType, kind: DataType | None = None) -> list[str]:
     """The fields, or those of one type, of an object or of the objects in an array."""
     element = schema.elementType if isinstance(schema, ArrayType) else schema

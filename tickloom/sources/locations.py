@@ -46,7 +46,7 @@ class Location:
         files, path = self._resolve()
         if not files.exists(path):
             return []
-        entries = files.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        entries = files.listStatus(path, getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def write_text(self, text: str = "") -> None:
@@ -81,7 +81,8 @@ class Location:
         return moves
 
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Given part by part, the name would have Java search all its libraries for a class called "org", and so on.
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     def _resolve(self):
         path = self._hadoop_path()
