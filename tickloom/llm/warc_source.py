@@ -206,10 +206,17 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def commit(self, messages: list[Files | None]) -> None:
         system, folder = _file_system(self.uri)
         system.create_dir(folder)
-        paths = [path for message in messages if message for path in message.paths]
+        paths = _written(messages)
         with ThreadPoolExecutor(32) as pool:
             list(pool.map(system.move, paths, [path.removesuffix(".open") for path in paths]))
 
+    def abort(self, messages: list[Files | None]) -> None:
+        """Takes back this job's files, also those that a failed commit had renamed, so that a rerun doubles nothing."""
+        system, paths = _file_system(self.uri)[0], _written(messages)
+        for file in system.get_file_info([*paths, *(path.removesuffix(".open") for path in paths)]):
+            if file.is_file:
+                system.delete_file(file.path)
+
     def _encode(self, batch: pa.RecordBatch) -> Iterator[bytes]:
         derived = {*_NOT_HEADERS, "content_length"}
         names = {name: _header_name(name) for name in batch.schema.names if name not in derived}
@@ -221,6 +228,10 @@ class WarcWriter(datasource.DataSourceArrowWriter):
                 yield gzip_member(content, self.gzip_level) if self.gzip_level else content
 
 
+def _written(messages: list[Files | None]) -> list[str]:
+    return [path for message in messages if message for path in message.paths]
+
+
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     """Hadoop leaves a path unescaped, and calls S3 by a name of its own."""
     scheme, colon, rest = uri.partition(":")
