@@ -67,6 +67,15 @@ def test_the_seeds_lose_no_match_that_tiling_every_pair_finds(items, texts, leas
         assert {match["item_id"]: match["coverage"] for match in matches} == expected
 
 
+def test_wording_that_many_items_share_is_joined_to_none_but_still_counts_as_coverage():
+    wording = "which of the following statements is true"
+    items = [f"{wording} {' '.join(f'w{item}x{place}' for place in range(13))}" for item in range(300)]
+    index = SeedIndex(list(range(301)), [tokenize(items), tokenize([f"{wording} here"])], Overlap())
+    assert index.suspects(tokenize([wording]).ngrams(4)[1]).tolist() == [300]
+    (matches,) = index.matches([f"w7x3 w7x4 w7x5 w7x6, and {wording}?"])
+    assert [(match["item_id"], match["coverage"]) for match in matches] == [(7, 11 / 20), (300, 7 / 8)]
+
+
 def test_a_long_text_of_one_word_is_tiled_at_once():
     ((match,),) = SeedIndex([1], [tokenize(["ha " * 2000])], Overlap()).matches(["ha " * 100_000])
     assert match["tiles"] == [(0, 2000, 0, 5999)]

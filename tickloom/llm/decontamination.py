@@ -75,7 +75,11 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, colum
 
 
 class SeedIndex:
-    """A block of items with their *seeds*, the hashes of all their runs of ``min_match`` words, sorted for joining."""
+    """A block of items with their *seeds*, the hashes of all their runs of ``min_match`` words.
+
+    A phrase such as the wording of a question may be in a great many items and texts alike. So texts are joined only
+    to each item's *telling* seeds: all but its most common ones, which together could not reach the coverage.
+    """
 
     def __init__(self, item_ids: list[int | None], parts: Sequence[Tokens], overlap: Overlap):
         self._item_ids, self._overlap = item_ids, overlap
@@ -86,47 +90,64 @@ class SeedIndex:
 
         offsets = np.cumsum([0, *map(len, parts)])
         ngrams = [part.ngrams(overlap.min_match) for part in parts]
-        seeds = np.concatenate([hashes for _, hashes in ngrams])
-        order = np.argsort(seeds)
-        self._seeds = seeds[order]
-        self._places = np.concatenate([firsts + offset for (firsts, _), offset in zip(ngrams, offsets)])[order]
+        self._seeds = np.concatenate([hashes for _, hashes in ngrams])
+        self._places = np.concatenate([firsts + offset for (firsts, _), offset in zip(ngrams, offsets)])
+        self._seed_bounds = np.searchsorted(self._places, self._bounds)
+        self._telling, self._told = self._telling_seeds()
         # One look at this table turns away nearly all of a corpus's seeds.
-        self._maybe_seed = np.zeros(8 << len(seeds).bit_length(), bool)
-        self._maybe_seed[self._slots(seeds)] = True
+        self._maybe_seed = np.zeros(8 << len(self._seeds).bit_length(), bool)
+        self._maybe_seed[self._slots(self._seeds)] = True
 
     def matches(self, texts: Sequence[str]) -> list[list[dict]]:
         words = tokenize(texts).words()
         firsts, seeds = words.ngrams(self._overlap.min_match)
         likely = np.flatnonzero(self._maybe_seed[self._slots(seeds)])
-        entries = np.searchsorted(self._seeds, seeds[likely])
-        shared = np.flatnonzero(self._seeds.take(entries, mode="clip") == seeds[likely])
-        firsts, seeds = firsts[likely[shared]], seeds[likely[shared]]
+        firsts, seeds = firsts[likely], seeds[likely]
 
         found = [[] for _ in texts]
         bounds = np.searchsorted(firsts, words.bounds)
-        for text in np.flatnonzero(np.diff(bounds)):
+        for text in np.unique(words.owners[firsts[_holds(self._telling, seeds)]]):
             own = slice(bounds[text], bounds[text + 1])
             tiled = (self._tiled(item, words, hits) for item, hits in self._candidates(firsts[own], seeds[own]))
             found[text] = [match for match in tiled if match["coverage"] >= self._overlap.min_coverage]
         return found
 
+    def suspects(self, seeds: np.ndarray) -> np.ndarray:
+        """The numbers of the items that have a telling seed among these. A seed that is repeated is joined once."""
+        return np.unique(self._told[_entries_equal_to(self._telling, np.unique(seeds))])
+
+    def _telling_seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The telling seeds, sorted for joining, and the item of each.
+
+        A word is as common as the most common seed over it. An item's bar is how common the last word is that the
+        coverage needs when the most common come first, so the seeds above the bar cover too few.
+        """
+        _, kinds, counts = np.unique(self._seeds, return_inverse=True, return_counts=True)
+        of_seeds, of_words = counts[kinds], np.zeros(len(self._words), np.int64)
+        for offset in range(self._overlap.min_match):
+            np.maximum.at(of_words, self._places + offset, of_seeds)
+        numbers = np.arange(len(self._sizes))
+        ranked = of_words[np.lexsort((-of_words, numbers.repeat(self._sizes)))]
+        needed = np.clip((self._overlap.min_coverage * self._sizes).astype(np.int64), 1, self._sizes)
+        items = numbers.repeat(np.diff(self._seed_bounds))
+        telling = np.flatnonzero(of_seeds <= ranked[self._bounds[items] + needed[items] - 1])
+        telling = telling[np.argsort(self._seeds[telling])]
+        return self._seeds[telling], items[telling]
+
     def _candidates(self, firsts: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The items of which one text's seeds cover enough, each with the text's words at which those seeds start.
 
         Every tile consists of shared seeds, so no other item can reach the coverage, and no other words can help it.
-        Only the text's distinct seeds are joined, so the work does not multiply when both sides repeat themselves.
         """
-        entries = _entries_equal_to(self._seeds, np.unique(seeds))
-        entries = entries[np.argsort(self._places[entries])]
-        places = self._places[entries]
-        items, starts = np.unique(np.searchsorted(self._bounds, places, side="right") - 1, return_index=True)
-        newly_covered = np.minimum(np.diff(places, append=len(self._words)), self._overlap.min_match)
+        order, items = np.argsort(seeds), self.suspects(seeds)
+        firsts, seeds = firsts[order], seeds[order]
+        entries = _ranges(self._seed_bounds[items], self._seed_bounds[items + 1])
+        entries = entries[_holds(seeds, self._seeds[entries])]
+        starts, ends = (np.searchsorted(entries, self._seed_bounds[edge]) for edge in (items, items + 1))
+        newly_covered = np.minimum(np.diff(self._places[entries], append=len(self._words)), self._overlap.min_match)
         enough = np.add.reduceat(newly_covered, starts) / self._sizes[items] >= self._overlap.min_coverage
-        if enough.any():
-            order, ends = np.argsort(seeds), np.append(starts[1:], len(entries))
-            firsts, seeds = firsts[order], seeds[order]
-            for item, start, end in zip(items[enough], starts[enough], ends[enough]):
-                yield item, firsts[_entries_equal_to(seeds, np.unique(self._seeds[entries[start:end]]))]
+        for item, start, end in zip(items[enough], starts[enough], ends[enough]):
+            yield item, firsts[_entries_equal_to(seeds, np.unique(self._seeds[entries[start:end]]))]
 
     def _tiled(self, item: int, words: Tokens, hits: np.ndarray) -> dict:
         """Tiles the item with the seeded passages of a text. A blank that matches no word stands for each gap."""
@@ -146,8 +167,17 @@ class SeedIndex:
         return seeds.view(np.int64) & (len(self._maybe_seed) - 1)
 
 
+def _holds(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a sorted array holds each of the ``keys``."""
+    return ordered.take(np.searchsorted(ordered, keys), mode="clip") == keys
+
+
 def _entries_equal_to(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The places in a sorted array of all the values that are among the distinct ``keys``."""
-    starts = np.searchsorted(ordered, keys)
-    counts = np.searchsorted(ordered, keys, side="right") - starts
-    return np.arange(counts.sum()) + np.repeat(starts + counts - counts.cumsum(), counts)
+    return _ranges(np.searchsorted(ordered, keys), np.searchsorted(ordered, keys, side="right"))
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, end to end."""
+    counts = ends - starts
+    return np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
