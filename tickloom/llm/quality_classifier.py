@@ -13,7 +13,6 @@ from tickloom.llm.sampling import labelled_texts
 from tickloom.llm.tasks import share, text_function, text_slices
 from tickloom.llm.words import tokenize
 from tickloom.schemas import DOUBLE
-from tickloom.sources.scratch import materialize
 
 # Every text has the bias. All bigrams of a word and itself share a feature, which so carries over to unseen words.
 _BIAS, _ECHO, _RESERVED = range(3)
@@ -62,7 +61,7 @@ class QualityClassifier:
         In each epoch every shard of the examples is learnt online in a task of its own, from the same state, and Spark
         averages the changes. Shards and their order follow from the texts, so the model does not depend on the cluster.
         """
-        examples = materialize(labelled_texts(docs, labels, settings.max_examples))
+        examples = labelled_texts(docs, labels, settings.max_examples)
         shards = max(1, ceil(examples.count() / settings.shard_examples))
         dealt = examples.withColumns({"turn": F.xxhash64("text"), "shard": F.pmod(F.xxhash64("text"), F.lit(shards))})
         state = np.zeros((2, 2**settings.hash_bits))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import ColumnOrName
+from tickloom.llm.tasks import materialize_and_count
+from tickloom.sources.scratch import materialize
 
 
 def draw(*keys: ColumnOrName) -> Column:
@@ -21,13 +23,16 @@ def bounded_sample(rows: DataFrame, limit: int, *keys: ColumnOrName) -> DataFram
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The distinct ``text`` and 0 or 1 ``label`` of at most ``limit`` labelled ids.
+    """A stored table of at most ``limit`` distinct labelled texts, as ``text`` and a ``label`` of 0 or 1.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored, and a label above 0 counts as 1.
     A text labelled more than once gets the majority's label, 1 in a tie. The ids are sampled first, which bounds the
-    broadcast, so no text outside the sample is shuffled.
+    broadcast, so no text outside the sample is shuffled. Repeated labels are counted before that, so an id with very
+    many neither crowds out the others nor multiplies its documents. Texts are sampled too if they share their ids.
     """
     known = labels.select("doc_id", (F.col("label") > 0).cast("int").alias("label")).dropna()
-    chosen = F.broadcast(bounded_sample(known, limit, "doc_id", "label"))
+    chosen = F.broadcast(bounded_sample(known.groupBy("doc_id", "label").count(), limit, "doc_id", "label"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
-    return texts.groupBy("text").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
+    majority = 2 * F.sum(F.col("label") * F.col("count")) >= F.sum("count")
+    sample, size = materialize_and_count(texts.groupBy("text").agg(majority.cast("int").alias("label")))
+    return sample if size <= limit else materialize(bounded_sample(sample, limit, "text"))

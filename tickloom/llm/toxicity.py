@@ -95,8 +95,7 @@ class ToxicityModel:
 
         Without labels the lexicon has just the ``known_terms``, and the weights stay as they are by default.
         """
-        sample = materialize(labelled_texts(docs, labels, max_examples))
-        examples = materialize(independent_texts(sample))
+        examples = materialize(independent_texts(labelled_texts(docs, labels, max_examples)))
         model = cls(learn_lexicon(examples, max_terms, known_terms), context)
         left_out = text_function(docs.sparkSession, model.evidence, _EVIDENCE)("text", "label")
         rows = examples.select(left_out["n_words"], left_out["abuse"], "label").limit(max_examples).collect()
