@@ -13,7 +13,7 @@ from tests.compare import assert_rows, rows_of, tuples_of
 from tests.llm.corpora import ODD_ROWS, documents, labels, prose, stored
 from tickloom.llm import queries
 from tickloom.llm.quality_classifier import Ftrl, QualityClassifier, hashed_ngrams
-from tickloom.llm.quality_rules import Rules, apply_rules, keep_by_rules
+from tickloom.llm.quality_rules import Rules, apply_rules, flag_trusted, keep_by_rules
 from tickloom.sources.scratch import materialize
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -97,7 +97,7 @@ def plain_log_ratios(rows, trusted):
     return {text: np.mean([ratios[bucket] for bucket in buckets(text)] or [0]) for _, text in rows}
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [1000, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("max_broadcast_ids", [1000, 20, 0], ids=["broadcast", "filtered", "shuffled"])
 def test_measures_and_ratios_follow_their_definitions(spark, max_broadcast_ids):
     half, others = " ".join(map(str, range(13))), " ".join(map(str, range(100, 126)))
     edges = [(20, "a b\n \n \na b\na b\r\n\na b <#>"), (21, "a a a a"), (22, f"{half} {others} {half}"), (23, half * 9)]
@@ -112,6 +112,14 @@ def test_measures_and_ratios_follow_their_definitions(spark, max_broadcast_ids):
     assert kept >= {doc_id for doc_id, _ in GOOD} and not kept & {7, 3, 20, 23, *(doc_id for doc_id, _ in JUNK)}
 
 
+@pytest.mark.parametrize("blocks", [1, 8, 150])
+def test_trusted_rows_are_flagged_exactly_however_full_the_bloom_filter_is(spark, blocks):
+    rows = [(n, str(n)) for n in range(-1000, 1000)] + [(None, "no id"), (10, None)] * 500
+    trusted = range(-1000, 1000, 10)
+    flagged = flag_trusted(documents(spark, rows, "block", "bits"), labels(spark, [(n, 1) for n in trusted]), blocks)
+    assert_rows(flagged, [(n, text, 1 if n in trusted else None) for n, text in rows])
+
+
 @pytest.mark.parametrize("trusted", [range(100, 200), []], ids=["some trusted", "none trusted"])
 def test_a_clean_corpus_loses_only_what_is_short(spark, trusted):
     ids = labels(spark, [(doc_id, 1) for doc_id in trusted])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import bind, evaluate_once, named
 from tickloom.llm.tasks import spare_name
+from tickloom.sources.scratch import materialize
 
 # In Java's patterns this is ASCII white space only.
 _SPACE = r"\s"
@@ -28,7 +29,7 @@ class Rules:
 
     Any other is kept unless its mean log ratio lies below that of a trusted document by more than ``margin`` plus
     ``deviations`` standard errors of a text of its length. The bar thus follows the corpus: where nothing is junk,
-    nothing goes. Up to ``max_broadcast_ids`` trusted ids are broadcast; more are joined by a shuffle.
+    nothing goes. Up to ``max_broadcast_ids`` trusted ids are broadcast; of more, a Bloom filter of that size is.
     """
 
     min_words: int = 50
@@ -82,10 +83,7 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, rules: Rules) -> LikelihoodR
     The trusted counts are smoothed towards the corpus with one n-gram for each bucket. ``mean`` and ``spread`` leave
     each trusted n-gram out of its own count, so they hold for good documents that nobody has vouched for.
     """
-    ids = trusted.select("doc_id").dropna()
-    flags = ids.distinct().withColumn("is_trusted", F.lit(1))
-    flags = F.broadcast(flags) if ids.count() <= rules.max_broadcast_ids else flags
-    flagged = docs.select("doc_id", "text").join(flags, "doc_id", "left")
+    flagged = flag_trusted(docs, trusted, rules.max_broadcast_ids)
     # With a row for each word, and no lambda, the whole count is compiled into one loop.
     words = flagged.select("is_trusted", _words().alias("words")).select("*", F.posexplode_outer("words"))
     word, following = F.col("col"), F.get("words", F.col("pos") + 1)
@@ -116,6 +114,30 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, rules: Rules) -> LikelihoodR
     return LikelihoodRatios(*summary.fillna(0.0).first())
 
 
+def flag_trusted(docs: DataFrame, trusted: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, with ``is_trusted`` as 1 or null.
+
+    If the ids are too many to broadcast, a Bloom filter of ``max_broadcast_rows`` 64-bit blocks takes their place.
+    Only the texts that pass it are shuffled to be joined exactly, at the price of scanning the corpus twice.
+    """
+    ids, texts = trusted.select("doc_id").dropna(), docs.select("doc_id", "text")
+    flags = ids.distinct().withColumn("is_trusted", F.lit(1))
+    if ids.count() <= max_broadcast_rows:
+        return texts.join(F.broadcast(flags), "doc_id", "left")
+
+    # Stored, the ids are a plain scan, against which Spark can split the partition of an id with very many rows.
+    flags, digest = materialize(flags), F.xxhash64(F.col("doc_id").cast("long"))
+    block = F.pmod(digest, F.lit(max(1, max_broadcast_rows))).alias("block")
+    places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    own_bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = flags.groupBy(block).agg(F.bit_or(own_bits).alias("bits"))
+    probed = texts.select("*", block).join(F.broadcast(bloom), "block", "left")
+    passes = F.col("doc_id").isNotNull() & F.col("bits").bitwiseAND(own_bits).eqNullSafe(own_bits)
+    joined = probed.where(passes).select(texts.columns).join(flags, "doc_id", "left")
+    return joined.unionByName(probed.where(~passes).select(texts.columns), allowMissingColumns=True)
+
+
 def _judged(docs: DataFrame, trusted: DataFrame, rules: Rules, verdict: str, with_measures: bool) -> DataFrame:
     """Adds the struct ``verdict``. Each array is a column of its own, so that Spark computes it once for each row."""
     model = fit_ratios(docs, trusted, rules)
