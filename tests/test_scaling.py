@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows, tuples_of
 from tickloom.functions.times import DAY
 from tickloom.operators import charts, indicators, smoothing
 from tickloom.operators.layers import require_key, silver_changes, to_bronze, to_gold, to_silver, with_instant
-from tickloom.operators.selection import select_assets, timed
+from tickloom.operators.selection import on_watch_list, select_assets, timed, watched_ticks
 from tickloom.queries.catalog import QUERIES
 from tickloom.sources.archive import Archive
 from tickloom.sources.raw import raw_rows
+from tickloom.sources.tables import local_rows
 
 ROWS = 60_000
 
@@ -93,3 +95,21 @@ def test_scans_read_only_the_columns_and_the_asset_asked_for(spark, data_dir, pl
     plan = plan_of(select_assets(to_gold(Archive(spark, data_dir).silver()), "name", ["Some"]))
     assert "EqualTo(name,Some)" in plan
     assert "ReadSchema: struct<name:string,current_price:double,last_updated:timestamp>" in plan
+
+
+@pytest.mark.parametrize(("most_listed", "is_pushed"), [(1000, True), (1, False)])
+def test_only_a_short_watch_list_is_pushed_into_the_scan(spark, data_dir, plan_of, most_listed, is_pushed):
+    archive = Archive(spark, data_dir)
+    watched = watched_ticks(archive.silver(), archive.watch_list(), most_listed)
+    assert ("In(id, [" in plan_of(watched)) == is_pushed
+    assert_rows(watched, tuples_of(on_watch_list(archive.silver(), archive.watch_list())))
+
+
+@pytest.mark.parametrize("ids", [[], [(None,)]], ids=["empty", "null"])
+def test_a_watch_list_without_ids_selects_nothing(spark, data_dir, ids):
+    assert watched_ticks(Archive(spark, data_dir).silver(), local_rows(spark, ids, "id string")).count() == 0
+
+
+def test_the_returns_of_one_hour_are_joined_in_several_lanes(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["watch_list_correlation"](spark, data_dir))
+    assert plan.count("hashpartitioning(hour, lane, ") == plan.count("hashpartitioning(hour, ") == 2

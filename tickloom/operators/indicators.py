@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import percent_change
 from tickloom.functions.times import DAY, HOUR, epoch_hour, utc_date
-from tickloom.operators.selection import on_watch_list, positively_priced, priced
+from tickloom.operators.selection import positively_priced, priced, watched_ticks
 from tickloom.operators.series import SEGMENT, Series
 
 _TICK = ("id", "last_updated", "current_price")
 
+# An hour has a return for every asset, so a join on it is dealt into this many lanes.
+_HOUR_LANES = 16
+
 
 def rolling_change(silver: DataFrame, look_back: int = DAY) -> DataFrame:
     """Each tick's change against its asset's latest price at least ``look_back`` microseconds earlier.
@@ -118,7 +121,8 @@ def hourly_returns(silver: DataFrame) -> DataFrame:
 def correlation_with_watched(silver: DataFrame, watch_list: DataFrame, min_hours: int = 24) -> DataFrame:
     """The correlation and beta of every asset's hourly returns against each watched asset's, over shared hours."""
     # The join repeats each return once for every watched asset, of which there are as many as fit on a screen.
-    watched = hourly_returns(on_watch_list(silver, watch_list)).toDF("watched_id", "hour", "watched_gain")
+    watched = hourly_returns(watched_ticks(silver, watch_list)).toDF("watched_id", "hour", "watched_gain")
+    in_every_lane = watched.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_HOUR_LANES - 1))))
     gain, watched_gain = F.col("gain"), F.col("watched_gain")
 
     def variance(values: Column) -> Column:
@@ -127,7 +131,8 @@ def correlation_with_watched(silver: DataFrame, watch_list: DataFrame, min_hours
     covariance = F.covar_pop(gain, watched_gain)
     return (
         hourly_returns(silver)
-        .join(watched, "hour")
+        .withColumn("lane", F.pmod(F.hash("id"), F.lit(_HOUR_LANES)))
+        .join(in_every_lane, ["hour", "lane"])
         .where(F.col("id") != F.col("watched_id"))
         .groupBy("id", "watched_id")
         .agg(

@@ -25,6 +25,12 @@ def on_watch_list(rows: DataFrame, watch_list: DataFrame) -> DataFrame:
     return rows.join(watch_list, "id")
 
 
+def watched_ticks(stored: DataFrame, watch_list: DataFrame, most_listed: int = 1000) -> DataFrame:
+    """Like :func:`on_watch_list`, for a large table. Up to ``most_listed`` ids also become a filter of its scan."""
+    ids = [asset for (asset,) in watch_list.select("id").take(most_listed + 1)]
+    return on_watch_list(select_assets(stored, "id", ids) if len(ids) <= most_listed else stored, watch_list)
+
+
 def timed(ticks: DataFrame) -> DataFrame:
     """The ticks that have a time."""
     return ticks.where(F.col("last_updated").isNotNull())

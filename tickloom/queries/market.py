@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import charts, daily, history, smoothing
 from tickloom.operators.market_index import chained_index
-from tickloom.operators.selection import on_watch_list
+from tickloom.operators.selection import watched_ticks
 from tickloom.operators.snapshots import usable_ticks
 from tickloom.queries import sql_parts as sql
 from tickloom.schemas import ARRIVAL_ORDER, TICK
@@ -14,7 +14,7 @@ from tickloom.sources.archive import Archive
 def watch_list_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of the watched assets."""
     archive = Archive(spark, data_dir)
-    watched = on_watch_list(archive.silver(), archive.watch_list())
+    watched = watched_ticks(archive.silver(), archive.watch_list())
     return watched.select("id", "last_updated", "slot", "name", "current_price")
 
 
