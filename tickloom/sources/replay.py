@@ -2,15 +2,20 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import batched
 from math import ceil
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.schemas import MESSAGE_KEY
 from tickloom.sources.locations import Location
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topics import BATCH_BYTES_PER_CORE, FileTopic
 
+# A task sorts about this much of a topic. It is counted unpacked, as stored messages shrink to a tenth or less.
+_TASK_BYTES = 32 * 2**20
+_ENVELOPE_BYTES = 64
+
 
 def in_several_batches(spark: SparkSession, topic: FileTopic) -> FileTopic:
     """The topic with at most about half of it in a batch. It is read in place, unless it is a single file."""
@@ -25,16 +30,32 @@ def in_several_batches(spark: SparkSession, topic: FileTopic) -> FileTopic:
 def in_arrival_order(spark: SparkSession, topic: FileTopic, path: str, batches: int = 2) -> Iterator[FileTopic]:
     """Releases the messages to a new topic at ``path``, oldest first, and yields it after each of ``batches`` or more.
 
-    A consumer that drains the topic at every pause gets each release as one micro-batch: a file for each core at most.
-    Messages with the same timestamp stay together.
+    A consumer that drains the topic at every pause gets each release as one micro-batch. Messages with the same
+    timestamp are released together. However large a release is, it is sorted and stored in pieces of a set size.
     """
-    files = max(batches, ceil(Location(spark, topic.path).size() / BATCH_BYTES_PER_CORE))
-    files_per_batch = min(spark.sparkContext.defaultParallelism, files // batches)
+    messages, time = topic.read(spark), F.unix_micros("timestamp")
+    length = F.coalesce(F.octet_length("value"), F.lit(0)) + _ENVELOPE_BYTES
+    size, ends = messages.agg(F.sum(length), F.percentile_approx(time, _shares_released(spark, topic, batches))).first()
+    cuts = sorted(set(ends or []))[:-1]
+    release = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < time))
+    tasks = max(spark.sparkContext.defaultParallelism, ceil((size or 0) / _TASK_BYTES))
+
     released = Location(spark, path)
     # Spark's file source does not look into a folder with such a name.
     waiting = released / "_waiting"
-    topic.read(spark).repartitionByRange(files, "timestamp").write.parquet(waiting.path)
-    for names in batched(sorted(waiting.names("part-*"), key=lambda name: int(name.split("-")[1])), files_per_batch):
+    pieces = messages.repartitionByRange(tasks, "timestamp", *MESSAGE_KEY)
+    pieces.withColumn("release", release).write.partitionBy("release").parquet(waiting.path)
+    for number in range(len(cuts) + 1):
+        folder = waiting / f"release={number}"
+        names = folder.names("part-*")
         for name in names:
-            (waiting / name).rename(released / name)
-        yield FileTopic(path, options={"maxFilesPerTrigger": str(files_per_batch)})
+            # A task that spans a cut gives its files on both sides the same name.
+            (folder / name).rename(released / f"release-{number}-{name}")
+        yield FileTopic(path, options={"maxFilesPerTrigger": str(max(1, len(names)))})
+
+
+def _shares_released(spark: SparkSession, topic: FileTopic, batches: int) -> list[float]:
+    """The share of the topic that is out after each release: ``batches`` or more, none larger than a usual batch."""
+    parts = max(batches, ceil(Location(spark, topic.path).size() / BATCH_BYTES_PER_CORE))
+    per_batch = min(spark.sparkContext.defaultParallelism, parts // batches)
+    return [min(1.0, (start + per_batch) / parts) for start in range(0, parts, per_batch)]
