@@ -58,3 +58,10 @@ def test_price_alerts_get_the_whole_topic_in_small_pieces(spark, lake, burst_dir
     assert not alerts.isEmpty()
     assert_matches_sql(alerts, live.STREAM_PRICE_ALERTS_SQL, burst_dir)
     assert_sorted_in_small_pieces(lake)
+
+
+def test_the_daily_close_gets_the_whole_topic_in_small_pieces(spark, lake, burst_dir):
+    days = live.stream_daily_close(spark, burst_dir)
+    assert days.count() == 10
+    assert_matches_sql(days, live.STREAM_DAILY_CLOSE_SQL, burst_dir)
+    assert_sorted_in_small_pieces(lake)
