@@ -7,7 +7,7 @@ from tests.archives import write_archive
 from tests.builders import message, tick
 from tests.compare import assert_matches_sql, tuples_of
 from tickloom.plans.lake import Lake
-from tickloom.queries import live
+from tickloom.queries import layers, live
 from tickloom.sources import replay
 from tickloom.sources.archive import Archive
 from tickloom.streaming.running import DRAIN, await_all
@@ -65,3 +65,10 @@ def test_the_daily_close_gets_the_whole_topic_in_small_pieces(spark, lake, burst
     assert days.count() == 10
     assert_matches_sql(days, live.STREAM_DAILY_CLOSE_SQL, burst_dir)
     assert_sorted_in_small_pieces(lake)
+
+
+def test_a_lake_gets_the_whole_topic_in_small_pieces_but_two_loads(spark, lake, burst_dir):
+    means = layers.lake_update(spark, burst_dir)
+    assert_matches_sql(means.drop("avg_price"), layers.HOURLY_TICK_COUNTS_SQL, burst_dir)
+    assert lake.bronze.read().select("processed_to_bronze").distinct().count() == 2
+    assert_sorted_in_small_pieces(lake)
