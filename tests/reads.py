@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def tallied(lines: DataFrame, tally: Accumulator) -> DataFrame:
-    """The same lines. Each adds one to ``tally`` whenever it is read from its file."""
+def tallied(lines: DataFrame, tally: Accumulator, column: str = "line") -> DataFrame:
+    """The same lines, or rows with that ``column``. Each adds one to ``tally`` whenever it is read from its file."""
 
     @F.udf("boolean")
     def note(line):
         tally.add(1)
         return True
 
-    return lines.where(note("line"))
+    return lines.where(note(column))
 
 
 def cached_ids(spark: SparkSession) -> set[int]:
