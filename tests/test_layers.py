@@ -11,6 +11,7 @@ import pytest
 from tests.builders import LOADED, bronze, iso, silver, tick
 from tests.compare import assert_matches_sql, assert_rows, data_files, tuples_of
 from tests.failures import stopped_at
+from tests.reads import cached_ids, tallied
 from tickloom.operators.hourly import means_of_silver
 from tickloom.operators.layers import to_gold, to_silver
 from tickloom.plans import compaction, incremental, rebuild
@@ -21,7 +22,7 @@ from tickloom.schemas import RAW
 from tickloom.sources.archive import Archive
 from tickloom.sources.locations import Location
 from tickloom.sources.raw import RawFolder, raw_rows
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, local_rows
 
 NOW = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -256,6 +257,27 @@ def test_compaction_keeps_every_row_and_replaces_its_last_output(spark, lake, ra
     assert tuples_of(raw.lines()) == lines
 
 
+def test_compaction_reads_each_raw_line_once_and_leaves_nothing_cached(spark, lake, raw):
+    tally, cached = spark.sparkContext.accumulator(0), cached_ids(spark)
+    compaction.compact(tallied(raw.lines(), tally), lake.path("compacted")).collect()
+    assert tally.value == raw.lines().count() > 0
+    assert cached_ids(spark) <= cached
+
+
+def test_compaction_copies_repeats_and_empty_objects_with_their_raw_fields_only(spark, lake):
+    repeat = json.dumps(tick("a", "10:00", 1.0, ingested_at="2024-01-02T23:30-03:00"))
+    odd = ["{}", '{"ingested_at": 17, "current_price": "1"}', '{"id": "", "ingested_at": "n/a"}', "null", "", None]
+    lines = [("1", repeat), ("1", repeat), ("2", repeat), *[("2", line) for line in odd], (None, "{}")]
+    target = lake.path("compacted")
+    days = compaction.compact(local_rows(spark, lines, "file_name string, line string"), target)
+    assert tuples_of(days) == [(None, 1, 4, 1, 0), (date(2024, 1, 3), 2, 3, 3, 3)]
+    assert set(spark.read.json(target).columns) <= {*RAW.names, "ingest_date"}
+
+
+def test_compacting_no_lines_gives_no_days(lake, raw):
+    assert tuples_of(compaction.compact(raw.lines().where("false"), lake.path("compacted"))) == []
+
+
 def test_compaction_fails_when_rows_go_missing(lake, raw, monkeypatch):
     figures = compaction._figures
     monkeypatch.setattr(compaction, "_figures", lambda read, written: figures(read, written.where("id = 'a'")))

@@ -7,7 +7,7 @@ from tickloom.functions.times import parse_instant, utc_date
 from tickloom.plans.rebuild import RowCountError
 from tickloom.schemas import DATE, RAW, record
 from tickloom.sources.raw import raw_rows
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import cached_on_disk, materialize
 
 # About half a gigabyte of JSON lines.
 ROWS_PER_FILE = 2_000_000
@@ -19,12 +19,12 @@ def compact(lines: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -
     The raw files are left alone and ``target`` is replaced. Returns the figures of each day, or raises
     :class:`RowCountError` if a day has not as many rows in ``target`` as were read for it.
     """
-    ingest_date = utc_date(parse_instant("ingested_at"))
-    rows = raw_rows(lines).withColumn("ingest_date", ingest_date)
-    writer = rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
-    writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").json(target, mode="overwrite")
-    read = raw_rows(lines, ["ingested_at"], keep=["file_name"]).withColumn("ingest_date", ingest_date)
-    days = materialize(_figures(read, lines.sparkSession.read.json(target, record(RAW, ingest_date=DATE))))
+    rows = raw_rows(lines, keep=["file_name"]).withColumn("ingest_date", utc_date(parse_instant("ingested_at")))
+    # The many small files are costly to open and parse, so the copy and the counts share one pass over them.
+    with cached_on_disk(rows) as read:
+        writer = read.drop("file_name").hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
+        writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").json(target, mode="overwrite")
+        days = materialize(_figures(read, lines.sparkSession.read.json(target, record(RAW, ingest_date=DATE))))
     wrong = days.where(~F.col("rows_read").eqNullSafe(F.col("row_count"))).first()
     if wrong:
         raise RowCountError(f"read {wrong.rows_read} rows for {wrong.ingest_date}, but wrote {wrong.row_count}")
