@@ -1,5 +1,9 @@
 """Checks on bronze, on cases worked out by hand."""
 
+import math
+
+import pytest
+
 from tests.builders import bronze, iso, tick
 from tests.compare import rows_of, tuples_of
 from tickloom.operators.layers import to_silver
@@ -21,6 +25,29 @@ def test_a_conflict_names_the_price_that_silver_keeps(spark):
     assert tuples_of(conflicts, "id", "kept_price") == tuples_of(to_silver(reports), "id", "current_price")
 
 
+@pytest.mark.parametrize("copies", [1, 5], ids=["sparse", "crowded"])
+def test_odd_reports_give_the_same_conflicts_however_often_they_are_repeated(spark, copies):
+    odd = [
+        *[tick(None, "10:00", price) for price in (2.0, 1.0)],
+        *[tick("nan", "10:00", price) for price in (math.nan, 1.0, math.nan)],
+        *[tick("zero", "10:00", price) for price in (-0.0, 0.0, None, None)],
+        *[tick("zero", "11:00", price) for price in (-0.0, 0.0)],
+        *[tick("untimed", "10:00", price, last_updated=text) for text in (None, "n/a") for price in (1.0, 2.0)],
+        tick("spelled", "10:00", 1.0, kafka_timestamp=None),
+        tick("spelled", "10:00", 2.0, last_updated="2024-01-02 07:00-03:00", partition=None, offset=None),
+    ]
+    plain = [tick(asset, f"12:{minute:02}", 1.0) for asset in {row["id"] for row in odd} for minute in range(60)]
+    conflicts = price_conflicts(bronze(spark, *(odd + plain) * copies))
+    expected = [
+        (None, 2 * copies, 2, 1.0, 2.0, 2.0),
+        ("nan", 3 * copies, 2, 1.0, math.nan, math.nan),
+        ("spelled", 2 * copies, 2, 1.0, 2.0, 2.0),
+        ("zero", 4 * copies, 2, 0.0, 0.0, 0.0),
+    ]
+    # As text, NaN equals itself and the two zeros differ.
+    assert repr(tuples_of(conflicts.drop("last_updated"))) == repr(expected)
+
+
 def test_ticks_sent_together_do_not_make_each_other_late(spark):
     def sent(when, *times):
         return [tick("a", time, 1.0, kafka_timestamp=iso(when)) for time in times]

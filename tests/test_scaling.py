@@ -9,6 +9,7 @@ from tests.compare import assert_rows, tuples_of
 from tickloom.functions.times import DAY
 from tickloom.operators import charts, indicators, smoothing
 from tickloom.operators.layers import require_key, silver_changes, to_bronze, to_gold, to_silver, with_instant
+from tickloom.operators.quality import _in_crowded_group, price_conflicts
 from tickloom.operators.selection import on_watch_list, select_assets, timed, watched_ticks
 from tickloom.queries.catalog import QUERIES
 from tickloom.sources.archive import Archive
@@ -72,6 +73,37 @@ def test_copies_of_a_tick_are_dropped_before_the_shuffle(spark, data_dir, plan_o
     assert re.search(r"WindowGroupLimit .* Final", above) and re.search(r"WindowGroupLimit .* Partial", below)
 
 
+def numbered_reports(spark, tick: str, price: str):
+    """Reports of 200 assets. The number of each one's ``tick``, and its ``price``, are SQL on its ``offset``."""
+    return spark.range(ROWS).toDF("offset").selectExpr(
+        f"string(({tick}) % 200) AS id",
+        f"string(timestamp_ntz'2024-01-02' + make_interval(0, 0, 0, 0, 0, 0, {tick})) AS last_updated",
+        f"double({price}) AS current_price",
+        "'2024-01-03T00:00:00Z' AS kafka_timestamp",
+        "0L AS partition",
+        "offset",
+    )
+
+
+def test_reports_with_few_repeats_are_shuffled_once_to_find_conflicts(spark, plan_of):
+    conflicts = price_conflicts(numbered_reports(spark, "greatest(offset, 1)", "offset"))
+    assert plan_of(conflicts).count("Exchange") == 1
+    assert tuples_of(conflicts.drop("last_updated")) == [("1", 2, 2, 0.0, 1.0, 0.0)]
+
+
+def test_reports_with_many_repeats_are_combined_before_they_are_shuffled(spark, plan_of):
+    plan = plan_of(price_conflicts(numbered_reports(spark, "offset div 10", "1")))
+    assert "Window" not in plan and "partial_count" in plan.split("Exchange")[-1]
+
+
+@pytest.mark.parametrize("prices", [3, ROWS // 5], ids=["few prices", "all different"])
+def test_a_tick_with_a_fifth_of_all_reports_is_not_gathered_in_one_task(spark, prices):
+    reports = numbered_reports(spark, "if(offset % 5 = 0, 0, offset)", f"(offset div 5) % {prices}")
+    gathered = reports.where(~_in_crowded_group(reports))
+    assert gathered.where("id = '0'").isEmpty() and gathered.count() > ROWS / 2
+    assert tuples_of(price_conflicts(reports).drop("last_updated")) == [("0", ROWS // 5, prices, 0.0, prices - 1, 0.0)]
+
+
 def test_a_merge_shuffles_each_side_once(spark, data_dir, plan_of):
     archive = Archive(spark, data_dir)
     assert plan_of(silver_changes(archive.bronze(), archive.silver())).count("Exchange") == 2

Find price conflicts with one shuffle where ticks have few repeats

Symptom: duplicate_conflicts shuffled about four times as much as bronze holds.
Evidence: Grouping by tick and price and then by tick combined almost nothing: 1,677,488 rows (72 MB) crossed the first shuffle and 1,674,765 (111 MB) the second.
Fix: Shuffle the reports once, by tick, and count their prices by rank. A first pass over two columns finds the ids with heavily repeated ticks; they keep the two-step grouping, so a hot tick is still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 267 -> 407 s, shuffle 1.95 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.44 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1392 -> 1112 s, shuffle 11.89 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.64 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 470 -> 168 MB; with hot keys, at 1 GB of input CPU 402 -> 404 s, shuffle 1.97 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.44 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,6 @@
 """Checks on the ticks themselves: missing values, repeats, disorder and implausible prices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import evaluate_once, nulls_last
@@ -8,8 +8,12 @@ from tickloom.functions.times import parse_instant, seconds_between, utc_date
 from tickloom.operators.layers import with_instant
 from tickloom.operators.selection import positively_priced, timed
 from tickloom.operators.series import Series
+from tickloom.session import shuffle_tasks
 from tickloom.sources.scratch import materialize
 
+# Crowding is judged for this many groups of ids, so that the answer stays small however many ids there are.
+_ID_GROUPS = 16
+
 
 def fault_counts(bronze: DataFrame) -> DataFrame:
     """How many of each id's bronze rows have each kind of fault, and how many silver will drop as repeats."""
@@ -32,25 +36,25 @@ def fault_counts(bronze: DataFrame) -> DataFrame:
 
 
 def price_conflicts(bronze: DataFrame) -> DataFrame:
-    """The ticks whose reports disagree on the price, null being a price, and the price that silver keeps."""
-    price = F.col("current_price")
-    prices = (
-        timed(with_instant(bronze))
-        .groupBy("last_updated", "id", price)
-        .agg(F.count("*").alias("copies"), F.min(nulls_last(["kafka_timestamp", "partition", "offset"])).alias("sent"))
+    """The ticks whose reports disagree on the price, null being a price, and the price that silver keeps.
+
+    Where ticks have a report or two there is little to combine, so the reports are shuffled once, by tick. Where they
+    are crowded, each price's reports are combined first. That takes two shuffles, but no task gets all of a tick.
+    """
+    price, sent = F.col("current_price"), nulls_last(["kafka_timestamp", "partition", "offset"])
+    is_crowded = _in_crowded_group(bronze)
+    # Adding zero turns a price of -0.0 into 0.0, as grouping by it does.
+    ranked = (
+        timed(with_instant(bronze.where(~is_crowded)))
+        .withColumn("price_rank", F.dense_rank().over(Window.partitionBy("last_updated", "id").orderBy(price)))
+        .withColumns({"current_price": price + 0.0, "copies": F.lit(1), "sent": sent})
     )
-    return (
-        prices.groupBy("last_updated", "id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("distinct_prices"),
-            F.min(price).alias("min_price"),
-            F.max(price).alias("max_price"),
-            F.min_by(price, nulls_last(["sent", price])).alias("kept_price"),
-        )
-        .where(F.col("distinct_prices") > 1)
-        .select("id", "last_updated", "copies", "distinct_prices", "min_price", "max_price", "kept_price")
+    combined = (
+        timed(with_instant(bronze.where(is_crowded)))
+        .groupBy("last_updated", "id", price)
+        .agg(F.count("*").alias("copies"), F.min(sent).alias("sent"))
     )
+    return _conflicts(ranked, F.max("price_rank").cast("long")).unionByName(_conflicts(combined, F.count("*")))
 
 
 def lateness(bronze: DataFrame) -> DataFrame:
@@ -79,3 +83,39 @@ def spikes(silver: DataFrame, factor: float = 2.0) -> DataFrame:
     is_high, is_low = price > F.greatest(*neighbours) * factor, price < F.least(*neighbours) / factor
     direction = F.when(is_high, "high").when(is_low, "low")
     return ticks.select("id", "last_updated", price, *neighbours, direction.alias("direction")).dropna()
+
+
+def _conflicts(prices: DataFrame, distinct_prices: Column) -> DataFrame:
+    """The ticks with several prices. A row stands for so many ``copies`` of a price, with the first one's ``sent``."""
+    price = F.col("current_price")
+    return (
+        prices.groupBy("last_updated", "id")
+        .agg(
+            F.sum("copies").alias("copies"),
+            distinct_prices.alias("distinct_prices"),
+            F.min(price).alias("min_price"),
+            F.max(price).alias("max_price"),
+            F.min_by(price, nulls_last(["sent", price])).alias("kept_price"),
+        )
+        .where(F.col("distinct_prices") > 1)
+        .select("id", "last_updated", "copies", "distinct_prices", "min_price", "max_price", "kept_price")
+    )
+
+
+def _in_crowded_group(bronze: DataFrame) -> Column:
+    """Whether a row's group of ids, dealt out by tick, would give some task over twice as many reports as ticks.
+
+    This takes a pass over two columns and parses no times. It is an estimate, which decides a plan but never a result.
+    """
+    group, tick = F.pmod(F.hash("id"), F.lit(_ID_GROUPS)), F.xxhash64("id", "last_updated")
+    groups = (
+        timed(bronze)
+        .groupBy(group.alias("id_group"), F.pmod(tick, F.lit(shuffle_tasks(bronze.sparkSession))))
+        .agg((F.count("*") > 2 * F.approx_count_distinct(tick, rsd=0.1)).alias("is_crowded"))
+        .groupBy("id_group")
+        .agg(F.bool_or("is_crowded"))
+        .collect()
+    )
+    crowded = [number for number, is_crowded in groups if is_crowded]
+    # Given a constant, Spark drops the scan that would find no rows.
+    return F.lit(True) if len(crowded) == len(groups) else group.isin(crowded)
